@@ -1,0 +1,142 @@
+"""Models of products, both learned from the words in their titles."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cellarbook.functions.numbers import sums, total
+from cellarbook.functions.text import stripped
+from cellarbook.functions.wine import is_wine
+from cellarbook.operators.facts import paid_only, paid_wine
+from cellarbook.operators.relational import beside, lookup, number_rows
+from cellarbook.session import concurrently, materialize, materialize_counting
+
+# No word can be this, so it names the taste group that holds all customers.
+_EVERYONE = "*"
+
+# A long ranking is walked in stretches of this many places, so that one customer spans many tasks.
+_STRETCH = 1024
+
+
+def title_words(title: Column | str) -> Column:
+    """The distinct lower-case words of a title. Years and other numbers are not words."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(r"\p{L}+"), 0))
+
+
+def predict_item_types(lines: DataFrame, cutoff: datetime, smoothing: float = 0.1) -> DataFrame:
+    """One row per title, with its type as learned from the typed lines dated before `cutoff`.
+
+    A title seen in training, ignoring case and outer white space, takes its most frequent type.
+    Any other takes the type that makes its known words most likely (naive Bayes with even priors),
+    or the most frequent type of all if no word is known.
+    """
+    label = F.when((F.col("item_type") != "") & (F.col("paid_at") < cutoff), F.col("item_type"))
+    tally = lines.where("product_title != ''").groupBy("product_title", label.alias("label"))
+    tally = tally.agg(F.count("*").alias("line_count"), F.expr("count_if(item_type = '') AS untyped_lines"))
+    tally = materialize(tally.withColumn("name", F.lower(stripped("product_title"))))
+    training = tally.where("label IS NOT NULL")
+
+    def best(evidence: Column) -> Column:
+        return F.min_by("label", F.struct(-evidence, "label"))
+
+    most_frequent = best(F.col("line_count"))
+    seen = training.groupBy("name", "label").agg(*sums("line_count")).groupBy("name").agg(most_frequent.alias("seen_as"))
+    commonest = training.groupBy("label").agg(*sums("line_count")).agg(most_frequent).scalar()
+
+    word = F.explode(title_words("name")).alias("word")
+    counts = materialize(training.select("label", "line_count", word).groupBy("word", "label").agg(*sums("line_count")))
+    vocabulary = counts.agg(F.count_distinct("word")).scalar()
+    unseen_word = F.log(smoothing / (F.col("line_count") + smoothing * vocabulary)).alias("unseen_word")
+    types = counts.groupBy("label").agg(*sums("line_count")).select("label", unseen_word)
+
+    # A likelihood is that of all words being unseen, plus a gain for each word that the type has.
+    # Only the gains need rows, so a title meets just the types that it shares a word with.
+    new_names = tally.groupBy("name").agg(F.count("label").alias("labels")).where("labels = 0")
+    matches = new_names.select("name", word).join(counts, "word")
+    gains = matches.groupBy("name", "label").agg(F.sum(F.log1p(F.col("line_count") / smoothing)).alias("gain"))
+    lengths = matches.groupBy("name").agg(F.count_distinct("word").alias("known_words"))
+    likelihood = F.round(F.expr("gain + known_words * unseen_word"), 9)
+    guessed = lookup(gains, types, ["label"], "inner").join(lengths, "name").groupBy("name")
+    guessed = guessed.agg(best(likelihood).alias("reads_as"))
+
+    titles = tally.groupBy("product_title", "name").agg(*sums("line_count", "untyped_lines"))
+    return lookup(lookup(titles, seen, ["name"]), guessed, ["name"]).select(
+        "product_title",
+        "line_count",
+        "untyped_lines",
+        is_wine("product_title").alias("is_wine"),
+        F.coalesce("seen_as", "reads_as", commonest).alias("predicted_type"),
+    )
+
+
+def wine_purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """How many paid wine lines each known customer has of each SKU and title, as `purchases`."""
+    buyers = paid_only(orders).where("customer_id != '' AND order_id != ''").select("order_id", "customer_id")
+    sold = paid_wine(lines).where("sku != '' AND order_id != ''").groupBy("order_id", "sku", "product_title").count()
+    bought = sold.join(buyers.distinct(), "order_id").groupBy("customer_id", "sku", "product_title")
+    return bought.agg(F.sum("count").alias("purchases"))
+
+
+def customer_tastes(purchases: DataFrame) -> DataFrame:
+    """Each customer's `taste`, and the number of SKUs that they have `bought`.
+
+    The taste is the title word, typically a grape or a vineyard, that they bought most often beyond
+    what its share of all purchases would suggest. It is blank if their titles have no words.
+    """
+    word = F.explode(title_words("product_title")).alias("word")
+    titles = purchases.groupBy("product_title").agg(*sums("purchases"))
+    shares = titles.select(word, "purchases").groupBy("word").agg(F.sum("purchases").alias("word_purchases"))
+    shares = beside(shares, titles.agg(total("purchases").alias("all_purchases")))
+    shares = materialize(shares.selectExpr("word", "word_purchases / all_purchases AS share"))
+
+    customers = purchases.groupBy("customer_id").agg(
+        F.sum("purchases").alias("all_purchases"), F.count_distinct("sku").alias("bought")
+    )
+    uses = purchases.select("customer_id", word, "purchases").groupBy("customer_id", "word").agg(*sums("purchases"))
+    uses = lookup(uses.join(shares, "word"), customers, ["customer_id"], "inner")
+    favourite = F.min_by("word", F.struct(F.expr("all_purchases * share - purchases"), "word"))
+    tastes = uses.groupBy("customer_id").agg(favourite.alias("taste"))
+    return customers.join(tastes, "customer_id", "left").selectExpr("customer_id", "nvl(taste, '') AS taste", "bought")
+
+
+def recommend_wines(purchases: DataFrame, count: int = 5, prior_customers: int = 30) -> DataFrame:
+    """For each customer in `wine_purchases`, the `count` best SKUs that they have not bought.
+
+    A SKU's score is the share of the customers with the same taste who bought it, shrunk towards
+    its share of all customers as if `prior_customers` average ones had joined the group. The best
+    unbought SKUs lie within the first `bought + count` places of the group's ranking or of the
+    overall one. So the result is exact, and the work is linear in the purchases.
+    """
+    purchases = materialize(purchases)
+    owned, (customers, customer_count) = concurrently(
+        purchases.sparkSession,
+        lambda: materialize(purchases.select("customer_id", "sku").distinct()),
+        lambda: materialize_counting(customer_tastes(purchases), "true"),
+    )
+    in_group = materialize(owned.join(customers, "customer_id").groupBy("taste", "sku").count())
+    prior = in_group.groupBy("sku").agg((F.sum("count") * prior_customers / max(customer_count, 1)).alias("prior"))
+    ranking = lookup(in_group, prior, ["sku"], "inner").selectExpr("taste AS list", "sku", "count + prior AS support")
+    ranking = ranking.union(prior.select(F.lit(_EVERYONE), "sku", "prior"))
+    ranking = materialize(number_rows(ranking, [F.desc("support"), "sku"], by=["list"]))
+
+    stretches = customers.withColumn("last", F.col("bought") + count)
+    stretches = stretches.withColumn("first", F.expr(f"explode(sequence(1, last, {_STRETCH}))"))
+    places = (
+        stretches.repartition("customer_id", "first")
+        .withColumn("place", F.expr(f"explode(sequence(first, least(last, first + {_STRETCH - 1})))"))
+        .withColumn("list", F.explode(F.array("taste", F.lit(_EVERYONE))))
+    )
+    candidates = places.join(ranking, ["list", "place"]).join(owned, ["customer_id", "sku"], "left_anti")
+
+    def leading(rows: DataFrame, places: int) -> DataFrame:
+        best_first = Window.partitionBy("customer_id").orderBy(F.desc("support"), "sku")
+        return rows.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
+
+    # A SKU can come from both rankings, so twice the count is kept until it has been merged.
+    merged = leading(candidates, 2 * count).groupBy("customer_id", "taste", "sku").agg(F.max("support").alias("support"))
+    sizes = customers.groupBy("taste").agg((F.count("*") + prior_customers).alias("size"))
+    chosen = lookup(leading(merged, count), sizes, ["taste"], "inner")
+    return chosen.selectExpr("customer_id", "place", "sku", "support / size AS score")

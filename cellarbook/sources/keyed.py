@@ -1,0 +1,71 @@
+"""A stored table with one row per key that is updated in numbered batches."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cellarbook.operators.relational import latest
+from cellarbook.sources.shelf import Shelf
+
+_CHANGES, _FOLDED = "changes", "folded"
+
+
+class KeyedTable:
+    """Upserts on plain Parquet.
+
+    A batch writes only the rows that it changes, as one edition, and readers take each key's row
+    from the newest edition that has it. After `fold_every` batches the whole table is written once,
+    so that a reader never opens more editions than that. `transient` columns are kept with a
+    batch's changes but are not part of the table.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], transient: Sequence[str] = (), fold_every: int = 16
+    ) -> None:
+        self.shelf = Shelf(spark, folder)
+        self._keys = list(keys)
+        self._transient = transient
+        self._fold_every = fold_every
+
+    def exists(self) -> bool:
+        """Whether any batch has been stored."""
+        return bool(self.shelf.numbers())
+
+    def stored_changes(self, batch_id: int | None) -> DataFrame | None:
+        """What a batch changed, if it has been stored."""
+        return self.shelf.edition(batch_id).read(_CHANGES) if batch_id in self.shelf.numbers() else None
+
+    def upsert(self, changes: DataFrame, batch_id: int | None = None, **side_tables: DataFrame) -> DataFrame:
+        """Store one row per changed key, with any side tables, and return the stored changes."""
+        with self.shelf.publish(batch_id) as edition:
+            stored = edition.write_all(**{_CHANGES: changes}, **side_tables)[_CHANGES]
+            earlier = self._parts()
+            if len(earlier) >= self._fold_every:
+                edition.write(_FOLDED, self._resolve([stored, *earlier]))
+        return stored
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table, or only its rows that agree with a row of `matching` on that one's key columns."""
+        if not (parts := self._parts()):
+            raise FileNotFoundError(f"nothing has been stored in {self.shelf.folder}")
+        return self._resolve(parts, matching)
+
+    def _parts(self) -> list[DataFrame]:
+        """The stored tables that make up this one, newest first."""
+        parts = []
+        for edition in self.shelf.newest_first():
+            if _FOLDED in edition.schemas:
+                return [*parts, edition.read(_FOLDED)]
+            parts.append(edition.read(_CHANGES))
+        return parts
+
+    def _resolve(self, parts: Sequence[DataFrame], matching: DataFrame | None = None) -> DataFrame:
+        ranked = (part.drop(*self._transient).withColumn("_recency", F.lit(-age)) for age, part in enumerate(parts))
+        rows = reduce(DataFrame.unionByName, ranked)
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
+        return (latest(rows, self._keys, ["_recency"]) if len(parts) > 1 else rows).drop("_recency")

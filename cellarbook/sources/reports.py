@@ -1,0 +1,45 @@
+"""The JSON report that sums up an edition's tables for people and dashboards."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+
+from cellarbook.files import Folder
+from cellarbook.sources.shelf import Edition
+
+REPORT_FILE = "report.json"
+
+# A longer list is left in its table, and the report names that table instead.
+INLINE_ROWS = 10_000
+
+
+def write_report(edition: Edition, sections: Mapping[str, Any]) -> None:
+    """Write the edition's report. Undefined figures are null and dates are ISO text."""
+    text = json.dumps(sections, indent=2, ensure_ascii=False, allow_nan=False, default=lambda day: day.isoformat())
+    Folder(edition.spark, edition.path).create_text(REPORT_FILE, text + "\n")
+
+
+def read_report(edition: Edition) -> dict[str, Any]:
+    """The edition's report."""
+    return json.loads(Folder(edition.spark, edition.path).read_text(REPORT_FILE))
+
+
+def figures(summary: DataFrame) -> dict[str, Any] | None:
+    """The values of a one-row table, or None if it has no row."""
+    row = summary.first()
+    return None if row is None else row.asDict()
+
+
+def pick(values: Mapping[str, Any] | None, names: Sequence[str]) -> dict[str, Any] | None:
+    """Some of the `figures`."""
+    return None if values is None else {name: values[name] for name in names}
+
+
+def listing(rows: DataFrame, table: str, *order: Column | str) -> list[dict[str, Any]] | dict[str, str]:
+    """The sorted rows of a stored table or, if there are too many for a report, where to find them."""
+    head = rows.orderBy(*order).take(INLINE_ROWS + 1)
+    return [row.asDict() for row in head] if len(head) <= INLINE_ROWS else {"see_table": table}

@@ -1,0 +1,102 @@
+"""Publishing results so that readers only ever see complete ones.
+
+A job writes its tables into a fresh subfolder, an *edition*, and then records that edition in one
+small file. Readers go by the records. So a job that stops halfway leaves the previous edition in
+force, and a rerun replaces earlier output without overwriting or deleting anything.
+
+    <folder>/_editions/0000000007.json
+    <folder>/0000000007-<random>/<table>/part-....parquet
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from cellarbook.files import Folder
+from cellarbook.session import concurrently
+
+
+@dataclass
+class Edition:
+    """The tables that one run published together, and its notes about them."""
+
+    spark: SparkSession
+    number: int
+    path: str
+    notes: dict[str, Any] = field(default_factory=dict)
+    schemas: dict[str, dict] = field(default_factory=dict)
+
+    def location(self, name: str) -> str:
+        """The path of one of this edition's tables or files."""
+        return f"{self.path}/{name}"
+
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write a Parquet table and return it as stored."""
+        rows.write.partitionBy(*partition_by).parquet(self.location(name))
+        self.schemas[name] = rows.schema.jsonValue()
+        return self.read(name)
+
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Write independent tables side by side and return them as stored."""
+        stored = concurrently(self.spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
+        return dict(zip(tables, stored))
+
+    def read(self, name: str) -> DataFrame:
+        """One of this edition's Parquet tables."""
+        if name not in self.schemas:
+            raise LookupError(f"{self.path} has no table {name}; it has: {', '.join(sorted(self.schemas))}")
+        return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(self.location(name))
+
+
+class Shelf:
+    """An output folder with numbered editions. It takes one writer at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+        self._records = Folder(spark, f"{self.folder}/_editions")
+
+    def numbers(self) -> list[int]:
+        """The numbers of the complete editions, ascending."""
+        return [int(name.removesuffix(".json")) for name in self._records.names() if name.endswith(".json")]
+
+    def edition(self, number: int) -> Edition:
+        """A complete edition by its number."""
+        record = json.loads(self._records.read_text(f"{number:010d}.json"))
+        return Edition(self.spark, number, f"{self.folder}/{record['subfolder']}", record["notes"], record["schemas"])
+
+    def newest_first(self) -> Iterator[Edition]:
+        """The complete editions, each opened only when it is reached."""
+        return map(self.edition, reversed(self.numbers()))
+
+    def latest(self) -> Edition:
+        """The newest complete edition."""
+        edition = next(self.newest_first(), None)
+        if edition is None:
+            raise FileNotFoundError(f"nothing has been published in {self.folder}")
+        return edition
+
+    def read_all(self, name: str) -> DataFrame:
+        """A table to which every edition has appended its own rows."""
+        schema = StructType.fromJson(self.latest().schemas[name])
+        return self.spark.read.schema(schema).parquet(*(edition.location(name) for edition in self.newest_first()))
+
+    @contextmanager
+    def publish(self, number: int | None = None, **notes: Any) -> Iterator[Edition]:
+        """Open the next edition, or edition `number`, and record it if the block succeeds."""
+        if number is None:
+            number = max(self.numbers(), default=-1) + 1
+        subfolder = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        edition = Edition(self.spark, number, f"{self.folder}/{subfolder}", notes)
+        yield edition
+        record = {"subfolder": subfolder, "notes": edition.notes, "schemas": edition.schemas}
+        self._records.create_text(f"{number:010d}.json", json.dumps(record))
