@@ -12,8 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._to_path(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,9 +28,7 @@ class Folder:
         """The names in the folder, sorted; none if it does not exist."""
         if not self.exists():
             return []
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._root))
-        listing = self._jvm.org.apache.hadoop.util.StringUtils.join("\n", self._jvm.java.util.Arrays.asList(paths))
-        return sorted(line.rpartition("/")[2] for line in listing.splitlines())
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._root))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
