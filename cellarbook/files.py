@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,9 +13,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._to_path(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def exists(self) -> bool:
         """Whether there is a file or a folder at this path."""
@@ -24,11 +27,14 @@ class Folder:
         """The bytes stored at or below this path."""
         return self._system.getContentSummary(self._root).getLength()
 
-    def names(self) -> list[str]:
-        """The names in the folder, sorted; none if it does not exist."""
+    def names(self, pattern: str) -> list[str]:
+        """The names in the folder that match a regular expression, sorted; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._root))
+        # One text for the whole listing spares thousands of calls into the JVM in a full folder.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._root))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(re.findall(rf"/({pattern})[,}}]", listing))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -49,11 +55,24 @@ class Folder:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} exists already")
+        self._made.add(name)
+
+    def make_subfolder(self, prefix: str) -> str:
+        """Make a subfolder with a name that is new, and return that name."""
+        name = f"{prefix}-{uuid.uuid4().hex[:16]}"
+        self._system.mkdirs(self._to_path(self._root, name))
+        self._made.add(name)
+        return name
+
+    def remove_made(self, name: str) -> None:
+        """Remove a file or subfolder that this very object made. Nothing else can be removed."""
+        if name not in self._made:
+            raise PermissionError(f"{self.path}/{name} was not made by this run")
+        self._system.delete(self._to_path(self._root, name), True)
+        self._made.remove(name)
 
     def make_temporary(self, prefix: str) -> str:
         """Make a uniquely named subfolder that lasts until the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        made = self._to_path(self._root, name)
-        self._system.mkdirs(made)
-        self._system.deleteOnExit(made)
+        name = self.make_subfolder(prefix)
+        self._system.deleteOnExit(self._to_path(self._root, name))
         return f"{self.path}/{name}"

@@ -1,90 +1,136 @@
-"""Expressions over JSON whose field names and types drift, held as Spark variants.
+"""Expressions over JSON whose field names and types drift.
 
-A variant keeps each value's JSON type, so `100` can be told from `"100"` and from `true`.
-Fields are named by dotted paths; where several are given, they are alternatives in order of
-precedence.
+A document is read against a declared type. Values whose JSON type matters are declared as
+variants, which keep it, so that `100` can be told from `"100"` and from `true`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ANY_OBJECT = "struct<>"
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+
 
-def parse_document(text: Column) -> Column:
-    """JSON text as a variant; null if it is cut off, malformed or followed by something else.
+def read_document(text: Column, as_type: str) -> Column:
+    """JSON text as a struct, in which each part that does not fit its declared type is null.
 
-    Spark stops reading after the first value, so the text is parsed inside an envelope that
-    anything trailing would break.
+    The result is null if the text is no JSON object, is cut off, or is followed by something else.
+    Spark's streaming parser reads the documents that fit throughout, at twice the speed of
+    `cast_document`, which then only sees the others. Maps must be read by `cast_document`, because
+    the streaming parser would keep their repeated keys.
     """
-    envelope = F.concat(F.lit('[{"document":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(envelope), "$[0].document", "variant")
+    parsed = F.from_json(_enveloped(text), f"envelope array<struct<document: {as_type}>>, misfit string", _STRICT_JSON)
+    fitting = _using(parsed, lambda it: F.when(it["misfit"].isNull(), F.get(it["envelope"], 0)["document"]))
+    return F.coalesce(fitting, cast_document(text, as_type))
+
+
+def cast_document(text: Column, as_type: str) -> Column:
+    """JSON text parsed whole and then cast part by part; null where that fails."""
+    return F.try_variant_get(F.try_parse_json(_enveloped(text)), "$.envelope[0].document", as_type)
+
 
+def first_list(text: Column, element_type: str) -> Column:
+    """The first field of a JSON object, in the order of the text, whose value is a list."""
+    lists = cast_document(text, f"map<string, array<{element_type}>>")
+    in_text_order = _using(lists, lambda it: F.transform(F.json_object_keys(text), lambda key: it[key]))
+    return F.get(F.array_compact(in_text_order), 0)
 
-def field(document: Column, path: str = "", as_type: str = "variant") -> Column:
-    """The value at `path` (the document itself if blank); null if absent or not castable."""
-    return F.try_variant_get(document, f"$.{path}" if path else "$", as_type)
 
+def field(value: Column, name: str, as_type: str = "variant") -> Column:
+    """A field of a JSON object; null if it is absent or cannot be cast."""
+    return F.try_variant_get(value, f"$.{name}", as_type)
 
-def is_object(document: Column, path: str = "") -> Column:
+
+def as_text(value: Column) -> Column:
+    """A string as it is and any other value as its JSON text; null for JSON null."""
+    return _cast(value, "string")
+
+
+def is_object(value: Column) -> Column:
     """Whether the value is a JSON object, even an empty one. Never null."""
-    return field(document, path, "struct<>").isNotNull()
+    return _cast(value, ANY_OBJECT).isNotNull()
 
 
-def elements(document: Column, path: str = "") -> Column:
+def is_string(value: Column) -> Column:
+    """Whether the value is a JSON string."""
+    return F.schema_of_variant(value) == "STRING"
+
+
+def elements(value: Column) -> Column:
     """A JSON list as an array of variants; null for anything else."""
-    return field(document, path, "array<variant>")
+    return _cast(value, "array<variant>")
 
 
-def entries(document: Column, path: str = "") -> Column:
+def entries(value: Column) -> Column:
     """A JSON object as a map of variants; null for anything else."""
-    return field(document, path, "map<string,variant>")
+    return _cast(value, "map<string, variant>")
 
 
 def json_type(value: Column) -> Column:
     """One of null, boolean, number, string, array and object."""
-    kind = F.schema_of_variant(value)
     return (
         F.when(is_object(value), "object")
-        .when(elements(value).isNotNull(), "array")
-        .when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
+        .when(_list_length(value).isNotNull(), "array")
         .when(F.is_variant_null(value), "null")
+        .when(is_string(value), "string")
+        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
         .otherwise("number")
     )
 
 
-def number(document: Column, path: str, as_type: str = "double") -> Column:
+def number(value: Column, as_type: str = "double") -> Column:
     """The value if it is a JSON number. Quoted numerals and booleans give null."""
-    is_lookalike = F.schema_of_variant(field(document, path)).isin("STRING", "BOOLEAN")
-    return F.when(~is_lookalike, field(document, path, as_type))
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), _cast(value, as_type))
 
 
-def whole_number(document: Column, path: str) -> Column:
+def whole_number(value: Column) -> Column:
     """`number`, rounded half away from zero."""
-    return number(document, path, "decimal(18,0)").cast("long")
+    return number(value, "decimal(18,0)").cast("long")
+
 
+def first_amount(*values: Column) -> Column:
+    """The first value that is a JSON number, so 0 wins; 0 if there is none."""
+    return F.coalesce(*map(whole_number, values), F.lit(0))
 
-def first_amount(document: Column, *paths: str) -> Column:
-    """The first alternative that is a JSON number, so 0 wins; 0 if there is none."""
-    return F.coalesce(*(whole_number(document, path) for path in paths), F.lit(0))
 
+def first_filled(*values: Column) -> Column:
+    """The first value that is not null, `""`, `[]` or `{}`; null if there is none."""
+    return F.coalesce(*(F.when(_length(value) > 0, value) for value in values))
 
-def first_text(document: Column, *paths: str) -> Column:
-    """The first alternative that is not null, as text, so an empty string wins; else blank."""
-    return F.coalesce(*(field(document, path, "string") for path in paths), F.lit(""))
 
+def first_filled_text(*values: Column) -> Column:
+    """The text of `first_filled`, reading each value only once."""
+
+    def filled(value: Column) -> Column:
+        return _using(as_text(value), lambda it: F.when((it != "") & (~it.isin("[]", "{}") | is_string(value)), it))
+
+    return F.coalesce(*map(filled, values))
+
+
+def _enveloped(text: Column) -> Column:
+    """Spark stops reading after the first JSON value, so the text goes where leftovers break it."""
+    return F.concat(F.lit('{"envelope":[{"document":'), text, F.lit("}]}"))
 
-def first_filled(document: Column, *paths: str) -> Column:
-    """The first alternative that is not null, `""`, `[]` or `{}`, as a variant; else null."""
-    values = [field(document, path) for path in paths]
-    return F.coalesce(*(F.when(_length(value) > 0, value) for value in values))
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing the value once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _cast(value: Column, as_type: str) -> Column:
+    return F.try_variant_get(value, "$", as_type)
+
+
+def _list_length(value: Column) -> Column:
+    return F.array_size(_cast(value, f"array<{ANY_OBJECT}>"))
 
 
 def _length(value: Column) -> Column:
     """The size of a list or object, or the length of a scalar's text; null for JSON null."""
-    return F.coalesce(
-        F.array_size(elements(value)),
-        F.array_size(F.map_keys(entries(value))),
-        F.octet_length(field(value, as_type="string")),
-    )
+    keys = F.map_keys(_cast(value, f"map<string, {ANY_OBJECT}>"))
+    return F.coalesce(_list_length(value), F.array_size(keys), F.octet_length(as_text(value)))

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_NUMERAL = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+) *\z"
+# The characters of a plain numeral. The cast judges their order, but alone it would accept `1e3`.
+_NUMERAL_CHARACTERS = r"^[-+.0-9 ]++\z"
 
 
 def parse_cents(dollars: Column) -> Column:
     """Dollar text as whole cents, halves away from zero; null unless it is a plain numeral."""
-    return F.when(dollars.rlike(_PLAIN_NUMERAL), (dollars.try_cast("decimal(18,2)") * 100).cast("long"))
+    return F.when(dollars.rlike(_NUMERAL_CHARACTERS), (dollars.try_cast("decimal(18,2)") * 100).cast("long"))
 
 
 def parse_units(quantity: Column) -> Column:
     """Quantity text as whole units, halves away from zero; null unless it is a plain numeral."""
-    return F.when(quantity.rlike(_PLAIN_NUMERAL), quantity.try_cast("decimal(18,0)").cast("long"))
+    return F.when(quantity.rlike(_NUMERAL_CHARACTERS), quantity.try_cast("decimal(18,0)").cast("long"))
 
 
 def format_dollars(cents: Column) -> Column:
@@ -38,6 +41,11 @@ def divide_half_even(numerator: Column, denominator: Column) -> Column:
     return F.bround(F.try_divide(numerator.cast("decimal(22,0)"), denominator.cast("decimal(15,0)"))).cast("long")
 
 
+def sum_over(array: Column | str, amount: Callable[[Column], Column]) -> Column:
+    """The sum of a whole `amount` over the elements of an array, 0 if it is empty."""
+    return F.aggregate(array, F.lit(0).cast("long"), lambda so_far, element: so_far + amount(element))
+
+
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of `amount` over the rows that meet `where`, 0 if there are none."""
     amount = F.col(amount) if isinstance(amount, str) else amount

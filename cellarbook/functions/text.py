@@ -14,9 +14,9 @@ WHITE_SPACE = (
 )
 
 
-def or_blank(text: Column | str) -> Column:
-    """The text, with null as blank."""
-    return F.coalesce(text, F.lit(""))
+def or_blank(*texts: Column | str) -> Column:
+    """The first text that is not null, even an empty one; blank if there is none."""
+    return F.coalesce(*texts, F.lit(""))
 
 
 def or_label(text: Column, label: str) -> Column:

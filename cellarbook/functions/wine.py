@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from cellarbook.functions.clock import local_date
 from cellarbook.functions.text import contains_any, stripped
 
+# Only this exact payment status counts as a sale.
+IS_PAID = "payment_status = 'Paid'"
+
 # A title that holds one of these, even inside a word, is not wine.
 NON_WINE_WORDS = ("TASTING", "TASTE", "GIFT CARD", "MEMBERSHIP", "SHIPPING", "EVENT", "TICKET", "MERCH")
 

@@ -16,9 +16,9 @@ from cellarbook.jobs.export import landed_fingerprint
 from cellarbook.operators.orders import latest_occurrences
 from cellarbook.session import concurrently, materialize
 from cellarbook.settings import Period
+from cellarbook.sinks.shelf import Edition, Shelf
 from cellarbook.sources.exports import in_periods
 from cellarbook.sources.pages import flatten_lines, flatten_orders, rejected_pages, unpack_pages, unpacked_orders
-from cellarbook.sources.shelf import Edition, Shelf
 from cellarbook.sources.shop import Shop
 
 log = logging.getLogger(__name__)
@@ -82,7 +82,8 @@ class OrderHistory:
     def _progress(self, period: Period, pages: str) -> tuple[str | None, set[str]]:
         """The last load of this period from these pages, and the slices that it finished."""
         notes = [commit.notes for commit in self._commits.newest_first()]
-        load_id = next((note["load"] for note in notes if (note["period"], note["pages"]) == (str(period), pages)), None)
+        same_input = (note["load"] for note in notes if (note["period"], note["pages"]) == (str(period), pages))
+        load_id = next(same_input, None)
         return load_id, {piece for note in notes if note["load"] == load_id for piece in note["slices"]}
 
     def _stage(self, shop: Shop, pages: str) -> Edition:

@@ -9,8 +9,8 @@ from cellarbook.operators import baskets
 from cellarbook.operators.facts import paid_wine
 from cellarbook.session import concurrently, materialize
 from cellarbook.settings import Feature
-from cellarbook.sources.reports import figures, listing, pick, write_report
-from cellarbook.sources.shelf import Edition, Shelf
+from cellarbook.sinks.reports import figures, listing, pick, write_report
+from cellarbook.sinks.shelf import Edition, Shelf
 from cellarbook.sources.shop import Shop
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ def write_basket_report(shop: Shop, feature: Feature, folder: str, allow_empty:
     `discount_codes`, `top_attached` and `top_sellers`. A window without magnums raises
     `NoEvidenceError` unless `allow_empty` is set.
     """
-    lines, label = baskets.featured_set(paid_wine(shop.lines(feature.window)), feature.vintage)
+    lines, label = baskets.featured_set(paid_wine(shop.paid_lines(feature.window)), feature.vintage)
     if label == baskets.ALL_MAGNUMS:
         if not allow_empty and lines.where("is_magnum").isEmpty():
             raise NoEvidenceError(f"no magnums were sold in {feature.window}")
@@ -34,7 +34,9 @@ def write_basket_report(shop: Shop, feature: Feature, folder: str, allow_empty:
 
     def write_order_tables() -> None:
         orders = materialize(baskets.featured_orders(baskets.featured_depths(lines), shop.orders()))
-        edition.write_all(channels=baskets.featured_by_channel(orders), discount_codes=baskets.top_discount_codes(orders))
+        edition.write_all(
+            channels=baskets.featured_by_channel(orders), discount_codes=baskets.top_discount_codes(orders)
+        )
 
     with Shelf(shop.spark, folder).publish() as edition:
         summary, magnums, *_ = concurrently(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from cellarbook.operators.sketches import buyer_sketches
 from cellarbook.settings import Period
-from cellarbook.sources.shelf import Edition, Shelf
+from cellarbook.sinks.shelf import Edition, Shelf
 from cellarbook.sources.shop import Shop
 
 
@@ -15,5 +15,5 @@ def store_buyer_sketches(shop: Shop, folder: str, *periods: Period) -> Edition:
     no second look at the old ones.
     """
     with Shelf(shop.spark, folder).publish(periods=[str(period) for period in periods]) as edition:
-        edition.write("sketches", buyer_sketches(shop.orders(*periods)))
+        edition.write("sketches", buyer_sketches(shop.paid_orders(*periods)))
     return edition

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from cellarbook.operators import goals
-from cellarbook.operators.actuals import ORDER_COLUMNS, campaign_actuals, campaign_entries, campaign_tally
+from cellarbook.operators.actuals import ITEM_FIELDS, ORDER_COLUMNS, campaign_actuals, campaign_entries, campaign_tally
 from cellarbook.operators.audiences import audience_directory
 from cellarbook.operators.orders import latest_occurrences
 from cellarbook.session import concurrently, materialize
+from cellarbook.sinks.shelf import Edition, Shelf
 from cellarbook.sources.audiences import unreadable_documents
 from cellarbook.sources.pages import (
     OCCURRENCE_ORDER,
@@ -21,7 +22,6 @@ from cellarbook.sources.pages import (
     unpack_pages,
     unpacked_orders,
 )
-from cellarbook.sources.shelf import Edition, Shelf
 from cellarbook.sources.shop import Shop
 from cellarbook.sources.snapshots import read_actuals, write_snapshots
 
@@ -33,9 +33,10 @@ def store_audience_directory(shop: Shop, folder: str) -> Edition:
     files = shop.documents("audience_files")
     with Shelf(shop.spark, folder).publish() as edition:
         stored = edition.write_all(directory=audience_directory(files), quarantine=unreadable_documents(files))
+        directory = stored["directory"]
         edition.write_all(
-            assignments=stored["directory"].where("mapped_audience IS NOT NULL").select("customer_id", "mapped_audience"),
-            members=stored["directory"].where("is_member").select("customer_id"),
+            assignments=directory.where("mapped_audience IS NOT NULL").select("customer_id", "mapped_audience"),
+            members=directory.where("is_member").select("customer_id"),
         )
     return edition
 
@@ -57,14 +58,14 @@ def publish_actuals(
         return campaign_actuals(tally, campaign_entries(campaigns, shop.table("campaign_goals")))
 
     if dry_run:
-        return actuals(page_orders(pages))
+        return actuals(page_orders(pages, ITEM_FIELDS))
     if folder is None:
         raise ValueError("publishing needs an output folder")
-    unpacked = materialize(unpack_pages(pages).select(*OCCURRENCE_ORDER, *PAGE_DETAILS, *ORDER_COLUMNS))
+    unpacked = materialize(unpack_pages(pages, ITEM_FIELDS).select(*OCCURRENCE_ORDER, *PAGE_DETAILS, *ORDER_COLUMNS))
     with Shelf(shop.spark, folder).publish() as edition:
         concurrently(
             shop.spark,
-            lambda: write_snapshots(edition, actuals(unpacked_orders(unpacked)), campaigns, generated_at or datetime.now(UTC)),
+            lambda: write_snapshots(edition, actuals(unpacked_orders(unpacked)), campaigns, generated_at),
             lambda: edition.write("quarantined_pages", rejected_pages(unpacked)),
             lambda: edition.write("quarantined_audience_files", unreadable_documents(files)),
         )

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.operators.orders import item_revenue, item_units, sum_items
-from cellarbook.sources.keyed import KeyedTable
+from cellarbook.functions.numbers import sum_over
+from cellarbook.operators.orders import item_revenue, item_units
+from cellarbook.session import concurrently
+from cellarbook.sinks.keyed import KeyedTable
+from cellarbook.sinks.shelf import Shelf
 from cellarbook.sources.versions import clean_versions
 
 
@@ -17,38 +20,30 @@ class CurrentOrders:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, ["order_id"], transient=["replaced"])
+        self._table = KeyedTable(spark, f"{folder}/table", ["order_id"], transient=["replaced"])
+        self._set_aside = Shelf(spark, f"{folder}/quarantine")
 
     def upsert(self, versions: DataFrame) -> None:
         """Merge a batch of `order_versions`, setting aside those without an order id."""
-        cleaned = clean_versions(versions)
-        self._table.upsert(self._changes(cleaned), quarantine=cleaned.where("order_id = ''"))
+
+        def set_aside() -> None:
+            with self._set_aside.publish() as edition:
+                edition.write("versions", versions.where("order_id IS NULL OR order_id = ''"))
+
+        changes = self._changes(clean_versions(versions)).drop("replaced")
+        concurrently(versions.sparkSession, set_aside, lambda: self._table.upsert(changes))
 
     def merge(self, versions: DataFrame, batch_id: int) -> DataFrame:
         """Merge a numbered batch of clean versions, and return its effect as weighted rows.
 
         A version that became current has `weight` 1 and the one it replaced has -1. A batch that
-        was merged before returns the effect that it had then.
+        is repeated returns the effect that it had the first time.
         """
-        changes = self._table.stored_changes(batch_id)
-        if changes is None:
-            changes = self._table.upsert(self._changes(versions), batch_id)
+        if not self._table.has_batch(batch_id):
+            self._table.upsert(self._changes(versions), batch_id)
+        changes = self._table.changes(batch_id)
         withdrawn = changes.where("replaced IS NOT NULL").selectExpr("replaced.*", "-1 AS weight")
-        return changes.drop("replaced").withColumn("weight", F.lit(1)).unionByName(withdrawn)
-
-    def _changes(self, versions: DataFrame) -> DataFrame:
-        """The versions that become current, each with the stored one that it `replaced`."""
-        arrived = versions.where("order_id != ''")
-        rows = arrived.withColumn("is_stored", F.lit(False))
-        if self._table.exists():
-            stored = self._table.read(matching=arrived.select("order_id"))
-            rows = rows.unionByName(stored.withColumn("is_stored", F.lit(True)))
-        version = F.struct(*versions.columns)
-        contest = rows.groupBy("order_id").agg(
-            F.max_by(version, "version_id").alias("winner"),
-            F.max_by(version, F.when(F.col("is_stored"), F.col("version_id"))).alias("replaced"),
-        )
-        return contest.where("replaced IS NULL OR winner.version_id > replaced.version_id").select("winner.*", "replaced")
+        return changes.selectExpr(*versions.columns, "1 AS weight").unionByName(withdrawn)
 
     def read(self) -> DataFrame:
         """The current versions."""
@@ -65,10 +60,25 @@ class CurrentOrders:
             "paid_at",
             "shipping_cents",
             F.size("order_items").cast("long").alias("item_count"),
-            sum_items("order_items", item_units).alias("units"),
-            sum_items("order_items", item_revenue).alias("revenue_cents"),
+            sum_over("order_items", item_units).alias("units"),
+            sum_over("order_items", item_revenue).alias("revenue_cents"),
         )
 
     def quarantine(self) -> DataFrame:
         """The versions that `upsert` set aside, once each."""
-        return self._table.shelf.read_all("quarantine").dropDuplicates(["version_id"])
+        return self._set_aside.read_all("versions").dropDuplicates(["version_id"])
+
+    def _changes(self, versions: DataFrame) -> DataFrame:
+        """The versions that become current, each with the stored one that it `replaced`."""
+        arrived = versions.where("order_id != ''")
+        rows = arrived.selectExpr("*", "bigint(NULL) AS stored_id")
+        if self._table.exists():
+            stored = self._table.read(matching=arrived.select("order_id"))
+            rows = rows.unionByName(stored.selectExpr("*", "version_id AS stored_id"))
+        version = f"struct({', '.join(versions.columns)})"
+        contest = rows.groupBy("order_id").agg(
+            F.expr(f"max_by({version}, version_id) AS winner"),
+            F.expr(f"max_by({version}, stored_id) AS replaced"),
+            F.expr("max(version_id) <=> max(stored_id) AS is_unchanged"),
+        )
+        return contest.where("NOT is_unchanged").select("winner.*", "replaced")

@@ -6,14 +6,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellarbook.files import Folder
 from cellarbook.functions.numbers import sums
 from cellarbook.operators.quality import charge_histogram, load_checks
 from cellarbook.operators.relational import fingerprint
 from cellarbook.session import concurrently, materialize, prepare
 from cellarbook.settings import Period
+from cellarbook.sinks.shelf import Edition, Shelf
 from cellarbook.sources.exports import LINES, ORDERS, coerce_types, in_periods, read_export_csv, write_export_csv
 from cellarbook.sources.pages import flatten_lines, flatten_orders, rejected_pages, unpack_pages, unpacked_orders
-from cellarbook.sources.shelf import Edition, Shelf
 from cellarbook.sources.shop import Shop
 
 log = logging.getLogger(__name__)
@@ -86,7 +87,10 @@ def store_typed_exports(
 def export_tables(edition: Edition) -> dict[str, DataFrame]:
     """The tables for a `Shop` in an edition of `export_order_history` or `store_typed_exports`."""
     exports = {"export_orders": (ORDERS, ORDERS_CSV), "export_lines": (LINES, LINES_CSV)}
-    typed = {table: edition.read(layout.name) for table, (layout, _) in exports.items() if layout.name in edition.schemas}
-    return typed or {
-        table: read_export_csv(edition.spark, edition.location(file), layout) for table, (layout, file) in exports.items()
-    }
+    tables = {}
+    for table, (layout, file) in exports.items():
+        if layout.name in edition.schemas:
+            tables[table] = edition.read(layout.name)
+        elif Folder(edition.spark, edition.location(file)).exists():
+            tables[table] = read_export_csv(edition.spark, edition.location(file), layout)
+    return tables

@@ -9,8 +9,8 @@ from cellarbook.operators.facts import shipment_tally, shipments
 from cellarbook.operators.rates import median_rate_table
 from cellarbook.session import concurrently, materialize, materialize_counting
 from cellarbook.settings import Period, Promotion
-from cellarbook.sources.reports import figures, pick, write_report
-from cellarbook.sources.shelf import Edition, Shelf
+from cellarbook.sinks.reports import figures, pick, write_report
+from cellarbook.sinks.shelf import Edition, Shelf
 from cellarbook.sources.shop import Shop
 
 
@@ -21,7 +21,7 @@ def write_promo_report(shop: Shop, promotion: Promotion, folder: str, allow_empt
     `seasonality`. If no case paid full shipping in the year before, there are no
     rates to price the promotion by, which raises `NoEvidenceError` unless `allow_empty` is set.
     """
-    tally = materialize(shipment_tally(shipments(shop.orders(promotion.trend), shop.lines()), promotion))
+    tally = materialize(shipment_tally(shipments(shop.paid_orders(promotion.trend), shop.paid_lines()), promotion))
     rates, rate_count = materialize_counting(median_rate_table(tally, promotion), "true")
     if not (rate_count or allow_empty):
         raise NoEvidenceError(f"no case paid full shipping in {promotion.pre}, so forgone shipping cannot be priced")

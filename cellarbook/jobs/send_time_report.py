@@ -10,8 +10,8 @@ from cellarbook.operators import timing
 from cellarbook.operators.facts import order_facts
 from cellarbook.session import concurrently
 from cellarbook.settings import SendPlan
-from cellarbook.sources.reports import listing, write_report
-from cellarbook.sources.shelf import Edition, Shelf
+from cellarbook.sinks.reports import listing, write_report
+from cellarbook.sinks.shelf import Edition, Shelf
 from cellarbook.sources.shop import Shop
 
 
@@ -20,11 +20,12 @@ def write_send_time_report(shop: Shop, plan: SendPlan, folder: str) -> Edition:
 
     Beside the report the edition holds `windows`, `hour_profile`, `zone_share` and `reach`.
     """
+    facts = order_facts(shop.paid_orders(), shop.paid_lines())
     with Shelf(shop.spark, folder).publish() as edition:
         profile, shares = concurrently(
             shop.spark,
-            lambda: edition.write("hour_profile", timing.hour_profile(order_facts(shop.orders(), shop.lines()), plan)),
-            lambda: edition.write("zone_share", timing.zone_share(shop.orders(), shop.zones())),
+            lambda: edition.write("hour_profile", timing.hour_profile(facts, plan)),
+            lambda: edition.write("zone_share", timing.zone_share(shop.paid_orders(), shop.zones())),
         )
         windows, reach, zones, hours = concurrently(
             shop.spark,

@@ -14,8 +14,8 @@ from cellarbook.operators import rates, subsidy
 from cellarbook.operators.facts import shipment_tally, shipments
 from cellarbook.session import concurrently, materialize, materialize_counting
 from cellarbook.settings import Promotion
-from cellarbook.sources.reports import figures, listing, write_report
-from cellarbook.sources.shelf import Edition, Shelf
+from cellarbook.sinks.reports import figures, listing, write_report
+from cellarbook.sinks.shelf import Edition, Shelf
 from cellarbook.sources.shop import Shop
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ def write_subsidy_report(shop: Shop, promotion: Promotion, folder: str, allow_em
     `rates_by_season`. Without full-freight orders no rate card can be recovered, which raises
     `NoEvidenceError` unless `allow_empty` is set.
     """
-    tally = materialize(shipment_tally(shipments(shop.orders(), shop.lines()), promotion))
+    tally = materialize(shipment_tally(shipments(shop.paid_orders(), shop.paid_lines()), promotion))
     card, rate_count = materialize_counting(rates.modal_rate_card(tally), "true")
     if not (rate_count or allow_empty):
         raise NoEvidenceError("no shipped order paid full freight, so the standard rates cannot be recovered")
@@ -65,4 +65,4 @@ def _period_section(summary: DataFrame, period: str) -> dict[str, Any] | None:
 
     if (totals := figures(rows("total").drop("entry"))) is None:
         return None
-    return {**totals, **{f"by_{section}": listing(rows(section), "summary", "entry") for section in ("band", "channel")}}
+    return totals | {f"by_{section}": listing(rows(section), "summary", "entry") for section in ("band", "channel")}

@@ -45,9 +45,11 @@ def response_scores(
     customer then, and whether they responded within the horizon. Nothing undated or dated from
     `cutoff` reaches the score; `responded` tells what happened, so that the score can be judged.
     """
-    offers = campaign_lines(lines, campaigns).groupBy("order_id")
-    offers = offers.agg(
-        F.bool_or(F.col("paid_at") < cutoff).alias("early_offer"), F.bool_or(F.col("paid_at") >= cutoff).alias("late_offer")
+    is_early = F.col("paid_at") < cutoff
+    offers = (
+        campaign_lines(lines, campaigns)
+        .groupBy("order_id")
+        .agg(F.bool_or(is_early).alias("early_offer"), F.bool_or(~is_early).alias("late_offer"))
     )
     placed = lookup(paid_only(orders).where("customer_id != ''"), offers, ["order_id"])
 
@@ -68,8 +70,8 @@ def response_scores(
         in_horizon = (F.col("paid_at") >= moment) & (F.col("paid_at") < moment + horizon)
         standings.append(standing(moment, F.col("early_offer") & in_horizon))
     customers = assign_audience(placed.groupBy("customer_id").agg(F.array(*standings).alias("standings")), directory)
-    known = customers.select("customer_id", "audience", "is_member", F.inline_outer("standings")).where("past_orders > 0")
-    known = materialize(known)
+    known = customers.select("customer_id", "audience", "is_member", F.inline_outer("standings"))
+    known = materialize(known.where("past_orders > 0"))
 
     counts = ("past_orders", "past_responses", "self_serve_orders", "idle_months")
     features = {**{name: coarse_log(F.col(name)) for name in counts}, **audience_features()}

@@ -55,8 +55,8 @@ def lift_interval(
 
     tasks = shipped.sparkSession.sparkContext.defaultParallelism
     parts = cells.repartition(tasks).mapInArrow(resample, ", ".join(f"{name} long" for name in ["resample", *names]))
-    estimates = parts.groupBy("resample").agg(*sums(*names))
-    estimates = estimates.selectExpr("resample", "case_now - try_divide(control_now, control_prior) * case_prior AS lift")
+    lift = F.expr("case_now - try_divide(control_now, control_prior) * case_prior")
+    estimates = parts.groupBy("resample").agg(*sums(*names)).withColumn("lift", lift)
     tail = (1 - level) / 2
     summary = estimates.agg(
         F.expr("max(lift) FILTER (WHERE resample = 0) AS incremental_cents"),
@@ -126,7 +126,8 @@ def customer_uplift(shipped: DataFrame, directory: DataFrame, promotion: Promoti
 
     def features(is_promoted: Column) -> dict[str, Column]:
         on = is_promoted.cast("double")
-        return {**traits, "promoted": on, **{f"promoted_{name}": on * trait.cast("double") for name, trait in traits.items()}}
+        crossed = {f"promoted_{name}": on * trait.cast("double") for name, trait in traits.items()}
+        return {**traits, "promoted": on, **crossed}
 
     outcomes = customers.selectExpr(
         "*",

@@ -43,7 +43,8 @@ def predict_item_types(lines: DataFrame, cutoff: datetime, smoothing: float = 0.
         return F.min_by("label", F.struct(-evidence, "label"))
 
     most_frequent = best(F.col("line_count"))
-    seen = training.groupBy("name", "label").agg(*sums("line_count")).groupBy("name").agg(most_frequent.alias("seen_as"))
+    labelled = training.groupBy("name", "label").agg(*sums("line_count"))
+    seen = labelled.groupBy("name").agg(most_frequent.alias("seen_as"))
     commonest = training.groupBy("label").agg(*sums("line_count")).agg(most_frequent).scalar()
 
     word = F.explode(title_words("name")).alias("word")
@@ -136,7 +137,8 @@ def recommend_wines(purchases: DataFrame, count: int = 5, prior_customers: int =
         return rows.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
 
     # A SKU can come from both rankings, so twice the count is kept until it has been merged.
-    merged = leading(candidates, 2 * count).groupBy("customer_id", "taste", "sku").agg(F.max("support").alias("support"))
+    shortlist = leading(candidates, 2 * count)
+    merged = shortlist.groupBy("customer_id", "taste", "sku").agg(F.max("support").alias("support"))
     sizes = customers.groupBy("taste").agg((F.count("*") + prior_customers).alias("size"))
     chosen = lookup(leading(merged, count), sizes, ["taste"], "inner")
     return chosen.selectExpr("customer_id", "place", "sku", "support / size AS score")

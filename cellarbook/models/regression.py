@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +46,7 @@ def fit_logistic(
     examples, positives, negatives = materialize_counting(examples, "label = 1", "label = 0")
     if not (positives and negatives):
         return LinearScore(0.0, {})
-    return _fit(LogisticRegression(regParam=ridge, weightCol="weight"), examples, features)
+    return _fit(GeneralizedLinearRegression(family="binomial", regParam=ridge, weightCol="weight"), examples, features)
 
 
 def fit_linear(rows: DataFrame, features: Mapping[str, Column], target: Column, ridge: float) -> LinearScore:
@@ -64,8 +63,9 @@ def _as_array(features: Mapping[str, Column]) -> Column:
 
 
 def _fit(
-    estimator: LogisticRegression | LinearRegression, examples: DataFrame, features: Mapping[str, Column]
+    estimator: GeneralizedLinearRegression | LinearRegression, examples: DataFrame, features: Mapping[str, Column]
 ) -> LinearScore:
     model = estimator.fit(examples.withColumn("features", array_to_vector("features")))
-    intercept, *weights = (round(float(value), _COEFFICIENT_DECIMALS) for value in (model.intercept, *model.coefficients))
+    fitted = (model.intercept, *model.coefficients)
+    intercept, *weights = (round(float(value), _COEFFICIENT_DECIMALS) for value in fitted)
     return LinearScore(intercept, dict(zip(features, weights)))

@@ -68,10 +68,10 @@ def predict_shipping(shipped: DataFrame, cutoff: datetime, min_orders: int = 5)
     Each part falls back to a coarser grain where fewer than `min_orders` support its finest one.
     """
     columns = ("order_id", "state", "bottles", "season", "shipping_cents")
-    stored = materialize(shipped.select(*columns, "bucket", "paid_at")).withColumn("size", F.col("bottles").cast("string"))
+    stored = materialize(shipped.selectExpr(*columns, "bucket", "paid_at", "string(bottles) AS size"))
     training = full_freight(stored).where(F.col("paid_at") < cutoff)
-    cells = training.groupBy("season", "bucket", "size", "state", "shipping_cents").agg(F.count("*").alias("order_count"))
-    cells = materialize(cells)
+    charges = training.groupBy("season", "bucket", "size", "state", "shipping_cents")
+    cells = materialize(charges.agg(F.count("*").alias("order_count")))
 
     def fit(tally: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:
         card = by_grain(tally, grains, [median_charge().alias("rate_cents"), *sums("order_count")])

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.clock import days_between, local_date, local_midnight
-from cellarbook.functions.numbers import divide_half_even, or_zero, sums
+from cellarbook.functions.numbers import divide_half_even, or_zero, sum_over, sums
 from cellarbook.functions.text import or_blank
 from cellarbook.functions.wine import SELF_SERVE_CHANNELS
 from cellarbook.operators.audiences import DECLARED_AUDIENCES, assign_audience
 from cellarbook.operators.facts import paid_only, self_serve
-from cellarbook.operators.orders import item_revenue, item_units, sum_items
-from cellarbook.operators.relational import ALL, lookup, share_of_total
+from cellarbook.operators.orders import item_units
+from cellarbook.operators.relational import ALL, computed_once, share_of_total
 
 # The tasting room is a channel, and also an audience whose list is the tastings that were sold.
 TASTING_ROOM = "POS"
@@ -30,8 +30,9 @@ REPORTED_CHANNELS = ("Inbound", "Web", "POS")
 ENTRY_KEYS = ("campaign_id", "section", "entry")
 TALLY_MEASURES = ("txn", "self_serve_txn", "units", "cents", "tastings")
 
-# What `campaign_tally` reads of an order.
+# What `campaign_contributions` reads of an order and of its items.
 ORDER_COLUMNS = ("order_id", "customer_id", "channel", "payment_status", "paid_at", "order_items")
+ITEM_FIELDS = ("sku", "item_type", "quantity", "price_cents")
 
 _IN_WINDOW = "paid_at >= opens_at AND paid_at < closes_at"
 
@@ -46,23 +47,19 @@ def _window_columns() -> dict[str, Column]:
     return {
         "opens_at": local_midnight("start_date", F.col("utc_offset")),
         "closes_at": local_midnight("end_date", F.col("utc_offset")),
-        "skus": F.array_distinct(F.transform("skus", or_blank)),
+        "skus": F.array_distinct(F.transform("skus", lambda sku: or_blank(sku))),
     }
 
 
 def campaign_lines(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each campaign's flat lines, with `campaign_id`, its `local_date` and `revenue_cents`."""
     offers = campaign_windows(campaigns).withColumn("sku", F.explode("skus"))
-    return (
-        paid_only(lines)
-        .join(offers, "sku")
-        .where(_IN_WINDOW)
-        .select(
-            "campaign_id",
-            *lines.columns,
-            local_date("paid_at", F.col("utc_offset")).alias("local_date"),
-            F.expr("price_cents * quantity AS revenue_cents"),
-        )
+    offered = computed_once(paid_only(lines).join(offers, "sku"), "paid_at")
+    return offered.where(_IN_WINDOW).select(
+        "campaign_id",
+        *lines.columns,
+        local_date("paid_at", F.col("utc_offset")).alias("local_date"),
+        F.expr("price_cents * quantity AS revenue_cents"),
     )
 
 
@@ -75,8 +72,8 @@ def unnest_items(orders: DataFrame) -> DataFrame:
     )
 
 
-def campaign_tally(orders: DataFrame, campaigns: DataFrame, directory: DataFrame) -> DataFrame:
-    """The exact `TALLY_MEASURES` per campaign, section and entry, from one row per current order.
+def campaign_contributions(orders: DataFrame, campaigns: DataFrame, directory: DataFrame) -> DataFrame:
+    """Partial `TALLY_MEASURES` per campaign, section and entry, from one row per current order.
 
     An order meets a campaign once, so counting orders needs no distinct and every measure is a
     plain sum. An optional `weight` column of 1 or -1 therefore adds an order or takes it back.
@@ -86,10 +83,22 @@ def campaign_tally(orders: DataFrame, campaigns: DataFrame, directory: DataFrame
     utc_days = days_between(local_date("opens_at"), F.date_add(local_date("closes_at"), 1))
     calendar = campaign_windows(campaigns).withColumn("utc_date", F.explode(utc_days))
     met = paid_only(orders).withColumn("utc_date", local_date("paid_at")).join(calendar, "utc_date").where(_IN_WINDOW)
-    relevant = met.select(*_order_sales()).where("size(sold) > 0 OR tastings != 0")
-    entries = assign_audience(relevant, directory).select("campaign_id", "weight", F.inline(_contributions()))
-    weighted = [F.expr(f"sum({name} * weight) AS {name}") for name in TALLY_MEASURES]
-    return entries.where("entry IS NOT NULL").groupBy(*ENTRY_KEYS).agg(*weighted)
+    # An order's first row stands for the order itself, whether or not it has an item of the campaign.
+    items = met.select(*_order_sales()).selectExpr("*", "posexplode_outer(sold) AS (index, item)")
+    sales = items.where("index IS NOT NULL OR tastings != 0")
+    cells = assign_audience(sales, directory).groupBy("campaign_id", "day", "channel", "audience", "item.sku")
+    cells = cells.agg(
+        F.expr("sum(if(index = 0, weight, 0)) AS txn"),
+        F.expr("sum(item.quantity * weight) AS units"),
+        F.expr("sum(item.quantity * item.price_cents * weight) AS cents"),
+        F.expr("sum(if(nvl(index, 0) = 0, tastings * weight, 0)) AS tastings"),
+    )
+    return cells.select("campaign_id", F.inline(_entries_of_cell())).where("entry IS NOT NULL")
+
+
+def campaign_tally(orders: DataFrame, campaigns: DataFrame, directory: DataFrame) -> DataFrame:
+    """The exact `TALLY_MEASURES` per campaign, section and entry, from one row per current order."""
+    return campaign_contributions(orders, campaigns, directory).groupBy(*ENTRY_KEYS).agg(*sums(*TALLY_MEASURES))
 
 
 @cache
@@ -101,33 +110,31 @@ def _order_sales() -> tuple[Column | str, ...]:
         "customer_id",
         "channel",
         "weight",
-        local_date("paid_at", F.col("utc_offset")).cast("string").alias("day"),
+        local_date("paid_at", F.col("utc_offset")).alias("day"),
+        sum_over(tastings, item_units).alias("tastings"),
         sold.alias("sold"),
-        sum_items(tastings, item_units).alias("tastings"),
     )
 
 
 @cache
-def _contributions() -> Column:
-    """The array of what one order adds to each entry of one campaign."""
+def _entries_of_cell() -> Column:
+    """The array of what the sales of one day, channel, audience and SKU add to each entry."""
 
     def adds(section: str, entry: Column, **amounts: Column) -> Column:
         measures = (amounts.get(name, F.lit(0)).cast("long").alias(name) for name in TALLY_MEASURES)
         return F.struct(F.lit(section).alias("section"), entry.alias("entry"), *measures)
 
-    channel, bought = F.col("channel"), F.size("sold") > 0
+    channel, txn, cents = F.col("channel"), F.col("txn"), F.col("cents")
     is_self_serve = channel.isin(*SELF_SERVE_CHANNELS)
-    sale = {"txn": bought, "cents": sum_items("sold", item_revenue)}
     audience = F.when(is_self_serve & F.col("audience").isin(*DECLARED_AUDIENCES), F.col("audience"))
-    per_order = F.array(
-        adds("audiences", audience.when(channel == TASTING_ROOM, TASTING_ROOM), **sale),
+    return F.array(
+        adds("audiences", audience.when(channel == TASTING_ROOM, TASTING_ROOM), txn=txn, cents=cents),
         adds("audiences", F.lit(TASTING_ROOM), tastings=F.col("tastings")),
-        adds("channel", F.when(channel.isin(*REPORTED_CHANNELS), channel), **sale),
-        adds("daily", F.col("day"), **sale),
-        adds("totals", F.lit(ALL), self_serve_txn=bought & is_self_serve, **sale),
+        adds("sku", F.col("sku"), units=F.col("units"), cents=cents),
+        adds("channel", F.when(channel.isin(*REPORTED_CHANNELS), channel), txn=txn, cents=cents),
+        adds("daily", F.col("day").cast("string"), txn=txn, cents=cents),
+        adds("totals", F.lit(ALL), txn=txn, self_serve_txn=F.when(is_self_serve, txn), cents=cents),
     )
-    per_item = F.transform("sold", lambda item: adds("sku", item.sku, units=item.quantity, cents=item_revenue(item)))
-    return F.concat(per_order, per_item)
 
 
 def campaign_entries(campaigns: DataFrame, goals: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Which wines ride along with which, counted exactly over baskets of every size.
 
-Pairing everything in a basket would be ruinous for a basket that holds much of the catalogue. So:
+Pairing everything in a basket would be ruinous for a basket that holds much of the catalogue. So
+only short baskets are paired as they are, and for the wide ones:
 
 1. SKUs in too few baskets cannot be in a rule and are dropped first.
 2. A rule needs `min_baskets` shared baskets, so each SKU can set aside one fewer of its widest
    and every rule still shows up in the rest. What was set aside is then counted by lookups, for
    those pairs alone. This is the prefix filter of set similarity joins.
-3. The remaining baskets are cut into tiles of bounded size, which are counted independently.
+3. What remains is cut into tiles of bounded size, which are counted independently.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from cellarbook.functions.numbers import percent
 from cellarbook.operators.facts import paid_wine
 from cellarbook.operators.relational import lookup
-from cellarbook.session import concurrently, materialize, materialize_counting
+from cellarbook.session import materialize, materialize_counting
 
-# Baskets with more SKUs than this are wide, and are cut into tiles of about this many.
+# An order with more lines than this is wide, and is cut into tiles of about this many SKUs.
 TILE_SKUS = 256
 
 
@@ -28,55 +29,54 @@ def attach_rules(lines: DataFrame, min_baskets: int = 5, tile_skus: int = TILE_S
 
     A basket is the set of non-blank SKUs on the paid wine lines of one non-blank order id.
     """
-    items = materialize(paid_wine(lines).where("order_id != '' AND sku != ''").select("order_id", "sku").distinct())
-    widths = items.groupBy("order_id").agg(F.count("*").alias("width"))
-    support = items.groupBy("sku").agg(F.count("*").alias("sku_orders")).where(F.col("sku_orders") >= min_baskets)
-    (widths, basket_count, wide_count), support = concurrently(
-        lines.sparkSession,
-        lambda: materialize_counting(widths, "true", f"width > {tile_skus}"),
-        lambda: materialize(support),
-    )
-    frequent = items.join(support, "sku", "left_semi")
-    if wide_count:
-        pairs = _pairs_with_wide(frequent, materialize(widths.where(F.col("width") > tile_skus)), min_baskets, tile_skus)
+    baskets, basket_count, has_wide = materialize_counting(_baskets(lines, tile_skus), "NOT is_wide", "is_wide")
+    members = baskets.selectExpr("order_id", "is_wide", "explode(skus) AS sku")
+    support = members.groupBy("sku").agg(F.count("*").alias("sku_orders")).where(F.col("sku_orders") >= min_baskets)
+    short = baskets.where("NOT is_wide").select("skus")
+    if has_wide:
+        support, wide = materialize(support), members.where("is_wide").drop("is_wide")
+        widths, wide_count = materialize_counting(wide.groupBy("order_id").agg(F.count("*").alias("width")), "true")
+        basket_count += wide_count
+        frequent = materialize(wide.join(support, "sku", "left_semi").join(widths, "order_id"))
+        pairs = _pairs_with_wide(short, frequent, min_baskets, tile_skus)
     else:
-        pairs = _count_pairs(_pairs_inside(_tiles(frequent.withColumn("tile", F.lit(0)))))
+        pairs = _count_pairs(_pairs_inside(short))
+
     rules = pairs.where(F.col("pair_orders") >= min_baskets).selectExpr(
         "stack(2, sku, attached_sku, attached_sku, sku) AS (sku, attached_sku)", "pair_orders"
     )
-    partners = support.selectExpr("sku AS attached_sku", "sku_orders AS attached_orders")
+    rules = lookup(lookup(rules, support, ["sku"]), support.toDF("attached_sku", "attached_orders"), ["attached_sku"])
     by_chance = F.col("sku_orders").cast("double") * F.col("attached_orders")
-    return (
-        rules.join(support, "sku")
-        .join(partners, "attached_sku")
-        .select(
-            "sku",
-            "attached_sku",
-            "pair_orders",
-            "sku_orders",
-            "attached_orders",
-            percent("pair_orders", "sku_orders").alias("attach_rate_pct"),
-            (F.col("pair_orders") * float(basket_count) / by_chance).alias("lift"),
-        )
+    return rules.withColumns(
+        {
+            "attach_rate_pct": percent("pair_orders", "sku_orders"),
+            "lift": F.col("pair_orders") * float(basket_count) / by_chance,
+        }
     )
 
 
-def _tiles(items: DataFrame) -> DataFrame:
-    return items.groupBy("order_id", "tile").agg(F.sort_array(F.collect_list("sku")).alias("skus"))
+def _baskets(lines: DataFrame, tile_skus: int) -> DataFrame:
+    """The sorted `skus` of each short order in one row, and those of a wide order in a row each."""
+    lines = lines.where("order_id != ''")
+    wide = lines.groupBy("order_id").agg((F.count("*") > tile_skus).alias("is_wide")).where("is_wide")
+    items = lookup(paid_wine(lines).where("sku != ''"), materialize(wide), ["order_id"]).fillna(False, ["is_wide"])
+    rows = items.groupBy("order_id", "is_wide", F.expr("if(is_wide, sku, NULL) AS own_row"))
+    return rows.agg(F.sort_array(F.collect_set("sku")).alias("skus")).drop("own_row")
 
 
 def _pairs_inside(tiles: DataFrame) -> DataFrame:
     """Each SKU of a tile with the greater ones as its `partners`."""
-    members = tiles.selectExpr("skus", "posexplode(skus) AS (index, sku)")
+    members = tiles.where("size(skus) > 1").selectExpr("skus", "posexplode(skus) AS (index, sku)")
     return members.selectExpr("sku", "slice(skus, index + 2, size(skus)) AS partners")
 
 
 def _pairs_across(tiles: DataFrame) -> DataFrame:
     """Each SKU of a tile with a later tile of its basket as its `partners`, spread over all tasks."""
     later = tiles.selectExpr("order_id", "tile AS later_tile", "skus AS partners")
-    paired = tiles.join(later, "order_id").where("tile < later_tile").select("skus", "partners")
+    steps = tiles.where("tile < last_tile").selectExpr("*", "explode(sequence(tile + 1, last_tile)) AS later_tile")
     tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return paired.repartition(tasks).selectExpr("explode(skus) AS sku", "partners")
+    paired = steps.repartition(tasks, "order_id", "later_tile").join(later, ["order_id", "later_tile"])
+    return paired.selectExpr("explode(skus) AS sku", "partners")
 
 
 def _count_pairs(partnered: DataFrame) -> DataFrame:
@@ -85,17 +85,19 @@ def _count_pairs(partnered: DataFrame) -> DataFrame:
     return pairs.groupBy("sku", "attached_sku").agg(F.count("*").alias("pair_orders"))
 
 
-def _pairs_with_wide(items: DataFrame, wide: DataFrame, min_baskets: int, tile_skus: int) -> DataFrame:
+def _pairs_with_wide(short: DataFrame, wide: DataFrame, min_baskets: int, tile_skus: int) -> DataFrame:
     """Exact counts for at least the pairs that share `min_baskets` baskets."""
-    wide_items = materialize(items.join(wide, "order_id"))
     widest_first = Window.partitionBy("sku").orderBy(F.desc("width"), "order_id")
-    aside = wide_items.withColumn("place", F.row_number().over(widest_first)).where(F.col("place") < min_baskets)
+    aside = wide.withColumn("place", F.row_number().over(widest_first)).where(F.col("place") < min_baskets)
     aside = materialize(aside.select("sku", "order_id"))
 
-    tile = F.pmod(F.xxhash64("sku"), F.ceil(F.col("width") / tile_skus))
-    wide_tiles = _tiles(wide_items.join(aside, ["sku", "order_id"], "left_anti").withColumn("tile", tile))
-    narrow_tiles = _tiles(items.join(wide, "order_id", "left_anti").withColumn("tile", F.lit(0)))
-    candidates = _count_pairs(_pairs_inside(narrow_tiles.unionByName(wide_tiles)).union(_pairs_across(wide_tiles)))
+    tile_count = F.ceil(F.col("width") / tile_skus)
+    tiles = (
+        wide.join(aside, ["sku", "order_id"], "left_anti")
+        .groupBy("order_id", F.pmod(F.xxhash64("sku"), tile_count).alias("tile"), (tile_count - 1).alias("last_tile"))
+        .agg(F.sort_array(F.collect_list("sku")).alias("skus"))
+    )
+    candidates = _count_pairs(_pairs_inside(short.union(tiles.select("skus"))).union(_pairs_across(tiles)))
 
     baskets = aside.groupBy("sku").agg(F.collect_list("order_id").alias("aside"))
     candidates = lookup(candidates, baskets, ["sku"])
@@ -105,7 +107,7 @@ def _pairs_with_wide(items: DataFrame, wide: DataFrame, min_baskets: int, tile_s
         "sku", "attached_sku", "pair_orders", F.explode_outer(unchecked).alias("order_id")
     )
     for side in ("sku", "attached_sku"):
-        holds = wide_items.selectExpr("order_id", f"sku AS {side}", f"true AS holds_{side}")
+        holds = wide.selectExpr("order_id", f"sku AS {side}", f"true AS holds_{side}")
         checks = checks.join(holds, ["order_id", side], "left")
     return checks.groupBy("sku", "attached_sku").agg(
         F.expr("max(pair_orders) + count_if(holds_sku AND holds_attached_sku) AS pair_orders")

@@ -13,7 +13,7 @@ from cellarbook.functions.clock import local_date, local_month
 from cellarbook.functions.numbers import or_zero, percent, sums, total
 from cellarbook.functions.text import or_label
 from cellarbook.operators.facts import classify_lines, paid_only, paid_wine
-from cellarbook.operators.relational import beside, by_grain, lookup, number_rows, top_k
+from cellarbook.operators.relational import by_grain, lookup, number_rows, top_k
 from cellarbook.session import materialize, materialize_counting
 
 ALL_MAGNUMS = "all magnums"
@@ -199,7 +199,9 @@ def vintage_attach_sweep(lines: DataFrame, utc_offset: int, deep_units: int = DE
     What is attached to an order is its whole basket less its lines with a featured SKU. So lines
     are never paired within an order, and the work stays linear for orders of any size.
     """
-    sold = paid_wine(lines).select(
+    wine = paid_wine(lines)
+    with_magnum = wine.where("is_magnum").select("order_id").distinct()
+    sold = lookup(wine, with_magnum, ["order_id"], "left_semi").select(
         local_month("paid_at", utc_offset).alias("local_month"),
         "order_id",
         "sku",

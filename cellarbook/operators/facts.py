@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 from cellarbook.functions import wine
 from cellarbook.functions.clock import local_date, local_hour, local_month, local_weekday, within
 from cellarbook.functions.numbers import sums
-from cellarbook.operators.relational import lookup
+from cellarbook.operators.relational import computed_once, lookup
 from cellarbook.settings import Period, Promotion
 
 
 def paid_only(rows: DataFrame) -> DataFrame:
     """The orders or lines whose payment status is exactly Paid."""
-    return rows.where("payment_status = 'Paid'")
+    return rows.where(wine.IS_PAID)
 
 
 def dated(rows: DataFrame) -> DataFrame:
     """The orders or lines that have a readable payment time."""
-    return rows.where("paid_at IS NOT NULL")
+    return computed_once(rows, "paid_at").where("paid_at IS NOT NULL")
 
 
 def self_serve(rows: DataFrame, channels: Sequence[str] = wine.SELF_SERVE_CHANNELS) -> DataFrame:
@@ -62,7 +62,7 @@ def order_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
         "wine_retail_cents": "original_total_cents",
     }
     per_order = paid_wine(lines).groupBy("order_id").agg(*(F.sum(of).alias(name) for name, of in totals.items()))
-    facts = lookup(paid_only(orders), per_order, ["order_id"]).fillna(0, list(totals))
+    facts = lookup(computed_once(paid_only(orders), "paid_at"), per_order, ["order_id"]).fillna(0, list(totals))
     return order_flags(facts.withColumnRenamed("ship_to_state_code", "state"))
 
 
@@ -105,8 +105,8 @@ def local_calendar(rows: DataFrame, utc_offset: Column | int) -> DataFrame:
 
 def tag_periods(rows: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
     """Add a flag `in_<name>` for each period. Periods may overlap; undated rows are in none."""
-    paid_at, undated = F.col("paid_at"), F.lit(False)
-    return rows.withColumns({f"in_{name}": F.coalesce(within(paid_at, span), undated) for name, span in periods.items()})
+    flags = {f"in_{name}": F.coalesce(within(F.col("paid_at"), span), F.lit(False)) for name, span in periods.items()}
+    return rows.withColumns(flags)
 
 
 def shipment_tally(shipped: DataFrame, promotion: Promotion) -> DataFrame:

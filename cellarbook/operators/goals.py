@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarbook.functions.documents import entries, number, whole_number
+from cellarbook.functions.documents import entries, field, number, whole_number
 from cellarbook.functions.numbers import or_zero, percent, sums
 from cellarbook.functions.text import or_blank
 from cellarbook.operators.actuals import TASTING_ROOM
@@ -36,7 +36,7 @@ def section_summary(shown: DataFrame) -> DataFrame:
     """Each shown section's source, its number of entries and the revenue in it, null if none."""
     content = F.col("content")
     parts = F.map_values(entries(content))
-    revenues = F.array_compact(F.transform(parts, lambda part: whole_number(part, "rev")))
+    revenues = F.array_compact(F.transform(parts, lambda part: whole_number(field(part, "rev"))))
     summed = F.aggregate(revenues, F.lit(None).cast("long"), lambda so_far, rev: or_zero(so_far) + rev)
     return shown.select(
         "campaign_id",
@@ -44,7 +44,7 @@ def section_summary(shown: DataFrame) -> DataFrame:
         "snapshot_id",
         "generated_at",
         F.array_size(parts).alias("entry_count"),
-        F.when(F.col("section") == "totals", whole_number(content, "rev")).otherwise(summed).alias("rev"),
+        F.when(F.col("section") == "totals", whole_number(field(content, "rev"))).otherwise(summed).alias("rev"),
     )
 
 
@@ -65,7 +65,7 @@ def goal_attainment(shown: DataFrame, goals: DataFrame) -> DataFrame:
         F.struct(
             F.lit(kpi).alias("kpi"),
             F.col(kpi).cast("double").alias("goal"),
-            number(F.col("content"), kpi).alias("actual"),
+            number(field(F.col("content"), kpi)).alias("actual"),
         )
         for kpi in HEADLINE_KPIS
     ]
@@ -89,7 +89,8 @@ def _shown_entries(shown: DataFrame, section: str, measures: Sequence[str]) -> D
         "campaign_id", F.explode(entries(F.col("content"))).alias("entry", "part")
     )
     readers = {name: number if name in _FRACTIONAL_MEASURES else whole_number for name in measures}
-    return parts.select("campaign_id", "entry", *(read(F.col("part"), name).alias(name) for name, read in readers.items()))
+    figures = (read(field(F.col("part"), name)).alias(name) for name, read in readers.items())
+    return parts.select("campaign_id", "entry", *figures)
 
 
 def _against_goals(
@@ -145,7 +146,8 @@ def channel_scorecard(shown: DataFrame, goals: DataFrame) -> DataFrame:
 def _goal_calendar(days: DataFrame, goals: DataFrame) -> DataFrame:
     """The calendar rows of campaigns with a total goal, with `goal_rev` and the `day_count`."""
     targets = total_goals(goals).selectExpr("campaign_id", "rev AS goal_rev")
-    return days.join(targets, "campaign_id").withColumn("day_count", F.count("*").over(Window.partitionBy("campaign_id")))
+    day_count = F.count("*").over(Window.partitionBy("campaign_id"))
+    return days.join(targets, "campaign_id").withColumn("day_count", day_count)
 
 
 def daily_pace(shown: DataFrame, goals: DataFrame, days: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.functions.documents import field, is_object
+from cellarbook.functions.documents import ANY_OBJECT, as_text, is_string
 from cellarbook.functions.numbers import sums
 from cellarbook.functions.wine import is_wine
 from cellarbook.operators.facts import paid_only
 from cellarbook.operators.relational import lookup
 from cellarbook.session import materialize, materialize_counting
-from cellarbook.sources.pages import LOADED, order_list, parse_pages
+from cellarbook.sources.pages import LOADED, parse_pages
 
 START_CURSOR = "start"
 
@@ -90,12 +90,12 @@ def product_identity_groups(lines: DataFrame) -> DataFrame:
 
 def page_cursors(pages: DataFrame) -> DataFrame:
     """Each good page's `request_cursor` and `next_cursor`, stored. A page without orders ends its walk."""
-    document = F.col("document")
-    cursor = field(document, "cursor", "string")
-    is_usable = (F.schema_of_variant(field(document, "cursor")) == "STRING") & ~cursor.isin("", START_CURSOR)
-    next_cursor = F.when(is_usable & F.exists(order_list(), lambda order: is_object(order)), cursor)
-    columns = ("page_id", "fetched_at", "request_cursor", "outcome", next_cursor.alias("next_cursor"))
-    return materialize(parse_pages(pages).select(*columns)).where(F.col("outcome") == LOADED).drop("outcome")
+    cursor = as_text(F.col("cursor"))
+    has_orders = F.array_size(F.array_compact("listed")) > 0
+    leads_on = has_orders & is_string(F.col("cursor")) & ~cursor.isin("", START_CURSOR)
+    columns = ("page_id", "fetched_at", "request_cursor", "outcome", F.when(leads_on, cursor).alias("next_cursor"))
+    cursors = materialize(parse_pages(pages, ANY_OBJECT).select(*columns))
+    return cursors.where(F.col("outcome") == LOADED).drop("outcome")
 
 
 def cursor_walks(pages: DataFrame) -> DataFrame:

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from cellarbook.operators.relational import latest
 from cellarbook.sources.pages import OCCURRENCE_ORDER
-from cellarbook.sources.versions import clean_versions
 
 
 def latest_occurrences(orders: DataFrame) -> DataFrame:
@@ -18,13 +14,8 @@ def latest_occurrences(orders: DataFrame) -> DataFrame:
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
-    """The version with the greatest `version_id` of each non-blank order id, cleaned."""
-    return clean_versions(latest(versions.where("order_id != ''"), ["order_id"], ["version_id"]))
-
-
-def sum_items(items: Column | str, amount: Callable[[Column], Column]) -> Column:
-    """The sum of `amount` over an array of items, 0 if it is empty."""
-    return F.aggregate(items, F.lit(0).cast("long"), lambda so_far, item: so_far + amount(item))
+    """Of `clean_versions`, the one with the greatest `version_id` of each non-blank order id."""
+    return latest(versions.where("order_id != ''"), ["order_id"], ["version_id"])
 
 
 def item_units(item: Column) -> Column:

@@ -209,6 +209,24 @@ def monthly_trend(tally: DataFrame, promotion: Promotion) -> DataFrame:
     )
 
 
+def size_shift(tally: DataFrame) -> DataFrame:
+    """How shipments moved between sizes from the prior period to the current one.
+
+    `diff_in_diff` takes smaller orders to be untouched. If the sizes just below a case lose share,
+    customers topped up to reach it, the control shrank with them, and the lift is overstated.
+    `extra_orders` counts a size's orders beyond its prior share of all current ones.
+    """
+    periods = {"now": "in_current", "prior": "in_prior"}
+    sizes = tally.where("in_current OR in_prior").groupBy("bucket")
+    sizes = sizes.agg(*(total("order_count", F.col(flag)).alias(f"orders_{name}") for name, flag in periods.items()))
+    overall = sizes.agg(*(F.sum(f"orders_{name}").alias(f"all_{name}") for name in periods))
+    return beside(sizes, overall).select(
+        *sizes.columns,
+        *(percent(f"orders_{name}", f"all_{name}").alias(f"share_{name}_pct") for name in periods),
+        F.expr("orders_now - all_now * try_divide(orders_prior, all_prior) AS extra_orders"),
+    )
+
+
 def lift_by_month(tally: DataFrame, promotion: Promotion) -> DataFrame:
     """`diff_in_diff` for each month against the same month a year earlier.
 

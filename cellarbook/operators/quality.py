@@ -79,32 +79,29 @@ def field_census(occurrences: DataFrame) -> DataFrame:
 
 
 def reconcile_exports(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per order id and way in which the two exports repeat or contradict each other."""
-    by_order = orders.groupBy("order_id").agg(
-        F.count("*").alias("order_rows"), *sums("item_qty", "sub_total_cents"), F.max("payment_status").alias("status")
-    )
-    by_item = lines.groupBy("order_id", "line_item_id").agg(
-        F.count("*").alias("line_rows"),
-        *sums("quantity", "price_total_cents"),
-        F.min("payment_status").alias("least_status"),
-        F.max("payment_status").alias("greatest_status"),
-    )
-    by_line = by_item.groupBy("order_id").agg(
-        *sums("line_rows", "quantity", "price_total_cents"),
-        F.expr("any(line_rows > 1 AND line_item_id != '') AS has_repeat"),
-        F.min("least_status").alias("least_status"),
-        F.max("greatest_status").alias("greatest_status"),
+    """One row per order id and way in which the two exports repeat or contradict each other.
+
+    Orders count for and their lines against the same sums, so the exports need no join.
+    """
+    keys, measures = ("order_id", "payment_status"), ("order_rows", "line_rows", "unit_gap", "cent_gap")
+    stated = orders.selectExpr(*keys, "1 AS order_rows", "item_qty AS unit_gap", "sub_total_cents AS cent_gap")
+    itemised = lines.selectExpr(*keys, "1 AS line_rows", "-quantity AS unit_gap", "-price_total_cents AS cent_gap")
+    by_status = stated.unionByName(itemised, allowMissingColumns=True).groupBy(*keys).agg(*sums(*measures))
+    repeats = lines.where("line_item_id != ''").groupBy("order_id", "line_item_id").count().where("count > 1")
+    by_order = (
+        by_status.unionByName(repeats, allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(*sums(*measures), F.count("payment_status").alias("statuses"), F.count("line_item_id").alias("repeats"))
     )
     comparable = "order_rows = 1 AND line_rows > 0"
     issues = {
         "repeated_order": "order_rows > 1",
         "no_lines": "line_rows = 0",
         "no_order": "order_rows = 0",
-        "repeated_line": "has_repeat",
-        "quantity": f"{comparable} AND item_qty != quantity",
-        "sub_total": f"{comparable} AND sub_total_cents != price_total_cents",
-        "status": f"{comparable} AND (least_status != status OR greatest_status != status)",
+        "repeated_line": "repeats > 0",
+        "quantity": f"{comparable} AND unit_gap != 0",
+        "sub_total": f"{comparable} AND cent_gap != 0",
+        "status": f"{comparable} AND statuses > 1",
     }
-    found = F.array(*(F.when(F.expr(applies), issue) for issue, applies in issues.items()))
-    both = by_order.join(by_line, "order_id", "full").fillna(0, ["order_rows", "line_rows"])
-    return both.select("order_id", F.explode(found).alias("issue"), "order_rows", "line_rows").where("issue IS NOT NULL")
+    found = F.explode(F.array(*(F.when(F.expr(applies), issue) for issue, applies in issues.items())))
+    return by_order.select("order_id", found.alias("issue"), "order_rows", "line_rows").where("issue IS NOT NULL")

@@ -17,6 +17,15 @@ ALL = "all"
 _POSITION_BLOCK_BITS = 20
 
 
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, but later filters on a costly `column` use its value instead of its formula.
+
+    Spark pushes a filter below the projection that computes a column, and then evaluates the formula
+    anew for each mention. It pushes none below the generator that yields the column.
+    """
+    return rows.withColumn(column, F.expr(f"explode_outer(array({column}))"))
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is greatest by `order`. Each task keeps only its own best."""
     columns = rows.columns

@@ -21,7 +21,12 @@ SKETCH_BITS = 14
 # A quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 1000
 
-BUYER_GRAINS = {"month_channel": ("paid_month", "channel"), "month": ("paid_month",), "channel": ("channel",), "total": ()}
+BUYER_GRAINS = {
+    "month_channel": ("paid_month", "channel"),
+    "month": ("paid_month",),
+    "channel": ("channel",),
+    "total": (),
+}
 
 # Frequent-item summaries are merged in groups of this many tasks before the last merge.
 _MERGE_FAN_IN = 512
@@ -46,7 +51,8 @@ def shipping_quantiles(shipped: DataFrame, percentiles: Sequence[int] = (10, 50,
     """Percentiles of the full-freight charges per season and size. Each is a charge that occurred."""
     charges = F.percentile_approx("shipping_cents", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
     groups = full_freight(shipped).groupBy("season", "bucket")
-    spread = groups.agg(F.count("*").alias("order_count"), F.map_from_arrays(F.lit(list(percentiles)), charges).alias("at"))
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), charges)
+    spread = groups.agg(F.count("*").alias("order_count"), by_percentile.alias("at"))
     return spread.select("*", F.explode("at").alias("percentile", "charge_cents")).select(
         "season", "bucket", "percentile", "order_count", "charge_cents"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.numbers import or_zero, percent, sums, total
 from cellarbook.functions.wine import PROMO_MAX_CENTS
-from cellarbook.operators.rates import MODAL_GRAINS, apply_rates
+from cellarbook.operators.rates import FULL_FREIGHT_CENTS, MODAL_GRAINS, apply_rates
 from cellarbook.operators.relational import ALL, by_grain, values
 
 # An order that paid within this much of the standard rate paid full freight.
@@ -45,6 +45,29 @@ def priced_tally(tally: DataFrame, card: DataFrame) -> DataFrame:
     return subsidy_bands(tally, card).withColumns(amounts)
 
 
+def rate_card_fit(tally: DataFrame, card: DataFrame) -> DataFrame:
+    """How far each grain of the card can be trusted, and how much of the subsidy rests on it.
+
+    The card presumes that standard rates are fixed prices. So most orders that paid full freight
+    should have paid exactly their rate, and `mean_gap_cents`, the distance from it, should be small.
+    """
+    orders, gap = F.col("order_count"), F.expr("shipping_cents - expected_cents")
+    was_charged = F.col("shipping_cents") >= FULL_FREIGHT_CENTS
+    charged_orders = total(orders, was_charged)
+    return (
+        subsidy_bands(tally, card)
+        .groupBy("rate_grain")
+        .agg(
+            *sums("order_count"),
+            total(orders * F.col("subsidy_cents")).alias("subsidy_cents"),
+            charged_orders.alias("full_freight_orders"),
+            percent(total(orders, gap == 0), charged_orders).alias("at_rate_pct"),
+            percent(total(orders, gap > 0), charged_orders).alias("above_rate_pct"),
+            F.try_divide(total(orders * F.abs(gap), was_charged), charged_orders).alias("mean_gap_cents"),
+        )
+    )
+
+
 def subsidy_summary(tally: DataFrame, card: DataFrame) -> DataFrame:
     """The subsidy of the current and prior period: in total, by discount band and by channel.
 

@@ -20,7 +20,7 @@ def featured_basket_report(spark: SparkSession, data_dir: str, feature: Feature
 
 def basket_window_summary(spark: SparkSession, data_dir: str, feature: Feature = Feature()) -> DataFrame:
     """The size of the campaign window: paid lines, orders, bottles and wine revenue."""
-    return baskets.window_summary(Shop(spark, data_dir).lines(feature.window))
+    return baskets.window_summary(Shop(spark, data_dir).paid_lines(feature.window))
 
 
 def magnum_product_table(spark: SparkSession, data_dir: str, feature: Feature = Feature()) -> DataFrame:
@@ -75,21 +75,21 @@ def featured_discount_codes(spark: SparkSession, data_dir: str, feature: Feature
 
 def vintage_attach_sweep(spark: SparkSession, data_dir: str, utc_offset: int = SHOP_UTC_OFFSET) -> DataFrame:
     """The featured analysis for every vintage and month, to choose what to feature next."""
-    return baskets.vintage_attach_sweep(Shop(spark, data_dir).lines(), utc_offset)
+    return baskets.vintage_attach_sweep(Shop(spark, data_dir).paid_lines(), utc_offset)
 
 
 def basket_attach_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every wine, the other wines that ride along with it over the whole history."""
-    return affinity.attach_rules(Shop(spark, data_dir).lines())
+    return affinity.attach_rules(Shop(spark, data_dir).paid_lines())
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKUs that are one wine under changed codes and titles."""
-    return graphs.product_identity_groups(Shop(spark, data_dir).lines())
+    return graphs.product_identity_groups(Shop(spark, data_dir).paid_lines())
 
 
 def _wine(shop: Shop, feature: Feature) -> DataFrame:
-    return paid_wine(shop.lines(feature.window))
+    return paid_wine(shop.paid_lines(feature.window))
 
 
 def _magnums(shop: Shop, feature: Feature) -> DataFrame:

@@ -43,7 +43,10 @@ def top_codes(orders: str) -> str:
     """SQL for the five most used combinations of discount codes among some orders."""
     return f"""
     SELECT *, (row_number() OVER (ORDER BY order_count DESC, codes))::INT AS place
-    FROM (SELECT coalesce(nullif(discount_codes, ''), '(none)') AS codes, count(*) AS order_count FROM {orders} GROUP BY ALL)
+    FROM (
+        SELECT coalesce(nullif(discount_codes, ''), '(none)') AS codes, count(*) AS order_count
+        FROM {orders} GROUP BY ALL
+    )
     QUALIFY place <= 5
     """
 

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.jobs.campaigns import build_dashboard, publish_actuals, store_audience_directory
 from cellarbook.operators import actuals, audiences, goals, sketches
 from cellarbook.operators.orders import current_versions
 from cellarbook.session import scratch_path
+from cellarbook.settings import AS_OF
+from cellarbook.sinks.shelf import Shelf
 from cellarbook.sources.shop import Shop
+from cellarbook.sources.snapshots import read_snapshots
+from cellarbook.sources.versions import clean_versions
 
 
 def audience_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +41,14 @@ def campaign_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_dashboard(Shop(spark, data_dir), scratch_path(spark, "dashboard")).read("headline")
 
 
+def pages_to_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Publish actuals from the landed pages, build the dashboard on them, and return its headline."""
+    folder = scratch_path(spark, "campaigns")
+    publish_actuals(Shop(spark, data_dir), f"{folder}/actuals", generated_at=as_of)
+    snapshots = read_snapshots(Shelf(spark, f"{folder}/actuals").latest())
+    return build_dashboard(Shop(spark, data_dir, board_snapshots=snapshots), f"{folder}/dashboard").read("headline")
+
+
 def audience_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audience's latest published actuals beside its goals."""
     shop = Shop(spark, data_dir)
@@ -63,14 +77,14 @@ def campaign_goal_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's running revenue in the exports against the share of its goal due so far."""
     shop = Shop(spark, data_dir)
     campaigns = shop.table("campaigns")
-    lines = actuals.campaign_lines(shop.lines(), campaigns)
+    lines = actuals.campaign_lines(shop.paid_lines(), campaigns)
     return goals.goal_tracker(lines, campaigns, shop.table("campaign_goals"), shop.table("campaign_days"))
 
 
 def campaign_audience_sku_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which audience bought which bundle in every campaign, from the exports."""
     shop = Shop(spark, data_dir)
-    return actuals.audience_sku_mix(shop.orders(), shop.lines(), shop.table("campaigns"), _directory(shop))
+    return actuals.audience_sku_mix(shop.orders(), shop.paid_lines(), shop.table("campaigns"), _directory(shop))
 
 
 def approx_campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +101,6 @@ def _shown(shop: Shop, section: str) -> DataFrame:
 
 
 def _current_campaign_lines(shop: Shop) -> DataFrame:
-    lines = actuals.unnest_items(current_versions(shop.table("order_versions")))
+    versions = clean_versions(shop.table("order_versions"), ("sku", "quantity", "price_cents"))
+    lines = actuals.unnest_items(current_versions(versions.select("version_id", *actuals.ORDER_COLUMNS)))
     return actuals.campaign_lines(lines, shop.table("campaigns"))

@@ -116,6 +116,11 @@ scored AS (
 
 _ATTAINMENT = f"100 * rev / nullif(goal_rev, 0) AS pct, {_status('pct')} AS status"
 
+_HEADLINE = f"""
+SELECT campaign_id, kpi, goal, actual, 100 * actual / nullif(goal, 0) AS pct, {_status("round(pct, 9)")} AS status,
+       least(coalesce(pct, 0), 100) AS progress, generated_at
+FROM cards"""
+
 CAMPAIGN_DASHBOARD = f"""
 WITH {SHOWN_SECTIONS},
 cards AS (
@@ -124,9 +129,19 @@ cards AS (
            generated_at
     FROM campaign_goals LEFT JOIN shown USING (campaign_id, section) WHERE section = 'totals' AND entry = 'all'
 )
-SELECT campaign_id, kpi, goal, actual, 100 * actual / nullif(goal, 0) AS pct, {_status("round(pct, 9)")} AS status,
-       least(coalesce(pct, 0), 100) AS progress, generated_at
-FROM cards
+{_HEADLINE}
+"""
+
+PAGES_TO_DASHBOARD = f"""
+WITH actuals AS ({CAMPAIGN_ACTUALS_PUBLISH}),
+cards AS (
+    SELECT campaign_id, unnest(['txn', 'rev', 'cvr', 'aov']) AS kpi, unnest([g.txn, g.rev, g.cvr, g.aov]) AS goal,
+           unnest([a.txn, a.rev, a.cvr, a.aov]) AS actual,
+           CASE WHEN a.txn IS NOT NULL THEN TIMESTAMP '2026-09-01 07:00:00' END AS generated_at
+    FROM campaign_goals AS g LEFT JOIN actuals AS a USING (campaign_id, section, entry)
+    WHERE section = 'totals' AND entry = 'all'
+)
+{_HEADLINE}
 """
 
 AUDIENCE_SCORECARD = f"""

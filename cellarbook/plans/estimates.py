@@ -29,18 +29,19 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_shipping_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of full-freight charges per season and shipment size."""
     shop = Shop(spark, data_dir)
-    return sketches.shipping_quantiles(shipments(shop.orders(), shop.lines()))
+    return sketches.shipping_quantiles(shipments(shop.paid_orders(), shop.paid_lines()))
 
 
 def approx_frequent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heavily used discount codes among a long tail of single-use ones."""
-    return sketches.frequent_codes(Shop(spark, data_dir).orders())
+    return sketches.frequent_codes(Shop(spark, data_dir).paid_orders())
 
 
 def promo_lift_interval(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
     """A 95% interval around the promotion's incremental revenue."""
     shop = Shop(spark, data_dir)
-    return lift.lift_interval(shipments(shop.orders(promotion.current, promotion.prior), shop.lines()), promotion)
+    compared = shipments(shop.paid_orders(promotion.current, promotion.prior), shop.paid_lines())
+    return lift.lift_interval(compared, promotion)
 
 
 def case_revenue_counterfactual(
@@ -48,7 +49,7 @@ def case_revenue_counterfactual(
 ) -> DataFrame:
     """Daily case revenue beside what cases would have earned without the promotion."""
     shop = Shop(spark, data_dir)
-    shipped = shipments(shop.orders(Period(end=promotion.current.end)), shop.lines())
+    shipped = shipments(shop.paid_orders(Period(end=promotion.current.end)), shop.paid_lines())
     return lift.case_revenue_counterfactual(shipped, promotion, add_months(promotion.start, -holdout_months))
 
 
@@ -56,38 +57,38 @@ def promo_customer_uplift(spark: SparkSession, data_dir: str, promotion: Promoti
     """Which customers buy cases because of one-dollar shipping, so that it can be aimed at them."""
     shop = Shop(spark, data_dir)
     directory = audience_directory(shop.documents("audience_files"))
-    return lift.customer_uplift(shipments(shop.orders(), shop.lines()), directory, promotion)
+    return lift.customer_uplift(shipments(shop.paid_orders(), shop.paid_lines()), directory, promotion)
 
 
 def additive_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full rate card: a base per season and size plus a surcharge per destination."""
     shop = Shop(spark, data_dir)
-    return shipping.additive_rate_card(shipments(shop.orders(), shop.lines()))
+    return shipping.additive_rate_card(shipments(shop.paid_orders(), shop.paid_lines()))
 
 
 def shipping_rate_model(spark: SparkSession, data_dir: str, cutoff: datetime = PROMOTION_LAUNCH) -> DataFrame:
     """What each shipment since the cutoff would have been billed at the earlier rates."""
     shop = Shop(spark, data_dir)
-    return shipping.predict_shipping(shipments(shop.orders(), shop.lines()), cutoff)
+    return shipping.predict_shipping(shipments(shop.paid_orders(), shop.paid_lines()), cutoff)
 
 
 def campaign_response_model(spark: SparkSession, data_dir: str, cutoff: datetime = CAMPAIGN_LAUNCH) -> DataFrame:
     """Each known customer's chance of buying in the campaigns from the cutoff on."""
     shop = Shop(spark, data_dir)
     directory = audience_directory(shop.documents("audience_files"))
-    return customers.response_scores(shop.orders(), shop.lines(), shop.table("campaigns"), directory, cutoff)
+    return customers.response_scores(shop.paid_orders(), shop.paid_lines(), shop.table("campaigns"), directory, cutoff)
 
 
 def customer_audience_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven audiences learned from buying behaviour, as an alternative to the hand-made map."""
     shop = Shop(spark, data_dir)
-    return customers.audience_clusters(order_facts(shop.orders(), shop.lines()))
+    return customers.audience_clusters(order_facts(shop.paid_orders(), shop.paid_lines()))
 
 
 def attach_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = PROMOTION_LAUNCH) -> DataFrame:
     """Five wines that each customer had not bought by the cutoff, to offer beside a feature."""
     shop = Shop(spark, data_dir)
-    return products.recommend_wines(products.wine_purchases(shop.orders(), shop.lines(Period(end=cutoff))))
+    return products.recommend_wines(products.wine_purchases(shop.paid_orders(), shop.paid_lines(Period(end=cutoff))))
 
 
 def item_type_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = PROMOTION_LAUNCH) -> DataFrame:

@@ -18,7 +18,7 @@ def line_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paid order with its bottles, wine revenue, size, season and promotion flags."""
     shop = Shop(spark, data_dir)
-    return facts.order_facts(shop.orders(), shop.lines()).select(
+    return facts.order_facts(shop.paid_orders(), shop.paid_lines()).select(
         *("order_id", "channel", "state", "paid_at", "shipping_cents"),
         *("bottles", "wine_revenue_cents", "wine_retail_cents"),
         *("is_shipped", "is_case", "got_promo", "bucket", "season"),
@@ -36,5 +36,5 @@ def order_calendar_tags(
         "trend": promotion.trend,
         "recent": plan.recent,
     }
-    paid = facts.paid_only(Shop(spark, data_dir).orders()).select("order_id", "paid_at")
+    paid = facts.paid_only(Shop(spark, data_dir).paid_orders()).select("order_id", "paid_at")
     return facts.tag_periods(facts.local_calendar(paid, plan.utc_offset), periods)

@@ -11,13 +11,13 @@ from cellarbook.jobs.backfill import OrderHistory
 from cellarbook.jobs.export import export_order_history, store_typed_exports
 from cellarbook.operators import graphs, quality
 from cellarbook.session import scratch_path
-from cellarbook.settings import Period
+from cellarbook.settings import HISTORY_START, Period
 from cellarbook.sources import pages
 from cellarbook.sources.exports import LINES, ORDERS, land_export_csv
 from cellarbook.sources.shop import Shop
 
-EXPORTED_HISTORY = Period.of_days(date(2025, 5, 1), date(2026, 9, 2))
-BACKFILLED_HISTORY = Period.of_days(date(2025, 5, 1), date(2026, 8, 17))
+EXPORTED_HISTORY = Period.of_days(HISTORY_START, date(2026, 9, 2))
+BACKFILLED_HISTORY = Period.of_days(HISTORY_START, date(2026, 8, 17))
 RELOADED_DAYS = Period.of_days(date(2026, 7, 10), date(2026, 7, 20))
 
 

@@ -30,7 +30,8 @@ FROM latest_orders WHERE paid_at >= '2025-05-01' AND paid_at < '2026-08-17'
 
 
 def _bad_values(units: str, *dollars: str) -> str:
-    readings = {"order_paid_date": instant("raw.order_paid_date"), **{name: numeral(f"raw.{name}") for name in (units, *dollars)}}
+    numbers = {name: numeral(f"raw.{name}") for name in (units, *dollars)}
+    readings = {"order_paid_date": instant("raw.order_paid_date"), **numbers}
     return " + ".join(f"(coalesce(raw.{name}, '') != '' AND {value} IS NULL)::INT" for name, value in readings.items())
 
 

@@ -90,7 +90,8 @@ def case_monthly_trend(spark: SparkSession, data_dir: str, promotion: Promotion
 def promo_roi_by_state(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
     """The destinations where the promotion paid for itself, and those where it did not."""
     verdicts = promo.roi_verdict(*_tally_and_rates(spark, data_dir, promotion), promotion.margin, by=["state"])
-    return verdicts.select("state", "promo_orders", "forgone_cents", "growth", "incremental_cents", "net_cents", "worth_it")
+    figures = ("promo_orders", "forgone_cents", "growth", "incremental_cents", "net_cents", "worth_it")
+    return verdicts.select("state", *figures)
 
 
 def promo_lift_by_month(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
@@ -98,9 +99,15 @@ def promo_lift_by_month(spark: SparkSession, data_dir: str, promotion: Promotion
     return promo.lift_by_month(shipment_tally(_shipments(spark, data_dir), promotion), promotion)
 
 
+def promo_size_shift(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+    """Whether customers topped smaller shipments up to a case, which would flatter the lift."""
+    compared = _shipments(spark, data_dir, promotion.current, promotion.prior)
+    return promo.size_shift(materialize(shipment_tally(compared, promotion)))
+
+
 def _shipments(spark: SparkSession, data_dir: str, *periods: Period) -> DataFrame:
     shop = Shop(spark, data_dir)
-    return shipments(shop.orders(*periods), shop.lines())
+    return shipments(shop.paid_orders(*periods), shop.paid_lines())
 
 
 def _tally_and_rates(spark: SparkSession, data_dir: str, promotion: Promotion) -> tuple[DataFrame, DataFrame]:

@@ -31,7 +31,8 @@ evidence AS (
 ),
 chosen AS (SELECT * FROM evidence WHERE month(paid_at) IN (6, 7, 8) OR NOT season_matched),
 rate_table AS (
-    SELECT 'state' AS grain, bucket, state, median(shipping_cents) AS rate_cents, count(*) AS order_count, season_matched
+    SELECT 'state' AS grain, bucket, state, median(shipping_cents) AS rate_cents,
+           count(*) AS order_count, season_matched
     FROM chosen GROUP BY ALL HAVING count(*) >= 5
     UNION ALL SELECT 'bucket', bucket, 'all', median(shipping_cents), count(*), season_matched FROM chosen GROUP BY ALL
     UNION ALL SELECT 'national', 'all', 'all', median(shipping_cents), count(*), season_matched FROM chosen GROUP BY ALL
@@ -41,7 +42,8 @@ priced AS (
            coalesce(fine.grain, sized.grain, broad.grain) AS rate_grain,
            if(rate < shipping_cents, 0, rate - shipping_cents) AS forgone
     FROM compared
-    LEFT JOIN rate_table AS fine ON fine.grain = 'state' AND fine.bucket = compared.bucket AND fine.state = compared.state
+    LEFT JOIN rate_table AS fine
+        ON fine.grain = 'state' AND fine.bucket = compared.bucket AND fine.state = compared.state
     LEFT JOIN rate_table AS sized ON sized.grain = 'bucket' AND sized.bucket = compared.bucket
     LEFT JOIN rate_table AS broad ON broad.grain = 'national'
 ),
@@ -121,7 +123,8 @@ PROMO_INCREMENTALITY = f"""
 WITH {COMPARED_ORDERS}
 SELECT {_REVENUES}, count(*) FILTER (is_case AND is_now) AS case_orders_now,
        count(*) FILTER (is_case AND NOT is_now) AS case_orders_prior,
-       count(*) FILTER (NOT is_case AND is_now) / nullif(count(*) FILTER (NOT is_case AND NOT is_now), 0) AS order_growth,
+       count(*) FILTER (NOT is_case AND is_now)
+           / nullif(count(*) FILTER (NOT is_case AND NOT is_now), 0) AS order_growth,
        case_orders_now - case_orders_prior * order_growth AS incremental_orders,
        coalesce(avg(wine_revenue_cents) FILTER (is_case AND is_now), 0) AS aov_now_cents,
        coalesce(avg(wine_revenue_cents) FILTER (is_case AND NOT is_now), 0) AS aov_prior_cents,
@@ -136,7 +139,8 @@ WITH {_PROMOTION} SELECT *, air_median_cents - ground_median_cents AS premium_ce
 
 GROUND_SUBSIDY_PROJECTION = f"""
 WITH {_PROMOTION}
-SELECT promo_orders, forgone_cents / promo_orders AS mean_forgone_cents, mean_forgone_cents - premium AS projected_cents,
+SELECT promo_orders, forgone_cents / promo_orders AS mean_forgone_cents,
+       mean_forgone_cents - premium AS projected_cents,
        100 * (1 - projected_cents / nullif(mean_forgone_cents, 0)) AS cheaper_pct,
        30 * promo_orders / 76 AS cases_per_month, cases_per_month * mean_forgone_cents AS monthly_now_cents,
        cases_per_month * projected_cents AS monthly_projected_cents, cases_per_month * premium AS monthly_saving_cents,
@@ -168,8 +172,21 @@ months AS (
     FROM shipped GROUP BY paid_month
 )
 SELECT later.paid_month, later.cases AS case_cents, earlier.cases AS case_prior_cents,
-       later.control / nullif(earlier.control, 0) AS growth, case_cents - growth * case_prior_cents AS incremental_cents,
+       later.control / nullif(earlier.control, 0) AS growth,
+       case_cents - growth * case_prior_cents AS incremental_cents,
        100 * incremental_cents / nullif(growth * case_prior_cents, 0) AS lift_pct,
        later.paid_month < '2026-06-01' AS is_placebo
 FROM months AS later JOIN months AS earlier ON later.paid_month = earlier.paid_month + INTERVAL 1 YEAR
 """
+
+PROMO_SIZE_SHIFT = f"""
+WITH {COMPARED_ORDERS},
+sizes AS (
+    SELECT bucket, count(*) FILTER (is_now) AS orders_now, count(*) FILTER (NOT is_now) AS orders_prior
+    FROM compared GROUP BY bucket
+)
+SELECT *, 100 * orders_now / nullif(sum(orders_now) OVER (), 0) AS share_now_pct,
+       100 * orders_prior / nullif(sum(orders_prior) OVER (), 0) AS share_prior_pct,
+       orders_now - sum(orders_now) OVER () * share_prior_pct / 100 AS extra_orders
+FROM sizes
+"""

@@ -164,6 +164,8 @@ def _filled(document: str, *paths: str) -> str:
     return f"CASE {' '.join(tests)} END"
 
 
+_ASSOCIATE_NAME = "concat(doc ->> '$.salesAssociate.firstName', ' ', doc ->> '$.salesAssociate.lastName')"
+
 PAGES = f"""
 landed_pages AS (
     SELECT page_id, timezone('UTC', fetched_at) AS fetched_at, request_cursor, http_status,
@@ -222,7 +224,7 @@ page_orders AS (
            ], '|') ELSE coalesce(codes ->> '$', '') END AS discount_codes,
            coalesce(units, 0)::BIGINT AS item_qty,
            CASE WHEN json_type(doc, '$.salesAssociate') = 'OBJECT'
-                THEN {stripped("concat(doc ->> '$.salesAssociate.firstName', ' ', doc ->> '$.salesAssociate.lastName')")}
+                THEN {stripped(_ASSOCIATE_NAME)}
                 ELSE {_text("doc", "salesAssociate")} END AS sales_associate,
            {_text("doc", "salesAssociate.id")} AS sales_associate_id,
            {_text("address", "stateCode", "state")} AS ship_to_state_code,

@@ -23,7 +23,8 @@ CAMPAIGN_ACTUALS_LIVE = f"WITH {CURRENT_VERSIONS}, {ACTUALS_OF_CURRENT_ORDERS}"
 STREAM_PAGE_INGEST = f"""
 WITH {PAGES}
 SELECT page_id,
-       CASE WHEN document IS NOT NULL THEN 'loaded' WHEN http_status = 200 THEN 'bad_body' ELSE 'http_error' END AS outcome,
+       CASE WHEN document IS NOT NULL THEN 'loaded'
+            WHEN http_status = 200 THEN 'bad_body' ELSE 'http_error' END AS outcome,
        count(order_pos) AS order_count, coalesce(sum(line_count), 0)::BIGINT AS line_count,
        coalesce(sum(total_cents), 0)::BIGINT AS total_cents
 FROM landed_pages LEFT JOIN page_orders USING (page_id) GROUP BY ALL

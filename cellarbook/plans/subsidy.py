@@ -28,6 +28,11 @@ def rate_card_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.rate_card_by_season(modal_rate_card(spark, data_dir))
 
 
+def rate_card_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the recovered rates match what was charged, and how much subsidy rests on each grain."""
+    return subsidy.rate_card_fit(*_tally_and_card(spark, data_dir, Promotion()))
+
+
 def rate_stability(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
     """Whether the charges for small summer shipments moved between the two years."""
     return rates.rate_stability(shipment_tally(_shipments(spark, data_dir), promotion), promotion.start.year)
@@ -57,7 +62,7 @@ def subsidy_monthly_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
-    return shipments(shop.orders(), shop.lines())
+    return shipments(shop.paid_orders(), shop.paid_lines())
 
 
 def _tally_and_card(spark: SparkSession, data_dir: str, promotion: Promotion) -> tuple[DataFrame, DataFrame]:

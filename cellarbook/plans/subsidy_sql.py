@@ -22,7 +22,8 @@ def priced(orders: str) -> str:
     """SQL for the table `priced`: some orders with their rate from the `MODAL_CARD`."""
     return f"""
     priced AS (
-        SELECT o.*, coalesce(fine.rate_cents, sized.rate_cents, seasonal.rate_cents, broad.rate_cents) AS expected_cents,
+        SELECT o.*,
+               coalesce(fine.rate_cents, sized.rate_cents, seasonal.rate_cents, broad.rate_cents) AS expected_cents,
                coalesce(fine.grain, sized.grain, seasonal.grain, broad.grain) AS rate_grain,
                greatest(expected_cents - shipping_cents, 0) AS subsidy_cents,
                CASE WHEN shipping_cents <= 0 THEN 'free ($0)' WHEN shipping_cents <= 150 THEN '$1 promo'
@@ -113,9 +114,11 @@ SUBSIDY_YEAR_OVER_YEAR = f"""
 WITH {_SUMMARY},
 metrics AS (
     SELECT period,
-           unnest(['order_count', 'expected_cents', 'collected_cents', 'subsidy_cents', 'per_order_cents', 'recovery_pct'])
+           unnest(['order_count', 'expected_cents', 'collected_cents', 'subsidy_cents',
+                   'per_order_cents', 'recovery_pct'])
                AS metric,
-           unnest([order_count, expected_cents, collected_cents, subsidy_cents, per_order_cents, recovery_pct]) AS figure
+           unnest([order_count, expected_cents, collected_cents, subsidy_cents,
+                   per_order_cents, recovery_pct]) AS figure
     FROM summary WHERE section = 'total'
 )
 SELECT metric, earlier.figure AS prior_value, later.figure AS current_value, current_value - prior_value AS delta,
@@ -136,3 +139,12 @@ SELECT *, 100 * collected_cents / expected_cents AS recovery_pct,
            AS year_to_date_cents
 FROM ledger
 """
+
+RATE_CARD_FIT = f"""
+WITH {MODAL_CARD}, {priced("shipped")},
+gaps AS (SELECT *, CASE WHEN shipping_cents >= 200 THEN shipping_cents - expected_cents END AS gap FROM priced)
+SELECT rate_grain, count(*) AS order_count, sum(subsidy_cents)::BIGINT AS subsidy_cents,
+       count(gap) AS full_freight_orders, 100 * avg((gap = 0)::INT) AS at_rate_pct,
+       100 * avg((gap > 0)::INT) AS above_rate_pct, avg(abs(gap)) AS mean_gap_cents
+FROM gaps GROUP BY rate_grain
+"""

@@ -20,19 +20,19 @@ def send_time_report(spark: SparkSession, data_dir: str, plan: SendPlan = SendPl
 
 def channel_mix(spark: SparkSession, data_dir: str, plan: SendPlan = SendPlan()) -> DataFrame:
     """Paid orders and their date range by channel, and how many are self-serve."""
-    return timing.channel_mix(Shop(spark, data_dir).orders(), plan.utc_offset)
+    return timing.channel_mix(Shop(spark, data_dir).paid_orders(), plan.utc_offset)
 
 
 def hour_profile(spark: SparkSession, data_dir: str, plan: SendPlan = SendPlan()) -> DataFrame:
     """Orders and wine revenue by hour of day for six overlapping self-serve segments."""
     shop = Shop(spark, data_dir)
-    return timing.hour_profile(order_facts(shop.orders(), shop.lines()), plan)
+    return timing.hour_profile(order_facts(shop.paid_orders(), shop.paid_lines()), plan)
 
 
 def zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time zones that self-serve orders ship to."""
     shop = Shop(spark, data_dir)
-    return timing.zone_share(shop.orders(), shop.zones())
+    return timing.zone_share(shop.paid_orders(), shop.zones())
 
 
 def quiet_hours_reach(spark: SparkSession, data_dir: str, plan: SendPlan = SendPlan()) -> DataFrame:
@@ -43,11 +43,11 @@ def quiet_hours_reach(spark: SparkSession, data_dir: str, plan: SendPlan = SendP
 def send_window_by_zone(spark: SparkSession, data_dir: str, plan: SendPlan = SendPlan()) -> DataFrame:
     """The best allowed three hours for each time zone and weekday, on the recipients' clock."""
     shop = Shop(spark, data_dir)
-    return timing.send_window_by_zone(shop.orders(), shop.zones(), plan.utc_offset)
+    return timing.send_window_by_zone(shop.paid_orders(), shop.zones(), plan.utc_offset)
 
 
 def customer_send_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audience, a time zone and an allowed send hour for each reachable customer."""
     shop = Shop(spark, data_dir)
     directory = audience_directory(shop.documents("audience_files"))
-    return timing.customer_send_schedule(shop.orders(), shop.zones(), directory)
+    return timing.customer_send_schedule(shop.paid_orders(), shop.zones(), directory)

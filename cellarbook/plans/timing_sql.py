@@ -12,7 +12,8 @@ zoned AS (
 ),
 zone_counts AS (SELECT utc_offset, count(*) AS orders FROM zoned WHERE {stripped("state")} != '' GROUP BY utc_offset),
 reach AS (
-    SELECT send_hour::INT AS send_hour, coalesce(sum(orders) FILTER (arrival BETWEEN 8 AND 20), 0)::BIGINT AS reached_orders,
+    SELECT send_hour::INT AS send_hour,
+           coalesce(sum(orders) FILTER (arrival BETWEEN 8 AND 20), 0)::BIGINT AS reached_orders,
            coalesce(100 * reached_orders / sum(orders), 0) AS reach_pct, NOT reach_pct > 99.9 AS flagged,
            coalesce(string_agg(utc_offset || ':' || arrival, ',' ORDER BY utc_offset), '') AS zone_hours
     FROM (
@@ -122,7 +123,8 @@ zone_habits AS (
     SELECT home_offset, first(local_hour ORDER BY orders DESC, local_hour) AS zone_hour
     FROM (SELECT home_offset, local_hour, count(*) AS orders FROM evidence GROUP BY ALL) GROUP BY home_offset
 )
-SELECT customer_id, coalesce(audience, '7') AS audience, home_offset AS utc_offset, coalesce(seen, 0) AS evidence_orders,
+SELECT customer_id, coalesce(audience, '7') AS audience, home_offset AS utc_offset,
+       coalesce(seen, 0) AS evidence_orders,
        if(seen >= 4, own_hour, coalesce(zone_hour, 8))::INT AS send_hour, if(seen >= 4, 'customer', 'zone') AS basis
 FROM customers LEFT JOIN habits USING (customer_id) LEFT JOIN zone_habits USING (home_offset)
 LEFT JOIN directory USING (customer_id)

@@ -8,6 +8,10 @@ from datetime import UTC, date, datetime, time, timedelta
 
 SHOP_UTC_OFFSET = -7
 
+# The first day of the order history, and the moment at which the named queries look back on it.
+HISTORY_START = date(2025, 5, 1)
+AS_OF = datetime(2026, 9, 1, 7, tzinfo=UTC)
+
 
 def add_months(day: date, months: int) -> date:
     """The same day some calendar months away, or that month's last day if it is shorter."""
@@ -127,7 +131,7 @@ class SendPlan:
     utc_offset: int = SHOP_UTC_OFFSET
     weekday: int = 2
     recent_days: int = 90
-    as_of: datetime = datetime(2026, 9, 1, 7, tzinfo=UTC)
+    as_of: datetime = AS_OF
 
     def __post_init__(self) -> None:
         if self.weekday not in range(7):

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 
 from cellarbook.files import Folder
-from cellarbook.sources.shelf import Edition
+from cellarbook.sinks.shelf import Edition
 
 REPORT_FILE = "report.json"
 

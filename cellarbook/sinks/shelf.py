@@ -11,7 +11,6 @@ force, and a rerun replaces earlier output without overwriting or deleting anyth
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -63,11 +62,13 @@ class Shelf:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._subfolders = Folder(spark, self.folder)
         self._records = Folder(spark, f"{self.folder}/_editions")
+        self._own: dict[int, str] = {}
 
     def numbers(self) -> list[int]:
         """The numbers of the complete editions, ascending."""
-        return [int(name.removesuffix(".json")) for name in self._records.names() if name.endswith(".json")]
+        return [int(name.removesuffix(".json")) for name in self._records.names(r"\d+\.json")]
 
     def edition(self, number: int) -> Edition:
         """A complete edition by its number."""
@@ -95,8 +96,15 @@ class Shelf:
         """Open the next edition, or edition `number`, and record it if the block succeeds."""
         if number is None:
             number = max(self.numbers(), default=-1) + 1
-        subfolder = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        subfolder = self._subfolders.make_subfolder(f"{number:010d}")
         edition = Edition(self.spark, number, f"{self.folder}/{subfolder}", notes)
         yield edition
         record = {"subfolder": subfolder, "notes": edition.notes, "schemas": edition.schemas}
         self._records.create_text(f"{number:010d}.json", json.dumps(record))
+        self._own[number] = subfolder
+
+    def withdraw_own(self, before: int) -> None:
+        """Remove the editions below a number that this object published. Those of other runs stay."""
+        for number in [number for number in self._own if number < before]:
+            self._records.remove_made(f"{number:010d}.json")
+            self._subfolders.remove_made(self._own.pop(number))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.functions.documents import field, is_object, parse_document
+from cellarbook.functions.documents import ANY_OBJECT, cast_document, read_document
 from cellarbook.functions.text import or_blank
 from cellarbook.session import prepare
 
@@ -17,20 +17,20 @@ def audience_mentions(files: DataFrame) -> DataFrame:
     null where the file lists the customer as a member.
     """
     prepare(files.sparkSession)
-    document = F.col("document")
+    document = cast_document(F.col("body"), "struct<cust2aud: map<string, string>, members: array<string>>")
     assignments = F.transform(
-        F.map_entries(field(document, "cust2aud", "map<string,string>")),
+        F.map_entries("document.cust2aud"),
         lambda entry: F.struct(entry.key.alias("customer_id"), or_blank(entry.value).alias("assigned")),
     )
     members = F.transform(
-        F.array_compact(field(document, "members", "array<string>")),
+        F.array_compact("document.members"),
         lambda member: F.struct(member.alias("customer_id"), F.lit(None).cast("string").alias("assigned")),
     )
-    parsed = files.select("file_id", parse_document(F.col("body")).alias("document"))
+    parsed = files.select("file_id", document.alias("document"))
     return parsed.select("file_id", F.inline(F.flatten(F.array_compact(F.array(assignments, members)))))
 
 
 def unreadable_documents(rows: DataFrame) -> DataFrame:
     """The rows whose `body` is not a JSON object."""
     prepare(rows.sparkSession)
-    return rows.where(~is_object(parse_document(F.col("body"))))
+    return rows.where(read_document(F.col("body"), ANY_OBJECT).isNull())

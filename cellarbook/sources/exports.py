@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.clock import may_be_within, parse_instant, within
 from cellarbook.functions.numbers import format_dollars, or_zero, parse_cents, parse_units
 from cellarbook.functions.text import or_blank
+from cellarbook.operators.relational import computed_once
 from cellarbook.settings import Period
 
 # A CSV file with line breaks inside values cannot be split, so no file may grow large.
@@ -125,9 +126,10 @@ def coerce_types(text: DataFrame, layout: Layout, periods: Sequence[Period] = ()
     Null text becomes blank, an unreadable number 0 and an unreadable time null. `bad_values`
     counts the row's numbers and times that were neither blank nor readable. Works on streams too.
     """
-    if periods:
-        text = text.where(reduce(or_, (may_be_within(F.col("order_paid_date"), period) for period in periods)))
-    return in_periods(text.select(*_typed_columns(layout)), periods)
+    if not periods:
+        return text.select(*_typed_columns(layout))
+    near = text.where(reduce(or_, (may_be_within(F.col("order_paid_date"), period) for period in periods)))
+    return in_periods(computed_once(near.select(*_typed_columns(layout)), "paid_at"), periods)
 
 
 def in_periods(typed: DataFrame, periods: Sequence[Period]) -> DataFrame:

@@ -1,8 +1,7 @@
 """Landed responses of the order service, and the flat orders and lines inside them.
 
-The service renames fields and changes their types between versions, so each page is parsed once
-into a variant and every column is probed under all the names it is known by. Nothing here
-shuffles, and all of it works on streams.
+The service renames fields and changes their types between versions, so every column is probed
+under all the names that it is known by. Nothing here shuffles, and all of it works on streams.
 """
 
 from __future__ import annotations
@@ -14,18 +13,18 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.clock import parse_instant
 from cellarbook.functions.documents import (
+    as_text,
     elements,
-    entries,
     field,
     first_amount,
     first_filled,
-    first_text,
+    first_filled_text,
+    first_list,
     is_object,
-    parse_document,
-    whole_number,
+    read_document,
 )
-from cellarbook.functions.numbers import or_zero, parse_units
-from cellarbook.functions.text import stripped
+from cellarbook.functions.numbers import or_zero, parse_units, sum_over
+from cellarbook.functions.text import or_blank, stripped
 from cellarbook.session import prepare
 from cellarbook.sources.exports import LINES, ORDERS
 
@@ -35,54 +34,55 @@ LOADED, HTTP_ERROR, BAD_BODY = "loaded", "http_error", "bad_body"
 OCCURRENCE_ORDER = ("fetched_at", "page_id", "order_pos")
 
 # What `unpack_pages` tells about each page beyond its id and fetch time.
-PAGE_DETAILS = ("request_cursor", "http_status", "outcome", "rejected_body")
-
-
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's parsed `document` and its `outcome`.
-
-    A page is *good*, with outcome `loaded`, if its status is 200 and its body is a JSON object.
+PAGE_DETAILS = ("request_cursor", "http_status", "outcome", "rejected_body", "opens_page")
+
+# What a line copies from its order, which spares the product analyses a join.
+INHERITED = ("order_id", "channel", "sales_associate", "paid_at", "ship_to_state_code", "payment_status")
+
+# The fields of the order service. A value whose JSON type decides how it is read is a variant.
+_RAW_ITEM = """struct<
+    id: string, sku: string, productTitle: variant, title: variant, type: string, quantity: string,
+    price: variant, originalPrice: variant, discountTotal: variant, taxTotal: variant, tax: variant,
+    vintage: string, format: string
+>"""
+_RAW_ORDER = f"""struct<
+    id: string, orderNumber: string, customerId: string, customer: variant, channel: string,
+    paymentStatus: string, fulfillmentStatus: string, orderPaidDate: string, clubTitle: string,
+    total: variant, totalAfterTip: variant, subTotal: variant, shipTotal: variant, shippingTotal: variant,
+    taxTotal: variant, tax: variant, discountTotal: variant, totals: variant,
+    shipTo: variant, shippingAddress: variant, salesAssociate: variant,
+    promotions: variant, discountCodes: variant, items: array<{_RAW_ITEM}>
+>"""
+
+
+def parse_pages(pages: DataFrame, order_type: str) -> DataFrame:
+    """Add each page's `outcome`, its `cursor`, and the `listed` orders read as `order_type`.
+
+    A page is *good*, with outcome `loaded`, if its status is 200 and its body is a JSON object. It
+    lists its orders under `orders` or, if that is missing or empty, in its first list.
     """
     prepare(pages.sparkSession)
-    succeeded = F.col("http_status").eqNullSafe(200)
-    outcome = F.when(~succeeded, HTTP_ERROR).when(is_object(F.col("document")), LOADED).otherwise(BAD_BODY)
-    return pages.withColumn("document", F.when(succeeded, parse_document(F.col("body")))).withColumn("outcome", outcome)
-
-
-@cache
-def order_list() -> Column:
-    """Over `parse_pages`: the list `orders` or, if that is missing or empty, the first list.
-
-    A variant sorts its keys, so their order is taken from the text, for such pages only.
-    """
-    document = F.col("document")
-    named = elements(document, "orders")
-    lists = F.transform(F.json_object_keys("body"), lambda key: elements(F.try_element_at(entries(document), key)))
-    return F.when(F.array_size(named) > 0, named).when(is_object(document), F.get(F.array_compact(lists), 0))
+    page, columns = _page_columns(order_type)
+    return pages.withColumn("page", page).withColumns(columns).drop("page")
 
 
 def order_occurrences(pages: DataFrame) -> DataFrame:
-    """One row per order on a good page: `order_pos`, from 1, and the raw `order` as a variant."""
-    listed = parse_pages(pages).select("page_id", "fetched_at", F.posexplode(order_list()).alias("order_pos", "order"))
-    return listed.where(is_object(F.col("order"))).withColumn("order_pos", F.col("order_pos") + 1)
-
+    """One row per order on a good page, with the whole raw `order` as a variant."""
+    listed = parse_pages(pages, "variant").select("page_id", "fetched_at", F.explode_outer("listed").alias("order"))
+    return listed.where(is_object(F.col("order")))
 
-def page_orders(pages: DataFrame) -> DataFrame:
-    """One typed row per order occurrence, with its lines nested in `order_items`."""
-    return order_occurrences(pages).select(*OCCURRENCE_ORDER, *_order_columns())
 
-
-def unpack_pages(pages: DataFrame) -> DataFrame:
+def unpack_pages(pages: DataFrame, item_fields: tuple[str, ...] | None = None) -> DataFrame:
     """`page_orders` together with the fate of every page, so that one parse can feed many tables.
 
-    A page without orders keeps one row, whose `order_pos` is null. Split the result with
-    `unpacked_orders` and `rejected_pages`.
+    Every page has one row that `opens_page`, and `order_pos` is null on rows that hold no order.
+    Split the result with `unpacked_orders` and `rejected_pages`.
     """
-    page_columns = ("page_id", "fetched_at", *PAGE_DETAILS)
-    parsed = parse_pages(pages).withColumn("rejected_body", F.when(F.col("outcome") != LOADED, F.col("body")))
-    listed = parsed.select(*page_columns, F.posexplode_outer(order_list()).alias("index", "order"))
-    order_pos = F.when(is_object(F.col("order")), F.col("index") + 1)
-    return listed.select(*page_columns, order_pos.alias("order_pos"), *_order_columns())
+    page = ("page_id", "fetched_at", "request_cursor", "http_status", "outcome", "rejected_body")
+    parsed = parse_pages(pages, _RAW_ORDER).withColumn("rejected_body", F.expr(f"if(outcome = '{LOADED}', NULL, body)"))
+    listed = parsed.select(*page, F.posexplode_outer("listed").alias("index", "order"))
+    places = (F.expr("nvl(index, 0) = 0 AS opens_page"), F.expr("if(order IS NULL, NULL, index + 1) AS order_pos"))
+    return listed.withColumns(_chosen_values()).select(*page, *places, *_order_columns(item_fields))
 
 
 def unpacked_orders(unpacked: DataFrame) -> DataFrame:
@@ -92,98 +92,143 @@ def unpacked_orders(unpacked: DataFrame) -> DataFrame:
 
 def rejected_pages(unpacked: DataFrame) -> DataFrame:
     """The pages of `unpack_pages` that are not good, whole, each with its `reason`."""
-    return unpacked.where(F.col("outcome") != LOADED).selectExpr(
-        "page_id", "fetched_at", "request_cursor", "http_status", "rejected_body AS body", "outcome AS reason"
-    )
+    return unpacked.where(F.col("outcome") != LOADED).select(*rejected_row())
+
+
+def page_orders(pages: DataFrame, item_fields: tuple[str, ...] | None = None) -> DataFrame:
+    """One typed row per order on a good page, with its lines nested in `order_items`.
+
+    Spark cannot prune inside a computed array, so name the `item_fields` if not all are needed.
+    """
+    return unpacked_orders(unpack_pages(pages, item_fields))
 
 
 def flatten_orders(orders: DataFrame) -> DataFrame:
     """`page_orders` in the typed layout of the orders export, keyed by page and position."""
-    return orders.select("page_id", "order_pos", *ORDERS.typed_columns)
+    return orders.select(*order_row())
 
 
 def flatten_lines(orders: DataFrame) -> DataFrame:
-    """The items of `page_orders` in the typed layout of the lines export.
+    """The items of `page_orders` in the typed layout of the lines export."""
+    items = orders.select("page_id", "order_pos", *INHERITED, F.explode_outer("order_items").alias("item"))
+    return items.where("item IS NOT NULL").select(*line_row(F.col("item")))
 
-    Each line carries its order's channel, associate, date, state and status, which spares the
-    product analyses a join.
-    """
-    totals = {
-        "original_total_cents": or_zero(F.try_multiply("original_price_cents", "quantity")),
-        "price_total_cents": or_zero(F.try_multiply("price_cents", "quantity")),
+
+def rejected_row() -> list[Column | str]:
+    """Over `unpack_pages`: the columns of a quarantined page."""
+    landed = ("page_id", "fetched_at", "request_cursor", "http_status")
+    return [*landed, F.col("rejected_body").alias("body"), F.col("outcome").alias("reason")]
+
+
+def order_row() -> list[str]:
+    """Over `page_orders`: the columns of a flat order."""
+    return ["page_id", "order_pos", *ORDERS.typed_columns]
+
+
+def line_row(item: Column) -> list[Column | str]:
+    """Over `page_orders`: the columns of the flat line for one of the `order_items`."""
+    units = {"original_total_cents": "original_price_cents", "price_total_cents": "price_cents"}
+
+    def column(name: str) -> Column | str:
+        if name in units:
+            return or_zero(F.try_multiply(item[units[name]], item["quantity"])).alias(name)
+        return name if name in INHERITED else item[name].alias(name)
+
+    return ["page_id", "order_pos", *map(column, ["line_pos", *LINES.typed_columns])]
+
+
+@cache
+def _page_columns(order_type: str) -> tuple[Column, dict[str, Column]]:
+    body, page, succeeded = F.col("body"), F.col("page"), F.col("http_status").eqNullSafe(200)
+    is_good, has_orders = page.isNotNull(), F.array_size(page["orders"]) > 0
+    return F.when(succeeded, read_document(body, f"struct<orders: array<{order_type}>, cursor: variant>")), {
+        "outcome": F.when(is_good, LOADED).when(succeeded, BAD_BODY).otherwise(HTTP_ERROR),
+        "cursor": page["cursor"],
+        "listed": F.when(has_orders, page["orders"]).when(is_good, first_list(body, order_type)),
     }
-    inherited = ("order_id", "channel", "sales_associate", "paid_at", "ship_to_state_code", "payment_status")
-    lines = orders.select("page_id", "order_pos", *inherited, F.inline_outer("order_items"))
-    return (
-        lines.where("line_pos IS NOT NULL")
-        .withColumns(totals)
-        .select("page_id", "order_pos", "line_pos", *LINES.typed_columns)
-    )
 
 
 @cache
-def _order_columns() -> tuple[Column, ...]:
-    """The typed columns of an order, each with the service's names for it in order of precedence."""
+def _chosen_values() -> dict[str, Column]:
+    """Alternatives that are chosen once and whole, so that an address never mixes two sources."""
     order = F.col("order")
-    address = first_filled(order, "shipTo", "shippingAddress")
+    return {
+        "address": first_filled(order["shipTo"], order["shippingAddress"]),
+        "codes": first_filled(order["promotions"], order["discountCodes"]),
+    }
+
+
+@cache
+def _order_columns(item_fields: tuple[str, ...] | None) -> tuple[Column, ...]:
+    """The typed columns of an order, each with the service's names for it in order of precedence."""
+    order, address = F.col("order"), F.col("address")
+
+    def amount(*names: str, in_totals: tuple[str, ...]) -> Column:
+        return first_amount(*(order[name] for name in names), *(field(order["totals"], name) for name in in_totals))
+
+    items = F.transform(order["items"], lambda item, index: _typed_item(item, index, item_fields))
     columns = {
-        "order_id": first_text(order, "id"),
-        "order_number": first_text(order, "orderNumber"),
-        "customer_id": first_text(order, "customerId", "customer.id"),
-        "channel": first_text(order, "channel"),
-        "payment_status": first_text(order, "paymentStatus"),
-        "fulfillment_status": first_text(order, "fulfillmentStatus"),
-        "paid_at": parse_instant(first_text(order, "orderPaidDate")),
-        "total_cents": first_amount(order, "total", "totalAfterTip", "totals.total"),
-        "sub_total_cents": first_amount(order, "subTotal", "totals.subTotal"),
-        "shipping_cents": first_amount(order, "shipTotal", "shippingTotal", "totals.shipTotal", "totals.shipping"),
-        "tax_cents": first_amount(order, "taxTotal", "tax", "totals.tax"),
-        "discount_cents": first_amount(order, "discountTotal", "totals.discount"),
+        "order_id": or_blank(order["id"]),
+        "order_number": or_blank(order["orderNumber"]),
+        "customer_id": or_blank(order["customerId"], field(order["customer"], "id", "string")),
+        "channel": or_blank(order["channel"]),
+        "payment_status": or_blank(order["paymentStatus"]),
+        "fulfillment_status": or_blank(order["fulfillmentStatus"]),
+        "paid_at": parse_instant(order["orderPaidDate"]),
+        "total_cents": amount("total", "totalAfterTip", in_totals=("total",)),
+        "sub_total_cents": amount("subTotal", in_totals=("subTotal",)),
+        "shipping_cents": amount("shipTotal", "shippingTotal", in_totals=("shipTotal", "shipping")),
+        "tax_cents": amount("taxTotal", "tax", in_totals=("tax",)),
+        "discount_cents": amount("discountTotal", in_totals=("discount",)),
         "discount_pct": F.lit(""),
-        "discount_codes": _code_text(first_filled(order, "promotions", "discountCodes")),
-        "item_qty": or_zero(
-            F.aggregate(elements(order, "items"), F.lit(0).cast("long"), lambda units, item: units + _quantity(item))
-        ),
-        "sales_associate": _associate_name(field(order, "salesAssociate")),
-        "sales_associate_id": first_text(order, "salesAssociate.id"),
-        "ship_to_state_code": first_text(address, "stateCode", "state"),
-        "ship_to_zip_code": first_text(address, "zipCode", "zip"),
-        "club_title": first_text(order, "clubTitle"),
-        "order_items": F.coalesce(F.array_compact(F.transform(elements(order, "items"), _item)), F.array()),
+        "discount_codes": _code_text(F.col("codes")),
+        "item_qty": or_zero(sum_over(order["items"], _quantity)),
+        "sales_associate": _associate_name(order["salesAssociate"]),
+        "sales_associate_id": _text_field(order["salesAssociate"], "id"),
+        "ship_to_state_code": _text_field(address, "stateCode", "state"),
+        "ship_to_zip_code": _text_field(address, "zipCode", "zip"),
+        "club_title": or_blank(order["clubTitle"]),
+        "line_count": or_zero(F.array_size(F.array_compact(order["items"]))),
+        "order_items": F.coalesce(F.array_compact(items), F.array()),
     }
     return tuple(column.alias(name) for name, column in columns.items())
 
 
-def _item(item: Column, index: Column) -> Column:
+def _typed_item(item: Column, index: Column, names: tuple[str, ...] | None) -> Column:
     """A typed line, or null for a list element that is not an object."""
     columns = {
         "line_pos": index + 1,
-        "line_item_id": first_text(item, "id"),
-        "sku": first_text(item, "sku"),
-        "product_title": first_text(first_filled(item, "productTitle", "title"), ""),
-        "item_type": first_text(item, "type"),
+        "line_item_id": or_blank(item["id"]),
+        "sku": or_blank(item["sku"]),
+        "product_title": or_blank(first_filled_text(item["productTitle"], item["title"])),
+        "item_type": or_blank(item["type"]),
         "quantity": _quantity(item),
-        "original_price_cents": first_amount(item, "originalPrice", "price"),
-        "price_cents": first_amount(item, "price"),
-        "discount_cents": first_amount(item, "discountTotal"),
-        "tax_cents": first_amount(item, "taxTotal", "tax"),
-        "vintage": first_text(item, "vintage"),
-        "bottle_format": first_text(item, "format"),
+        "original_price_cents": first_amount(item["originalPrice"], item["price"]),
+        "price_cents": first_amount(item["price"]),
+        "discount_cents": first_amount(item["discountTotal"]),
+        "tax_cents": first_amount(item["taxTotal"], item["tax"]),
+        "vintage": or_blank(item["vintage"]),
+        "bottle_format": or_blank(item["format"]),
     }
-    return F.when(is_object(item), F.struct(*(column.alias(name) for name, column in columns.items())))
+    return F.when(item.isNotNull(), F.struct(*(columns[name].alias(name) for name in names or columns)))
+
+
+def _text_field(value: Column, *names: str) -> Column:
+    return or_blank(*(field(value, name, "string") for name in names))
 
 
 def _quantity(item: Column) -> Column:
-    return F.coalesce(whole_number(item, "quantity"), parse_units(first_text(item, "quantity")), F.lit(0))
+    return or_zero(parse_units(item["quantity"]))
 
 
 def _code_text(codes: Column) -> Column:
     def label(code: Column) -> Column:
-        return first_text(F.when(is_object(code), first_filled(code, "title", "code")).otherwise(code), "")
+        named = first_filled_text(field(code, "title"), field(code, "code"))
+        return or_blank(F.when(is_object(code), named).otherwise(as_text(code)))
 
-    return F.coalesce(F.array_join(F.transform(elements(codes), label), "|"), first_text(codes, ""))
+    return or_blank(F.array_join(F.transform(elements(codes), label), "|"), as_text(codes))
 
 
 def _associate_name(associate: Column) -> Column:
-    full_name = F.concat_ws(" ", first_text(associate, "firstName"), first_text(associate, "lastName"))
-    return F.when(is_object(associate), stripped(full_name)).otherwise(first_text(associate, ""))
+    full_name = F.concat_ws(" ", _text_field(associate, "firstName"), _text_field(associate, "lastName"))
+    return F.when(is_object(associate), stripped(full_name)).otherwise(or_blank(as_text(associate)))

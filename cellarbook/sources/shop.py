@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.files import Folder
+from cellarbook.functions.wine import IS_PAID
 from cellarbook.session import prepare
 from cellarbook.settings import Period
 from cellarbook.sources.exports import LINES, ORDERS, Layout, coerce_types, in_periods
@@ -72,12 +73,20 @@ class Shop:
         return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
 
     def orders(self, *periods: Period) -> DataFrame:
-        """The typed orders export, limited to rows paid in one of `periods` if any are given."""
-        return self._typed("export_orders", ORDERS, periods)
+        """The typed orders export, limited to rows dated in one of `periods` if any are given."""
+        return _typed(self.table("export_orders"), ORDERS, periods)
 
     def lines(self, *periods: Period) -> DataFrame:
-        """The typed order items export, limited to rows paid in one of `periods` if any are given."""
-        return self._typed("export_lines", LINES, periods)
+        """The typed order items export, limited to rows dated in one of `periods` if any are given."""
+        return _typed(self.table("export_lines"), LINES, periods)
+
+    def paid_orders(self, *periods: Period) -> DataFrame:
+        """The `orders` that are paid. Tested before typing, the status reaches the Parquet scan."""
+        return _typed(self.table("export_orders").where(IS_PAID), ORDERS, periods)
+
+    def paid_lines(self, *periods: Period) -> DataFrame:
+        """The `lines` that are paid by their own status."""
+        return _typed(self.table("export_lines").where(IS_PAID), LINES, periods)
 
     def zones(self) -> DataFrame:
         """The table `state_zones` or, if the shop keeps none, the zones of the United States."""
@@ -85,6 +94,6 @@ class Shop:
         is_kept = name in self._given or (self._folder is not None and Folder(self.spark, self.path(name)).exists())
         return self.table(name) if is_kept else us_summer_zones(self.spark)
 
-    def _typed(self, name: str, layout: Layout, periods: tuple[Period, ...]) -> DataFrame:
-        rows = self.table(name)
-        return in_periods(rows, periods) if "paid_at" in rows.columns else coerce_types(rows, layout, periods)
+
+def _typed(rows: DataFrame, layout: Layout, periods: tuple[Period, ...]) -> DataFrame:
+    return in_periods(rows, periods) if "paid_at" in rows.columns else coerce_types(rows, layout, periods)

@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.clock import parse_instant
-from cellarbook.functions.documents import field, is_object, parse_document
+from cellarbook.functions.documents import is_object, read_document
 from cellarbook.session import prepare
-from cellarbook.sources.shelf import Edition
-
-MEASURE_TYPES = {"txn": "bigint", "units": "bigint", "rev": "bigint", "aov": "double", "cvr": "double", "recip": "bigint"}
+from cellarbook.sinks.shelf import Edition
 
 # The sections of a snapshot with their measures. All but `totals` are objects keyed by entry.
 SECTION_MEASURES = {
@@ -26,28 +24,30 @@ SECTION_MEASURES = {
 SECTIONS = tuple(SECTION_MEASURES)
 
 _FOLDER = "snapshots"
+_FIGURES = "struct<txn: bigint, units: bigint, rev: bigint, aov: double, cvr: double, recip: bigint>"
 
 
 def snapshot_sections(snapshots: DataFrame, sections: Sequence[str] = SECTIONS) -> DataFrame:
     """One row per snapshot and section that is a JSON object, with its `content` as a variant."""
     prepare(snapshots.sparkSession)
     keys = ("campaign_id", "snapshot_id", "generated_at")
-    parts = [
-        F.struct(F.lit(name).alias("section"), field(F.col("document"), name).alias("content")) for name in sections
-    ]
-    parsed = snapshots.select(*keys, parse_document(F.col("body")).alias("document"))
+    document = read_document(F.col("body"), f"struct<{', '.join(f'{name}: variant' for name in sections)}>")
+    parts = [F.expr(f"named_struct('section', '{name}', 'content', document.{name})") for name in sections]
+    parsed = snapshots.select(*keys, document.alias("document"))
     return parsed.select(*keys, F.inline(F.array(*parts))).where(is_object(F.col("content")))
 
 
-def write_snapshots(edition: Edition, actuals: DataFrame, campaigns: DataFrame, generated_at: datetime) -> None:
-    """Write `campaign_actuals` into an edition as JSON lines, one snapshot per campaign."""
+def write_snapshots(
+    edition: Edition, actuals: DataFrame, campaigns: DataFrame, generated_at: datetime | None = None
+) -> None:
+    """Write `campaign_actuals` into an edition as JSON lines, one snapshot per campaign, by default as of now."""
     nested = []
     for section, measures in SECTION_MEASURES.items():
         figures, only = f"struct({', '.join(measures)})", f"FILTER (WHERE section = '{section}')"
         keyed = f"map_from_entries(array_sort(collect_list(struct(entry, {figures})) {only}))"
         nested.append(F.expr(f"max({figures}) {only}" if section == "totals" else keyed).alias(section))
     windows = campaigns.selectExpr("campaign_id", "named_struct('start', start_date, 'end', end_date) AS `window`")
-    stamp = generated_at.astimezone(UTC).isoformat(timespec="seconds")
+    stamp = (generated_at or datetime.now(UTC)).astimezone(UTC).isoformat(timespec="seconds")
     snapshots = actuals.groupBy("campaign_id").agg(*nested).join(windows, "campaign_id")
     snapshots.withColumn("generated_at", F.lit(stamp)).write.json(edition.location(_FOLDER), ignoreNullFields=False)
 
@@ -65,9 +65,8 @@ def read_snapshots(edition: Edition) -> DataFrame:
 
 def read_actuals(edition: Edition) -> DataFrame:
     """An edition's snapshots as `campaign_actuals` rows again."""
-    figures = f"struct<{', '.join(f'{name}: {kind}' for name, kind in MEASURE_TYPES.items())}>"
-    keyed = [section for section in SECTIONS if section != "totals"]
-    schema = ", ".join(["campaign_id bigint", f"totals {figures}", *(f"{name} map<string, {figures}>" for name in keyed)])
+    keyed = ", ".join(f"{section} map<string, {_FIGURES}>" for section in SECTIONS if section != "totals")
+    schema = f"campaign_id bigint, totals {_FIGURES}, {keyed}"
     snapshots = edition.spark.read.schema(schema).json(edition.location(_FOLDER), mode="FAILFAST")
     return (
         snapshots.withColumn("totals", F.expr("map('all', totals)"))

@@ -10,23 +10,32 @@ from pyspark.sql import functions as F
 from cellarbook.functions.numbers import or_zero
 from cellarbook.functions.text import or_blank
 
+_ITEM_CLEANERS = {
+    "sku": or_blank,
+    "product_title": or_blank,
+    "item_type": or_blank,
+    "quantity": or_zero,
+    "price_cents": or_zero,
+}
 
-def clean_versions(versions: DataFrame) -> DataFrame:
-    """Read null text as blank, null numbers as 0 and a null item list as empty. Works on streams."""
-    return versions.withColumns(_cleaned_columns())
+
+def clean_versions(versions: DataFrame, item_fields: tuple[str, ...] = tuple(_ITEM_CLEANERS)) -> DataFrame:
+    """Read null text as blank, null numbers as 0 and a null item list as empty. Works on streams.
+
+    Items keep only their `item_fields`, and the others are not read from Parquet.
+    """
+    return versions.withColumns(_cleaned_columns(item_fields))
 
 
 @cache
-def _cleaned_columns() -> dict[str, Column]:
+def _cleaned_columns(item_fields: tuple[str, ...]) -> dict[str, Column]:
     def clean_item(item: Column) -> Column:
-        return F.struct(
-            *(or_blank(item[name]).alias(name) for name in ("sku", "product_title", "item_type")),
-            *(or_zero(item[name]).alias(name) for name in ("quantity", "price_cents")),
-        )
+        return F.struct(*(_ITEM_CLEANERS[name](item[name]).alias(name) for name in item_fields))
 
+    items = F.arrays_zip(*(F.col(f"order_items.{name}").alias(name) for name in item_fields))
     texts = ("order_id", "customer_id", "channel", "payment_status", "ship_to_state_code")
     return {
         **{name: or_blank(name) for name in texts},
         "shipping_cents": or_zero("shipping_cents"),
-        "order_items": F.coalesce(F.transform("order_items", clean_item), F.array()),
+        "order_items": F.coalesce(F.transform(items, clean_item), F.array()),
     }

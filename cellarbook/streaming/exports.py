@@ -12,7 +12,7 @@ from cellarbook.operators.facts import dated, paid_only, paid_wine, self_serve
 from cellarbook.operators.timing import BLOCK_HOURS
 from cellarbook.settings import SHOP_UTC_OFFSET
 from cellarbook.sources.exports import LINES, ORDERS, coerce_types
-from cellarbook.streaming.job import AggregateJob
+from cellarbook.streaming.job import STATE_ON_DISK, AggregateJob
 
 
 class LiveOrderFacts(AggregateJob):
@@ -24,6 +24,7 @@ class LiveOrderFacts(AggregateJob):
 
     feeds = ("export_orders", "export_lines")
     keys = ("order_id",)
+    settings = STATE_ON_DISK
 
     def transform(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
         placed = paid_only(coerce_types(orders, ORDERS)).select(
@@ -46,6 +47,7 @@ class MagnumSales(AggregateJob):
 
     feeds = ("export_lines",)
     keys = ("local_date", "vintage")
+    settings = STATE_ON_DISK
 
     def transform(self, lines: DataFrame) -> DataFrame:
         magnums = dated(paid_wine(coerce_types(lines, LINES)).where("is_magnum")).withColumns(

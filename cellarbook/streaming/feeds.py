@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.files import Folder
 from cellarbook.session import prepare, scratch_path
 from cellarbook.sources.shop import SCHEMAS, Shop
 
-_REPLAY_FILE_BYTES = 2**18
+_REPLAY_TRIGGERS = 3
+_SMALLEST_REPLAY_FILE_BYTES = 2**18
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -17,16 +20,19 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_trigger: i
     return (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader).parquet(folder)
 
 
-def replay(shop: Shop, table: str, triggers: int = 3) -> DataFrame:
-    """A stored table as a stream of several triggers, to seed or rehearse a streaming job.
+def replay(shop: Shop, table: str) -> DataFrame:
+    """A whole stored table as a stream of several triggers, to rehearse a job on the history.
 
-    The table is streamed where it lies. Only one with fewer files than triggers is copied first.
+    The table is streamed where it lies. Only one with too few files is first cut into more.
     """
-    rows, folder = shop.table(table), shop.path(table)
+    spark, folder = shop.spark, shop.path(table)
+    reader = spark.read.schema(SCHEMAS[table])
+    rows = reader.parquet(folder)
+    if len(rows.inputFiles()) < _REPLAY_TRIGGERS:
+        affordable = Folder(spark, folder).size() // (_REPLAY_TRIGGERS * _SMALLEST_REPLAY_FILE_BYTES)
+        pieces = _REPLAY_TRIGGERS * min(max(affordable, 1), spark.sparkContext.defaultParallelism)
+        folder = scratch_path(spark, table)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(folder)
+        rows = reader.parquet(folder)
     files = len(rows.inputFiles())
-    if files < triggers:
-        per_trigger = Folder(shop.spark, folder).size() // (triggers * _REPLAY_FILE_BYTES)
-        files = triggers * min(max(per_trigger, 1), shop.spark.sparkContext.defaultParallelism)
-        folder = scratch_path(shop.spark, table)
-        rows.repartition(files).write.parquet(folder)
-    return read_feed(shop.spark, folder, table, files // triggers)
+    return read_feed(spark, folder, table, math.ceil(files / _REPLAY_TRIGGERS) if files > _REPLAY_TRIGGERS + 1 else 1)

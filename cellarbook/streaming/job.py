@@ -3,26 +3,38 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cellarbook.sources.keyed import KeyedTable
+from cellarbook.session import temporary_defaults
+from cellarbook.sinks.keyed import KeyedTable
 from cellarbook.sources.shop import Shop
 
+# For jobs that keep state per order. It never expires, so it must not live on the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A streaming job whose checkpoint and results live in one folder.
 
-    Spark repeats a batch that was interrupted. Results are therefore published under the batch's
-    number, and a number that has been published is skipped.
+    Spark repeats a batch that was interrupted. Results are therefore recorded under the batch's
+    number, and a number that has been recorded is skipped.
     """
 
     feeds: ClassVar[tuple[str, ...]]
     """The tables that the job reads as streams, in the order in which `start` takes them."""
 
-    output_mode: ClassVar[str] = "append"
+    settings: ClassVar[Mapping[str, str]] = {}
+    """Spark settings for this job's query, unless the session has chosen otherwise."""
 
     def __init__(self, shop: Shop, folder: str) -> None:
         self.spark = shop.spark
@@ -33,8 +45,8 @@ class StreamJob(ABC):
         """The streaming part of the plan."""
 
     @abstractmethod
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored results up to date with one trigger's rows."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say how each trigger's rows are stored."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -43,8 +55,9 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Run at an interval such as '15 minutes', or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.transform(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(self.store).option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        writer = self.transform(*streams).writeStream.trigger(**trigger)
+        with temporary_defaults(self.spark, self.settings):
+            return self.sink(writer).option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all that has landed so far, stop, and return the result."""
@@ -56,18 +69,21 @@ class AggregateJob(StreamJob):
     """A job whose `transform` is a stateful aggregation. Each trigger stores the keys it changed."""
 
     keys: ClassVar[tuple[str, ...]]
-    output_mode = "update"
 
     def __init__(self, shop: Shop, folder: str) -> None:
         super().__init__(shop, folder)
         self.table = KeyedTable(self.spark, f"{folder}/table", self.keys)
 
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.outputMode("update").foreachBatch(self.store)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.stored_changes(batch_id) is None:
-            self.table.upsert(batch, batch_id)
-        else:
+        """Upsert the keys that one trigger changed."""
+        if self.table.has_batch(batch_id):
             # The state store moves on only when the batch is computed, even if it is not needed.
             batch.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -3,68 +3,70 @@
 from __future__ import annotations
 
 import logging
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from cellarbook.functions.clock import local_date
-from cellarbook.functions.numbers import sums
+from cellarbook.functions.numbers import sums, total
 from cellarbook.operators.quality import load_counts, shipping_warning
-from cellarbook.sources.pages import (
-    flatten_lines,
-    flatten_orders,
-    page_orders,
-    rejected_pages,
-    unpack_pages,
-    unpacked_orders,
-)
-from cellarbook.sources.shelf import Shelf
-from cellarbook.sources.shop import Shop
+from cellarbook.sources.pages import LOADED, line_row, order_row, page_orders, rejected_row, unpack_pages
+from cellarbook.sources.shop import SCHEMAS
 from cellarbook.streaming.job import AggregateJob, StreamJob
 
 log = logging.getLogger(__name__)
 
 
 class PageIngest(StreamJob):
-    """Append each page's orders and lines to stored tables, or the page to a quarantine."""
+    """Append each page's orders and lines to stored tables, or the page to a quarantine.
 
-    feeds = ("order_pages",)
+    The tables are the partitions of one Spark file sink. So a page is parsed once, and the sink's
+    log makes its rows appear in all of them together and exactly once.
+    """
 
-    def __init__(self, shop: Shop, folder: str) -> None:
-        super().__init__(shop, folder)
-        self._shelf = Shelf(self.spark, f"{folder}/tables")
+    feeds = ("order_pages",)
 
     def transform(self, pages: DataFrame) -> DataFrame:
-        return unpack_pages(pages)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self._shelf.numbers():
-            return
-        orders = unpacked_orders(batch.persist())
-        try:
-            with self._shelf.publish(batch_id) as edition:
-                edition.write_all(
-                    orders=flatten_orders(orders),
-                    lines=flatten_lines(orders),
-                    quarantine=rejected_pages(batch),
-                    pages=batch.select("page_id", "fetched_at", "outcome").distinct(),
-                )
-        finally:
-            batch.unpersist()
+        single_rows = {"orders": "order_pos IS NOT NULL", "pages": "opens_page", "quarantine": f"outcome != '{LOADED}'"}
+        others = F.array(*(F.when(F.expr(applies), name) for name, applies in single_rows.items()))
+        tables = F.concat(F.array_repeat(F.lit("lines"), F.col("line_count")), others)
+        routed = F.inline_outer(F.arrays_zip(tables, "order_items")).alias("table", "item")
+        layouts = {
+            "orders": order_row(),
+            "lines": line_row(F.col("item")),
+            "pages": ["page_id", "fetched_at", "outcome"],
+            "quarantine": rejected_row(),
+        }
+        rows = (F.when(F.col("table") == name, F.struct(*columns)).alias(name) for name, columns in layouts.items())
+        return unpack_pages(pages).select("*", routed).where("`table` IS NOT NULL").select(*rows, "table")
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").partitionBy("table").option("path", f"{self.folder}/tables")
 
     def table(self, name: str) -> DataFrame:
         """One of `orders`, `lines`, `quarantine` and `pages`, which tells every page's outcome."""
-        return self._shelf.read_all(name)
+        return self._stored().where(F.col("table") == name).select(f"{name}.*")
 
     def result(self) -> DataFrame:
         """One row per page: its outcome, and what is stored of it."""
-        orders = self.table("orders").selectExpr("page_id", "1 AS order_count", "total_cents")
-        lines = self.table("lines").selectExpr("page_id", "1 AS line_count")
-        stored = self.table("pages").unionByName(orders, True).unionByName(lines, True)
-        return stored.groupBy("page_id").agg(
-            F.max("outcome").alias("outcome"), *sums("order_count", "line_count", "total_cents")
+        stored = self._stored().where("`table` != 'quarantine'")
+        return stored.groupBy(F.coalesce("pages.page_id", "orders.page_id", "lines.page_id").alias("page_id")).agg(
+            F.max("pages.outcome").alias("outcome"),
+            F.count("orders.page_id").alias("order_count"),
+            F.count("lines.page_id").alias("line_count"),
+            total("orders.total_cents").alias("total_cents"),
         )
 
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(f"{self.folder}/tables")
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return self.transform(self.spark.createDataFrame([], SCHEMAS["order_pages"])).schema
+
 
 class LoadAlarm(AggregateJob):
     """Keep the load checks per fetch day, and warn about days without any shipping charge."""
@@ -74,10 +76,10 @@ class LoadAlarm(AggregateJob):
 
     def transform(self, pages: DataFrame) -> DataFrame:
         days = page_orders(pages).groupBy(local_date("fetched_at").alias("fetch_date"))
-        checks = days.agg(*load_counts(), F.sum(F.size("order_items")).alias("line_count"))
-        return checks.select("fetch_date", "order_count", "line_count", "with_state", "with_shipping", shipping_warning())
+        counts = ("order_count", "line_count", "with_state", "with_shipping")
+        return days.agg(*load_counts(), *sums("line_count")).select("fetch_date", *counts, shipping_warning())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         super().store(batch, batch_id)
-        for day in self.table.stored_changes(batch_id).where("warning").collect():
+        for day in self.table.changes(batch_id).where("warning").collect():
             log.warning("none of the %d orders fetched on %s has a shipping charge", day.order_count, day.fetch_date)

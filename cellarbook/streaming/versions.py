@@ -3,27 +3,27 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import UTC, datetime
 from functools import cached_property, partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cellarbook.functions.clock import local_date
-from cellarbook.functions.numbers import sums
+from cellarbook.functions.numbers import sum_over, sums
 from cellarbook.functions.wine import is_wine
 from cellarbook.jobs.current_orders import CurrentOrders
 from cellarbook.operators import actuals
 from cellarbook.operators.audiences import audience_directory
 from cellarbook.operators.facts import dated, order_flags, paid_only, shipments
-from cellarbook.operators.orders import item_revenue, item_units, sum_items
+from cellarbook.operators.orders import item_revenue, item_units
 from cellarbook.operators.rates import charge_tally, modal_rate_card
 from cellarbook.operators.relational import fingerprint, latest, with_previous
 from cellarbook.operators.subsidy import AMOUNTS, priced_tally
 from cellarbook.session import concurrently, materialize
-from cellarbook.sources.keyed import KeyedTable
-from cellarbook.sources.shelf import Edition, Shelf
+from cellarbook.sinks.keyed import KeyedTable
+from cellarbook.sinks.shelf import Edition, Shelf
 from cellarbook.sources.shop import Shop
 from cellarbook.sources.snapshots import read_actuals, write_snapshots
 from cellarbook.sources.versions import clean_versions
@@ -69,7 +69,11 @@ class CurrentOrderTotals(StreamJob):
     def _basis(self) -> str:
         return fingerprint(*self.lookups.values())
 
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self.store)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one trigger's versions into the stored orders and publish the new totals."""
         last = next(self.published.newest_first(), None)
         if last and last.number == batch_id:
             return
@@ -89,7 +93,7 @@ class LiveActuals(CurrentOrderTotals):
     measures = actuals.TALLY_MEASURES
 
     def transform(self, versions: DataFrame) -> DataFrame:
-        return clean_versions(versions).select("version_id", *actuals.ORDER_COLUMNS)
+        return clean_versions(versions, actuals.ITEM_FIELDS).select("version_id", *actuals.ORDER_COLUMNS)
 
     def lookup_tables(self, shop: Shop) -> dict[str, DataFrame]:
         campaigns = shop.table("campaigns")
@@ -100,11 +104,11 @@ class LiveActuals(CurrentOrderTotals):
         }
 
     def contribution(self, orders: DataFrame) -> DataFrame:
-        return actuals.campaign_tally(orders, self.lookups["campaigns"], self.lookups["directory"])
+        return actuals.campaign_contributions(orders, self.lookups["campaigns"], self.lookups["directory"])
 
     def publish(self, edition: Edition, totals: DataFrame) -> None:
         rows = actuals.campaign_actuals(totals, self.lookups["entries"])
-        write_snapshots(edition, rows, self.lookups["campaigns"], datetime.now(UTC))
+        write_snapshots(edition, rows, self.lookups["campaigns"])
 
     def result(self) -> DataFrame:
         return read_actuals(self.published.latest())
@@ -118,18 +122,18 @@ class SubsidyMeter(CurrentOrderTotals):
 
     def transform(self, versions: DataFrame) -> DataFrame:
         wine = F.filter("order_items", lambda item: is_wine(item["product_title"]))
-        return clean_versions(versions).select(
+        return clean_versions(versions, ("product_title", "quantity")).select(
             "version_id",
             "order_id",
             "payment_status",
             "paid_at",
             "shipping_cents",
             F.col("ship_to_state_code").alias("state"),
-            sum_items(wine, item_units).alias("bottles"),
+            sum_over(wine, item_units).alias("bottles"),
         )
 
     def lookup_tables(self, shop: Shop) -> dict[str, DataFrame]:
-        return {"card": modal_rate_card(charge_tally(shipments(shop.orders(), shop.lines())))}
+        return {"card": modal_rate_card(charge_tally(shipments(shop.paid_orders(), shop.paid_lines())))}
 
     def contribution(self, orders: DataFrame) -> DataFrame:
         shipped = order_flags(dated(paid_only(orders))).where("is_shipped").withColumnRenamed("weight", "order_count")
@@ -154,19 +158,24 @@ class PaidReversals(StreamJob):
         self._history = KeyedTable(self.spark, f"{folder}/history", ["order_id", "version_id"])
 
     def transform(self, versions: DataFrame) -> DataFrame:
-        worth = sum_items("order_items", item_revenue).alias("item_cents")
-        known = clean_versions(versions).where("order_id != ''")
+        worth = sum_over("order_items", item_revenue).alias("item_cents")
+        known = clean_versions(versions, ("quantity", "price_cents")).where("order_id != ''")
         return known.select("version_id", "order_id", "seen_at", "payment_status", worth)
 
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self.store)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self._history.stored_changes(batch_id) is not None:
+        """Store one trigger's new versions, and the stored ones that now follow a different version."""
+        if self._history.has_batch(batch_id):
             return
         rows = batch.selectExpr("*", "false AS is_stored", "bigint(NULL) AS stored_after")
         if self._history.exists():
             stored = self._history.read(matching=batch.select("order_id"))
             rows = rows.union(stored.selectExpr(*batch.columns, "true", "previous.version_id"))
         distinct = latest(rows, ["order_id", "version_id"], ["is_stored"])
-        chained = with_previous(distinct, "order_id", "version_id", F.struct("version_id", "payment_status", "item_cents"))
+        brief = F.struct("version_id", "payment_status", "item_cents")
+        chained = with_previous(distinct, "order_id", "version_id", brief)
         changed = chained.where("NOT (is_stored AND stored_after <=> previous.version_id)")
         self._history.upsert(changed.select(*batch.columns, "previous"), batch_id)
 
