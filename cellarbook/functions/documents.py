@@ -20,23 +20,17 @@ def read_document(text: Column, as_type: str) -> Column:
     """JSON text as a struct, in which each part that does not fit its declared type is null.
 
     The result is null if the text is no JSON object, is cut off, or is followed by something else.
-    Spark's streaming parser reads the documents that fit throughout, at twice the speed of
-    `cast_document`, which then only sees the others. Maps must be read by `cast_document`, because
-    the streaming parser would keep their repeated keys.
+    Spark's streaming parser reads the documents that fit throughout. Only the others take the way
+    through a variant, which is half as fast. A map can hold a key twice; its last entry counts.
     """
     parsed = F.from_json(_enveloped(text), f"envelope array<struct<document: {as_type}>>, misfit string", _STRICT_JSON)
     fitting = _using(parsed, lambda it: F.when(it["misfit"].isNull(), F.get(it["envelope"], 0)["document"]))
-    return F.coalesce(fitting, cast_document(text, as_type))
-
-
-def cast_document(text: Column, as_type: str) -> Column:
-    """JSON text parsed whole and then cast part by part; null where that fails."""
-    return F.try_variant_get(F.try_parse_json(_enveloped(text)), "$.envelope[0].document", as_type)
+    return F.coalesce(fitting, _cast_document(text, as_type))
 
 
 def first_list(text: Column, element_type: str) -> Column:
     """The first field of a JSON object, in the order of the text, whose value is a list."""
-    lists = cast_document(text, f"map<string, array<{element_type}>>")
+    lists = _cast_document(text, f"map<string, array<{element_type}>>")
     in_text_order = _using(lists, lambda it: F.transform(F.json_object_keys(text), lambda key: it[key]))
     return F.get(F.array_compact(in_text_order), 0)
 
@@ -112,6 +106,11 @@ def first_filled_text(*values: Column) -> Column:
     return F.coalesce(*map(filled, values))
 
 
+def _cast_document(text: Column, as_type: str) -> Column:
+    """JSON text parsed whole and then cast part by part; null where that fails."""
+    return F.try_variant_get(F.try_parse_json(_enveloped(text)), "$.envelope[0].document", as_type)
+
+
 def _enveloped(text: Column) -> Column:
     """Spark stops reading after the first JSON value, so the text goes where leftovers break it."""
     return F.concat(F.lit('{"envelope":[{"document":'), text, F.lit("}]}"))

@@ -29,6 +29,11 @@ def stripped(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def words(text: Column | str) -> Column:
+    """The distinct lower-case words of a text. Years and other numbers are not words."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0))
+
+
 def contains_any(text: Column, words: Sequence[str]) -> Column:
     """Whether any of `words` occurs anywhere in the text.
 

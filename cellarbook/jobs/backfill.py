@@ -89,7 +89,7 @@ class OrderHistory:
     def _stage(self, shop: Shop, pages: str) -> Edition:
         if (staged := next(self._staging.newest_first(), None)) and staged.notes["pages"] == pages:
             return staged
-        unpacked = materialize(unpack_pages(shop.documents("order_pages")))
+        unpacked = materialize(unpack_pages(shop.spread("order_pages")))
         orders = unpacked_orders(unpacked)
         latest = latest_occurrences(orders).withColumn("paid_month", local_month("paid_at"))
         with self._staging.publish(pages=pages) as staged:

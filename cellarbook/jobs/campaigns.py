@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 def store_audience_directory(shop: Shop, folder: str) -> Edition:
     """Store the audience map as `directory`, `assignments` and `members`, with a `quarantine`."""
-    files = shop.documents("audience_files")
+    files = shop.spread("audience_files")
     with Shelf(shop.spark, folder).publish() as edition:
         stored = edition.write_all(directory=audience_directory(files), quarantine=unreadable_documents(files))
         directory = stored["directory"]
@@ -49,7 +49,7 @@ def publish_actuals(
     Returns the actuals as readers now get them. The edition also holds the `quarantined_pages` and
     `quarantined_audience_files`. A dry run returns the same rows and writes nothing.
     """
-    pages, files = shop.documents("order_pages"), shop.documents("audience_files")
+    pages, files = shop.spread("order_pages"), shop.spread("audience_files")
     campaigns = shop.table("campaigns")
 
     def actuals(orders: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def build_dashboard(shop: Shop, folder: str) -> Edition:
 
     Unreadable snapshots are skipped, and counted in the edition's notes.
     """
-    snapshots, targets = shop.documents("board_snapshots"), shop.table("campaign_goals")
+    snapshots, targets = shop.spread("board_snapshots"), shop.table("campaign_goals")
     shown, skipped = concurrently(
         shop.spark, lambda: materialize(goals.shown_sections(snapshots)), unreadable_documents(snapshots).count
     )

@@ -41,7 +41,7 @@ def export_order_history(shop: Shop, period: Period, folder: str, reuse: bool =
         _log_checks(earlier)
         return earlier
 
-    unpacked = materialize(unpack_pages(shop.documents("order_pages")))
+    unpacked = materialize(unpack_pages(shop.spread("order_pages")))
     orders = in_periods(unpacked_orders(unpacked), [period])
     with shelf.publish(**notes) as edition:
         concurrently(

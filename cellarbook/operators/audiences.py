@@ -20,13 +20,11 @@ def audience_directory(files: DataFrame) -> DataFrame:
     does. `audience` is that if it is not blank, and otherwise follows from `is_member`.
     """
     assigned = F.col("assigned")
+    recency = F.when(assigned.isNotNull(), F.struct("file_id", "position"))
     customers = (
         audience_mentions(files)
         .groupBy("customer_id")
-        .agg(
-            F.max_by(assigned, F.when(assigned.isNotNull(), F.col("file_id"))).alias("mapped_audience"),
-            F.bool_or(assigned.isNull()).alias("is_member"),
-        )
+        .agg(F.max_by(assigned, recency).alias("mapped_audience"), F.bool_or(assigned.isNull()).alias("is_member"))
     )
     mapped = F.col("mapped_audience")
     audience = F.when(mapped != "", mapped).when(F.col("is_member"), OTHER_MEMBERS).otherwise(EVERYONE_ELSE)

@@ -14,7 +14,8 @@ from cellarbook.session import materialize
 
 ALL = "all"
 
-_POSITION_BLOCK_BITS = 20
+# `with_previous` works on blocks of positions that differ only in this many low bits.
+_POSITION_BLOCK_BITS = (14, 34)
 
 
 def computed_once(rows: DataFrame, column: str) -> DataFrame:
@@ -115,13 +116,18 @@ def with_previous(rows: DataFrame, key: str, position: str, value: Column) -> Da
     """Add `previous`: the non-null `value` of the key's row with the next lower `position`.
 
     This is `lag` for a key of any size. Positions are distinct whole numbers, so a block of them
-    holds a bounded number of rows, and each block's last value is handed on to the key's next block.
+    holds a bounded number of rows. Only the two ends of each block go on to meet the ends of the
+    other blocks, first in a wider block and then across the key.
     """
-    blocked = rows.withColumns({"_value": value, "_block": F.shiftright(position, _POSITION_BLOCK_BITS)})
-    ends = blocked.groupBy(key, "_block").agg(F.max_by("_value", position).alias("_end"))
-    handed = ends.select(key, "_block", F.lag("_end").over(Window.partitionBy(key).orderBy("_block")).alias("_handed"))
-    inside = F.lag("_value").over(Window.partitionBy(key, "_block").orderBy(position))
-    return blocked.join(handed, [key, "_block"]).select(*rows.columns, F.coalesce(inside, "_handed").alias("previous"))
+    blocks = [*(F.shiftright(position, bits) for bits in _POSITION_BLOCK_BITS), F.lit(0)]
+    chained = rows.withColumns({"previous": F.lit(None), "_is_end": F.lit(True)})
+    for block in blocks:
+        on_its_own = F.when(~F.col("_is_end"), F.col(position))
+        ordered = Window.partitionBy(key, block, on_its_own).orderBy(position)
+        before, after = F.lag(value).over(ordered), F.lead(position).over(ordered)
+        is_end = F.col("_is_end") & (before.isNull() | after.isNull())
+        chained = chained.withColumns({"previous": F.coalesce("previous", before), "_is_end": is_end})
+    return chained.drop("_is_end")
 
 
 def fingerprint(*tables: DataFrame) -> str:

@@ -12,7 +12,7 @@ from cellarbook.functions.clock import local_month
 from cellarbook.functions.numbers import sums
 from cellarbook.operators.facts import dated, paid_only
 from cellarbook.operators.rates import full_freight
-from cellarbook.operators.relational import by_grain
+from cellarbook.operators.relational import ALL, by_grain
 from cellarbook.session import materialize
 
 # 2^14 registers or retained hashes give distinct counts a standard error of about 0.8%.
@@ -73,7 +73,9 @@ def frequent_codes(orders: DataFrame, min_share: float = 0.01) -> DataFrame:
         .groupBy("task_group")
         .agg(F.expr(f"approx_top_k_accumulate(code, {tracked}) AS summary"), F.count("*").alias("total_uses"))
     )
-    merged = summaries.agg(F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"), *sums("total_uses"))
+    # Spark fails to combine no summaries at all. Under a constant key, none give no row instead.
+    combined = F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary")
+    merged = summaries.groupBy(F.lit(ALL)).agg(combined, *sums("total_uses"))
     top = merged.selectExpr(
         f"inline(approx_top_k_estimate(summary, {math.ceil(2 / min_share)})) AS (code, uses)", "total_uses"
     )

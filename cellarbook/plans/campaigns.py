@@ -93,11 +93,11 @@ def approx_campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _directory(shop: Shop) -> DataFrame:
-    return audiences.audience_directory(shop.documents("audience_files"))
+    return audiences.audience_directory(shop.spread("audience_files"))
 
 
 def _shown(shop: Shop, section: str) -> DataFrame:
-    return goals.shown_sections(shop.documents("board_snapshots"), [section])
+    return goals.shown_sections(shop.spread("board_snapshots"), [section])
 
 
 def _current_campaign_lines(shop: Shop) -> DataFrame:

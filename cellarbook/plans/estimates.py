@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.jobs.buyers import store_buyer_sketches
-from cellarbook.models import customers, lift, products, shipping
+from cellarbook.models import customers, item_types, lift, recommendations, shipping
 from cellarbook.operators import sketches
 from cellarbook.operators.audiences import audience_directory
 from cellarbook.operators.facts import order_facts, shipments
@@ -56,7 +56,7 @@ def case_revenue_counterfactual(
 def promo_customer_uplift(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
     """Which customers buy cases because of one-dollar shipping, so that it can be aimed at them."""
     shop = Shop(spark, data_dir)
-    directory = audience_directory(shop.documents("audience_files"))
+    directory = audience_directory(shop.spread("audience_files"))
     return lift.customer_uplift(shipments(shop.paid_orders(), shop.paid_lines()), directory, promotion)
 
 
@@ -75,7 +75,7 @@ def shipping_rate_model(spark: SparkSession, data_dir: str, cutoff: datetime = P
 def campaign_response_model(spark: SparkSession, data_dir: str, cutoff: datetime = CAMPAIGN_LAUNCH) -> DataFrame:
     """Each known customer's chance of buying in the campaigns from the cutoff on."""
     shop = Shop(spark, data_dir)
-    directory = audience_directory(shop.documents("audience_files"))
+    directory = audience_directory(shop.spread("audience_files"))
     return customers.response_scores(shop.paid_orders(), shop.paid_lines(), shop.table("campaigns"), directory, cutoff)
 
 
@@ -88,9 +88,9 @@ def customer_audience_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = PROMOTION_LAUNCH) -> DataFrame:
     """Five wines that each customer had not bought by the cutoff, to offer beside a feature."""
     shop = Shop(spark, data_dir)
-    return products.recommend_wines(products.wine_purchases(shop.paid_orders(), shop.paid_lines(Period(end=cutoff))))
+    return recommendations.recommend_wines(shop.paid_orders(), shop.paid_lines(Period(end=cutoff)))
 
 
 def item_type_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = PROMOTION_LAUNCH) -> DataFrame:
     """Each title's learned item type, to fill blank types and expose mistakes of the keyword rule."""
-    return products.predict_item_types(Shop(spark, data_dir).lines(), cutoff)
+    return item_types.predict_item_types(Shop(spark, data_dir).lines(), cutoff)

@@ -23,12 +23,12 @@ RELOADED_DAYS = Period.of_days(date(2026, 7, 10), date(2026, 7, 20))
 
 def flatten_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order on a good page as a flat, typed row."""
-    return pages.flatten_orders(pages.page_orders(Shop(spark, data_dir).documents("order_pages")))
+    return pages.flatten_orders(pages.page_orders(Shop(spark, data_dir).spread("order_pages")))
 
 
 def flatten_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item on a good page as a flat, typed line with its order's details."""
-    return pages.flatten_lines(pages.page_orders(Shop(spark, data_dir).documents("order_pages")))
+    return pages.flatten_lines(pages.page_orders(Shop(spark, data_dir).spread("order_pages")))
 
 
 def order_history_export(spark: SparkSession, data_dir: str, period: Period = EXPORTED_HISTORY) -> DataFrame:
@@ -57,7 +57,7 @@ def order_history_backfill(
 def typed_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the orders export as CSV, store it as a typed table, and return the stored rows."""
     landed = scratch_path(spark, "orders-csv")
-    land_export_csv(Shop(spark, data_dir).table("export_orders"), ORDERS, landed)
+    land_export_csv(Shop(spark, data_dir).spread("export_orders"), ORDERS, landed)
     stored = store_typed_exports(spark, scratch_path(spark, "typed"), orders_csv=landed).read(ORDERS.name)
     return stored.select(
         *("order_id", "customer_id", "channel", "payment_status", "paid_at"),
@@ -69,14 +69,14 @@ def typed_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the lines export as CSV, store it as a typed table, and return the stored rows."""
     landed = scratch_path(spark, "lines-csv")
-    land_export_csv(Shop(spark, data_dir).table("export_lines"), LINES, landed)
+    land_export_csv(Shop(spark, data_dir).spread("export_lines"), LINES, landed)
     stored = store_typed_exports(spark, scratch_path(spark, "typed"), lines_csv=landed).read(LINES.name)
     return stored.drop("item_type", "channel", "sales_associate", "ship_to_state_code")
 
 
 def order_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level order fields occur, with which JSON types, how often and when."""
-    return quality.field_census(pages.order_occurrences(Shop(spark, data_dir).documents("order_pages")))
+    return quality.field_census(pages.order_occurrences(Shop(spark, data_dir).spread("order_pages")))
 
 
 def shipping_charge_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +98,4 @@ def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_cursor_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each good page's place in its cursor walk, and whether the walk broke off after it."""
-    return graphs.cursor_walks(graphs.page_cursors(Shop(spark, data_dir).documents("order_pages")))
+    return graphs.cursor_walks(graphs.page_cursors(Shop(spark, data_dir).spread("order_pages")))

@@ -49,5 +49,5 @@ def send_window_by_zone(spark: SparkSession, data_dir: str, plan: SendPlan = Sen
 def customer_send_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audience, a time zone and an allowed send hour for each reachable customer."""
     shop = Shop(spark, data_dir)
-    directory = audience_directory(shop.documents("audience_files"))
+    directory = audience_directory(shop.spread("audience_files"))
     return timing.customer_send_schedule(shop.paid_orders(), shop.zones(), directory)

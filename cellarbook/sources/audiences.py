@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.functions.documents import ANY_OBJECT, cast_document, read_document
+from cellarbook.functions.documents import ANY_OBJECT, read_document
 from cellarbook.functions.text import or_blank
 from cellarbook.session import prepare
 
 
 def audience_mentions(files: DataFrame) -> DataFrame:
-    """One row each time a readable file names a customer: `file_id`, `customer_id`, `assigned`.
+    """One row each time a readable file names a customer: `file_id`, `position`, `customer_id`, `assigned`.
 
     `assigned` is the audience that the file gives the customer, with JSON null as blank. It is
     null where the file lists the customer as a member.
     """
     prepare(files.sparkSession)
-    document = cast_document(F.col("body"), "struct<cust2aud: map<string, string>, members: array<string>>")
+    document = read_document(F.col("body"), "struct<cust2aud: map<string, string>, members: array<string>>")
     assignments = F.transform(
         F.map_entries("document.cust2aud"),
         lambda entry: F.struct(entry.key.alias("customer_id"), or_blank(entry.value).alias("assigned")),
@@ -26,8 +26,9 @@ def audience_mentions(files: DataFrame) -> DataFrame:
         F.array_compact("document.members"),
         lambda member: F.struct(member.alias("customer_id"), F.lit(None).cast("string").alias("assigned")),
     )
+    mentions = F.posexplode(F.flatten(F.array_compact(F.array(assignments, members)))).alias("position", "mention")
     parsed = files.select("file_id", document.alias("document"))
-    return parsed.select("file_id", F.inline(F.flatten(F.array_compact(F.array(assignments, members)))))
+    return parsed.select("file_id", mentions).select("file_id", "position", "mention.*")
 
 
 def unreadable_documents(rows: DataFrame) -> DataFrame:

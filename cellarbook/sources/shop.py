@@ -34,7 +34,7 @@ SCHEMAS = {
 
 # Spark gives a task at least this many stored bytes, which for compressed JSON is a lot of parsing.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
-_DOCUMENT_BYTES_PER_TASK = 2**18
+_SPREAD_BYTES_PER_TASK = 2**18
 
 
 class Shop:
@@ -63,13 +63,13 @@ class Shop:
             return self._given[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def documents(self, name: str) -> DataFrame:
-        """A table of JSON bodies, spread over more tasks if it is too small to split by itself."""
+    def spread(self, name: str) -> DataFrame:
+        """A table for costly work such as parsing, over more tasks if it is too small to split by itself."""
         rows = self.table(name)
         if name in self._given:
             return rows
         size, cores = Folder(self.spark, self.path(name)).size(), self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _DOCUMENT_BYTES_PER_TASK)
+        tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
         return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
 
     def orders(self, *periods: Period) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from functools import cached_property, partial
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ from cellarbook.operators.orders import item_revenue, item_units
 from cellarbook.operators.rates import charge_tally, modal_rate_card
 from cellarbook.operators.relational import fingerprint, latest, with_previous
 from cellarbook.operators.subsidy import AMOUNTS, priced_tally
-from cellarbook.session import concurrently, materialize
+from cellarbook.session import concurrently, materialize_all
 from cellarbook.sinks.keyed import KeyedTable
 from cellarbook.sinks.shelf import Edition, Shelf
 from cellarbook.sources.shop import Shop
@@ -63,7 +63,7 @@ class CurrentOrderTotals(StreamJob):
     def lookups(self) -> dict[str, DataFrame]:
         """The `lookup_tables` as they were when this run first needed them."""
         tables = self.lookup_tables(self._shop)
-        return dict(zip(tables, concurrently(self.spark, *(partial(materialize, rows) for rows in tables.values()))))
+        return dict(zip(tables, materialize_all(*tables.values())))
 
     @cached_property
     def _basis(self) -> str:
@@ -100,7 +100,7 @@ class LiveActuals(CurrentOrderTotals):
         return {
             "campaigns": campaigns,
             "entries": actuals.campaign_entries(campaigns, shop.table("campaign_goals")),
-            "directory": audience_directory(shop.documents("audience_files")),
+            "directory": audience_directory(shop.spread("audience_files")),
         }
 
     def contribution(self, orders: DataFrame) -> DataFrame:
