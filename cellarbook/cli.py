@@ -58,7 +58,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        options.run(_open_shop(spark or get_session(options.master), options), options)
+        options.run(_open_shop(spark or get_session(options.master, dict(options.conf)), options), options)
     except (ValueError, FileNotFoundError, AnalysisException) as problem:
         log.error("%s", problem)
         return 1
@@ -200,11 +200,11 @@ def _send_time(shop: Shop, options: Namespace) -> None:
 def _stream(shop: Shop, options: Namespace) -> None:
     """Keep a stored result current as files land, resuming from its checkpoint."""
     job, folders = STREAM_JOBS[options.job](shop, options.out), dict(options.feed)
-    if unused := sorted(folders.keys() - set(job.feeds)):
+    if unused := sorted(folders.keys() - job.feeds.keys()):
         raise ValueError(f"{options.job} reads {' and '.join(job.feeds)}, not {', '.join(unused)}")
     feeds = [
-        read_feed(shop.spark, folders.get(table) or shop.path(table), table, options.files_per_trigger)
-        for table in job.feeds
+        read_feed(shop.spark, folders.get(table) or shop.path(table), schema, options.files_per_trigger)
+        for table, schema in job.feeds.items()
     ]
     job.start(*feeds, every=options.every).awaitTermination()
 
@@ -230,6 +230,7 @@ def _input_options() -> ArgumentParser:
     add("--exports", metavar="FOLDER", help="take both exports from the output of export or type-exports")
     add("--snapshots", metavar="FOLDER", help="take the dashboard's snapshots from the output of actuals")
     add("--master", metavar="URL", help="the Spark master, unless spark-submit names it")
+    add("--conf", **_assignments("KEY=VALUE", "a Spark setting"))
     return shared
 
 
@@ -253,10 +254,10 @@ def _add_days(parser: ArgumentParser, prefix: str, start: date, end: date, of: s
 
 def _assignments(form: str, says: str) -> dict[str, object]:
     def split(text: str) -> tuple[str, str]:
-        name, _, path = text.partition("=")
-        if not (name and path):
+        name, _, value = text.partition("=")
+        if not (name and value):
             raise argparse.ArgumentTypeError(f"expected {form}, got {text}")
-        return name, path
+        return name, value
 
     return {"type": split, "action": "append", "default": [], "metavar": form, "help": f"{says}; can be repeated"}
 

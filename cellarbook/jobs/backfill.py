@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.clock import local_month, within
 from cellarbook.jobs.export import landed_fingerprint
-from cellarbook.operators.orders import latest_occurrences
-from cellarbook.session import concurrently, materialize
+from cellarbook.operators.relational import latest
+from cellarbook.session import concurrently
 from cellarbook.settings import Period
 from cellarbook.sinks.shelf import Edition, Shelf
 from cellarbook.sources.exports import in_periods
-from cellarbook.sources.pages import flatten_lines, flatten_orders, rejected_pages, unpack_pages, unpacked_orders
+from cellarbook.sources.pages import (
+    OCCURRENCE_ORDER,
+    flatten_lines,
+    flatten_orders,
+    rejected_pages,
+    unpack_pages,
+    unpacked_orders,
+)
 from cellarbook.sources.shop import Shop
 
 log = logging.getLogger(__name__)
@@ -48,14 +55,11 @@ class OrderHistory:
 
     def quarantined_orders(self) -> DataFrame:
         """The orders that could not be loaded, each with its `reason`: no_id or no_date."""
-        staged = self._staging.latest()
-        undated = staged.read("latest").where("paid_month IS NULL").drop("paid_month")
-        without_id = staged.read("without_id").withColumn("reason", F.lit("no_id"))
-        return without_id.unionByName(undated.withColumn("reason", F.lit("no_date")))
+        return self._staging.latest().read("quarantined_orders")
 
     def quarantined_pages(self) -> DataFrame:
         """The pages that are not good, each with its `reason`."""
-        return self._staging.latest().read("rejected_pages")
+        return self._staging.latest().read("quarantined_pages")
 
     def load(
         self, shop: Shop, period: Period, max_slices: int | None = None, slices_per_commit: int = 12
@@ -89,15 +93,19 @@ class OrderHistory:
     def _stage(self, shop: Shop, pages: str) -> Edition:
         if (staged := next(self._staging.newest_first(), None)) and staged.notes["pages"] == pages:
             return staged
-        unpacked = materialize(unpack_pages(shop.spread("order_pages")))
-        orders = unpacked_orders(unpacked)
-        latest = latest_occurrences(orders).withColumn("paid_month", local_month("paid_at"))
+        # Rows without an id are each their own key, so they reach the partition that has no month.
+        has_id = F.col("order_id") != ""
+        unpacked = unpack_pages(shop.spread("order_pages"))
+        keyed = unpacked.withColumn("own_key", F.when(~has_id, F.struct("page_id", "order_pos")))
+        rows = latest(keyed, ["order_id", "own_key"], OCCURRENCE_ORDER).drop("own_key")
+        rows = rows.withColumn("paid_month", F.when(has_id, local_month("paid_at")))
         with self._staging.publish(pages=pages) as staged:
-            concurrently(
-                shop.spark,
-                lambda: staged.write("latest", latest.hint("rebalance", "paid_month"), ["paid_month"]),
-                lambda: staged.write("without_id", orders.where("order_id = ''")),
-                lambda: staged.write("rejected_pages", rejected_pages(unpacked)),
+            stored = staged.write("latest", rows.hint("rebalance", "paid_month"), ["paid_month"])
+            unplaced = stored.where("paid_month IS NULL").drop("paid_month")
+            reason = F.when(has_id, "no_date").otherwise("no_id")
+            staged.write_all(
+                quarantined_orders=unpacked_orders(unplaced).withColumn("reason", reason),
+                quarantined_pages=rejected_pages(unplaced),
             )
         return staged
 

@@ -21,11 +21,12 @@ TOP_ATTACHED, TOP_SELLERS = 12, 15
 def write_basket_report(shop: Shop, feature: Feature, folder: str, allow_empty: bool = False) -> Edition:
     """Report how many featured magnums sold, what rode along, and how deep the baskets were.
 
-    Beside the report the edition holds `summary`, `all_magnums`, `depths`, `channels`, `daily`,
-    `discount_codes`, `top_attached` and `top_sellers`. A window without magnums raises
-    `NoEvidenceError` unless `allow_empty` is set.
+    Beside the report the edition holds `summary`, `window_summary`, `all_magnums`, `vintages`,
+    `depths`, `channels`, `daily`, `discount_codes`, `top_attached` and `top_sellers`. A window
+    without magnums raises `NoEvidenceError` unless `allow_empty` is set.
     """
-    lines, label = baskets.featured_set(paid_wine(shop.paid_lines(feature.window)), feature.vintage)
+    sold = shop.paid_lines(feature.window)
+    lines, label = baskets.featured_set(paid_wine(sold), feature.vintage)
     if label == baskets.ALL_MAGNUMS:
         if not allow_empty and lines.where("is_magnum").isEmpty():
             raise NoEvidenceError(f"no magnums were sold in {feature.window}")
@@ -48,6 +49,8 @@ def write_basket_report(shop: Shop, feature: Feature, folder: str, allow_empty:
             lambda: edition.write("top_sellers", baskets.top_products(lines, TOP_SELLERS)),
             lambda: edition.write("depths", baskets.depth_distribution(lines)),
             lambda: edition.write("daily", baskets.featured_by_day(lines, feature.utc_offset)),
+            lambda: edition.write("vintages", baskets.vintage_breakdown(lines)),
+            lambda: edition.write("window_summary", baskets.window_summary(sold)),
         )
         sales = ("units", "revenue_cents", "order_count", "units_per_order", "avg_price_cents", "discount_pct")
         attach = [name for name in summary or () if name.startswith("attach_")]

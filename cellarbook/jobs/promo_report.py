@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from cellarbook.jobs import NoEvidenceError
 from cellarbook.jobs.export import export_order_history, export_tables
 from cellarbook.operators import promo
+from cellarbook.operators.baskets import top_discount_codes
 from cellarbook.operators.facts import shipment_tally, shipments
 from cellarbook.operators.rates import median_rate_table
 from cellarbook.session import concurrently, materialize, materialize_counting
@@ -17,11 +20,14 @@ from cellarbook.sources.shop import Shop
 def write_promo_report(shop: Shop, promotion: Promotion, folder: str, allow_empty: bool = False) -> Edition:
     """Report the promotion's cohort, cost, incremental revenue, verdict and seasonal outlook.
 
-    Beside the report the edition holds `verdict`, `rate_table`, `monthly_trend`, `cohort` and
-    `seasonality`. If no case paid full shipping in the year before, there are no
-    rates to price the promotion by, which raises `NoEvidenceError` unless `allow_empty` is set.
+    Beside the report the edition holds `verdict`, `rate_table`, `monthly_trend`, `cohort`,
+    `discount_codes` and `seasonality`. If no case paid full shipping in the year before, there are
+    no rates to price the promotion by, which raises `NoEvidenceError` unless `allow_empty` is set.
     """
-    tally = materialize(shipment_tally(shipments(shop.paid_orders(promotion.trend), shop.paid_lines()), promotion))
+    shipped = shipments(shop.paid_orders(promotion.trend), shop.paid_lines())
+    promo_codes = F.expr("if(in_current AND got_promo, discount_codes, NULL) AS discount_codes")
+    tally = materialize(shipment_tally(shipped, promotion, promo_codes))
+    codes = top_discount_codes(tally.where("discount_codes IS NOT NULL"), weight=F.col("order_count"))
     rates, rate_count = materialize_counting(median_rate_table(tally, promotion), "true")
     if not (rate_count or allow_empty):
         raise NoEvidenceError(f"no case paid full shipping in {promotion.pre}, so forgone shipping cannot be priced")
@@ -34,6 +40,7 @@ def write_promo_report(shop: Shop, promotion: Promotion, folder: str, allow_empt
             lambda: edition.write("rate_table", rates),
             lambda: edition.write("monthly_trend", promo.monthly_trend(tally, promotion)),
             lambda: edition.write("cohort", promo.promo_cohort(tally)),
+            lambda: edition.write("discount_codes", codes),
         )
         projection = promo.subsidy_projection(edition.read("verdict"), edition.read("seasonality"), promotion)
         report = {

@@ -18,14 +18,16 @@ from cellarbook.sources.shop import Shop
 def write_send_time_report(shop: Shop, plan: SendPlan, folder: str) -> Edition:
     """Report each segment's best hours, where the list lives, and whom each send hour may reach.
 
-    Beside the report the edition holds `windows`, `hour_profile`, `zone_share` and `reach`.
+    Beside the report the edition holds `windows`, `hour_profile`, `zone_share`, `reach` and `channel_mix`.
     """
-    facts = order_facts(shop.paid_orders(), shop.paid_lines())
+    orders = shop.paid_orders()
+    facts = order_facts(orders, shop.paid_lines())
     with Shelf(shop.spark, folder).publish() as edition:
-        profile, shares = concurrently(
+        profile, shares, _ = concurrently(
             shop.spark,
             lambda: edition.write("hour_profile", timing.hour_profile(facts, plan)),
-            lambda: edition.write("zone_share", timing.zone_share(shop.paid_orders(), shop.zones())),
+            lambda: edition.write("zone_share", timing.zone_share(orders, shop.zones())),
+            lambda: edition.write("channel_mix", timing.channel_mix(orders, plan.utc_offset)),
         )
         windows, reach, zones, hours = concurrently(
             shop.spark,

@@ -12,15 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.numbers import or_zero, sums
-from cellarbook.operators.rates import apply_rates, charge_tally, full_freight, median_charge
+from cellarbook.operators.rates import apply_rates, charge_tally, median_charge
 from cellarbook.operators.relational import by_grain, lookup
 from cellarbook.session import materialize
 
-_SIZE_GRAINS = {"bottles": ("season", "size"), "bucket": ("season", "bucket"), "any_season": ("bucket",), "all": ()}
-_DESTINATION_GRAINS = {"season": ("season", "state"), "any_season": ("state",), "all": ()}
+_SIZE_GRAINS = {"size": ("season", "bucket"), "any_season": ("bucket",), "all": ()}
+_DESTINATION_GRAINS = {"state": ("state",), "all": ()}
 
-# Destination factors are held as whole numbers of this many parts, which bounds their distinct values.
-_FACTOR_UNIT = 1000
+# Quotients are held as whole numbers of this many parts, which bounds their distinct values.
+_QUOTIENT_UNIT = 1000
 
 
 def additive_rate_card(shipped: DataFrame, sweeps: int = 10) -> DataFrame:
@@ -61,32 +61,29 @@ def additive_rate_card(shipped: DataFrame, sweeps: int = 10) -> DataFrame:
     )
 
 
-def predict_shipping(shipped: DataFrame, cutoff: datetime, min_orders: int = 5) -> DataFrame:
+def predict_shipping(shipped: DataFrame, cutoff: datetime, min_orders: int = 3) -> DataFrame:
     """The standard charge of each shipment from `cutoff` on, learned from those before it.
 
-    A charge is a rate for the season and number of bottles times a factor for the destination.
-    Each part falls back to a coarser grain where fewer than `min_orders` support its finest one.
+    A charge is a rate for the season and size times a factor for the destination. Each part falls
+    back to a coarser grain where fewer than `min_orders` support it.
     """
     columns = ("order_id", "state", "bottles", "season", "shipping_cents")
-    stored = materialize(shipped.selectExpr(*columns, "bucket", "paid_at", "string(bottles) AS size"))
-    training = full_freight(stored).where(F.col("paid_at") < cutoff)
-    charges = training.groupBy("season", "bucket", "size", "state", "shipping_cents")
-    cells = materialize(charges.agg(F.count("*").alias("order_count")))
+    stored = materialize(shipped.select(*columns, "bucket", "paid_at"))
+    cells = materialize(charge_tally(stored.where(F.col("paid_at") < cutoff)))
 
     def fit(tally: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:
         card = by_grain(tally, grains, [median_charge().alias("rate_cents"), *sums("order_count")])
-        return materialize(card.where((F.col("grain") != next(iter(grains))) | (F.col("order_count") >= min_orders)))
+        return materialize(card.where((F.col("grain") == "all") | (F.col("order_count") >= min_orders)))
 
     def apply(rows: DataFrame, card: DataFrame, grains: Mapping[str, Sequence[str]], name: str) -> DataFrame:
         return apply_rates(rows, card, grains).select(*rows.columns, F.col("rate_cents").alias(name))
 
     def divided_by(card: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:
-        quotient = F.ceil(F.col("shipping_cents") / F.col("divisor") * _FACTOR_UNIT)
+        quotient = F.ceil(F.col("shipping_cents") / F.col("divisor") * _QUOTIENT_UNIT)
         return apply(cells, card, grains, "divisor").withColumn("shipping_cents", quotient)
 
-    rough_grains = {"bucket": _SIZE_GRAINS["bucket"], "all": ()}
-    factors = fit(divided_by(fit(cells, rough_grains), rough_grains), _DESTINATION_GRAINS)
+    factors = fit(divided_by(fit(cells, _SIZE_GRAINS), _SIZE_GRAINS), _DESTINATION_GRAINS)
     rates = fit(divided_by(factors, _DESTINATION_GRAINS), _SIZE_GRAINS)
     later = apply(stored.where(F.col("paid_at") >= cutoff), rates, _SIZE_GRAINS, "rate")
     later = apply(later, factors, _DESTINATION_GRAINS, "factor")
-    return later.select(*columns, (F.col("rate") * F.col("factor") / _FACTOR_UNIT).alias("predicted_cents"))
+    return later.select(*columns, (F.col("rate") * F.col("factor") / _QUOTIENT_UNIT).alias("predicted_cents"))

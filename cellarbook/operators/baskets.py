@@ -49,9 +49,11 @@ def featured_set(wine: DataFrame, vintage: str) -> tuple[DataFrame, str]:
 
     The magnums of `vintage` are featured. If it is blank or none of them sold, all magnums are.
     """
-    keys = ("order_id", "sku", "product_title", "paid_at", "is_magnum")
-    wanted = F.col("is_magnum") & (F.col("effective_vintage") == vintage)
-    narrow = wine.select(*keys, "quantity", "price_total_cents", "original_total_cents", wanted.alias("is_featured"))
+    narrow = wine.select(
+        *("order_id", "sku", "product_title", "paid_at", "is_magnum", "effective_vintage"),
+        *("quantity", "price_total_cents", "original_total_cents"),
+        (F.col("is_magnum") & (F.col("effective_vintage") == vintage)).alias("is_featured"),
+    )
     lines, matches = materialize_counting(narrow, "is_featured")
     if vintage and matches:
         return lines, f"{vintage} magnums"
@@ -187,10 +189,13 @@ def featured_by_channel(orders: DataFrame) -> DataFrame:
     return orders.groupBy("channel").agg(F.count("*").alias("order_count"), *sums("featured_units", "total_cents"))
 
 
-def top_discount_codes(orders: DataFrame, k: int = 5) -> DataFrame:
-    """The `k` most used combinations of codes, each counted whole; no code counts as '(none)'."""
+def top_discount_codes(orders: DataFrame, k: int = 5, weight: Column | int = 1) -> DataFrame:
+    """The `k` most used combinations of codes, each counted whole; no code counts as '(none)'.
+
+    A row stands for `weight` orders.
+    """
     uses = orders.groupBy(or_label(F.col("discount_codes"), "(none)").alias("codes"))
-    return top_k(uses.agg(F.count("*").alias("order_count")), k, [F.desc("order_count"), "codes"])
+    return top_k(uses.agg(F.sum(F.lit(weight)).alias("order_count")), k, [F.desc("order_count"), "codes"])
 
 
 def vintage_attach_sweep(lines: DataFrame, utc_offset: int, deep_units: int = DEEP_UNITS) -> DataFrame:
@@ -199,9 +204,8 @@ def vintage_attach_sweep(lines: DataFrame, utc_offset: int, deep_units: int = DE
     What is attached to an order is its whole basket less its lines with a featured SKU. So lines
     are never paired within an order, and the work stays linear for orders of any size.
     """
-    wine = paid_wine(lines)
-    with_magnum = wine.where("is_magnum").select("order_id").distinct()
-    sold = lookup(wine, with_magnum, ["order_id"], "left_semi").select(
+    with_magnum = materialize(classify_lines(lines).where("is_magnum").select("order_id").distinct())
+    sold = lookup(paid_wine(lines), with_magnum, ["order_id"], "inner").select(
         local_month("paid_at", utc_offset).alias("local_month"),
         "order_id",
         "sku",

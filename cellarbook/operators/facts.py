@@ -50,6 +50,11 @@ def paid_wine(lines: DataFrame) -> DataFrame:
     return classify_lines(paid_only(lines)).where("is_wine")
 
 
+def paid_magnums(lines: DataFrame) -> DataFrame:
+    """The magnums among `paid_wine`. Few lines are magnums, so that is tested first."""
+    return classify_lines(paid_only(lines)).where("is_magnum AND is_wine")
+
+
 def order_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per paid order row, with its wine totals and `order_flags`.
 
@@ -109,7 +114,7 @@ def tag_periods(rows: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
     return rows.withColumns(flags)
 
 
-def shipment_tally(shipped: DataFrame, promotion: Promotion) -> DataFrame:
+def shipment_tally(shipped: DataFrame, promotion: Promotion, *more_keys: Column) -> DataFrame:
     """Count `shipments` that the shipping analyses cannot tell apart, summing revenue and bottles.
 
     Its size depends on the months, channels, destinations and distinct charges, not on the number
@@ -119,4 +124,5 @@ def shipment_tally(shipped: DataFrame, promotion: Promotion) -> DataFrame:
     tagged = tag_periods(shipped, periods).withColumn("paid_month", local_month("paid_at"))
     when = ("paid_month", "season", "in_current", "in_prior", "in_pre")
     what = ("channel", "state", "bucket", "is_case", "got_promo", "shipping_cents")
-    return tagged.groupBy(*when, *what).agg(F.count("*").alias("order_count"), *sums("wine_revenue_cents", "bottles"))
+    alike = tagged.groupBy(*when, *what, *more_keys)
+    return alike.agg(F.count("*").alias("order_count"), *sums("wine_revenue_cents", "bottles"))

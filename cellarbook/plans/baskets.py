@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.jobs.basket_report import TOP_ATTACHED, TOP_SELLERS, write_basket_report
 from cellarbook.operators import affinity, baskets, graphs
-from cellarbook.operators.facts import paid_wine
+from cellarbook.operators.facts import paid_magnums, paid_wine
 from cellarbook.session import scratch_path
 from cellarbook.settings import SHOP_UTC_OFFSET, Feature
 from cellarbook.sources.shop import Shop
@@ -42,6 +42,13 @@ def featured_order_baskets(spark: SparkSession, data_dir: str, feature: Feature
     return baskets.featured_orders(per_order, shop.orders(), keep_orphans=True)
 
 
+def featured_basket_lines(spark: SparkSession, data_dir: str, feature: Feature = Feature()) -> DataFrame:
+    """Every wine line in an order with a featured magnum, marked as featured or attached, for audit."""
+    lines, _ = baskets.featured_set(_wine(Shop(spark, data_dir), feature), feature.vintage)
+    sold = ("order_id", "sku", "product_title", "quantity", "price_total_cents")
+    return baskets.basket_lines(lines).select(*sold, "is_magnum", "is_featured", "is_attached")
+
+
 def top_attached_products(spark: SparkSession, data_dir: str, feature: Feature = Feature()) -> DataFrame:
     """The other wines most bought together with the featured magnums."""
     lines, _ = baskets.featured_set(_wine(Shop(spark, data_dir), feature), feature.vintage)
@@ -93,7 +100,7 @@ def _wine(shop: Shop, feature: Feature) -> DataFrame:
 
 
 def _magnums(shop: Shop, feature: Feature) -> DataFrame:
-    lines, _ = baskets.featured_set(_wine(shop, feature).where("is_magnum"), feature.vintage)
+    lines, _ = baskets.featured_set(paid_magnums(shop.paid_lines(feature.window)), feature.vintage)
     return lines
 
 

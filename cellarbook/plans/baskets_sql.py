@@ -105,6 +105,11 @@ SELECT order_id, channel, total_cents, discount_codes, featured_units, magnum_un
 FROM baskets LEFT JOIN typed_orders USING (order_id)
 """
 
+FEATURED_BASKET_LINES = f"""
+WITH {_BASKETS}
+SELECT order_id, sku, product_title, quantity, price_total_cents, is_magnum, is_featured, is_attached FROM basket_lines
+"""
+
 TOP_ATTACHED_PRODUCTS = _top_products("basket_lines WHERE is_attached", 12)
 
 TOP_WINE_SELLERS = _top_products("wine", 15)

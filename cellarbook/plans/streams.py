@@ -63,5 +63,5 @@ def stream_order_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_through(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
-    streams = concurrently(spark, *(partial(replay, shop, table) for table in job.feeds))
-    return job(shop, scratch_path(spark, "stream")).catch_up(*streams)
+    replays = (partial(replay, spark, shop.path(table), schema) for table, schema in job.feeds.items())
+    return job(shop, scratch_path(spark, "stream")).catch_up(*concurrently(spark, *replays))

@@ -22,6 +22,10 @@ T = TypeVar("T")
 SQL_DEFAULTS = {
     # A repeated JSON key keeps its last value instead of making the whole document unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A size guessed from compressed files can be ten times too low. So only what looks tiny is
+    # broadcast unseen, and anything else only once it has been measured.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Split a hot join key even when the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting wherever every partition is measured to be this small.
@@ -35,6 +39,10 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Reports and triggers repeat the same stages, which can then share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _scratch_roots: dict[str, str] = {}

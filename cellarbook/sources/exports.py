@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import cache, reduce
-from operator import add, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +67,11 @@ class Layout:
         """The column names of the typed form."""
         return [field.typed for field in self.fields]
 
+    def only(self, *typed_columns: str) -> Layout:
+        """This layout with just some of its columns."""
+        by_name = {field.typed: field for field in self.fields}
+        return Layout(self.name, tuple(by_name[name] for name in typed_columns))
+
 
 ORDERS = Layout(
     "orders",
@@ -148,7 +153,7 @@ def _typed_columns(layout: Layout) -> tuple[Column, ...]:
         value = _PARSERS[field.kind](text)
         columns.append((value if field.kind is Kind.INSTANT else or_zero(value)).alias(field.typed))
         unreadable.append((value.isNull() & (or_blank(text) != "")).cast("int"))
-    return (*columns, reduce(add, unreadable).alias("bad_values"))
+    return (*columns, sum(unreadable, F.lit(0)).alias("bad_values"))
 
 
 def write_export_csv(typed: DataFrame, layout: Layout, path: str) -> None:

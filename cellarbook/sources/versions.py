@@ -29,13 +29,12 @@ def clean_versions(versions: DataFrame, item_fields: tuple[str, ...] = tuple(_IT
 
 @cache
 def _cleaned_columns(item_fields: tuple[str, ...]) -> dict[str, Column]:
-    def clean_item(item: Column) -> Column:
-        return F.struct(*(_ITEM_CLEANERS[name](item[name]).alias(name) for name in item_fields))
+    def cleaned(name: str) -> Column:
+        return F.transform(f"order_items.{name}", lambda value: _ITEM_CLEANERS[name](value)).alias(name)
 
-    items = F.arrays_zip(*(F.col(f"order_items.{name}").alias(name) for name in item_fields))
     texts = ("order_id", "customer_id", "channel", "payment_status", "ship_to_state_code")
     return {
         **{name: or_blank(name) for name in texts},
         "shipping_cents": or_zero("shipping_cents"),
-        "order_items": F.coalesce(F.transform(items, clean_item), F.array()),
+        "order_items": F.coalesce(F.arrays_zip(*map(cleaned, item_fields)), F.array()),
     }

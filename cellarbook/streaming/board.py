@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.operators.goals import section_summary, shown_sections
+from cellarbook.sources.shop import SCHEMAS
 from cellarbook.streaming.job import AggregateJob
 
 
 class DashboardSections(AggregateJob):
     """Keep each campaign's five dashboard sections current as incomplete snapshots arrive."""
 
-    feeds = ("board_snapshots",)
+    feeds = {"board_snapshots": SCHEMAS["board_snapshots"]}
     keys = ("campaign_id", "section")
 
     def transform(self, snapshots: DataFrame) -> DataFrame:

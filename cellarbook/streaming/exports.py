@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from cellarbook.functions.clock import local_date
 from cellarbook.functions.numbers import sums
 from cellarbook.functions.wine import CASE_BOTTLES, is_shipped
-from cellarbook.operators.facts import dated, paid_only, paid_wine, self_serve
+from cellarbook.operators.facts import dated, paid_magnums, paid_only, paid_wine, self_serve
 from cellarbook.operators.timing import BLOCK_HOURS
 from cellarbook.settings import SHOP_UTC_OFFSET
 from cellarbook.sources.exports import LINES, ORDERS, coerce_types
 from cellarbook.streaming.job import STATE_ON_DISK, AggregateJob
 
+_DESTINATIONS = ORDERS.only("order_id", "payment_status", "ship_to_state_code")
+_PAYMENTS = ORDERS.only("channel", "payment_status", "paid_at", "total_cents")
+_WINE_SALES = LINES.only(
+    *("order_id", "payment_status", "paid_at", "quantity", "price_total_cents"),
+    *("product_title", "vintage", "bottle_format"),
+)
+
 
 class LiveOrderFacts(AggregateJob):
     """Keep each order's wine totals current while orders and lines arrive on separate streams.
@@ -22,15 +29,15 @@ class LiveOrderFacts(AggregateJob):
     per order instead of its rows, and either side may come first, by any margin.
     """
 
-    feeds = ("export_orders", "export_lines")
+    feeds = {"export_orders": _DESTINATIONS.text_schema, "export_lines": _WINE_SALES.text_schema}
     keys = ("order_id",)
     settings = STATE_ON_DISK
 
     def transform(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
-        placed = paid_only(coerce_types(orders, ORDERS)).select(
+        placed = paid_only(coerce_types(orders, _DESTINATIONS)).select(
             "order_id", F.lit(1).alias("order_rows"), is_shipped("ship_to_state_code").alias("is_shipped")
         )
-        wine = paid_wine(coerce_types(lines, LINES)).selectExpr(
+        wine = paid_wine(coerce_types(lines, _WINE_SALES)).selectExpr(
             "order_id", "quantity AS bottles", "price_total_cents AS wine_revenue_cents"
         )
         both = placed.unionByName(wine, allowMissingColumns=True).groupBy("order_id")
@@ -45,12 +52,12 @@ class LiveOrderFacts(AggregateJob):
 class MagnumSales(AggregateJob):
     """Keep magnum sales per local day and vintage current, with an exact count of orders."""
 
-    feeds = ("export_lines",)
+    feeds = {"export_lines": _WINE_SALES.text_schema}
     keys = ("local_date", "vintage")
     settings = STATE_ON_DISK
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        magnums = dated(paid_wine(coerce_types(lines, LINES)).where("is_magnum")).withColumns(
+        magnums = dated(paid_magnums(coerce_types(lines, _WINE_SALES))).withColumns(
             {"local_date": local_date("paid_at", SHOP_UTC_OFFSET), "vintage": F.col("effective_vintage")}
         )
         sales = magnums.selectExpr(*self.keys, "quantity AS units", "price_total_cents AS revenue_cents")
@@ -63,11 +70,11 @@ class MagnumSales(AggregateJob):
 class OrderVelocity(AggregateJob):
     """Keep self-serve orders in three-hour windows that slide by the hour, to watch a send land."""
 
-    feeds = ("export_orders",)
+    feeds = {"export_orders": _PAYMENTS.text_schema}
     keys = ("window_start",)
 
     def transform(self, orders: DataFrame) -> DataFrame:
-        placed = self_serve(paid_only(coerce_types(orders, ORDERS)))
+        placed = self_serve(paid_only(coerce_types(orders, _PAYMENTS)))
         windows = placed.groupBy(F.window("paid_at", f"{BLOCK_HOURS} hours", "1 hour")).agg(
             F.count("*").alias("order_count"), F.expr("count_if(channel = 'Web') AS web_orders"), *sums("total_cents")
         )

@@ -1,4 +1,4 @@
-"""The shop's tables as file streams."""
+"""Stored tables as file streams."""
 
 from __future__ import annotations
 
@@ -8,31 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.files import Folder
 from cellarbook.session import prepare, scratch_path
-from cellarbook.sources.shop import SCHEMAS, Shop
 
 _REPLAY_TRIGGERS = 3
-_SMALLEST_REPLAY_FILE_BYTES = 2**18
+_SMALLEST_REPLAY_FILE_BYTES = 2**19
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files of `table` that land in `folder`, with its declared schema."""
-    reader = prepare(spark).readStream.schema(SCHEMAS[table])
+def read_feed(spark: SparkSession, folder: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that land in `folder`, with a declared schema."""
+    reader = prepare(spark).readStream.schema(schema)
     return (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader).parquet(folder)
 
 
-def replay(shop: Shop, table: str) -> DataFrame:
+def replay(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A whole stored table as a stream of several triggers, to rehearse a job on the history.
 
     The table is streamed where it lies. Only one with too few files is first cut into more.
     """
-    spark, folder = shop.spark, shop.path(table)
-    reader = spark.read.schema(SCHEMAS[table])
-    rows = reader.parquet(folder)
+    reader = prepare(spark).read.schema(schema)
+    rows = reader.parquet(path)
     if len(rows.inputFiles()) < _REPLAY_TRIGGERS:
-        affordable = Folder(spark, folder).size() // (_REPLAY_TRIGGERS * _SMALLEST_REPLAY_FILE_BYTES)
+        affordable = Folder(spark, path).size() // (_REPLAY_TRIGGERS * _SMALLEST_REPLAY_FILE_BYTES)
         pieces = _REPLAY_TRIGGERS * min(max(affordable, 1), spark.sparkContext.defaultParallelism)
-        folder = scratch_path(spark, table)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(folder)
-        rows = reader.parquet(folder)
+        path = scratch_path(spark, "replay")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(path)
+        rows = reader.parquet(path)
     files = len(rows.inputFiles())
-    return read_feed(spark, folder, table, math.ceil(files / _REPLAY_TRIGGERS) if files > _REPLAY_TRIGGERS + 1 else 1)
+    return read_feed(spark, path, schema, math.ceil(files / _REPLAY_TRIGGERS) if files > _REPLAY_TRIGGERS + 1 else 1)

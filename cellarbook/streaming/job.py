@@ -30,8 +30,8 @@ class StreamJob(ABC):
     number, and a number that has been recorded is skipped.
     """
 
-    feeds: ClassVar[tuple[str, ...]]
-    """The tables that the job reads as streams, in the order in which `start` takes them."""
+    feeds: ClassVar[Mapping[str, str]]
+    """The tables that the job reads as streams and their schemas, in the order in which `start` takes them."""
 
     settings: ClassVar[Mapping[str, str]] = {}
     """Spark settings for this job's query, unless the session has chosen otherwise."""

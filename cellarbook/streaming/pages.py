@@ -27,7 +27,7 @@ class PageIngest(StreamJob):
     log makes its rows appear in all of them together and exactly once.
     """
 
-    feeds = ("order_pages",)
+    feeds = {"order_pages": SCHEMAS["order_pages"]}
 
     def transform(self, pages: DataFrame) -> DataFrame:
         single_rows = {"orders": "order_pos IS NOT NULL", "pages": "opens_page", "quarantine": f"outcome != '{LOADED}'"}
@@ -71,7 +71,7 @@ class PageIngest(StreamJob):
 class LoadAlarm(AggregateJob):
     """Keep the load checks per fetch day, and warn about days without any shipping charge."""
 
-    feeds = ("order_pages",)
+    feeds = {"order_pages": SCHEMAS["order_pages"]}
     keys = ("fetch_date",)
 
     def transform(self, pages: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from cellarbook.operators.subsidy import AMOUNTS, priced_tally
 from cellarbook.session import concurrently, materialize_all
 from cellarbook.sinks.keyed import KeyedTable
 from cellarbook.sinks.shelf import Edition, Shelf
-from cellarbook.sources.shop import Shop
+from cellarbook.sources.shop import SCHEMAS, Shop
 from cellarbook.sources.snapshots import read_actuals, write_snapshots
 from cellarbook.sources.versions import clean_versions
 from cellarbook.streaming.job import StreamJob
@@ -38,7 +38,7 @@ class CurrentOrderTotals(StreamJob):
     for a run, and a run that finds them changed recounts the stored orders in its first trigger.
     """
 
-    feeds = ("order_versions",)
+    feeds = {"order_versions": SCHEMAS["order_versions"]}
     keys: ClassVar[tuple[str, ...]]
     measures: ClassVar[tuple[str, ...]]
 
@@ -151,7 +151,7 @@ class PaidReversals(StreamJob):
     history and so can add, change or withdraw a reversal.
     """
 
-    feeds = ("order_versions",)
+    feeds = {"order_versions": SCHEMAS["order_versions"]}
 
     def __init__(self, shop: Shop, folder: str) -> None:
         super().__init__(shop, folder)

@@ -63,6 +63,7 @@ def test_the_tables_beside_the_report(edition):
     assert rows(edition.read("discount_codes")) == [("(none)", 1, 1), ("A|B", 1, 2)]
     assert rows(edition.read("daily")) == [(date(2026, 8, 20), 2, 1, 18000), (date(2026, 8, 31), 3, 1, 27000)]
     assert rows(edition.read("depths")) == [(2, 1, 50), (3, 1, 50)]
+    assert rows(edition.read("window_summary")) == [(5, 3, 12, 67000)]
     assert rows(edition.read("top_attached"), "sku") == [("M15",)]
     assert rows(edition.read("top_sellers"), "place", "sku") == [(1, "WHT"), (2, "M14"), (3, "M15")]
 
@@ -91,8 +92,8 @@ def test_a_bottle_under_a_featured_sku_is_not_attached(spark):
     assert rows(per_order, "order_id", "basket_cents", "attach_cents") == [("o1", 0, 0), ("o2", 4000, 0)]
 
 
-def test_an_order_with_two_vintages_counts_once_in_the_total(shop):
-    breakdown = baskets.vintage_breakdown(paid_wine(shop.lines(Feature().window)))
+def test_an_order_with_two_vintages_counts_once_in_the_total(edition):
+    breakdown = edition.read("vintages")
     assert rows(breakdown, "vintage", "units", "order_count") == [("2014", 5, 2), ("2015", 1, 1), ("all", 6, 2)]
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import importlib
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -19,10 +21,47 @@ STATEMENTS = {
     if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
+# The other queries are estimates. Their values are judged in the tests of sketches and models.
+ESTIMATE_COLUMNS = {
+    "approx_campaign_overlap": (
+        "campaign_id bigint, other_campaign_id bigint, buyers bigint, other_buyers bigint, shared_buyers bigint"
+    ),
+    "approx_distinct_buyers": "grain string, paid_month string, channel string, order_count bigint, buyers bigint",
+    "approx_frequent_codes": "code string, uses bigint, total_uses bigint",
+    "approx_shipping_quantiles": (
+        "season string, bucket string, percentile int, order_count bigint, charge_cents bigint"
+    ),
+    "attach_recommendations": "customer_id string, place int, sku string, score double",
+    "campaign_response_model": "customer_id string, past_orders bigint, responded boolean, score double",
+    "case_revenue_counterfactual": (
+        "paid_date date, case_cents bigint, control_cents bigint, control_orders bigint, is_holdout boolean, "
+        "predicted_cents double, lift_cents double"
+    ),
+    "customer_audience_clusters": (
+        "customer_id string, order_count bigint, wine_revenue_cents bigint, case_share double, web_share double, "
+        "club_share double, cluster_id int"
+    ),
+    "item_type_classifier": (
+        "product_title string, line_count bigint, untyped_lines bigint, is_wine boolean, predicted_type string"
+    ),
+    "promo_customer_uplift": (
+        "customer_id string, audience string, current_cases bigint, baseline_rate double, promoted_rate double, "
+        "uplift double, caused_share double, incremental_cases double"
+    ),
+    "promo_lift_interval": "incremental_cents double, low_cents double, high_cents double",
+    "shipping_rate_model": (
+        "order_id string, state string, bottles bigint, season string, shipping_cents bigint, predicted_cents double"
+    ),
+}
+
 # The messy shop is also read on a far-off clock and without broadcasts, neither of which may matter.
 SESSION_SETTINGS = {
     "sample_dir": {},
-    "messy_dir": {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.autoBroadcastJoinThreshold": "-1"},
+    "messy_dir": {
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    },
     "empty_dir": {},
 }
 
@@ -50,6 +89,11 @@ def test_query_matches_its_sql(comparisons, name, shop):
     comparisons[name, shop].result()
 
 
-def test_only_estimates_lack_sql():
-    without_sql = QUERIES.keys() - STATEMENTS.keys() - {"approx_campaign_overlap"}
-    assert {QUERIES[name].__module__ for name in without_sql} == {"cellarbook.plans.estimates"}
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+def test_an_estimate_has_its_declared_columns_even_without_data(spark, empty_dir, name):
+    assert ", ".join(map(" ".join, QUERIES[name](spark, empty_dir).dtypes)) == ESTIMATE_COLUMNS[name]
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(QUERIES)

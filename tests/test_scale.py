@@ -33,6 +33,7 @@ def small_cluster(spark):
     session = prepare(spark.newSession())
     session.conf.set("spark.sql.shuffle.partitions", "24")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")

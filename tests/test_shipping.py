@@ -67,6 +67,7 @@ def test_the_promotion_report(spark, tmp_path):
     assert report["seasonality"]["premium_cents"] == 0
     assert report["seasonality"]["by_ground"]["monthly_now_cents"] == pytest.approx(4400 * 3 * 30 / 76)
     assert rows(edition.read("rate_table"), "grain", "rate_cents") == [("bucket", 4500), ("national", 4500)]
+    assert rows(edition.read("discount_codes")) == [("(none)", 3, 1)]
     assert rows(edition.read("monthly_trend"), "paid_month", "order_count", "promo_active") == [
         (date(2025, 7, 1), 2, False),
         (date(2026, 7, 1), 3, True),

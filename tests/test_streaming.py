@@ -35,11 +35,12 @@ class Landing:
         return self.job_type(self.shop, str(self.root / "job"))
 
     def feeds(self):
-        return [read_feed(self.shop.spark, str(self.root / table), table) for table in self.job_type.feeds]
+        declared = self.job_type.feeds.items()
+        return [read_feed(self.shop.spark, str(self.root / table), schema) for table, schema in declared]
 
     def catch_up(self, *new_rows):
         if new_rows:
-            self.land(self.job_type.feeds[0], list(new_rows))
+            self.land(*self.job_type.feeds, list(new_rows))
         return self.job().catch_up(*self.feeds())
 
 
@@ -141,6 +142,7 @@ def test_a_running_alarm_is_cleared_by_a_later_page_with_a_charge(spark, tmp_pat
 
 def test_a_replay_delivers_every_row_over_several_triggers(spark, sample_dir, tmp_path):
     shop, sizes = Shop(spark, sample_dir), []
-    writer = replay(shop, "export_orders").writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    stream = replay(spark, shop.path("export_orders"), "order_id string")
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert len(sizes) >= 3 and sum(sizes) == shop.table("export_orders").count()
