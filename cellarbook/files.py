@@ -23,6 +23,10 @@ class Folder:
         """Whether there is a file or a folder at this path."""
         return self._system.exists(self._root)
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to be a single file."""
+        return self.exists() and self._system.getFileStatus(self._root).isFile()
+
     def size(self) -> int:
         """The bytes stored at or below this path."""
         return self._system.getContentSummary(self._root).getLength()

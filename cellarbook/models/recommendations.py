@@ -100,7 +100,7 @@ def _group_rankings(owned: DataFrame, customers: DataFrame, excluded: DataFrame,
     prior = prior_customers * F.col("buyers") / customers.agg(F.count("*")).scalar()
     score = (F.col("count") + prior) / (F.col("size") + prior_customers)
     scored = lookup(lookup(allowed, overall, ["sku"]), groups, ["group"]).select("group", "sku", score.alias("score"))
-    return materialize(number_rows(materialize(scored), [F.desc("score"), "sku"], by=["group"]))
+    return materialize(number_rows(materialize(scored), [F.desc("score"), "sku"], by="group"))
 
 
 def _places(walks: DataFrame, key: str) -> DataFrame:

@@ -21,6 +21,9 @@ ALL_MAGNUMS = "all magnums"
 # An order with this many magnums is a deep basket.
 DEEP_UNITS = 3
 
+# A product is an exact SKU and title.
+PRODUCT = ("sku", "product_title")
+
 
 def _sales() -> list[Column]:
     return [
@@ -30,10 +33,6 @@ def _sales() -> list[Column]:
     ]
 
 
-def _best_selling_first() -> list[Column | str]:
-    return [F.desc("units"), "sku", "product_title"]
-
-
 def window_summary(lines: DataFrame) -> DataFrame:
     """One row: paid lines and their distinct orders, and the bottles and revenue of the wine."""
     return classify_lines(paid_only(lines)).agg(
@@ -135,19 +134,19 @@ def featured_kpis(lines: DataFrame, label: str, deep_units: int = DEEP_UNITS) ->
 
 def product_table(lines: DataFrame, *more: Column) -> DataFrame:
     """Units, revenue, distinct orders and any `more` aggregates per exact SKU and title."""
-    return lines.groupBy("sku", "product_title").agg(*_sales(), *more)
+    return lines.groupBy(*PRODUCT).agg(*_sales(), *more)
 
 
 def magnum_products(lines: DataFrame) -> DataFrame:
     """Every magnum that sold, numbered by units, so that the featured set can be audited."""
     products = product_table(lines.where("is_magnum"), F.bool_or("is_featured").alias("is_featured"))
-    return number_rows(products, _best_selling_first())
+    return number_rows(products, [F.desc("units"), *PRODUCT])
 
 
 def top_products(lines: DataFrame, k: int) -> DataFrame:
     """The `k` products with most units; `left_out` counts the others."""
     products, count = materialize_counting(product_table(lines), "true")
-    return top_k(products, k, _best_selling_first()).withColumn("left_out", F.lit(max(count - k, 0)).cast("long"))
+    return top_k(products, k, "units", PRODUCT).withColumn("left_out", F.lit(max(count - k, 0)).cast("long"))
 
 
 def vintage_breakdown(wine: DataFrame) -> DataFrame:
@@ -195,7 +194,7 @@ def top_discount_codes(orders: DataFrame, k: int = 5, weight: Column | int = 1)
     A row stands for `weight` orders.
     """
     uses = orders.groupBy(or_label(F.col("discount_codes"), "(none)").alias("codes"))
-    return top_k(uses.agg(F.sum(F.lit(weight)).alias("order_count")), k, [F.desc("order_count"), "codes"])
+    return top_k(uses.agg(F.sum(F.lit(weight)).alias("order_count")), k, "order_count", ["codes"])
 
 
 def vintage_attach_sweep(lines: DataFrame, utc_offset: int, deep_units: int = DEEP_UNITS) -> DataFrame:

@@ -92,24 +92,29 @@ def share_of_total(measure: str, by: Sequence[str]) -> Column:
     return or_zero(percent(measure, F.sum(measure).over(Window.partitionBy(*by))))
 
 
-def top_k(rows: DataFrame, k: int, order: Sequence[Column | str]) -> DataFrame:
-    """The first `k` rows by `order`, numbered from 1 in `place`. Each task keeps only `k`."""
-    return rows.orderBy(*order).limit(k).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+def top_k(rows: DataFrame, k: int, measure: str, ties: Sequence[str]) -> DataFrame:
+    """The `k` rows with the greatest `measure`, then by `ties`, numbered from 1 in `place`.
+
+    Each task keeps only its own `k`.
+    """
+    leaders = rows.orderBy(F.desc(measure), *ties).limit(k)
+    ranked = F.array_sort(F.collect_list(F.struct(-F.col(measure), *ties, F.struct(*rows.columns).alias("row"))))
+    listed = leaders.agg(ranked.alias("ranked")).selectExpr("posexplode(ranked) AS (index, leader)")
+    return listed.selectExpr("leader.row.*", "index + 1 AS place")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each `by` group from 1 in `place`, however large a group is.
+def number_rows(rows: DataFrame, order: Sequence[Column | str], by: str | None = None) -> DataFrame:
+    """Number the rows, or those of each `by` group, from 1 in `place`, however many there are.
 
     The rows are cut into sorted ranges. Each range is numbered on its own and then shifted by the
     sizes of the ranges before it.
     """
-    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = ranged.groupBy(*by, "_range").count()
-    shifts = sizes.select(*by, "_range", or_zero(F.sum("count").over(earlier)).alias("_shift"))
-    numbered = ranged.withColumn("_within", F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*order)))
-    place = F.col("_shift") + F.col("_within")
-    return lookup(numbered, shifts, [*by, "_range"], "inner").select(*rows.columns, place.alias("place"))
+    grouped = rows.withColumn("_group", F.col(by) if by else F.lit(ALL)).repartitionByRange("_group", *order)
+    ranged, piece = materialize(grouped.withColumn("_range", F.spark_partition_id())), ["_group", "_range"]
+    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = ranged.groupBy(piece).count().select(*piece, or_zero(F.sum("count").over(earlier)).alias("_shift"))
+    numbered = ranged.withColumn("_within", F.row_number().over(Window.partitionBy(piece).orderBy(*order)))
+    return lookup(numbered, shifts, piece, "inner").selectExpr(*rows.columns, "_shift + _within AS place")
 
 
 def with_previous(rows: DataFrame, key: str, position: str, value: Column) -> DataFrame:

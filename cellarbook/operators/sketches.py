@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.clock import local_month
@@ -91,9 +91,9 @@ def campaign_overlap(lines: DataFrame) -> DataFrame:
     sketch = F.theta_sketch_agg("customer_id", SKETCH_BITS)
     per_campaign = lines.where("customer_id != ''").groupBy("campaign_id")
     sketches = materialize(per_campaign.agg(sketch.alias("sketch"), F.theta_sketch_estimate(sketch).alias("buyers")))
-    later = F.collect_list("campaign_id").over(Window.orderBy("campaign_id").rowsBetween(1, Window.unboundedFollowing))
-    pairs = sketches.select("campaign_id", later.alias("later")).selectExpr(
-        "campaign_id", "explode(later) AS other_campaign_id"
+    calendar = sketches.agg(F.array_sort(F.collect_list("campaign_id")).alias("ids"))
+    pairs = calendar.selectExpr("ids", "posexplode(ids) AS (index, campaign_id)").selectExpr(
+        "campaign_id", "explode(slice(ids, index + 2, size(ids))) AS other_campaign_id"
     )
     others = sketches.toDF(*(f"other_{name}" for name in sketches.columns))
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch", "other_sketch"))

@@ -78,11 +78,16 @@ def _set_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path under `spark.checkpoint.dir` whose content lasts until the application ends."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = tempfile.gettempdir()
     if shared not in _scratch_roots:

@@ -13,10 +13,13 @@ _REPLAY_TRIGGERS = 3
 _SMALLEST_REPLAY_FILE_BYTES = 2**19
 
 
-def read_feed(spark: SparkSession, folder: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that land in `folder`, with a declared schema."""
+def read_feed(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that land in a folder, or of one file, with a declared schema."""
+    if Folder(spark, path).is_file():
+        # Spark streams folders and globs only, so a file is named by a glob with one alternative.
+        path = f"{path[:-1]}{{{path[-1]}}}"
     reader = prepare(spark).readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader).parquet(folder)
+    return (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader).parquet(path)
 
 
 def replay(spark: SparkSession, path: str, schema: str) -> DataFrame:

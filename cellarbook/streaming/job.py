@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cellarbook.session import temporary_defaults
+from cellarbook.session import is_local, temporary_defaults
 from cellarbook.sinks.keyed import KeyedTable
 from cellarbook.sources.shop import Shop
 
@@ -56,7 +56,11 @@ class StreamJob(ABC):
         """Start or resume. Run at an interval such as '15 minutes', or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(*streams).writeStream.trigger(**trigger)
-        with temporary_defaults(self.spark, self.settings):
+        settings = dict(self.settings)
+        if is_local(self.spark):
+            # Streams do not merge small partitions, and one machine has no use for 200 state stores.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with temporary_defaults(self.spark, settings):
             return self.sink(writer).option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

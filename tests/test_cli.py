@@ -42,8 +42,7 @@ def test_from_pages_through_csv_and_typed_tables_to_the_verdict(spark, run, mess
 
 @pytest.mark.parametrize(("publish", "snapshots"), [("actuals", "OUT/a"), ("stream actuals", "OUT/a/published")])
 def test_the_dashboard_reads_published_actuals(run, publish, snapshots):
-    feed = "--feed order_versions=DATA/order_versions*" if "stream" in publish else ""
-    run(f"{publish} --data DATA {feed} --out OUT/a")
+    run(f"{publish} --data DATA --out OUT/a")
     assert "behind" in run(f"dashboard --data DATA --snapshots {snapshots} --out OUT/board")
 
 

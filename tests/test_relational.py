@@ -31,7 +31,7 @@ def test_rows_are_numbered_across_many_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     given = [("hot" if value % 5 else "cold", value) for value in Random(0).sample(range(10**6), 3000)]
-    numbered = relational.number_rows(frame(session, "key string, value int", given), [F.desc("value")], by=["key"])
+    numbered = relational.number_rows(frame(session, "key string, value int", given), [F.desc("value")], by="key")
     expected = [
         (key, value, place)
         for key in ("cold", "hot")
