@@ -7,6 +7,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
@@ -23,7 +24,7 @@ from cellarbook.jobs.send_time_report import write_send_time_report
 from cellarbook.jobs.subsidy_report import write_subsidy_report
 from cellarbook.plans.catalog import named_queries
 from cellarbook.session import get_session
-from cellarbook.settings import HISTORY_START, Feature, Period, Promotion, SendPlan
+from cellarbook.settings import HISTORY_START, Feature, Period, Promotion, Rules, SendPlan
 from cellarbook.sinks.reports import read_report
 from cellarbook.sinks.shelf import Edition, Shelf
 from cellarbook.sources.formats import read_table
@@ -211,8 +212,8 @@ def _stream(shop: Shop, options: Namespace) -> None:
 
 def _query(shop: Shop, options: Namespace) -> None:
     """Run one of the named queries on the tables under --data, with the default settings."""
-    if options.data is None or options.table or options.exports or options.snapshots:
-        raise ValueError("a named query reads all its tables from --data")
+    if options.data is None or options.table or options.exports or options.snapshots or shop.rules != Rules():
+        raise ValueError("a named query reads all its tables from --data, and applies the default rules")
     result = named_queries()[options.name](shop.spark, options.data)
     if options.out is None:
         _print_rows(result)
@@ -231,6 +232,10 @@ def _input_options() -> ArgumentParser:
     add("--snapshots", metavar="FOLDER", help="take the dashboard's snapshots from the output of actuals")
     add("--master", metavar="URL", help="the Spark master, unless spark-submit names it")
     add("--conf", **_assignments("KEY=VALUE", "a Spark setting"))
+    rules = shared.add_argument_group("the shop's rules, with their defaults")
+    for name, default in asdict(Rules()).items():
+        parsing = {"nargs": "+", "type": type(default[0])} if isinstance(default, tuple) else {"type": int}
+        rules.add_argument(f"--{name.replace('_', '-')}", **parsing, default=default, metavar="X", help="%(default)s")
     return shared
 
 
@@ -239,7 +244,8 @@ def _open_shop(spark: SparkSession, options: Namespace) -> Shop:
     if options.snapshots:
         tables["board_snapshots"] = read_snapshots(Shelf(spark, options.snapshots).latest())
     tables.update((name, read_table(spark, name, path)) for name, path in options.table)
-    return Shop(spark, options.data, **tables)
+    rules = Rules(**{name: getattr(options, name) for name in asdict(Rules())})
+    return Shop(spark, options.data, rules, **tables)
 
 
 def _add_option(parser: ArgumentParser, flag: str, parse: Callable[[str], object], default: object, says: str) -> None:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cellarbook.settings import Period
 
-_DATE = r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
-_ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+_DATE = r"^ *\d\d\d\d-\d\d-\d\d"
+_TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _END = r" *\z"
 
 

@@ -9,31 +9,22 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.clock import local_date
 from cellarbook.functions.text import contains_any, stripped
+from cellarbook.settings import Rules
 
 # Only this exact payment status counts as a sale.
 IS_PAID = "payment_status = 'Paid'"
 
-# A title that holds one of these, even inside a word, is not wine.
-NON_WINE_WORDS = ("TASTING", "TASTE", "GIFT CARD", "MEMBERSHIP", "SHIPPING", "EVENT", "TICKET", "MERCH")
-
 # Channels on which customers choose when to buy: the web shop and the phone.
 SELF_SERVE_CHANNELS = ("Web", "Inbound")
 
-# A case has at least this many bottles; it was promoted if shipping cost 1 cent up to this much.
-CASE_BOTTLES = 12
-PROMO_MAX_CENTS = 150
-
 # Shipment sizes, each with its greatest number of bottles.
 BUCKETS = {"0": 0, "1-3": 3, "4-6": 6, "7-11": 11, "12-14": 14, "15-23": 23, "24+": None}
 
-# UTC months in which wine travels by air to escape the heat; otherwise it goes by ground.
-SUMMER_MONTHS = (6, 7, 8, 9)
-
 _MAGNUM_SIZE = r"1\.5\p{IsWhite_Space}*L"
 _FREE_STANDING_YEAR = r"(?<![\p{L}\p{N}_])(?:19|20)[0-9]{2}(?![\p{L}\p{N}_])"
 
 
-def is_wine(title: Column | str, non_wine_words: Sequence[str] = NON_WINE_WORDS) -> Column:
+def is_wine(title: Column | str, non_wine_words: Sequence[str] = Rules.non_wine_words) -> Column:
     """Whether a title names wine, in any letter case. A blank title does."""
     return ~contains_any(F.upper(title), non_wine_words)
 
@@ -64,6 +55,6 @@ def quantity_bucket(bottles: Column) -> Column:
     return bucket.otherwise(largest)
 
 
-def shipping_season(paid_at: Column | str, summer_months: Sequence[int] = SUMMER_MONTHS) -> Column:
+def shipping_season(paid_at: Column | str, summer_months: Sequence[int] = Rules.summer_months) -> Column:
     """Summer or winter by UTC month. An undated order is winter."""
     return F.when(F.month(local_date(paid_at)).isin(*summer_months), "summer").otherwise("winter")

@@ -26,7 +26,7 @@ def write_basket_report(shop: Shop, feature: Feature, folder: str, allow_empty:
     without magnums raises `NoEvidenceError` unless `allow_empty` is set.
     """
     sold = shop.paid_lines(feature.window)
-    lines, label = baskets.featured_set(paid_wine(sold), feature.vintage)
+    lines, label = baskets.featured_set(paid_wine(sold, shop.rules), feature.vintage)
     if label == baskets.ALL_MAGNUMS:
         if not allow_empty and lines.where("is_magnum").isEmpty():
             raise NoEvidenceError(f"no magnums were sold in {feature.window}")
@@ -50,7 +50,7 @@ def write_basket_report(shop: Shop, feature: Feature, folder: str, allow_empty:
             lambda: edition.write("depths", baskets.depth_distribution(lines)),
             lambda: edition.write("daily", baskets.featured_by_day(lines, feature.utc_offset)),
             lambda: edition.write("vintages", baskets.vintage_breakdown(lines)),
-            lambda: edition.write("window_summary", baskets.window_summary(sold)),
+            lambda: edition.write("window_summary", baskets.window_summary(sold, shop.rules)),
         )
         sales = ("units", "revenue_cents", "order_count", "units_per_order", "avg_price_cents", "discount_pct")
         attach = [name for name in summary or () if name.startswith("attach_")]

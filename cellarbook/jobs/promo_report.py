@@ -24,7 +24,7 @@ def write_promo_report(shop: Shop, promotion: Promotion, folder: str, allow_empt
     `discount_codes` and `seasonality`. If no case paid full shipping in the year before, there are
     no rates to price the promotion by, which raises `NoEvidenceError` unless `allow_empty` is set.
     """
-    shipped = shipments(shop.paid_orders(promotion.trend), shop.paid_lines())
+    shipped = shipments(shop.paid_orders(promotion.trend), shop.paid_lines(), shop.rules)
     promo_codes = F.expr("if(in_current AND got_promo, discount_codes, NULL) AS discount_codes")
     tally = materialize(shipment_tally(shipped, promotion, promo_codes))
     codes = top_discount_codes(tally.where("discount_codes IS NOT NULL"), weight=F.col("order_count"))

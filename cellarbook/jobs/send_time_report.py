@@ -21,7 +21,7 @@ def write_send_time_report(shop: Shop, plan: SendPlan, folder: str) -> Edition:
     Beside the report the edition holds `windows`, `hour_profile`, `zone_share`, `reach` and `channel_mix`.
     """
     orders = shop.paid_orders()
-    facts = order_facts(orders, shop.paid_lines())
+    facts = order_facts(orders, shop.paid_lines(), shop.rules)
     with Shelf(shop.spark, folder).publish() as edition:
         profile, shares, _ = concurrently(
             shop.spark,

@@ -6,15 +6,18 @@ Every group of customers has one ranking. A customer's best unbought SKUs lie wi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.functions.numbers import sums, total
 from cellarbook.functions.text import words
 from cellarbook.operators.facts import paid_only, paid_wine
-from cellarbook.operators.relational import beside, lookup, number_rows
+from cellarbook.operators.relational import lookup, number_rows, top_k
 from cellarbook.session import materialize, materialize_all
 
+# Tastes are told apart by this many of the commonest words in the titles.
+TASTE_WORDS = 32
+
 # An order id on more rows than this is a crowd's: a placeholder that says nothing about taste.
 CROWD_ROWS = 100
 
@@ -38,12 +41,13 @@ def recommend_wines(
     members, shared = _crowds(buyers, sold, crowd_rows)
 
     own_orders = buyers.distinct().join(members, ["order_id", "customer_id"], "left_anti")
-    bought = sold.groupBy(*sold.columns).count().join(own_orders, "order_id")
-    purchases = materialize(bought.groupBy("customer_id", "sku", "product_title").agg(*sums("count")))
-    grouped = customer_tastes(purchases).join(members, "customer_id", "full")
-    owned, customers = materialize_all(
-        purchases.select("customer_id", "sku").distinct(),
-        grouped.selectExpr("customer_id", "nvl(crowd, taste) AS group", f"nvl(bought, 0) + {count} AS last", "width"),
+    bought = sold.groupBy("order_id", "sku").count().join(own_orders, "order_id")
+    owned, products = materialize_all(
+        bought.groupBy("customer_id", "sku").agg(*sums("count")), sold.groupBy("sku", "product_title").count()
+    )
+    grouped = customer_tastes(owned, products).join(members, "customer_id", "full")
+    customers = materialize(
+        grouped.selectExpr("customer_id", "nvl(crowd, taste) AS group", f"nvl(bought, 0) + {count} AS last", "width")
     )
 
     ranking = _group_rankings(owned, customers, shared.selectExpr("crowd AS group", "sku"), prior_customers)
@@ -53,25 +57,24 @@ def recommend_wines(
     return candidates.select("customer_id", place.alias("place"), "sku", "score").where(F.col("place") <= count)
 
 
-def customer_tastes(purchases: DataFrame) -> DataFrame:
-    """From a `count` per customer, SKU and title: each customer's `taste` and number of SKUs `bought`.
+def customer_tastes(owned: DataFrame, products: DataFrame) -> DataFrame:
+    """Each customer's `taste` and number of SKUs `bought`.
 
-    The taste is the title word, typically a grape or a vineyard, that they bought most often beyond
-    what its share of all purchases would suggest. It is blank if their titles have no words.
+    Both tables `count` lines: `owned` per customer and SKU, and `products` per SKU and title. The
+    taste is the common title word, typically a grape or a vineyard, that the customer bought most
+    often beyond what its share of all lines would suggest. It is blank if there is no such word.
     """
-    word = F.explode(words("product_title")).alias("word")
-    titles = purchases.groupBy("product_title").agg(*sums("count"))
-    shares = titles.select(word, "count").groupBy("word").agg(*sums("count"))
-    shares, customers = materialize_all(
-        beside(shares, titles.agg(total("count").alias("lines"))).selectExpr("word", "count / lines AS share"),
-        purchases.groupBy("customer_id").agg(F.sum("count").alias("lines"), F.count_distinct("sku").alias("bought")),
-    )
+    named = products.select("sku", "count", F.explode(words("product_title")).alias("word"))
+    shares = named.groupBy("word").agg((F.sum("count") / products.agg(F.sum("count")).scalar()).alias("share"))
+    vocabulary = {row.word: row.share for row in top_k(shares, TASTE_WORDS, "share", ["word"]).collect()}
+    skus = named.where(F.col("word").isin(*vocabulary)).groupBy("sku").agg(F.collect_set("word").alias("words"))
+
+    def leaning(word: str, share: float) -> Column:
+        excess = total("count", F.array_contains("words", word)) - share * F.sum("count")
+        return F.struct(excess.alias("excess"), F.lit(word).alias("word"))
 
-    uses = purchases.select("customer_id", word, "count").groupBy("customer_id", "word").agg(*sums("count"))
-    uses = uses.join(shares, "word").join(customers, "customer_id")
-    favourite = F.min_by("word", F.struct(F.expr("lines * share - count"), "word"))
-    tastes = uses.groupBy("customer_id").agg(favourite.alias("taste"))
-    return customers.join(tastes, "customer_id", "left").fillna("", ["taste"]).drop("lines")
+    taste = F.array_max(F.array(*(leaning(*entry) for entry in {"": 0.0, **vocabulary}.items())))["word"]
+    return lookup(owned, skus, ["sku"]).groupBy("customer_id").agg(taste.alias("taste"), F.count("*").alias("bought"))
 
 
 def _crowds(buyers: DataFrame, sold: DataFrame, crowd_rows: int) -> tuple[DataFrame, DataFrame]:

@@ -15,6 +15,7 @@ from cellarbook.functions.text import or_label
 from cellarbook.operators.facts import classify_lines, paid_only, paid_wine
 from cellarbook.operators.relational import by_grain, lookup, number_rows, top_k
 from cellarbook.session import materialize, materialize_counting
+from cellarbook.settings import Rules
 
 ALL_MAGNUMS = "all magnums"
 
@@ -33,9 +34,9 @@ def _sales() -> list[Column]:
     ]
 
 
-def window_summary(lines: DataFrame) -> DataFrame:
+def window_summary(lines: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row: paid lines and their distinct orders, and the bottles and revenue of the wine."""
-    return classify_lines(paid_only(lines)).agg(
+    return classify_lines(paid_only(lines), rules).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("order_id").alias("order_count"),
         total("quantity", F.col("is_wine")).alias("bottles"),

@@ -12,7 +12,13 @@ from cellarbook.functions import wine
 from cellarbook.functions.clock import local_date, local_hour, local_month, local_weekday, within
 from cellarbook.functions.numbers import sums
 from cellarbook.operators.relational import computed_once, lookup
-from cellarbook.settings import Period, Promotion
+from cellarbook.settings import Period, Promotion, Rules
+
+# Apart from when they were paid, the shipping analyses tell shipments apart by these columns only.
+SHIPMENT_TRAITS = (
+    *("channel", "state", "season", "bucket", "is_case"),
+    *("shipping_cents", "got_promo", "is_above_promo", "is_full_freight"),
+)
 
 
 def paid_only(rows: DataFrame) -> DataFrame:
@@ -30,32 +36,32 @@ def self_serve(rows: DataFrame, channels: Sequence[str] = wine.SELF_SERVE_CHANNE
     return rows.where(F.col("channel").isin(*channels))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add `is_wine`, `is_magnum` and `effective_vintage`."""
-    return lines.withColumns(_line_tags())
+    return lines.withColumns(_line_tags(rules))
 
 
 @cache
-def _line_tags() -> dict[str, Column]:
+def _line_tags(rules: Rules) -> dict[str, Column]:
     title = F.col("product_title")
     return {
-        "is_wine": wine.is_wine(title),
+        "is_wine": wine.is_wine(title, rules.non_wine_words),
         "is_magnum": wine.is_magnum(title, F.col("bottle_format")),
         "effective_vintage": wine.effective_vintage(title, F.col("vintage")),
     }
 
 
-def paid_wine(lines: DataFrame) -> DataFrame:
+def paid_wine(lines: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The paid wine lines, classified."""
-    return classify_lines(paid_only(lines)).where("is_wine")
+    return classify_lines(paid_only(lines), rules).where("is_wine")
 
 
-def paid_magnums(lines: DataFrame) -> DataFrame:
+def paid_magnums(lines: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The magnums among `paid_wine`. Few lines are magnums, so that is tested first."""
-    return classify_lines(paid_only(lines)).where("is_magnum AND is_wine")
+    return classify_lines(paid_only(lines), rules).where("is_magnum AND is_wine")
 
 
-def order_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def order_facts(orders: DataFrame, lines: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row per paid order row, with its wine totals and `order_flags`.
 
     `bottles`, `wine_revenue_cents` and `wine_retail_cents` sum the paid wine lines with the order's
@@ -66,33 +72,38 @@ def order_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
         "wine_revenue_cents": "price_total_cents",
         "wine_retail_cents": "original_total_cents",
     }
-    per_order = paid_wine(lines).groupBy("order_id").agg(*(F.sum(of).alias(name) for name, of in totals.items()))
+    sold = paid_wine(lines, rules)
+    per_order = sold.groupBy("order_id").agg(*(F.sum(of).alias(name) for name, of in totals.items()))
     facts = lookup(computed_once(paid_only(orders), "paid_at"), per_order, ["order_id"]).fillna(0, list(totals))
-    return order_flags(facts.withColumnRenamed("ship_to_state_code", "state"))
+    return order_flags(facts.withColumnRenamed("ship_to_state_code", "state"), rules)
 
 
-def shipments(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def shipments(orders: DataFrame, lines: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The `order_facts` of the orders that were shipped."""
-    return order_facts(orders, lines).where("is_shipped")
+    return order_facts(orders, lines, rules).where("is_shipped")
 
 
-def order_flags(orders: DataFrame) -> DataFrame:
-    """Add `is_shipped`, `is_case`, `got_promo`, `bucket` and `season`.
+def order_flags(orders: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Add `is_shipped`, `is_case`, `got_promo`, `is_above_promo`, `is_full_freight`, `bucket` and `season`.
 
     The promotion is recognised by what a shipped case was charged, never by its discount codes.
+    Later operators go by these flags, so they need not know the `rules`.
     """
-    return orders.withColumns(_order_flags())
+    return orders.withColumns(_order_flags(rules))
 
 
 @cache
-def _order_flags() -> dict[str, Column]:
-    is_shipped, is_case = wine.is_shipped("state"), F.col("bottles") >= wine.CASE_BOTTLES
+def _order_flags(rules: Rules) -> dict[str, Column]:
+    is_shipped, is_case = wine.is_shipped("state"), F.col("bottles") >= rules.case_bottles
+    charge = F.col("shipping_cents")
     return {
         "is_shipped": is_shipped,
         "is_case": is_case,
-        "got_promo": is_shipped & is_case & F.col("shipping_cents").between(1, wine.PROMO_MAX_CENTS),
+        "got_promo": is_shipped & is_case & charge.between(1, rules.promo_max_cents),
+        "is_above_promo": charge > rules.promo_max_cents,
+        "is_full_freight": charge >= rules.full_freight_cents,
         "bucket": wine.quantity_bucket(F.col("bottles")),
-        "season": wine.shipping_season("paid_at"),
+        "season": wine.shipping_season("paid_at", rules.summer_months),
     }
 
 
@@ -122,7 +133,5 @@ def shipment_tally(shipped: DataFrame, promotion: Promotion, *more_keys: Column)
     """
     periods = {"current": promotion.current, "prior": promotion.prior, "pre": promotion.pre}
     tagged = tag_periods(shipped, periods).withColumn("paid_month", local_month("paid_at"))
-    when = ("paid_month", "season", "in_current", "in_prior", "in_pre")
-    what = ("channel", "state", "bucket", "is_case", "got_promo", "shipping_cents")
-    alike = tagged.groupBy(*when, *what, *more_keys)
+    alike = tagged.groupBy("paid_month", "in_current", "in_prior", "in_pre", *SHIPMENT_TRAITS, *more_keys)
     return alike.agg(F.count("*").alias("order_count"), *sums("wine_revenue_cents", "bottles"))

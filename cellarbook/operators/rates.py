@@ -13,13 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.numbers import percent, sums, total
-from cellarbook.functions.wine import BUCKETS, PROMO_MAX_CENTS
+from cellarbook.functions.wine import BUCKETS
 from cellarbook.operators.relational import beside, by_grain, densify, values
 from cellarbook.settings import Promotion
 
-# Smaller charges are complimentary or promotional and say nothing about the standard rates.
-FULL_FREIGHT_CENTS = 200
-
 # Rates that moved less than this between two years count as unchanged.
 STABLE_DRIFT_PCT = 10
 
@@ -35,18 +32,18 @@ MODAL_GRAINS = {
 
 def full_freight(shipped: DataFrame) -> DataFrame:
     """The shipments, or tally rows, that paid a real shipping charge."""
-    return shipped.where(F.col("shipping_cents") >= FULL_FREIGHT_CENTS)
+    return shipped.where("is_full_freight")
 
 
 def charge_tally(shipped: DataFrame) -> DataFrame:
     """The smallest tally that a modal card needs: full-freight orders per cell and charge."""
-    charges = full_freight(shipped).groupBy(*MODAL_GRAINS["state"], "shipping_cents")
+    charges = full_freight(shipped).groupBy(*MODAL_GRAINS["state"], "shipping_cents", "is_full_freight")
     return charges.agg(F.count("*").alias("order_count"))
 
 
 def case_evidence(tally: DataFrame) -> DataFrame:
     """The cases of the year before a promotion that paid more than a promotional charge."""
-    return tally.where(F.expr("in_pre AND is_case") & (F.col("shipping_cents") > PROMO_MAX_CENTS))
+    return tally.where("in_pre AND is_case AND is_above_promo")
 
 
 def median_charge(where: Column | None = None) -> Column:

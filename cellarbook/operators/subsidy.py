@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.functions.numbers import or_zero, percent, sums, total
-from cellarbook.functions.wine import PROMO_MAX_CENTS
-from cellarbook.operators.rates import FULL_FREIGHT_CENTS, MODAL_GRAINS, apply_rates
+from cellarbook.operators.rates import MODAL_GRAINS, apply_rates
 from cellarbook.operators.relational import ALL, by_grain, values
 
 # An order that paid within this much of the standard rate paid full freight.
@@ -28,10 +27,9 @@ def subsidy_bands(rows: DataFrame, card: DataFrame) -> DataFrame:
     """
     names = {"rate_cents": "expected_cents", "shortfall_cents": "subsidy_cents"}
     priced = apply_rates(rows, card, MODAL_GRAINS).withColumnsRenamed(names).where("expected_cents IS NOT NULL")
-    charge = F.col("shipping_cents")
     band = (
-        F.when(charge <= 0, "free ($0)")
-        .when(charge <= PROMO_MAX_CENTS, "$1 promo")
+        F.when(F.col("shipping_cents") <= 0, "free ($0)")
+        .when(~F.col("is_above_promo"), "$1 promo")
         .when(F.col("subsidy_cents") > FULL_FREIGHT_TOLERANCE_CENTS, "partial discount")
         .otherwise("full freight")
     )
@@ -52,7 +50,7 @@ def rate_card_fit(tally: DataFrame, card: DataFrame) -> DataFrame:
     should have paid exactly their rate, and `mean_gap_cents`, the distance from it, should be small.
     """
     orders, gap = F.col("order_count"), F.expr("shipping_cents - expected_cents")
-    was_charged = F.col("shipping_cents") >= FULL_FREIGHT_CENTS
+    was_charged = F.col("is_full_freight")
     charged_orders = total(orders, was_charged)
     return (
         subsidy_bands(tally, card)

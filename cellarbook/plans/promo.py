@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellarbook.jobs.promo_report import export_and_judge_promotion, write_promo_report
 from cellarbook.operators import promo, rates
 from cellarbook.operators.baskets import top_discount_codes
-from cellarbook.operators.facts import shipment_tally, shipments
+from cellarbook.operators.facts import SHIPMENT_TRAITS, shipment_tally, shipments
 from cellarbook.plans.ingest import EXPORTED_HISTORY
 from cellarbook.session import materialize, scratch_path
 from cellarbook.settings import Period, Promotion
@@ -51,8 +51,8 @@ def median_rate_table(spark: SparkSession, data_dir: str, promotion: Promotion =
 def promo_order_forgone(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
     """Each one-dollar case at the earlier rates, with the shipping revenue that it gave up."""
     shown = ("order_id", "state", "bottles", "shipping_cents")
-    tallied = ("paid_at", "channel", "season", "bucket", "is_case", "got_promo", "wine_revenue_cents")
-    cases = materialize(_shipments(spark, data_dir, promotion.span).where("is_case").select(*shown, *tallied))
+    kept = ("order_id", "paid_at", "bottles", "wine_revenue_cents", *SHIPMENT_TRAITS)
+    cases = materialize(_shipments(spark, data_dir, promotion.span).where("is_case").select(*kept))
     table = materialize(rates.median_rate_table(shipment_tally(cases, promotion), promotion))
     promoted = in_periods(cases, [promotion.current]).where("got_promo")
     return promo.apply_median_rates(promoted, table).select(*shown, "rate_cents", "rate_grain", "forgone_cents")

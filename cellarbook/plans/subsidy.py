@@ -46,8 +46,9 @@ def rate_drift_by_cell(spark: SparkSession, data_dir: str, promotion: Promotion
 def order_subsidy_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shipped order at the standard rate, with its subsidy and discount band."""
     columns = ("order_id", "season", "bucket", "state", "shipping_cents")
-    shipped = materialize(_shipments(spark, data_dir).select(*columns))
-    return subsidy.subsidy_bands(shipped, materialize(rates.modal_rate_card(rates.charge_tally(shipped))))
+    shipped = materialize(_shipments(spark, data_dir).select(*columns, "is_above_promo", "is_full_freight"))
+    priced = subsidy.subsidy_bands(shipped, materialize(rates.modal_rate_card(rates.charge_tally(shipped))))
+    return priced.select(*columns, "expected_cents", "rate_grain", "subsidy_cents", "band")
 
 
 def subsidy_year_over_year(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:

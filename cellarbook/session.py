@@ -22,18 +22,24 @@ T = TypeVar("T")
 SQL_DEFAULTS = {
     # A repeated JSON key keeps its last value instead of making the whole document unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # A size guessed from compressed files can be ten times too low. So only what looks tiny is
-    # broadcast unseen, and anything else only once it has been measured.
-    "spark.sql.autoBroadcastJoinThreshold": "1m",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Split a hot join key even when the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress well, so they are a lot of work long before they are many bytes.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Join by hashing instead of sorting wherever every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike INT96, this encoding has statistics, so date filters skip stored row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# A size guessed from compressed files can be ten times too low. So unless the session has a limit of
+# its own, only what looks tiny is broadcast unseen, and anything else only once it has been measured.
+BROADCAST_LIMITS = {
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+}
+
 # Further settings for sessions that this library starts.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -55,8 +61,10 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Give a session the `SQL_DEFAULTS` that it has not set itself."""
+    """Give a session the `SQL_DEFAULTS` and `BROADCAST_LIMITS` that it has not set itself."""
     _set_unset(spark, SQL_DEFAULTS)
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        _set_unset(spark, BROADCAST_LIMITS)
     return spark
 
 

@@ -58,6 +58,39 @@ class Period:
         return [Period(start, end) for start, end in zip(edges, edges[1:])]
 
 
+@dataclass(frozen=True)
+class Rules:
+    """What a shop counts as wine, as a case, as a promotional or a real charge, and as summer."""
+
+    # A title that holds one of these, in any letter case and even inside a word, is not wine.
+    non_wine_words: tuple[str, ...] = (
+        "TASTING",
+        "TASTE",
+        "GIFT CARD",
+        "MEMBERSHIP",
+        "SHIPPING",
+        "EVENT",
+        "TICKET",
+        "MERCH",
+    )
+    # A case has at least this many bottles.
+    case_bottles: int = 12
+    # A shipping charge from one cent up to this much is promotional.
+    promo_max_cents: int = 150
+    # A shipping charge from this much on is evidence of the standard rate.
+    full_freight_cents: int = 200
+    # UTC months in which wine travels by air to escape the heat; otherwise it goes by ground.
+    summer_months: tuple[int, ...] = (6, 7, 8, 9)
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "non_wine_words", tuple(word.upper() for word in self.non_wine_words))
+        object.__setattr__(self, "summer_months", tuple(self.summer_months))
+        if not (self.non_wine_words and all(self.non_wine_words)):
+            raise ValueError("there must be at least one non-wine word, and none may be blank")
+        if not 0 < self.promo_max_cents < self.full_freight_cents:
+            raise ValueError("a promotional charge must be above 0 and below full freight")
+
+
 @dataclass(frozen=True)
 class Promotion:
     """A shipping promotion: its UTC days, the periods it is compared with, and the gross margin."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.documents import ANY_OBJECT, read_document
 from cellarbook.functions.text import or_blank
+from cellarbook.operators.relational import computed_once
 from cellarbook.session import prepare
 
 
@@ -34,4 +35,5 @@ def audience_mentions(files: DataFrame) -> DataFrame:
 def unreadable_documents(rows: DataFrame) -> DataFrame:
     """The rows whose `body` is not a JSON object."""
     prepare(rows.sparkSession)
-    return rows.where(read_document(F.col("body"), ANY_OBJECT).isNull())
+    judged = rows.withColumn("is_unreadable", read_document(F.col("body"), ANY_OBJECT).isNull())
+    return computed_once(judged, "is_unreadable").where("is_unreadable").drop("is_unreadable")

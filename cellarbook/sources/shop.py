@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellarbook.files import Folder
 from cellarbook.functions.wine import IS_PAID
 from cellarbook.session import prepare
-from cellarbook.settings import Period
+from cellarbook.settings import Period, Rules
 from cellarbook.sources.exports import LINES, ORDERS, Layout, coerce_types, in_periods
 from cellarbook.sources.zones import us_summer_zones
 
@@ -41,13 +41,17 @@ class Shop:
     """One shop's data: a folder with a Parquet file or folder `<name>.parquet` per table.
 
     Any table can be given as a DataFrame instead, for example exports that were read from CSV
-    files or typed earlier. Only the tables that a job asks for need to exist.
+    files or typed earlier. Only the tables that a job asks for need to exist. Jobs apply the
+    shop's `rules`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, rules: Rules = Rules(), **tables: DataFrame
+    ) -> None:
         if unknown := sorted(tables.keys() - SCHEMAS.keys()):
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
         self.spark = prepare(spark)
+        self.rules = rules
         self._folder = folder
         self._given = tables
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.clock import local_date
 from cellarbook.functions.numbers import sums
-from cellarbook.functions.wine import CASE_BOTTLES, is_shipped
+from cellarbook.functions.wine import is_shipped
 from cellarbook.operators.facts import dated, paid_magnums, paid_only, paid_wine, self_serve
 from cellarbook.operators.timing import BLOCK_HOURS
 from cellarbook.settings import SHOP_UTC_OFFSET
@@ -37,7 +37,7 @@ class LiveOrderFacts(AggregateJob):
         placed = paid_only(coerce_types(orders, _DESTINATIONS)).select(
             "order_id", F.lit(1).alias("order_rows"), is_shipped("ship_to_state_code").alias("is_shipped")
         )
-        wine = paid_wine(coerce_types(lines, _WINE_SALES)).selectExpr(
+        wine = paid_wine(coerce_types(lines, _WINE_SALES), self.shop.rules).selectExpr(
             "order_id", "quantity AS bottles", "price_total_cents AS wine_revenue_cents"
         )
         both = placed.unionByName(wine, allowMissingColumns=True).groupBy("order_id")
@@ -46,7 +46,8 @@ class LiveOrderFacts(AggregateJob):
         )
 
     def result(self) -> DataFrame:
-        return self.table.read().where("order_rows > 0").withColumn("is_case", F.col("bottles") >= CASE_BOTTLES)
+        is_case = F.col("bottles") >= self.shop.rules.case_bottles
+        return self.table.read().where("order_rows > 0").withColumn("is_case", is_case)
 
 
 class MagnumSales(AggregateJob):
@@ -57,7 +58,7 @@ class MagnumSales(AggregateJob):
     settings = STATE_ON_DISK
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        magnums = dated(paid_magnums(coerce_types(lines, _WINE_SALES))).withColumns(
+        magnums = dated(paid_magnums(coerce_types(lines, _WINE_SALES), self.shop.rules)).withColumns(
             {"local_date": local_date("paid_at", SHOP_UTC_OFFSET), "vintage": F.col("effective_vintage")}
         )
         sales = magnums.selectExpr(*self.keys, "quantity AS units", "price_total_cents AS revenue_cents")

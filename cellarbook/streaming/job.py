@@ -37,6 +37,7 @@ class StreamJob(ABC):
     """Spark settings for this job's query, unless the session has chosen otherwise."""
 
     def __init__(self, shop: Shop, folder: str) -> None:
+        self.shop = shop
         self.spark = shop.spark
         self.folder = folder
 

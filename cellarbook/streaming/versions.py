@@ -46,7 +46,6 @@ class CurrentOrderTotals(StreamJob):
         super().__init__(shop, folder)
         self.orders = CurrentOrders(self.spark, f"{folder}/orders")
         self.published = Shelf(self.spark, f"{folder}/published")
-        self._shop = shop
 
     @abstractmethod
     def lookup_tables(self, shop: Shop) -> dict[str, DataFrame]:
@@ -62,7 +61,7 @@ class CurrentOrderTotals(StreamJob):
     @cached_property
     def lookups(self) -> dict[str, DataFrame]:
         """The `lookup_tables` as they were when this run first needed them."""
-        tables = self.lookup_tables(self._shop)
+        tables = self.lookup_tables(self.shop)
         return dict(zip(tables, materialize_all(*tables.values())))
 
     @cached_property
@@ -121,7 +120,7 @@ class SubsidyMeter(CurrentOrderTotals):
     measures = ("order_count", *AMOUNTS)
 
     def transform(self, versions: DataFrame) -> DataFrame:
-        wine = F.filter("order_items", lambda item: is_wine(item["product_title"]))
+        wine = F.filter("order_items", lambda item: is_wine(item["product_title"], self.shop.rules.non_wine_words))
         return clean_versions(versions, ("product_title", "quantity")).select(
             "version_id",
             "order_id",
@@ -133,11 +132,11 @@ class SubsidyMeter(CurrentOrderTotals):
         )
 
     def lookup_tables(self, shop: Shop) -> dict[str, DataFrame]:
-        return {"card": modal_rate_card(charge_tally(shipments(shop.paid_orders(), shop.paid_lines())))}
+        return {"card": modal_rate_card(charge_tally(shipments(shop.paid_orders(), shop.paid_lines(), shop.rules)))}
 
     def contribution(self, orders: DataFrame) -> DataFrame:
-        shipped = order_flags(dated(paid_only(orders))).where("is_shipped").withColumnRenamed("weight", "order_count")
-        priced = priced_tally(shipped, self.lookups["card"])
+        shipped = order_flags(dated(paid_only(orders)), self.shop.rules).where("is_shipped")
+        priced = priced_tally(shipped.withColumnRenamed("weight", "order_count"), self.lookups["card"])
         return priced.select(local_date("paid_at").alias("paid_date"), *self.measures)
 
     def result(self) -> DataFrame:

@@ -13,6 +13,7 @@ from cellarbook.cli import main
 from cellarbook.jobs.backfill import OrderHistory
 from cellarbook.jobs.current_orders import CurrentOrders
 from cellarbook.plans import promo_sql, timing_sql
+from cellarbook.plans.shared_sql import FACTS, IN_CURRENT
 from cellarbook.sinks.shelf import Shelf
 from tests.compare import assert_matches_sql, sql_rows
 
@@ -61,6 +62,12 @@ def test_report_options_reach_the_reports(run):
     assert timing["weekday"] == "Friday" and "recent" not in [window["segment"] for window in timing["windows"]]
 
 
+def test_the_shops_rules_reach_a_report(run, messy_dir):
+    report = run("promo --data DATA --promo-end 2026-08-16 --case-bottles 6 --summer-months 1 2 --report OUT")
+    counted = sql_rows(messy_dir, f"WITH {FACTS} SELECT count(*) FROM shipped WHERE bottles >= 6 AND {IN_CURRENT}")
+    assert [(json.loads(report)["cohort"]["case_orders"],)] == counted
+
+
 def test_commands_that_store_tables(spark, run, tmp_path, caplog):
     run("backfill --data DATA --start 2026-06-01 --end 2026-08-17 --max-slices 1 --out OUT/history")
     assert "2 slices are left" in caplog.text

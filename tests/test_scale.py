@@ -30,14 +30,13 @@ def plan(capsys):
 @pytest.fixture
 def small_cluster(spark):
     """A session whose size limits are so low that a few megabytes behave like terabytes."""
-    session = prepare(spark.newSession())
+    session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "24")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
-    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    return session
+    return prepare(session)
 
 
 def largest_task_share(table):

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from cellarbook import Feature, Period, Promotion, SendPlan
+from cellarbook import Feature, Period, Promotion, Rules, SendPlan
 from tests.build import at
 
 
@@ -40,6 +40,8 @@ def test_local_windows_start_at_local_midnight():
         lambda: Period(at("2026-01-01")).month_slices(),
         lambda: Promotion(date(2026, 2, 1), date(2026, 1, 1)),
         lambda: Promotion(margin=0),
+        lambda: Rules(promo_max_cents=500),
+        lambda: Rules(non_wine_words=()),
         lambda: SendPlan(weekday=7),
     ],
 )

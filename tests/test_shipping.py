@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from cellarbook import Promotion
+from cellarbook import Promotion, Rules
 from cellarbook.jobs import NoEvidenceError
 from cellarbook.jobs.promo_report import write_promo_report
 from cellarbook.jobs.subsidy_report import write_subsidy_report
@@ -52,6 +52,14 @@ def test_a_promo_order_is_a_shipped_case_charged_one_to_150_cents(spark):
     assert rows(promoted, "shipping_cents") == [(1,), (150,)]
 
 
+def test_a_shop_can_have_rules_of_its_own(spark):
+    rules = Rules(("glass",), case_bottles=6, promo_max_cents=500, full_freight_cents=900, summer_months=(12, 1, 2))
+    lines = [line("o1", "A", "Seventh Block", 6), line("o1", "B", "Wine Glass", 2)]
+    shop = shop_of(spark, export_orders=[order("o1", WINTER, shipping_total="5")], export_lines=lines)
+    facts = order_facts(shop.orders(), shop.lines(), rules)
+    assert rows(facts, "bottles", "got_promo", "is_full_freight", "season") == [(6, True, False, "summer")]
+
+
 def test_the_promotion_report(spark, tmp_path):
     edition = write_promo_report(shipping_shop(spark, LAST_YEAR + THIS_YEAR), Promotion(), str(tmp_path))
     report = read_report(edition)

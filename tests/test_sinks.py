@@ -95,3 +95,9 @@ def test_a_sessions_own_settings_are_respected(spark):
     with temporary_defaults(prepare(session), {chosen: "true", other: "on"}):
         assert (session.conf.get(chosen), session.conf.get(other)) == ("false", "on")
     assert (session.conf.get(chosen), session.conf.get(other, None)) == ("false", None)
+
+
+def test_a_session_that_forbids_broadcasts_is_not_given_a_limit_that_allows_them(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert prepare(session).conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
