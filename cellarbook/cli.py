@@ -19,7 +19,8 @@ from cellarbook.jobs.buyers import store_buyer_sketches
 from cellarbook.jobs.campaigns import build_dashboard, publish_actuals, store_audience_directory
 from cellarbook.jobs.current_orders import CurrentOrders
 from cellarbook.jobs.export import export_order_history, export_tables, store_typed_exports
-from cellarbook.jobs.promo_report import export_and_judge_promotion, write_promo_report
+from cellarbook.jobs.facts import read_order_facts, store_order_facts
+from cellarbook.jobs.promo_report import export_and_report_promotion, write_promo_report
 from cellarbook.jobs.send_time_report import write_send_time_report
 from cellarbook.jobs.subsidy_report import write_subsidy_report
 from cellarbook.plans.catalog import named_queries
@@ -93,6 +94,7 @@ def build_parser() -> ArgumentParser:
     typed = command("type-exports", _type_exports)
     typed.add_argument("--orders-csv", metavar="PATH", help="the orders export")
     typed.add_argument("--lines-csv", metavar="PATH", help="the order items export")
+    command("order-facts", _order_facts)
     command("upsert-orders", _upsert_orders)
     command("audiences", _audiences)
     history(command("buyer-sketches", _buyer_sketches))
@@ -144,6 +146,11 @@ def _type_exports(shop: Shop, options: Namespace) -> None:
     _published(store_typed_exports(shop.spark, options.out, options.orders_csv, options.lines_csv))
 
 
+def _order_facts(shop: Shop, options: Namespace) -> None:
+    """Join the exports into order facts once, which later reports read with --facts."""
+    _published(store_order_facts(shop, options.out))
+
+
 def _upsert_orders(shop: Shop, options: Namespace) -> None:
     """Merge a batch of order versions into the stored table of current orders."""
     CurrentOrders(shop.spark, options.out).upsert(shop.table("order_versions"))
@@ -184,7 +191,7 @@ def _promo(shop: Shop, options: Namespace) -> None:
 def _promo_from_pages(shop: Shop, options: Namespace) -> None:
     """Run export and then promo as one job; a rerun reuses the finished export."""
     history = Period.of_days(options.start, options.end)
-    _print_report(export_and_judge_promotion(shop, history, _promotion(options), options.out))
+    _print_report(export_and_report_promotion(shop, history, _promotion(options), options.out))
 
 
 def _subsidy(shop: Shop, options: Namespace) -> None:
@@ -212,7 +219,8 @@ def _stream(shop: Shop, options: Namespace) -> None:
 
 def _query(shop: Shop, options: Namespace) -> None:
     """Run one of the named queries on the tables under --data, with the default settings."""
-    if options.data is None or options.table or options.exports or options.snapshots or shop.rules != Rules():
+    other_inputs = (options.table, options.exports, options.history, options.facts, options.snapshots)
+    if options.data is None or any(other_inputs) or shop.rules != Rules():
         raise ValueError("a named query reads all its tables from --data, and applies the default rules")
     result = named_queries()[options.name](shop.spark, options.data)
     if options.out is None:
@@ -229,6 +237,8 @@ def _input_options() -> ArgumentParser:
     add("--data", metavar="FOLDER", help="a folder with a Parquet file or folder <table>.parquet per table")
     add("--table", **_assignments("TABLE=PATH", "one table from its own .csv, .json or Parquet path"))
     add("--exports", metavar="FOLDER", help="take both exports from the output of export or type-exports")
+    add("--history", metavar="FOLDER", help="take the orders and lines from the output of backfill")
+    add("--facts", metavar="FOLDER", help="take the order facts from the output of order-facts")
     add("--snapshots", metavar="FOLDER", help="take the dashboard's snapshots from the output of actuals")
     add("--master", metavar="URL", help="the Spark master, unless spark-submit names it")
     add("--conf", **_assignments("KEY=VALUE", "a Spark setting"))
@@ -240,11 +250,16 @@ def _input_options() -> ArgumentParser:
 
 
 def _open_shop(spark: SparkSession, options: Namespace) -> Shop:
+    rules = Rules(**{name: getattr(options, name) for name in asdict(Rules())})
     tables = export_tables(Shelf(spark, options.exports).latest()) if options.exports else {}
+    if options.history:
+        history = OrderHistory(spark, options.history)
+        tables.update(export_orders=history.orders(), export_lines=history.lines())
+    if options.facts:
+        tables.update(order_facts=read_order_facts(Shelf(spark, options.facts).latest(), rules))
     if options.snapshots:
-        tables["board_snapshots"] = read_snapshots(Shelf(spark, options.snapshots).latest())
+        tables.update(board_snapshots=read_snapshots(Shelf(spark, options.snapshots).latest()))
     tables.update((name, read_table(spark, name, path)) for name, path in options.table)
-    rules = Rules(**{name: getattr(options, name) for name in asdict(Rules())})
     return Shop(spark, options.data, rules, **tables)
 
 

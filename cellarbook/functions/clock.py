@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +34,13 @@ def within(instant: Column, period: Period) -> Column:
     return instant < period.end if period.end else instant.isNotNull()
 
 
+def month_overlaps(month: Column, period: Period) -> Column:
+    """Whether the UTC month that begins on this date has an instant in the period."""
+    first = period.start.date().replace(day=1) if period.start else date.min
+    last = (period.end - timedelta.resolution).date() if period.end else date.max
+    return month.between(first.isoformat(), last.isoformat())
+
+
 def may_be_within(text: Column, period: Period) -> Column:
     """A cheap test on unparsed time text that holds for every value inside the period.
 

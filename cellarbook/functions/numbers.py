@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters of a plain numeral. The cast judges their order, but alone it would accept `1e3`.
+# The characters of a plain numeral. The cast checks their order, but alone it would accept `1e3`.
 _NUMERAL_CHARACTERS = r"^[-+.0-9 ]++\z"
 
 

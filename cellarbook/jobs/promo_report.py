@@ -8,7 +8,7 @@ from cellarbook.jobs import NoEvidenceError
 from cellarbook.jobs.export import export_order_history, export_tables
 from cellarbook.operators import promo
 from cellarbook.operators.baskets import top_discount_codes
-from cellarbook.operators.facts import shipment_tally, shipments
+from cellarbook.operators.facts import shipment_tally
 from cellarbook.operators.rates import median_rate_table
 from cellarbook.session import concurrently, materialize, materialize_counting
 from cellarbook.settings import Period, Promotion
@@ -24,7 +24,7 @@ def write_promo_report(shop: Shop, promotion: Promotion, folder: str, allow_empt
     `discount_codes` and `seasonality`. If no case paid full shipping in the year before, there are
     no rates to price the promotion by, which raises `NoEvidenceError` unless `allow_empty` is set.
     """
-    shipped = shipments(shop.paid_orders(promotion.trend), shop.paid_lines(), shop.rules)
+    shipped = shop.shipments(promotion.trend)
     promo_codes = F.expr("if(in_current AND got_promo, discount_codes, NULL) AS discount_codes")
     tally = materialize(shipment_tally(shipped, promotion, promo_codes))
     codes = top_discount_codes(tally.where("discount_codes IS NOT NULL"), weight=F.col("order_count"))
@@ -55,7 +55,7 @@ def write_promo_report(shop: Shop, promotion: Promotion, folder: str, allow_empt
     return edition
 
 
-def export_and_judge_promotion(
+def export_and_report_promotion(
     shop: Shop, history: Period, promotion: Promotion, folder: str, allow_empty: bool = False
 ) -> Edition:
     """From landed pages to the promotion report, in the subfolders `export` and `report`.
@@ -63,4 +63,5 @@ def export_and_judge_promotion(
     After a stop, a finished export is reused and an unfinished one is never read.
     """
     export = export_order_history(shop, history, f"{folder}/export", reuse=True)
-    return write_promo_report(Shop(shop.spark, **export_tables(export)), promotion, f"{folder}/report", allow_empty)
+    exported = Shop(shop.spark, rules=shop.rules, **export_tables(export))
+    return write_promo_report(exported, promotion, f"{folder}/report", allow_empty)

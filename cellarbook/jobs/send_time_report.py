@@ -7,7 +7,6 @@ import calendar
 from pyspark.sql import functions as F
 
 from cellarbook.operators import timing
-from cellarbook.operators.facts import order_facts
 from cellarbook.session import concurrently
 from cellarbook.settings import SendPlan
 from cellarbook.sinks.reports import listing, write_report
@@ -21,11 +20,10 @@ def write_send_time_report(shop: Shop, plan: SendPlan, folder: str) -> Edition:
     Beside the report the edition holds `windows`, `hour_profile`, `zone_share`, `reach` and `channel_mix`.
     """
     orders = shop.paid_orders()
-    facts = order_facts(orders, shop.paid_lines(), shop.rules)
     with Shelf(shop.spark, folder).publish() as edition:
         profile, shares, _ = concurrently(
             shop.spark,
-            lambda: edition.write("hour_profile", timing.hour_profile(facts, plan)),
+            lambda: edition.write("hour_profile", timing.hour_profile(shop.facts(), plan)),
             lambda: edition.write("zone_share", timing.zone_share(orders, shop.zones())),
             lambda: edition.write("channel_mix", timing.channel_mix(orders, plan.utc_offset)),
         )

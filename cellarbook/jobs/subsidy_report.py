@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.jobs import NoEvidenceError
 from cellarbook.operators import rates, subsidy
-from cellarbook.operators.facts import shipment_tally, shipments
+from cellarbook.operators.facts import shipment_tally
 from cellarbook.session import concurrently, materialize, materialize_counting
 from cellarbook.settings import Promotion
 from cellarbook.sinks.reports import figures, listing, write_report
@@ -28,7 +28,7 @@ def write_subsidy_report(shop: Shop, promotion: Promotion, folder: str, allow_em
     `rates_by_season`. Without full-freight orders no rate card can be recovered, which raises
     `NoEvidenceError` unless `allow_empty` is set.
     """
-    tally = materialize(shipment_tally(shipments(shop.paid_orders(), shop.paid_lines(), shop.rules), promotion))
+    tally = materialize(shipment_tally(shop.shipments(), promotion))
     card, rate_count = materialize_counting(rates.modal_rate_card(tally), "true")
     if not (rate_count or allow_empty):
         raise NoEvidenceError("no shipped order paid full freight, so the standard rates cannot be recovered")

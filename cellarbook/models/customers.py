@@ -43,7 +43,7 @@ def response_scores(
 
     The model learns from `rehearsals` earlier cutoffs, one `horizon` apart: what was known of a
     customer then, and whether they responded within the horizon. Nothing undated or dated from
-    `cutoff` reaches the score; `responded` tells what happened, so that the score can be judged.
+    `cutoff` reaches the score; `responded` tells what happened, so that the score can be checked.
     """
     is_early = F.col("paid_at") < cutoff
     offers = (

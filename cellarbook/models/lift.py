@@ -16,7 +16,7 @@ from cellarbook.models.customers import audience_features, coarse_log
 from cellarbook.models.regression import fit_linear, fit_logistic
 from cellarbook.operators.audiences import assign_audience
 from cellarbook.operators.facts import tag_periods
-from cellarbook.operators.relational import densify
+from cellarbook.operators.relational import beside, densify
 from cellarbook.session import materialize
 from cellarbook.settings import Promotion
 
@@ -108,6 +108,8 @@ def customer_uplift(shipped: DataFrame, directory: DataFrame, promotion: Promoti
     - `uplift`: their difference, by which customers can be ranked.
     - `caused_share`: the share of the customer's cases that would not have been bought otherwise.
     - `incremental_cases`: that share of the `current_cases` they bought during the promotion.
+    - `net_per_case_cents`: the margin on that share of an average case, less the shipping that an
+      average case no longer pays. The promotion is `worth_offering` where this is above zero.
     """
     tagged = tag_periods(shipped.where("customer_id != ''"), {"current": promotion.current, "prior": promotion.prior})
     is_history = (F.col("paid_at") < promotion.current.start) & ~F.col("in_prior")
@@ -116,6 +118,9 @@ def customer_uplift(shipped: DataFrame, directory: DataFrame, promotion: Promoti
     customers = customers.agg(
         *(F.count_if(span).alias(f"{name}_orders") for name, span in spans.items()),
         *(F.count_if(span & F.col("is_case")).alias(f"{name}_cases") for name, span in spans.items()),
+        total("wine_revenue_cents", F.expr("is_case AND in_current")).alias("current_case_cents"),
+        total("shipping_cents", F.expr("is_case AND in_current")).alias("current_shipping_cents"),
+        total("shipping_cents", F.expr("is_case AND in_prior")).alias("prior_shipping_cents"),
     )
     customers = materialize(assign_audience(customers, directory))
     traits = {
@@ -143,7 +148,13 @@ def customer_uplift(shipped: DataFrame, directory: DataFrame, promotion: Promoti
             "caused_share": F.greatest(1 - F.exp(model.value(without) - model.value(promoted)), F.lit(0.0)),
         }
     )
-    return scored.selectExpr(
+    average_case = customers.selectExpr(
+        f"{promotion.margin}D * try_divide(sum(current_case_cents), sum(current_cases)) AS profit",
+        "try_divide(sum(prior_shipping_cents), sum(prior_cases)) AS charged_before",
+        "try_divide(sum(current_shipping_cents), sum(current_cases)) AS charged_now",
+    )
+    net = "caused_share * profit - (charged_before - charged_now)"
+    return beside(scored, average_case).selectExpr(
         "customer_id",
         "audience",
         "current_cases",
@@ -152,4 +163,6 @@ def customer_uplift(shipped: DataFrame, directory: DataFrame, promotion: Promoti
         "promoted_rate - baseline_rate AS uplift",
         "caused_share",
         "current_cases * caused_share AS incremental_cases",
+        f"{net} AS net_per_case_cents",
+        f"{net} > 0 AS worth_offering",
     )

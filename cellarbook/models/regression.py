@@ -47,7 +47,7 @@ def fit_logistic(
     examples, positives, negatives = materialize_counting(examples, "label = 1", "label = 0")
     if not (positives and negatives):
         return LinearScore(0.0, {})
-    return _fit(LogisticRegression(regParam=ridge, weightCol="weight"), examples, features)
+    return _fit(LogisticRegression(regParam=ridge, tol=1e-4, weightCol="weight"), examples, features)
 
 
 def fit_linear(rows: DataFrame, features: Mapping[str, Column], target: Column, ridge: float) -> LinearScore:

@@ -16,7 +16,12 @@ from cellarbook.operators.rates import apply_rates, charge_tally, median_charge
 from cellarbook.operators.relational import by_grain, lookup
 from cellarbook.session import materialize
 
-_SIZE_GRAINS = {"size": ("season", "bucket"), "any_season": ("bucket",), "all": ()}
+_SIZE_GRAINS = {
+    "bulk": ("season", "bucket", "bulk"),
+    "bucket": ("season", "bucket"),
+    "any_season": ("bucket",),
+    "all": (),
+}
 _DESTINATION_GRAINS = {"state": ("state",), "all": ()}
 
 # Quotients are held as whole numbers of this many parts, which bounds their distinct values.
@@ -68,8 +73,10 @@ def predict_shipping(shipped: DataFrame, cutoff: datetime, min_orders: int = 3)
     back to a coarser grain where fewer than `min_orders` support it.
     """
     columns = ("order_id", "state", "bottles", "season", "shipping_cents")
-    stored = materialize(shipped.select(*columns, "bucket", "paid_at"))
-    cells = materialize(charge_tally(stored.where(F.col("paid_at") < cutoff)))
+    # The largest bucket has no upper end, so it is divided wherever the number of bottles doubles.
+    bulk = "string(floor(log2(greatest(bottles / 24, 1)))) AS bulk"
+    stored = materialize(shipped.selectExpr(*columns, "bucket", bulk, "is_full_freight", "paid_at"))
+    cells = materialize(charge_tally(stored.where(F.col("paid_at") < cutoff), "bulk"))
 
     def fit(tally: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:
         card = by_grain(tally, grains, [median_charge().alias("rate_cents"), *sums("order_count")])

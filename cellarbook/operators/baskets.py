@@ -13,7 +13,7 @@ from cellarbook.functions.clock import local_date, local_month
 from cellarbook.functions.numbers import or_zero, percent, sums, total
 from cellarbook.functions.text import or_label
 from cellarbook.operators.facts import classify_lines, paid_only, paid_wine
-from cellarbook.operators.relational import by_grain, lookup, number_rows, top_k
+from cellarbook.operators.relational import by_grain, lookup, narrowed_to, number_rows, top_k
 from cellarbook.session import materialize, materialize_counting
 from cellarbook.settings import Rules
 
@@ -205,7 +205,7 @@ def vintage_attach_sweep(lines: DataFrame, utc_offset: int, deep_units: int = DE
     are never paired within an order, and the work stays linear for orders of any size.
     """
     with_magnum = materialize(classify_lines(lines).where("is_magnum").select("order_id").distinct())
-    sold = lookup(paid_wine(lines), with_magnum, ["order_id"], "inner").select(
+    sold = narrowed_to(paid_wine(lines), with_magnum).select(
         local_month("paid_at", utc_offset).alias("local_month"),
         "order_id",
         "sku",

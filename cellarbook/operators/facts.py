@@ -78,11 +78,6 @@ def order_facts(orders: DataFrame, lines: DataFrame, rules: Rules = Rules()) ->
     return order_flags(facts.withColumnRenamed("ship_to_state_code", "state"), rules)
 
 
-def shipments(orders: DataFrame, lines: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The `order_facts` of the orders that were shipped."""
-    return order_facts(orders, lines, rules).where("is_shipped")
-
-
 def order_flags(orders: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add `is_shipped`, `is_case`, `got_promo`, `is_above_promo`, `is_full_freight`, `bucket` and `season`.
 

@@ -35,9 +35,9 @@ def full_freight(shipped: DataFrame) -> DataFrame:
     return shipped.where("is_full_freight")
 
 
-def charge_tally(shipped: DataFrame) -> DataFrame:
+def charge_tally(shipped: DataFrame, *more_keys: str) -> DataFrame:
     """The smallest tally that a modal card needs: full-freight orders per cell and charge."""
-    charges = full_freight(shipped).groupBy(*MODAL_GRAINS["state"], "shipping_cents", "is_full_freight")
+    charges = full_freight(shipped).groupBy(*MODAL_GRAINS["state"], *more_keys, "shipping_cents", "is_full_freight")
     return charges.agg(F.count("*").alias("order_count"))
 
 

@@ -14,6 +14,9 @@ from cellarbook.session import materialize
 
 ALL = "all"
 
+# Up to this many 8-byte key hashes are broadcast, which takes some 60 MB as a hash table.
+BROADCAST_KEYS = 1_000_000
+
 # `with_previous` works on blocks of positions that differ only in this many low bits.
 _POSITION_BLOCK_BITS = (14, 34)
 
@@ -47,6 +50,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """The rows that agree with a row of `keys` on its columns, and by a rare chance a few more.
+
+    Spark would start to shuffle a large table before it has measured the keys. So they are counted
+    first. If they are few, their hashes are broadcast and `rows` is merely scanned.
+    """
+    if keys.count() > broadcast_keys:
+        return lookup(rows, keys.distinct(), keys.columns, "left_semi")
+    key_hash = F.xxhash64(*keys.columns)
+    return rows.join(F.broadcast(keys.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi")
+
+
 def beside(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Add the columns of a one-row `summary` to every row; they are null if it has no row."""
     packed = summary.select(F.struct(*summary.columns)).scalar()

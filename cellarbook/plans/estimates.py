@@ -10,7 +10,6 @@ from cellarbook.jobs.buyers import store_buyer_sketches
 from cellarbook.models import customers, item_types, lift, recommendations, shipping
 from cellarbook.operators import sketches
 from cellarbook.operators.audiences import audience_directory
-from cellarbook.operators.facts import order_facts, shipments
 from cellarbook.session import scratch_path
 from cellarbook.settings import SHOP_UTC_OFFSET, Period, Promotion, add_months, midnight
 from cellarbook.sources.shop import Shop
@@ -28,8 +27,7 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_shipping_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of full-freight charges per season and shipment size."""
-    shop = Shop(spark, data_dir)
-    return sketches.shipping_quantiles(shipments(shop.paid_orders(), shop.paid_lines()))
+    return sketches.shipping_quantiles(Shop(spark, data_dir).shipments())
 
 
 def approx_frequent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +37,7 @@ def approx_frequent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promo_lift_interval(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
     """A 95% interval around the promotion's incremental revenue."""
-    shop = Shop(spark, data_dir)
-    compared = shipments(shop.paid_orders(promotion.current, promotion.prior), shop.paid_lines())
+    compared = Shop(spark, data_dir).shipments(promotion.current, promotion.prior)
     return lift.lift_interval(compared, promotion)
 
 
@@ -48,8 +45,7 @@ def case_revenue_counterfactual(
     spark: SparkSession, data_dir: str, promotion: Promotion = Promotion(), holdout_months: int = 2
 ) -> DataFrame:
     """Daily case revenue beside what cases would have earned without the promotion."""
-    shop = Shop(spark, data_dir)
-    shipped = shipments(shop.paid_orders(Period(end=promotion.current.end)), shop.paid_lines())
+    shipped = Shop(spark, data_dir).shipments(Period(end=promotion.current.end))
     return lift.case_revenue_counterfactual(shipped, promotion, add_months(promotion.start, -holdout_months))
 
 
@@ -57,19 +53,17 @@ def promo_customer_uplift(spark: SparkSession, data_dir: str, promotion: Promoti
     """Which customers buy cases because of one-dollar shipping, so that it can be aimed at them."""
     shop = Shop(spark, data_dir)
     directory = audience_directory(shop.spread("audience_files"))
-    return lift.customer_uplift(shipments(shop.paid_orders(), shop.paid_lines()), directory, promotion)
+    return lift.customer_uplift(shop.shipments(), directory, promotion)
 
 
 def additive_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full rate card: a base per season and size plus a surcharge per destination."""
-    shop = Shop(spark, data_dir)
-    return shipping.additive_rate_card(shipments(shop.paid_orders(), shop.paid_lines()))
+    return shipping.additive_rate_card(Shop(spark, data_dir).shipments())
 
 
 def shipping_rate_model(spark: SparkSession, data_dir: str, cutoff: datetime = PROMOTION_LAUNCH) -> DataFrame:
     """What each shipment since the cutoff would have been billed at the earlier rates."""
-    shop = Shop(spark, data_dir)
-    return shipping.predict_shipping(shipments(shop.paid_orders(), shop.paid_lines()), cutoff)
+    return shipping.predict_shipping(Shop(spark, data_dir).shipments(), cutoff)
 
 
 def campaign_response_model(spark: SparkSession, data_dir: str, cutoff: datetime = CAMPAIGN_LAUNCH) -> DataFrame:
@@ -81,8 +75,7 @@ def campaign_response_model(spark: SparkSession, data_dir: str, cutoff: datetime
 
 def customer_audience_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven audiences learned from buying behaviour, as an alternative to the hand-made map."""
-    shop = Shop(spark, data_dir)
-    return customers.audience_clusters(order_facts(shop.paid_orders(), shop.paid_lines()))
+    return customers.audience_clusters(Shop(spark, data_dir).facts())
 
 
 def attach_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = PROMOTION_LAUNCH) -> DataFrame:

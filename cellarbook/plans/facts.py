@@ -17,8 +17,8 @@ def line_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paid order with its bottles, wine revenue, size, season and promotion flags."""
-    shop = Shop(spark, data_dir)
-    return facts.order_facts(shop.paid_orders(), shop.paid_lines()).select(
+    paid = Shop(spark, data_dir).facts()
+    return paid.select(
         *("order_id", "channel", "state", "paid_at", "shipping_cents"),
         *("bottles", "wine_revenue_cents", "wine_retail_cents"),
         *("is_shipped", "is_case", "got_promo", "bucket", "season"),

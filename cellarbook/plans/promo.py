@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarbook.jobs.promo_report import export_and_judge_promotion, write_promo_report
+from cellarbook.jobs.promo_report import export_and_report_promotion, write_promo_report
 from cellarbook.operators import promo, rates
 from cellarbook.operators.baskets import top_discount_codes
-from cellarbook.operators.facts import SHIPMENT_TRAITS, shipment_tally, shipments
+from cellarbook.operators.facts import SHIPMENT_TRAITS, shipment_tally
 from cellarbook.plans.ingest import EXPORTED_HISTORY
 from cellarbook.session import materialize, scratch_path
 from cellarbook.settings import Period, Promotion
@@ -28,23 +28,23 @@ def pages_to_promo_verdict(
 ) -> DataFrame:
     """Export the landed pages, write the promotion report on that export, and return its verdict."""
     shop, folder = Shop(spark, data_dir), scratch_path(spark, "verdict")
-    edition = export_and_judge_promotion(shop, history, promotion, folder, allow_empty=True)
+    edition = export_and_report_promotion(shop, history, promotion, folder, allow_empty=True)
     return edition.read("verdict").select(*_HEADLINE)
 
 
 def promo_cohort_funnel(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
     """From shipped orders to cases to one-dollar cases, overall and by channel."""
-    return promo.promo_cohort(shipment_tally(_shipments(spark, data_dir, promotion.current), promotion))
+    return promo.promo_cohort(_tally(spark, data_dir, promotion, promotion.current))
 
 
 def promo_discount_codes(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
     """The discount codes most used on one-dollar cases."""
-    return top_discount_codes(_shipments(spark, data_dir, promotion.current).where("got_promo"))
+    return top_discount_codes(Shop(spark, data_dir).shipments(promotion.current).where("got_promo"))
 
 
 def median_rate_table(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
     """What shipping a case cost before the promotion, by size and state, matched to the season."""
-    evidence = rates.case_evidence(shipment_tally(_shipments(spark, data_dir, promotion.pre), promotion))
+    evidence = rates.case_evidence(_tally(spark, data_dir, promotion, promotion.pre))
     return rates.median_rate_table(materialize(evidence), promotion)
 
 
@@ -52,7 +52,7 @@ def promo_order_forgone(spark: SparkSession, data_dir: str, promotion: Promotion
     """Each one-dollar case at the earlier rates, with the shipping revenue that it gave up."""
     shown = ("order_id", "state", "bottles", "shipping_cents")
     kept = ("order_id", "paid_at", "bottles", "wine_revenue_cents", *SHIPMENT_TRAITS)
-    cases = materialize(_shipments(spark, data_dir, promotion.span).where("is_case").select(*kept))
+    cases = materialize(Shop(spark, data_dir).shipments(promotion.span).where("is_case").select(*kept))
     table = materialize(rates.median_rate_table(shipment_tally(cases, promotion), promotion))
     promoted = in_periods(cases, [promotion.current]).where("got_promo")
     return promo.apply_median_rates(promoted, table).select(*shown, "rate_cents", "rate_grain", "forgone_cents")
@@ -65,13 +65,12 @@ def promo_forgone_by_channel(spark: SparkSession, data_dir: str, promotion: Prom
 
 def promo_incrementality(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
     """Extra case revenue and orders, with smaller shipped orders as the control group."""
-    compared = _shipments(spark, data_dir, promotion.current, promotion.prior)
-    return promo.diff_in_diff(shipment_tally(compared, promotion))
+    return promo.diff_in_diff(_tally(spark, data_dir, promotion, promotion.current, promotion.prior))
 
 
 def seasonal_shipping_premium(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
     """How much more a case costs by air in summer than by ground in winter."""
-    evidence = materialize(rates.case_evidence(shipment_tally(_shipments(spark, data_dir, promotion.pre), promotion)))
+    evidence = materialize(rates.case_evidence(_tally(spark, data_dir, promotion, promotion.pre)))
     return promo.seasonal_premium(evidence, rates.median_rate_table(evidence, promotion))
 
 
@@ -84,7 +83,7 @@ def ground_subsidy_projection(spark: SparkSession, data_dir: str, promotion: Pro
 
 def case_monthly_trend(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
     """Shipped cases by month, before and during the promotion."""
-    return promo.monthly_trend(shipment_tally(_shipments(spark, data_dir, promotion.trend), promotion), promotion)
+    return promo.monthly_trend(_tally(spark, data_dir, promotion, promotion.trend), promotion)
 
 
 def promo_roi_by_state(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
@@ -96,20 +95,18 @@ def promo_roi_by_state(spark: SparkSession, data_dir: str, promotion: Promotion
 
 def promo_lift_by_month(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
     """The incrementality estimate for every month, with the months before the launch as placebos."""
-    return promo.lift_by_month(shipment_tally(_shipments(spark, data_dir), promotion), promotion)
+    return promo.lift_by_month(_tally(spark, data_dir, promotion), promotion)
 
 
 def promo_size_shift(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
     """Whether customers topped smaller shipments up to a case, which would flatter the lift."""
-    compared = _shipments(spark, data_dir, promotion.current, promotion.prior)
-    return promo.size_shift(materialize(shipment_tally(compared, promotion)))
+    return promo.size_shift(materialize(_tally(spark, data_dir, promotion, promotion.current, promotion.prior)))
 
 
-def _shipments(spark: SparkSession, data_dir: str, *periods: Period) -> DataFrame:
-    shop = Shop(spark, data_dir)
-    return shipments(shop.paid_orders(*periods), shop.paid_lines())
+def _tally(spark: SparkSession, data_dir: str, promotion: Promotion, *periods: Period) -> DataFrame:
+    return shipment_tally(Shop(spark, data_dir).shipments(*periods), promotion)
 
 
 def _tally_and_rates(spark: SparkSession, data_dir: str, promotion: Promotion) -> tuple[DataFrame, DataFrame]:
-    tally = materialize(shipment_tally(_shipments(spark, data_dir, promotion.span), promotion))
+    tally = materialize(_tally(spark, data_dir, promotion, promotion.span))
     return tally, materialize(rates.median_rate_table(tally, promotion))

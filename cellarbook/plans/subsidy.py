@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.jobs.subsidy_report import write_subsidy_report
 from cellarbook.operators import rates, subsidy
-from cellarbook.operators.facts import shipment_tally, shipments
+from cellarbook.operators.facts import shipment_tally
 from cellarbook.session import materialize, scratch_path
 from cellarbook.settings import Promotion
 from cellarbook.sources.shop import Shop
@@ -20,7 +20,7 @@ def shipping_subsidy_report(spark: SparkSession, data_dir: str, promotion: Promo
 
 def modal_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard shipping rates, recovered from the most frequent full-freight charges."""
-    return rates.modal_rate_card(rates.charge_tally(_shipments(spark, data_dir)))
+    return rates.modal_rate_card(rates.charge_tally(Shop(spark, data_dir).shipments()))
 
 
 def rate_card_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,18 +35,18 @@ def rate_card_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_stability(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
     """Whether the charges for small summer shipments moved between the two years."""
-    return rates.rate_stability(shipment_tally(_shipments(spark, data_dir), promotion), promotion.start.year)
+    return rates.rate_stability(shipment_tally(Shop(spark, data_dir).shipments(), promotion), promotion.start.year)
 
 
 def rate_drift_by_cell(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
     """The cells of the rate card with their standard rate in each of the two years."""
-    return rates.rate_drift_by_cell(shipment_tally(_shipments(spark, data_dir), promotion), promotion.start.year)
+    return rates.rate_drift_by_cell(shipment_tally(Shop(spark, data_dir).shipments(), promotion), promotion.start.year)
 
 
 def order_subsidy_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shipped order at the standard rate, with its subsidy and discount band."""
     columns = ("order_id", "season", "bucket", "state", "shipping_cents")
-    shipped = materialize(_shipments(spark, data_dir).select(*columns, "is_above_promo", "is_full_freight"))
+    shipped = materialize(Shop(spark, data_dir).shipments().select(*columns, "is_above_promo", "is_full_freight"))
     priced = subsidy.subsidy_bands(shipped, materialize(rates.modal_rate_card(rates.charge_tally(shipped))))
     return priced.select(*columns, "expected_cents", "rate_grain", "subsidy_cents", "band")
 
@@ -61,11 +61,6 @@ def subsidy_monthly_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return subsidy.subsidy_ledger(*_tally_and_card(spark, data_dir, Promotion()))
 
 
-def _shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    shop = Shop(spark, data_dir)
-    return shipments(shop.paid_orders(), shop.paid_lines())
-
-
 def _tally_and_card(spark: SparkSession, data_dir: str, promotion: Promotion) -> tuple[DataFrame, DataFrame]:
-    tally = materialize(shipment_tally(_shipments(spark, data_dir), promotion))
+    tally = materialize(shipment_tally(Shop(spark, data_dir).shipments(), promotion))
     return tally, materialize(rates.modal_rate_card(tally))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cellarbook.jobs.send_time_report import write_send_time_report
 from cellarbook.operators import timing
 from cellarbook.operators.audiences import audience_directory
-from cellarbook.operators.facts import order_facts
 from cellarbook.session import scratch_path
 from cellarbook.settings import SendPlan
 from cellarbook.sources.shop import Shop
@@ -25,8 +24,7 @@ def channel_mix(spark: SparkSession, data_dir: str, plan: SendPlan = SendPlan())
 
 def hour_profile(spark: SparkSession, data_dir: str, plan: SendPlan = SendPlan()) -> DataFrame:
     """Orders and wine revenue by hour of day for six overlapping self-serve segments."""
-    shop = Shop(spark, data_dir)
-    return timing.hour_profile(order_facts(shop.paid_orders(), shop.paid_lines()), plan)
+    return timing.hour_profile(Shop(spark, data_dir).facts(), plan)
 
 
 def zone_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.operators.relational import latest, lookup
+from cellarbook.operators.relational import latest, narrowed_to
 from cellarbook.sinks.shelf import Edition, Shelf
 
 _CHANGES, _WHOLE = "changes", "whole"
@@ -63,7 +63,7 @@ class KeyedTable:
             self._shelf.withdraw_own(before=earlier[-1].number)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or only its rows that agree with a row of `matching` on that one's key columns."""
+        """The table, whole or `narrowed_to` the rows `matching` some values of its key columns."""
         if not (parts := self._parts()):
             raise FileNotFoundError(f"nothing has been stored in {self._shelf.folder}")
         return self._resolve(parts, matching)
@@ -85,5 +85,5 @@ class KeyedTable:
         ranked = (part.drop(*self._transient).withColumn("_recency", F.lit(-age)) for age, part in enumerate(parts))
         rows = reduce(DataFrame.unionByName, ranked)
         if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
+            rows = narrowed_to(rows, matching)
         return (latest(rows, self._keys, ["_recency"]) if len(parts) > 1 else rows).drop("_recency")

@@ -52,7 +52,7 @@ class Edition:
     def read(self, name: str) -> DataFrame:
         """One of this edition's Parquet tables."""
         if name not in self.schemas:
-            raise LookupError(f"{self.path} has no table {name}; it has: {', '.join(sorted(self.schemas))}")
+            raise FileNotFoundError(f"{self.path} has no table {name}; it has: {', '.join(sorted(self.schemas))}")
         return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(self.location(name))
 
 

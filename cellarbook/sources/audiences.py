@@ -35,5 +35,5 @@ def audience_mentions(files: DataFrame) -> DataFrame:
 def unreadable_documents(rows: DataFrame) -> DataFrame:
     """The rows whose `body` is not a JSON object."""
     prepare(rows.sparkSession)
-    judged = rows.withColumn("is_unreadable", read_document(F.col("body"), ANY_OBJECT).isNull())
-    return computed_once(judged, "is_unreadable").where("is_unreadable").drop("is_unreadable")
+    marked = rows.withColumn("is_unreadable", read_document(F.col("body"), ANY_OBJECT).isNull())
+    return computed_once(marked, "is_unreadable").where("is_unreadable").drop("is_unreadable")

@@ -16,7 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.functions.clock import may_be_within, parse_instant, within
+from cellarbook.functions.clock import may_be_within, month_overlaps, parse_instant, within
 from cellarbook.functions.numbers import format_dollars, or_zero, parse_cents, parse_units
 from cellarbook.functions.text import or_blank
 from cellarbook.operators.relational import computed_once
@@ -27,6 +27,9 @@ ROWS_PER_CSV_FILE = 500_000
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 
+# Spreadsheets put this before the first header.
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 class Kind(Enum):
     """What an export column holds."""
@@ -138,8 +141,15 @@ def coerce_types(text: DataFrame, layout: Layout, periods: Sequence[Period] = ()
 
 
 def in_periods(typed: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """The rows paid in one of `periods`; every row, undated ones too, if none are given."""
-    return typed.where(reduce(or_, (within(F.col("paid_at"), period) for period in periods))) if periods else typed
+    """The rows paid in one of `periods`; every row, undated ones too, if none are given.
+
+    Of a table that is stored by `paid_month`, only the months in question are read.
+    """
+    if not periods:
+        return typed
+    if "paid_month" in typed.columns:
+        typed = typed.where(reduce(or_, (month_overlaps(F.col("paid_month"), period) for period in periods)))
+    return typed.where(reduce(or_, (within(F.col("paid_at"), period) for period in periods)))
 
 
 @cache
@@ -188,7 +198,7 @@ def read_export_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame
     share a header; Spark refuses a file that does not, rather than misread it.
     """
     rows = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    present = set(rows.columns)
+    present = {name.removeprefix(_BYTE_ORDER_MARK): name for name in rows.columns}
     if missing := [field.header for field in layout.fields if field.header not in present]:
         raise ValueError(f"the {layout.name} export at {path} lacks these columns: {', '.join(missing)}")
-    return rows.selectExpr(*(f"coalesce(`{field.header}`, '') AS {field.text}" for field in layout.fields))
+    return rows.selectExpr(*(f"coalesce(`{present[field.header]}`, '') AS {field.text}" for field in layout.fields))

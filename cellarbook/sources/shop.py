@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.files import Folder
 from cellarbook.functions.wine import IS_PAID
+from cellarbook.operators.facts import order_facts
 from cellarbook.session import prepare
 from cellarbook.settings import Period, Rules
 from cellarbook.sources.exports import LINES, ORDERS, Layout, coerce_types, in_periods
@@ -32,6 +33,9 @@ SCHEMAS = {
     "state_zones": "state_code string, utc_offset int, zone_name string",
 }
 
+# A derived table that can be given to a shop so that it need not be computed again.
+ORDER_FACTS = "order_facts"
+
 # Spark gives a task at least this many stored bytes, which for compressed JSON is a lot of parsing.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _SPREAD_BYTES_PER_TASK = 2**18
@@ -48,7 +52,7 @@ class Shop:
     def __init__(
         self, spark: SparkSession, folder: str | None = None, rules: Rules = Rules(), **tables: DataFrame
     ) -> None:
-        if unknown := sorted(tables.keys() - SCHEMAS.keys()):
+        if unknown := sorted(tables.keys() - SCHEMAS.keys() - {ORDER_FACTS}):
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
         self.spark = prepare(spark)
         self.rules = rules
@@ -86,12 +90,24 @@ class Shop:
 
     def paid_orders(self, *periods: Period) -> DataFrame:
         """The `orders` that are paid. Tested before typing, the status reaches the Parquet scan."""
+        if ORDER_FACTS in self._given:
+            return self.facts(*periods).withColumnRenamed("state", "ship_to_state_code").select(*ORDERS.typed_columns)
         return _typed(self.table("export_orders").where(IS_PAID), ORDERS, periods)
 
     def paid_lines(self, *periods: Period) -> DataFrame:
         """The `lines` that are paid by their own status."""
         return _typed(self.table("export_lines").where(IS_PAID), LINES, periods)
 
+    def facts(self, *periods: Period) -> DataFrame:
+        """The `order_facts` under the shop's rules: the stored ones if given, or else joined afresh."""
+        if ORDER_FACTS in self._given:
+            return in_periods(self._given[ORDER_FACTS], periods)
+        return order_facts(self.paid_orders(*periods), self.paid_lines(), self.rules)
+
+    def shipments(self, *periods: Period) -> DataFrame:
+        """The `facts` of the orders that were shipped."""
+        return self.facts(*periods).where("is_shipped")
+
     def zones(self) -> DataFrame:
         """The table `state_zones` or, if the shop keeps none, the zones of the United States."""
         name = "state_zones"

@@ -16,10 +16,10 @@ from cellarbook.functions.wine import is_wine
 from cellarbook.jobs.current_orders import CurrentOrders
 from cellarbook.operators import actuals
 from cellarbook.operators.audiences import audience_directory
-from cellarbook.operators.facts import dated, order_flags, paid_only, shipments
+from cellarbook.operators.facts import dated, order_flags, paid_only
 from cellarbook.operators.orders import item_revenue, item_units
 from cellarbook.operators.rates import charge_tally, modal_rate_card
-from cellarbook.operators.relational import fingerprint, latest, with_previous
+from cellarbook.operators.relational import fingerprint, latest, narrowed_to, with_previous
 from cellarbook.operators.subsidy import AMOUNTS, priced_tally
 from cellarbook.session import concurrently, materialize_all
 from cellarbook.sinks.keyed import KeyedTable
@@ -103,7 +103,8 @@ class LiveActuals(CurrentOrderTotals):
         }
 
     def contribution(self, orders: DataFrame) -> DataFrame:
-        return actuals.campaign_contributions(orders, self.lookups["campaigns"], self.lookups["directory"])
+        buyers = narrowed_to(self.lookups["directory"], orders.select("customer_id"))
+        return actuals.campaign_contributions(orders, self.lookups["campaigns"], buyers)
 
     def publish(self, edition: Edition, totals: DataFrame) -> None:
         rows = actuals.campaign_actuals(totals, self.lookups["entries"])
@@ -132,7 +133,7 @@ class SubsidyMeter(CurrentOrderTotals):
         )
 
     def lookup_tables(self, shop: Shop) -> dict[str, DataFrame]:
-        return {"card": modal_rate_card(charge_tally(shipments(shop.paid_orders(), shop.paid_lines(), shop.rules)))}
+        return {"card": modal_rate_card(charge_tally(shop.shipments()))}
 
     def contribution(self, orders: DataFrame) -> DataFrame:
         shipped = order_flags(dated(paid_only(orders)), self.shop.rules).where("is_shipped")

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellarbook import Promotion, Shop
-from cellarbook.operators.facts import shipment_tally, shipments
+from cellarbook.operators.facts import shipment_tally
 from cellarbook.sources.shop import SCHEMAS
 
 Row = dict[str, Any]
@@ -72,7 +72,7 @@ def shipping_shop(spark: SparkSession, shipped: Iterable[Row]) -> Shop:
 def tally_of(spark: SparkSession, shipped: Iterable[Row], promotion: Promotion = Promotion()) -> DataFrame:
     """The `shipment_tally` of some `shipment` rows."""
     shop = shipping_shop(spark, shipped)
-    return spark.createDataFrame(shipment_tally(shipments(shop.orders(), shop.lines()), promotion).toArrow())
+    return spark.createDataFrame(shipment_tally(shop.shipments(), promotion).toArrow())
 
 
 def page(page_id: int, body: Any, fetched: str = "2026-08-01", status: int | None = 200, cursor: str = "start") -> Row:

@@ -18,7 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = get_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = get_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("FATAL")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -33,7 +34,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """Sample tables with 75,000 orders, enough to judge estimates and models."""
+    """Sample tables with 75,000 orders, enough to measure estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

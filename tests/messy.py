@@ -52,7 +52,7 @@ _TYPES = {
 }
 
 AWKWARD_TEXTS = [
-    *("", " ", "NA", "null", "all", "007", " padded ", "#first", "a,b", "é😀", "￮", "﻿marked", "\ttab"),
+    *("", " ", "NA", "null", "all", "007", " padded ", "#first", "a,b", "é😀", "￮", "\ufeffmarked", "\ttab"),
     *('say "hi"', '"', '""', "back\\", '\\"', "two\nlines", "cr\rlf\r\nend", "\r", "\n"),
 ]
 

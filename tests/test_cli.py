@@ -68,10 +68,20 @@ def test_the_shops_rules_reach_a_report(run, messy_dir):
     assert [(json.loads(report)["cohort"]["case_orders"],)] == counted
 
 
+def test_stored_facts_give_the_same_reports_as_the_exports(run, caplog):
+    run("order-facts --data DATA --out OUT/facts")
+    without_exports = "--facts OUT/facts --table state_zones=DATA/state_zones.parquet"
+    for report in ("promo --promo-end 2026-08-16", "send-time --as-of 2026-09-01"):
+        assert run(f"{report} {without_exports} --report OUT/a") == run(f"{report} --data DATA --report OUT/b")
+    run("subsidy --facts OUT/facts --case-bottles 6 --report OUT/c", status=1)
+    assert "stored under other rules" in caplog.text
+
+
 def test_commands_that_store_tables(spark, run, tmp_path, caplog):
     run("backfill --data DATA --start 2026-06-01 --end 2026-08-17 --max-slices 1 --out OUT/history")
     assert "2 slices are left" in caplog.text
     assert OrderHistory(spark, f"{tmp_path}/history").orders().select("paid_month").distinct().count() == 1
+    assert "magnums" in run("baskets --history OUT/history --start 2026-06-10 --end 2026-06-30 --report OUT/baskets")
     run("upsert-orders --table order_versions=DATA/order_versions.parquet --out OUT/current")
     assert not CurrentOrders(spark, f"{tmp_path}/current").read().isEmpty()
     for command, table in (("audiences", "members"), ("buyer-sketches", "sketches")):

@@ -11,7 +11,7 @@ import pytest
 from cellarbook import Period, Promotion
 from cellarbook.jobs.backfill import OrderHistory
 from cellarbook.jobs.export import export_order_history, export_tables
-from cellarbook.jobs.promo_report import export_and_judge_promotion
+from cellarbook.jobs.promo_report import export_and_report_promotion
 from cellarbook.sinks.shelf import Shelf
 from cellarbook.sources.exports import ORDERS
 from tests.build import page, raw_order, shop_of
@@ -51,7 +51,7 @@ def test_an_export_is_plain_csv_and_replaces_the_one_before(spark, tmp_path, cap
 def test_the_verdict_job_redoes_an_unfinished_export_and_reuses_a_finished_one(spark, tmp_path):
     def run():
         shop = shop_of(spark, order_pages=PAGES)
-        return export_and_judge_promotion(shop, SUMMER, Promotion(), str(tmp_path), allow_empty=True)
+        return export_and_report_promotion(shop, SUMMER, Promotion(), str(tmp_path), allow_empty=True)
 
     for stage in ("export", "report"):
         with stop_before_recording(stage), pytest.raises(Stopped):

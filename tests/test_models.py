@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not learn from, against simple baselines."""
+"""Models are measured on data that they did not learn from, against simple baselines."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cellarbook import Period, Promotion, Shop
 from cellarbook.models import customers, item_types, lift, recommendations, shipping
 from cellarbook.operators.audiences import audience_directory
-from cellarbook.operators.facts import shipments
+from cellarbook.operators.facts import shipment_tally
+from cellarbook.operators.promo import diff_in_diff
 from cellarbook.plans import estimates
 from cellarbook.plans.shared_sql import FACTS, IN_CURRENT, IN_PRIOR
 from tests.build import at, frame, line, shipment, shipping_shop, shop_of
@@ -36,8 +37,7 @@ def assert_same_values(result, expected):
 
 
 def shipped_in(spark, folder):
-    shop = Shop(spark, folder)
-    return shipments(shop.orders(), shop.lines())
+    return Shop(spark, folder).shipments()
 
 
 def test_the_bootstrap_interval_agrees_with_the_delta_method(spark, folder):
@@ -103,7 +103,7 @@ def test_unseen_destinations_and_sizes_are_priced_from_earlier_charges_only(spar
     later = [shipment("2026-07-01", 12, 999), shipment("2026-07-01", 40, 999, state="ZZ")]
     for earlier, expected in (([shipment("2026-01-01", 12, 30)], 3000), ([], None)):
         shop = shipping_shop(spark, earlier + later)
-        predicted = shipping.predict_shipping(shipments(shop.orders(), shop.lines()), at("2026-06-01"))
+        predicted = shipping.predict_shipping(shop.shipments(), at("2026-06-01"))
         assert rows(predicted, "predicted_cents") == [(expected,)] * 2
 
 
@@ -207,8 +207,8 @@ def test_item_types_are_recalled_on_later_lines(spark, folder):
     assert result.predicted_type.isin(training.item_type).all()
     is_right = later.product_title.map(result.set_index("product_title").predicted_type) == later.item_type
     recall = is_right.groupby(later.item_type).agg(["mean", "size"]).join(training.item_type.value_counts())
-    judged = recall[(recall["size"] >= 100) & (recall["count"] >= 100)]
-    assert judged.empty or judged["mean"].mean() >= 0.9
+    common = recall[(recall["size"] >= 100) & (recall["count"] >= 100)]
+    assert common.empty or common["mean"].mean() >= 0.9
 
 
 def test_new_titles_are_typed_by_their_words_whatever_their_case(spark):
@@ -228,14 +228,24 @@ def test_uplift_finds_the_audience_that_the_promotion_moves(spark):
         case_rates = {"2026-01-01": 0.2, "2025-07-01": 0.2, "2026-07-01": 0.6 if audience == "1" else 0.2}
         # A third of the customers order outside both windows only, so the model cannot have learned them.
         for day in list(case_rates)[: 1 if number < 1000 else None]:
-            orders.append((customer, at(day), bool(dice.random() < case_rates[day])))
+            charge = 100 if day == "2026-07-01" else 8000
+            orders.append((customer, at(day), bool(dice.random() < case_rates[day]), 40_000, charge))
+    columns = "customer_id string, paid_at timestamp, is_case boolean, wine_revenue_cents long, shipping_cents long"
     uplift = lift.customer_uplift(
-        frame(spark, "customer_id string, paid_at timestamp, is_case boolean", orders),
+        frame(spark, columns, orders),
         frame(spark, "customer_id string, audience string, is_member boolean", directory),
         Promotion(),
     ).toPandas()
     held_out = uplift[uplift.customer_id.str[1:].astype(int) < 1000]
     assert held_out.groupby("audience").uplift.mean().to_dict() == pytest.approx({"1": 0.4, "2": 0}, abs=0.07)
+    assert (held_out.worth_offering == (held_out.audience == "1")).all()
+
+
+def test_customer_uplift_adds_up_to_the_lift_of_the_whole_shop(spark, large_dir):
+    caused = estimates.promo_customer_uplift(spark, large_dir).toPandas().incremental_cases.sum()
+    known = Shop(spark, large_dir).shipments().where("customer_id != ''")
+    overall = only_row(diff_in_diff(shipment_tally(known, Promotion())))["incremental_orders"]
+    assert caused == pytest.approx(overall, rel=0.1)
 
 
 def test_uplift_stays_within_what_each_customer_bought(spark, folder):

@@ -21,7 +21,7 @@ STATEMENTS = {
     if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
-# The other queries are estimates. Their values are judged in the tests of sketches and models.
+# The other queries are estimates. Their values are checked in the tests of sketches and models.
 ESTIMATE_COLUMNS = {
     "approx_campaign_overlap": (
         "campaign_id bigint, other_campaign_id bigint, buyers bigint, other_buyers bigint, shared_buyers bigint"
@@ -46,7 +46,8 @@ ESTIMATE_COLUMNS = {
     ),
     "promo_customer_uplift": (
         "customer_id string, audience string, current_cases bigint, baseline_rate double, promoted_rate double, "
-        "uplift double, caused_share double, incremental_cases double"
+        "uplift double, caused_share double, incremental_cases double, net_per_case_cents double, "
+        "worth_offering boolean"
     ),
     "promo_lift_interval": "incremental_cents double, low_cents double, high_cents double",
     "shipping_rate_model": (

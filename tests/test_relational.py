@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellarbook.operators import relational
@@ -16,6 +17,13 @@ def test_latest_keeps_the_whole_row_with_its_nulls(spark):
     assert rows(relational.latest(table, ["key"], ["step"])) == [(None, "a", 2), ("only", "b", 1)]
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_narrowing_keeps_repeats_and_multiplies_nothing(spark, broadcast_keys):
+    table = frame(spark, "note int, key string", [(1, "a"), (1, "a"), (2, "b"), (3, "")])
+    keys = frame(spark, "key string", [("a",), ("a",), ("",), ("z",)])
+    assert rows(relational.narrowed_to(table, keys, broadcast_keys)) == [(1, "a"), (1, "a"), (3, "")]
+
+
 def test_beside_an_empty_summary_gives_nulls(spark):
     table = frame(spark, "key int", [(1,)])
     assert rows(relational.beside(table, frame(spark, "rate int", []))) == [(1, None)]

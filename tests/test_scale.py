@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellarbook import Feature, Promotion, Shop
+from cellarbook.jobs.facts import store_order_facts
 from cellarbook.models.recommendations import recommend_wines
 from cellarbook.operators import facts, relational
 from cellarbook.operators.affinity import attach_rules
@@ -55,6 +56,20 @@ def test_dates_reach_the_scan_of_a_typed_export(spark, sample_dir, plan):
     assert "GreaterThanOrEqual(paid_at" in plan(typed.orders(Promotion().current))
 
 
+def test_stored_facts_are_read_by_month_without_a_join(spark, messy_dir, tmp_path, plan):
+    shop, period = Shop(spark, messy_dir), Feature().window
+    stored = Shop(spark, order_facts=store_order_facts(shop, str(tmp_path)).read("order_facts"))
+    scan = plan(stored.shipments(period))
+    assert re.search(r"PartitionFilters: .*>= 2026-08-01.*<= 2026-09-01", scan) and "Join" not in scan
+    assert rows(stored.shipments(period).drop("paid_month")) == rows(shop.shipments(period))
+
+
+def test_a_small_batch_does_not_shuffle_the_table_that_it_looks_into(small_cluster, plan):
+    table, batch = small_cluster.range(10**9), small_cluster.range(10**5)
+    assert not re.search(r"\bExchange", plan(relational.narrowed_to(table, batch)))
+    assert "Broadcast" not in plan(relational.narrowed_to(table, batch, broadcast_keys=10**5 - 1))
+
+
 def test_unused_item_fields_are_not_read(spark, sample_dir, plan):
     assert "product_title" not in plan(campaigns.campaign_lines(spark, sample_dir))
 

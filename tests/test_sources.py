@@ -108,8 +108,8 @@ def test_typed_rows_survive_csv(spark, tmp_path, messy_dir, layout, flatten):
     assert rows(read, *layout.typed_columns) == rows(typed, *layout.typed_columns)
 
 
-def write_csv(path, header, *records):
-    with open(path, "w", newline="", encoding="utf-8") as file:
+def write_csv(path, header, *records, encoding="utf-8"):
+    with open(path, "w", newline="", encoding=encoding) as file:
         writer = csv.DictWriter(file, header)
         writer.writeheader()
         writer.writerows(records)
@@ -125,6 +125,20 @@ def test_csv_columns_are_found_by_name_and_unreadable_values_are_counted(spark,
     assert typed.items() >= (expected | {"paid_at": datetime(2026, 7, 1)}).items()
 
 
+def test_a_csv_saved_by_a_spreadsheet_is_read(spark, tmp_path):
+    header = [field.header for field in ORDERS.fields]
+    path = write_csv(tmp_path / "orders.csv", header, {"id": "o1"}, encoding="utf-8-sig")
+    assert rows(read_export_csv(spark, path, ORDERS), "order_id") == [("o1",)]
+
+
+def test_files_whose_headers_disagree_are_refused_rather_than_misread(spark, tmp_path):
+    header = [field.header for field in ORDERS.fields]
+    write_csv(tmp_path / "a.csv", header, {"id": "o1"})
+    write_csv(tmp_path / "b.csv", header[::-1], {"id": "o2"})
+    with pytest.raises(Exception, match="header does not conform"):
+        read_export_csv(spark, str(tmp_path), ORDERS).collect()
+
+
 def test_a_missing_csv_column_is_named(spark, tmp_path):
     path = write_csv(tmp_path / "lines.csv", [field.header for field in LINES.fields if field.header != "priceTotal"])
     with pytest.raises(ValueError, match="lacks these columns: priceTotal"):
