@@ -31,6 +31,11 @@ class Folder:
         """The bytes stored at or below this path."""
         return self._system.getContentSummary(self._root).getLength()
 
+    def stamp(self) -> tuple[int, int, int]:
+        """The bytes and files at or below this path and when it was last changed, to notice changes by."""
+        content = self._system.getContentSummary(self._root)
+        return content.getLength(), content.getFileCount(), self._system.getFileStatus(self._root).getModificationTime()
+
     def names(self, pattern: str) -> list[str]:
         """The names in the folder that match a regular expression, sorted; none if it does not exist."""
         if not self.exists():

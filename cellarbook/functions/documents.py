@@ -78,8 +78,8 @@ def json_type(value: Column) -> Column:
 
 
 def number(value: Column, as_type: str = "double") -> Column:
-    """The value if it is a JSON number. Quoted numerals and booleans give null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), _cast(value, as_type))
+    """The value if it is a JSON number. A plain cast would also accept `"100"` and `true`."""
+    return F.to_json(value).try_cast(as_type)
 
 
 def whole_number(value: Column) -> Column:

@@ -50,8 +50,15 @@ def featured_set(wine: DataFrame, vintage: str) -> tuple[DataFrame, str]:
     The magnums of `vintage` are featured. If it is blank or none of them sold, all magnums are.
     """
     narrow = wine.select(
-        *("order_id", "sku", "product_title", "paid_at", "is_magnum", "effective_vintage"),
-        *("quantity", "price_total_cents", "original_total_cents"),
+        "order_id",
+        "sku",
+        "product_title",
+        "paid_at",
+        "is_magnum",
+        "effective_vintage",
+        "quantity",
+        "price_total_cents",
+        "original_total_cents",
         (F.col("is_magnum") & (F.col("effective_vintage") == vintage)).alias("is_featured"),
     )
     lines, matches = materialize_counting(narrow, "is_featured")

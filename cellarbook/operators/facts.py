@@ -16,8 +16,15 @@ from cellarbook.settings import Period, Promotion, Rules
 
 # Apart from when they were paid, the shipping analyses tell shipments apart by these columns only.
 SHIPMENT_TRAITS = (
-    *("channel", "state", "season", "bucket", "is_case"),
-    *("shipping_cents", "got_promo", "is_above_promo", "is_full_freight"),
+    "channel",
+    "state",
+    "season",
+    "bucket",
+    "is_case",
+    "shipping_cents",
+    "got_promo",
+    "is_above_promo",
+    "is_full_freight",
 )
 
 
@@ -121,7 +128,7 @@ def tag_periods(rows: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
 
 
 def shipment_tally(shipped: DataFrame, promotion: Promotion, *more_keys: Column) -> DataFrame:
-    """Count `shipments` that the shipping analyses cannot tell apart, summing revenue and bottles.
+    """Count the shipped `order_facts` that the shipping analyses cannot tell apart, summing revenue and bottles.
 
     Its size depends on the months, channels, destinations and distinct charges, not on the number
     of orders. Rates are fitted on it and applied to it, so the orders are read only once.

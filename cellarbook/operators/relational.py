@@ -152,12 +152,8 @@ def with_previous(rows: DataFrame, key: str, position: str, value: Column) -> Da
 
 def fingerprint(*tables: DataFrame) -> str:
     """A short text that changes when the rows of the tables do, whatever their order."""
-    hashes = reduce(
-        DataFrame.union,
-        (
-            table.select(F.xxhash64(F.lit(index), F.to_json(F.struct(*table.columns))).alias("hash"))
-            for index, table in enumerate(tables)
-        ),
-    )
+    row = F.to_json(F.struct("*"), {"timeZone": "UTC"})
+    hashed = (table.select(F.xxhash64(F.lit(index), row).alias("hash")) for index, table in enumerate(tables))
+    hashes = reduce(DataFrame.union, hashed)
     count, checksum = hashes.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(38,0)"))).first()
     return f"{count}-{int(checksum or 0) & (2**64 - 1):016x}"

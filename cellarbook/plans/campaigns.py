@@ -26,8 +26,16 @@ def campaign_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of current orders that count towards each campaign, with the buyer's audience."""
     shop = Shop(spark, data_dir)
     return audiences.assign_audience(_current_campaign_lines(shop), _directory(shop)).select(
-        *("campaign_id", "order_id", "line_pos", "customer_id", "audience", "channel"),
-        *("sku", "local_date", "quantity", "revenue_cents"),
+        "campaign_id",
+        "order_id",
+        "line_pos",
+        "customer_id",
+        "audience",
+        "channel",
+        "sku",
+        "local_date",
+        "quantity",
+        "revenue_cents",
     )
 
 

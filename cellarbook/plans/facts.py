@@ -19,9 +19,19 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paid order with its bottles, wine revenue, size, season and promotion flags."""
     paid = Shop(spark, data_dir).facts()
     return paid.select(
-        *("order_id", "channel", "state", "paid_at", "shipping_cents"),
-        *("bottles", "wine_revenue_cents", "wine_retail_cents"),
-        *("is_shipped", "is_case", "got_promo", "bucket", "season"),
+        "order_id",
+        "channel",
+        "state",
+        "paid_at",
+        "shipping_cents",
+        "bottles",
+        "wine_revenue_cents",
+        "wine_retail_cents",
+        "is_shipped",
+        "is_case",
+        "got_promo",
+        "bucket",
+        "season",
     )
 
 

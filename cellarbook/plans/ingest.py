@@ -60,9 +60,22 @@ def typed_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
     land_export_csv(Shop(spark, data_dir).spread("export_orders"), ORDERS, landed)
     stored = store_typed_exports(spark, scratch_path(spark, "typed"), orders_csv=landed).read(ORDERS.name)
     return stored.select(
-        *("order_id", "customer_id", "channel", "payment_status", "paid_at"),
-        *("total_cents", "sub_total_cents", "shipping_cents", "tax_cents", "discount_cents", "item_qty"),
-        *("discount_codes", "ship_to_state_code", "ship_to_zip_code", "club_title", "bad_values"),
+        "order_id",
+        "customer_id",
+        "channel",
+        "payment_status",
+        "paid_at",
+        "total_cents",
+        "sub_total_cents",
+        "shipping_cents",
+        "tax_cents",
+        "discount_cents",
+        "item_qty",
+        "discount_codes",
+        "ship_to_state_code",
+        "ship_to_zip_code",
+        "club_title",
+        "bad_values",
     )
 
 

@@ -71,6 +71,10 @@ class Shop:
             return self._given[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def stamp(self, name: str) -> tuple[int, ...]:
+        """A value that changes when a stored table does. One given as a DataFrame never changes."""
+        return () if name in self._given else Folder(self.spark, self.path(name)).stamp()
+
     def spread(self, name: str) -> DataFrame:
         """A table for costly work such as parsing, over more tasks if it is too small to split by itself."""
         rows = self.table(name)

@@ -17,8 +17,14 @@ from cellarbook.streaming.job import STATE_ON_DISK, AggregateJob
 _DESTINATIONS = ORDERS.only("order_id", "payment_status", "ship_to_state_code")
 _PAYMENTS = ORDERS.only("channel", "payment_status", "paid_at", "total_cents")
 _WINE_SALES = LINES.only(
-    *("order_id", "payment_status", "paid_at", "quantity", "price_total_cents"),
-    *("product_title", "vintage", "bottle_format"),
+    "order_id",
+    "payment_status",
+    "paid_at",
+    "quantity",
+    "price_total_cents",
+    "product_title",
+    "vintage",
+    "bottle_format",
 )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -34,21 +33,27 @@ class CurrentOrderTotals(StreamJob):
     """Sums over the current version of every order.
 
     A trigger adds what its new versions contribute and subtracts what the replaced ones did, so it
-    never sums the whole history. That holds while the lookup tables stay the same. They are frozen
-    for a run, and a run that finds them changed recounts the stored orders in its first trigger.
+    never sums the whole history. That holds while the lookup tables stay the same. A trigger that
+    finds them changed recounts the stored orders instead.
     """
 
     feeds = {"order_versions": SCHEMAS["order_versions"]}
     keys: ClassVar[tuple[str, ...]]
     measures: ClassVar[tuple[str, ...]]
 
+    watched: ClassVar[tuple[str, ...]] = ()
+    """The shop's tables whose changes renew the `lookups`. Otherwise those last for a whole run."""
+
     def __init__(self, shop: Shop, folder: str) -> None:
         super().__init__(shop, folder)
         self.orders = CurrentOrders(self.spark, f"{folder}/orders")
         self.published = Shelf(self.spark, f"{folder}/published")
+        self.lookups: dict[str, DataFrame] = {}
+        self._stamps: list[tuple[int, ...]] | None = None
+        self._basis = ""
 
     @abstractmethod
-    def lookup_tables(self, shop: Shop) -> dict[str, DataFrame]:
+    def lookup_tables(self) -> dict[str, DataFrame]:
         """The tables, besides the orders, that the results depend on. They become `lookups`."""
 
     @abstractmethod
@@ -58,16 +63,6 @@ class CurrentOrderTotals(StreamJob):
     def publish(self, edition: Edition, totals: DataFrame) -> None:
         """Write whatever else belongs in the edition with a trigger's totals."""
 
-    @cached_property
-    def lookups(self) -> dict[str, DataFrame]:
-        """The `lookup_tables` as they were when this run first needed them."""
-        tables = self.lookup_tables(self.shop)
-        return dict(zip(tables, materialize_all(*tables.values())))
-
-    @cached_property
-    def _basis(self) -> str:
-        return fingerprint(*self.lookups.values())
-
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.foreachBatch(self.store)
 
@@ -76,30 +71,38 @@ class CurrentOrderTotals(StreamJob):
         last = next(self.published.newest_first(), None)
         if last and last.number == batch_id:
             return
-        changes, basis = concurrently(self.spark, lambda: self.orders.merge(batch, batch_id), lambda: self._basis)
-        if last and last.notes["basis"] == basis:
+        changes, _ = concurrently(self.spark, lambda: self.orders.merge(batch, batch_id), self._renew_lookups)
+        if last and last.notes["basis"] == self._basis:
             parts = self.contribution(changes).unionByName(last.read("totals"))
         else:
             parts = self.contribution(self.orders.read().withColumn("weight", F.lit(1)))
-        with self.published.publish(batch_id, basis=basis) as edition:
+        with self.published.publish(batch_id, basis=self._basis) as edition:
             self.publish(edition, edition.write("totals", parts.groupBy(*self.keys).agg(*sums(*self.measures))))
 
+    def _renew_lookups(self) -> None:
+        stamps = [self.shop.stamp(name) for name in self.watched]
+        if stamps != self._stamps:
+            tables = self.lookup_tables()
+            self.lookups = dict(zip(tables, materialize_all(*tables.values())))
+            self._stamps, self._basis = stamps, fingerprint(*self.lookups.values())
+
 
 class LiveActuals(CurrentOrderTotals):
     """Publish every campaign's snapshot after each trigger, as orders arrive, change or are refunded."""
 
     keys = actuals.ENTRY_KEYS
     measures = actuals.TALLY_MEASURES
+    watched = ("campaigns", "campaign_goals", "audience_files")
 
     def transform(self, versions: DataFrame) -> DataFrame:
         return clean_versions(versions, actuals.ITEM_FIELDS).select("version_id", *actuals.ORDER_COLUMNS)
 
-    def lookup_tables(self, shop: Shop) -> dict[str, DataFrame]:
-        campaigns = shop.table("campaigns")
+    def lookup_tables(self) -> dict[str, DataFrame]:
+        campaigns = self.shop.table("campaigns")
         return {
             "campaigns": campaigns,
-            "entries": actuals.campaign_entries(campaigns, shop.table("campaign_goals")),
-            "directory": audience_directory(shop.spread("audience_files")),
+            "entries": actuals.campaign_entries(campaigns, self.shop.table("campaign_goals")),
+            "directory": audience_directory(self.shop.spread("audience_files")),
         }
 
     def contribution(self, orders: DataFrame) -> DataFrame:
@@ -132,8 +135,8 @@ class SubsidyMeter(CurrentOrderTotals):
             sum_over(wine, item_units).alias("bottles"),
         )
 
-    def lookup_tables(self, shop: Shop) -> dict[str, DataFrame]:
-        return {"card": modal_rate_card(charge_tally(shop.shipments()))}
+    def lookup_tables(self) -> dict[str, DataFrame]:
+        return {"card": modal_rate_card(charge_tally(self.shop.shipments()))}
 
     def contribution(self, orders: DataFrame) -> DataFrame:
         shipped = order_flags(dated(paid_only(orders)), self.shop.rules).where("is_shipped")

@@ -51,10 +51,9 @@ _TYPES = {
     "state_zones": dict(state_code=_TEXT, utc_offset=pa.int32(), zone_name=_TEXT),
 }
 
-AWKWARD_TEXTS = [
-    *("", " ", "NA", "null", "all", "007", " padded ", "#first", "a,b", "é😀", "￮", "\ufeffmarked", "\ttab"),
-    *('say "hi"', '"', '""', "back\\", '\\"', "two\nlines", "cr\rlf\r\nend", "\r", "\n"),
-]
+_EASILY_ALTERED = ["", " ", "NA", "null", "all", "007", " padded ", "#first", "a,b", "é😀", "￮", "﻿marked", "\ttab"]
+_NEEDING_ESCAPES = ['say "hi"', '"', '""', "back\\", '\\"', "two\nlines", "cr\rlf\r\nend", "\r", "\n"]
+AWKWARD_TEXTS = _EASILY_ALTERED + _NEEDING_ESCAPES
 
 # The instants at which the default windows open and close.
 _EDGES = [

@@ -44,10 +44,23 @@ def edition(shop, tmp_path_factory):
 def test_featured_sales_attach_and_depth(edition):
     summary = only_row(edition.read("summary"))
     expected = {
-        **{"label": "2014 magnums", "skus": "M14", "units": 5, "order_count": 2, "revenue_cents": 45000},
-        **{"units_per_order": 2.5, "avg_price_cents": 9000, "discount_pct": 10, "basket_cents": 55000},
-        **{"attach_cents": 10000, "attach_bottles": 1, "attach_orders": 1, "attach_rate_pct": 50},
-        **{"attach_per_order_cents": 5000, "attach_share_pct": 200 / 11, "deep_featured_pct": 50, "deep_any_pct": 100},
+        "label": "2014 magnums",
+        "skus": "M14",
+        "units": 5,
+        "order_count": 2,
+        "revenue_cents": 45000,
+        "units_per_order": 2.5,
+        "avg_price_cents": 9000,
+        "discount_pct": 10,
+        "basket_cents": 55000,
+        "attach_cents": 10000,
+        "attach_bottles": 1,
+        "attach_orders": 1,
+        "attach_rate_pct": 50,
+        "attach_per_order_cents": 5000,
+        "attach_share_pct": 200 / 11,
+        "deep_featured_pct": 50,
+        "deep_any_pct": 100,
     }
     assert summary == pytest.approx(expected)
 

@@ -17,7 +17,7 @@ from cellarbook.streaming.pages import LoadAlarm, PageIngest
 from cellarbook.streaming.versions import LiveActuals, PaidReversals, SubsidyMeter
 from tests.build import campaign, document, item, page, shop_of, version
 from tests.compare import assert_matches_sql, rows
-from tests.messy import messy_tables, write_rows
+from tests.messy import messy_tables, write_rows, write_tables
 from tests.stops import stop_after_recording, stop_before_recording
 
 
@@ -108,6 +108,22 @@ def test_live_actuals_follow_refunds_late_versions_and_a_changed_audience_map(sp
     assert landing.job().published.numbers() == [0, 1, 2]
 
 
+def test_running_live_actuals_pick_up_a_new_campaign_with_its_earlier_orders(spark, tmp_path):
+    def plan(*skus):
+        offers = [campaign(number, "2026-07-14", "2026-07-25", sku) for number, sku in enumerate(skus)]
+        return write_tables(tmp_path / "shop", {"campaigns": offers, "campaign_goals": [], "audience_files": []})
+
+    def totals_after(order):
+        landing.land("order_versions", [order])
+        return rows(job.catch_up(*landing.feeds()).where("section = 'totals'"), "campaign_id", "txn")
+
+    landing = Landing(LiveActuals, Shop(spark, plan("A")), tmp_path)
+    job, both = landing.job(), (item("A", 1, 100), item("B", 1, 100))
+    assert totals_after(version(1, "o1", "2026-07-15", *both)) == [(0, 1)]
+    plan("A", "B")
+    assert totals_after(version(2, "o2", "2026-07-15", *both)) == [(0, 2), (1, 2)]
+
+
 def test_a_late_version_changes_or_withdraws_a_reversal(spark, tmp_path):
     def seen(version_id, status):
         return version(version_id, "o1", None, item("A", version_id, 100), payment_status=status)
