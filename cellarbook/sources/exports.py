@@ -23,7 +23,7 @@ from cellarbook.operators.relational import computed_once
 from cellarbook.settings import Period
 
 # A CSV file with line breaks inside values cannot be split, so no file may grow large.
-ROWS_PER_CSV_FILE = 500_000
+ROWS_PER_CSV_FILE = 200_000
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.clock import local_date
-from cellarbook.functions.numbers import sums
+from cellarbook.functions.numbers import sums, total
 from cellarbook.functions.wine import is_shipped
 from cellarbook.operators.facts import dated, paid_magnums, paid_only, paid_wine, self_serve
 from cellarbook.operators.timing import BLOCK_HOURS
@@ -57,7 +57,12 @@ class LiveOrderFacts(AggregateJob):
 
 
 class MagnumSales(AggregateJob):
-    """Keep magnum sales per local day and vintage current, with an exact count of orders."""
+    """Keep magnum sales per local day and vintage current, with an exact count of orders.
+
+    A stream cannot count distinct values. So the state also has an entry per order, and the orders
+    that a trigger sees for the first time are added to the stored count. Unlike `dropDuplicates`,
+    an aggregation merges a flood of equal lines before they are shuffled.
+    """
 
     feeds = {"export_lines": _WINE_SALES.text_schema}
     keys = ("local_date", "vintage")
@@ -67,11 +72,28 @@ class MagnumSales(AggregateJob):
         magnums = dated(paid_magnums(coerce_types(lines, _WINE_SALES), self.shop.rules)).withColumns(
             {"local_date": local_date("paid_at", SHOP_UTC_OFFSET), "vintage": F.col("effective_vintage")}
         )
-        sales = magnums.selectExpr(*self.keys, "quantity AS units", "price_total_cents AS revenue_cents")
-        # A stream cannot count distinct values, but it can count each order's first appearance.
-        newcomers = magnums.select(*self.keys, "order_id").dropDuplicates().selectExpr(*self.keys, "1 AS order_count")
-        both = sales.unionByName(newcomers, allowMissingColumns=True)
-        return both.groupBy(*self.keys).agg(*sums("units", "revenue_cents", "order_count"))
+        entries = magnums.selectExpr(
+            *self.keys,
+            "explode(array(order_id, NULL)) AS order_id",
+            "quantity AS units",
+            "price_total_cents AS revenue_cents",
+            "current_timestamp() AS triggered_at",
+        )
+        is_new = F.expr("min(triggered_at) = max(triggered_at) AS is_new")
+        return entries.groupBy(*self.keys, "order_id").agg(*sums("units", "revenue_cents"), is_new)
+
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        is_whole_day = F.col("order_id").isNull()
+        days = batch.groupBy(*self.keys).agg(
+            total("units", is_whole_day).alias("units"),
+            total("revenue_cents", is_whole_day).alias("revenue_cents"),
+            F.count_if(F.col("is_new") & ~is_whole_day).alias("order_count"),
+        )
+        if not self.table.exists():
+            return days
+        counted = self.table.read().selectExpr(*self.keys, "order_count AS counted")
+        so_far = F.expr("order_count + nvl(counted, 0)")
+        return days.join(counted, list(self.keys), "left").withColumn("order_count", so_far).drop("counted")
 
 
 class OrderVelocity(AggregateJob):

@@ -82,13 +82,17 @@ class AggregateJob(StreamJob):
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.outputMode("update").foreachBatch(self.store)
 
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        """The table rows that follow from the aggregates that a trigger changed. Use `batch` only once."""
+        return batch
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the keys that one trigger changed."""
         if self.table.has_batch(batch_id):
             # The state store moves on only when the batch is computed, even if it is not needed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.table.upsert(batch, batch_id)
+            self.table.upsert(self.changed_rows(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
