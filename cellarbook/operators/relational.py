@@ -17,6 +17,12 @@ ALL = "all"
 # Up to this many 8-byte key hashes are broadcast, which takes some 60 MB as a hash table.
 BROADCAST_KEYS = 1_000_000
 
+# A key is hot from about this many rows, as seen in a sample of this share of them.
+HOT_ROWS, _HOT_SAMPLE = 20_000, 0.001
+
+# Only the hottest keys are salted. Adaptive execution is left to split the others.
+_MOST_HOT_KEYS = 1000
+
 # `with_previous` works on blocks of positions that differ only in this many low bits.
 _POSITION_BLOCK_BITS = (14, 34)
 
@@ -50,6 +56,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def hot_keys(rows: DataFrame, key: str) -> list[int]:
+    """The hashes of the keys that hold `HOT_ROWS` rows or more, going by a sample of the key column."""
+    seen = rows.select(F.xxhash64(key).alias("hash")).sample(_HOT_SAMPLE, seed=0).groupBy("hash").count()
+    hottest = seen.where(F.col("count") >= HOT_ROWS * _HOT_SAMPLE).orderBy(F.desc("count"))
+    return [row.hash for row in hottest.take(_MOST_HOT_KEYS)]
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence[int]) -> DataFrame:
+    """The same rows as `lookup`, with the `hot_keys` split however well their rows compress.
+
+    Adaptive execution goes by compressed bytes and can miss a flood of equal rows. Here each task's
+    rows of a hot key go their own way, and meet a copy of that key's row of the table.
+    """
+    if not hot:
+        return lookup(rows, table, [key])
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.xxhash64(key).isin(*hot), tasks).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copies, [key, "_salt"]).drop("_salt")
+
+
 def narrowed_to(rows: DataFrame, keys: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """The rows that agree with a row of `keys` on its columns, and by a rare chance a few more.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.files import Folder
@@ -36,8 +38,10 @@ SCHEMAS = {
 # A derived table that can be given to a shop so that it need not be computed again.
 ORDER_FACTS = "order_facts"
 
-# Spark gives a task at least this many stored bytes, which for compressed JSON is a lot of parsing.
+# Spark gives a task at least this many stored bytes, so a smaller table is read by a single task.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+
+# This much compressed JSON or text is enough parsing for one task.
 _SPREAD_BYTES_PER_TASK = 2**18
 
 
@@ -77,12 +81,10 @@ class Shop:
 
     def spread(self, name: str) -> DataFrame:
         """A table for costly work such as parsing, over more tasks if it is too small to split by itself."""
-        rows = self.table(name)
-        if name in self._given:
-            return rows
-        size, cores = Folder(self.spark, self.path(name)).size(), self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
-        return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+        rows, size, cores = self.table(name), self._size(name), self.spark.sparkContext.defaultParallelism
+        if 2 * _SPREAD_BYTES_PER_TASK <= size < cores * _SMALLEST_SPLIT_BYTES:
+            return rows.repartition(min(cores, size // _SPREAD_BYTES_PER_TASK))
+        return rows
 
     def orders(self, *periods: Period) -> DataFrame:
         """The typed orders export, limited to rows dated in one of `periods` if any are given."""
@@ -106,7 +108,8 @@ class Shop:
         """The `order_facts` under the shop's rules: the stored ones if given, or else joined afresh."""
         if ORDER_FACTS in self._given:
             return in_periods(self._given[ORDER_FACTS], periods)
-        return order_facts(self.paid_orders(*periods), self.paid_lines(), self.rules)
+        orders, lines = self.paid_orders(*periods), self.paid_lines()
+        return order_facts(orders, lines, self.rules, salt=self._size("export_orders") > _SMALLEST_SPLIT_BYTES)
 
     def shipments(self, *periods: Period) -> DataFrame:
         """The `facts` of the orders that were shipped."""
@@ -118,6 +121,10 @@ class Shop:
         is_kept = name in self._given or (self._folder is not None and Folder(self.spark, self.path(name)).exists())
         return self.table(name) if is_kept else us_summer_zones(self.spark)
 
+    def _size(self, name: str) -> float:
+        """A table's stored bytes. One given as a DataFrame may be of any size."""
+        return math.inf if name in self._given else Folder(self.spark, self.path(name)).size()
+
 
 def _typed(rows: DataFrame, layout: Layout, periods: tuple[Period, ...]) -> DataFrame:
     return in_periods(rows, periods) if "paid_at" in rows.columns else coerce_types(rows, layout, periods)

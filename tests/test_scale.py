@@ -91,12 +91,22 @@ def test_plans_have_no_python_and_no_cross_join(spark, sample_dir, plan, query):
     assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plan(query(spark, sample_dir)))
 
 
-def test_an_order_id_on_a_third_of_all_rows_is_split_between_tasks(small_cluster):
+def test_an_order_id_on_a_third_of_all_rows_can_be_split_by_adaptive_execution_alone(small_cluster):
     ids = small_cluster.range(0, 240_000, 1, 24).selectExpr("if(id % 3 = 0, '', string(id)) AS order_id", "id")
     details = ("'CA' AS ship_to_state_code", "xxhash64(id) AS shipping_cents", "timestamp_seconds(id) AS paid_at")
     amounts = (f"1L AS {name}" for name in ("quantity", "price_total_cents", "original_total_cents"))
     orders, lines = ids.selectExpr("order_id", PAID_WINE[0], *details), ids.selectExpr("order_id", *PAID_WINE, *amounts)
-    assert largest_task_share(facts.order_facts(orders, lines)) < 0.1
+    assert largest_task_share(facts.order_facts(orders, lines, salt=False)) < 0.1
+
+
+def test_copies_of_one_order_are_split_even_where_adaptive_execution_does_not_see_them(small_cluster):
+    small_cluster.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    ids = small_cluster.range(0, 240_000, 1, 24).selectExpr("if(id % 3 = 0, 'copied', string(id)) AS order_id")
+    details = ("'CA' AS ship_to_state_code", "100L AS shipping_cents", "timestamp_seconds(0) AS paid_at")
+    amounts = (f"1L AS {name}" for name in ("quantity", "price_total_cents", "original_total_cents"))
+    joined = facts.order_facts(ids.selectExpr("*", PAID_WINE[0], *details), ids.selectExpr("*", *PAID_WINE, *amounts))
+    assert largest_task_share(joined) < 0.1
+    assert rows(joined.groupBy("bottles").count()) == [(1, 160_000), (80_000, 80_000)]
 
 
 def test_the_history_of_one_busy_order_is_split_between_tasks(small_cluster):
