@@ -212,15 +212,13 @@ def vintage_attach_sweep(lines: DataFrame, utc_offset: int, deep_units: int = DE
     are never paired within an order, and the work stays linear for orders of any size.
     """
     with_magnum = materialize(classify_lines(lines).where("is_magnum").select("order_id").distinct())
-    sold = narrowed_to(paid_wine(lines), with_magnum).select(
+    products = narrowed_to(paid_wine(lines), with_magnum).groupBy(
         local_month("paid_at", utc_offset).alias("local_month"),
         "order_id",
         "sku",
         F.when(F.col("is_magnum"), F.col("effective_vintage")).alias("magnum_vintage"),
-        "quantity",
-        "price_total_cents",
     )
-    sold = materialize(sold).where("local_month IS NOT NULL")
+    sold = materialize(products.agg(F.count("*").alias("line_count"), *sums("quantity", "price_total_cents")))
     skus = sold.where("magnum_vintage != ''").selectExpr("local_month", "sku", "magnum_vintage AS vintage").distinct()
     featured = F.expr("magnum_vintage = vintage")
     covered = (
@@ -230,12 +228,12 @@ def vintage_attach_sweep(lines: DataFrame, utc_offset: int, deep_units: int = DE
             F.sum(F.when(featured, F.col("quantity"))).alias("units"),
             total("price_total_cents", featured).alias("revenue_cents"),
             F.sum("price_total_cents").alias("covered_cents"),
-            F.count("*").alias("covered_lines"),
+            F.sum("line_count").alias("covered_lines"),
         )
         .where("units IS NOT NULL")
     )
     baskets = sold.groupBy("local_month", "order_id").agg(
-        F.sum("price_total_cents").alias("basket_cents"), F.count("*").alias("basket_lines")
+        F.sum("price_total_cents").alias("basket_cents"), F.sum("line_count").alias("basket_lines")
     )
     return (
         covered.join(baskets, ["local_month", "order_id"])
