@@ -1 +1,5 @@
-"""The analyses, as functions from DataFrames to DataFrames."""
+"""The analyses, as functions from DataFrames to DataFrames.
+
+Most are lazy. Those that iterate, choose a plan by the data or use a result twice run that part at
+once and keep it in the shared scratch space.
+"""

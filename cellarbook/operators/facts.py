@@ -134,7 +134,7 @@ def shipment_tally(shipped: DataFrame, promotion: Promotion, *more_keys: Column)
     """Count the shipped `order_facts` that the shipping analyses cannot tell apart, summing revenue and bottles.
 
     Its size depends on the months, channels, destinations and distinct charges, not on the number
-    of orders. Rates are fitted on it and applied to it, so the orders are read only once.
+    of orders. Rates are fitted on it and applied to it, so the exports are joined only once.
     """
     periods = {"current": promotion.current, "prior": promotion.prior, "pre": promotion.pre}
     tagged = tag_periods(shipped, periods).withColumn("paid_month", local_month("paid_at"))

@@ -1 +1 @@
-"""Readers and writers: the shop's tables, CSV exports, JSON feeds and published results."""
+"""The shop's tables and the formats that they come in: CSV exports, JSON pages, versions and snapshots."""

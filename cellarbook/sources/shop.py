@@ -82,7 +82,7 @@ class Shop:
     def spread(self, name: str) -> DataFrame:
         """A table for costly work such as parsing, over more tasks if it is too small to split by itself."""
         rows, size, cores = self.table(name), self._size(name), self.spark.sparkContext.defaultParallelism
-        if 2 * _SPREAD_BYTES_PER_TASK <= size < cores * _SMALLEST_SPLIT_BYTES:
+        if 2 * _SPREAD_BYTES_PER_TASK <= size < cores * _SMALLEST_SPLIT_BYTES / 2:
             return rows.repartition(min(cores, size // _SPREAD_BYTES_PER_TASK))
         return rows
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import re
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
+from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -139,6 +141,32 @@ def test_only_one_whole_json_object_is_a_document(spark):
     check(spark, lambda text: documents.read_document(text, "struct<a: array<string>>"), dict.fromkeys(broken) | whole)
 
 
+def test_damaged_documents_are_read_exactly_as_python_reads_them(spark):
+    # The damage is made up for the test: a few characters are dropped, added or replaced at random.
+    dice, whole = Random(0), '{"a": [{"b": 1, "c": [2]}, {"b": "3"}, {"b": 4}], "d": {"a": [5]}}'
+
+    def damaged(text):
+        for _ in range(dice.randint(1, 3)):
+            place = dice.randrange(len(text) + 1)
+            text = text[:place] + dice.choice(["", *'{}[],:"\\ 7b', "[],", "{},"]) + text[place + dice.randrange(2) :]
+        return text
+
+    def listed_numbers(text):
+        try:
+            listed = json.loads(text).get("a")
+        except (ValueError, AttributeError):
+            return None
+        values = [part.get("b") if isinstance(part, dict) else None for part in listed] if type(listed) is list else []
+        return [value if type(value) is int else None for value in values]
+
+    def read(text):
+        document = documents.read_document(text, "struct<a: array<struct<b: variant>>>")
+        listed = F.transform(document["a"], lambda part: documents.whole_number(part["b"]))
+        return F.when(document.isNotNull(), F.coalesce(listed, F.array()))
+
+    check(spark, read, {text: listed_numbers(text) for text in (damaged(whole) for _ in range(20_000))})
+
+
 def test_json_types(spark):
     expected = {"null": "null", "false": "boolean", "1e3": "number", '"1"': "string", "[]": "array", "{}": "object"}
     check(spark, lambda text: documents.json_type(F.parse_json(text)), expected)
