@@ -22,6 +22,20 @@ START_CURSOR = "start"
 _JUMPS_PER_PASS = 3
 
 
+def jump(climbing: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Move each climbing row to its parent's parent among `nodes`, and drop it if the parent is missing.
+
+    A row that has reached its root looks itself up instead, so such rows do not gather under one null key.
+    """
+    above = nodes.selectExpr("node AS above", "parent AS next_parent", "root AS next_root", "depth AS further")
+    return climbing.join(above, F.coalesce("parent", "node") == F.col("above")).selectExpr(
+        "node",
+        "nvl2(parent, next_parent, NULL) AS parent",
+        "nvl2(parent, next_root, root) AS root",
+        "depth + nvl2(parent, further, 0) AS depth",
+    )
+
+
 def follow_to_roots(forest: DataFrame) -> DataFrame:
     """Give each `node` the `root` label at the top of its `parent` chain, and its `depth` below it.
 
@@ -31,13 +45,9 @@ def follow_to_roots(forest: DataFrame) -> DataFrame:
     nodes, pending, settled = materialize_counting(start, "parent IS NOT NULL", "parent IS NULL")
     settled_before = 0
     while pending and settled > settled_before:
-        above = nodes.selectExpr("node AS parent", "parent AS next_parent", "root AS next_root", "depth AS further")
         climbing = nodes.where("parent IS NOT NULL")
         for _ in range(_JUMPS_PER_PASS):
-            climbing = climbing.join(above, "parent", "left").where("parent IS NULL OR further IS NOT NULL")
-            climbing = climbing.selectExpr(
-                "node", "next_parent AS parent", "coalesce(root, next_root) AS root", "depth + nvl(further, 0) AS depth"
-            )
+            climbing = jump(climbing, nodes)
         settled_before = settled
         nodes, pending, settled = materialize_counting(
             nodes.where("parent IS NULL").unionByName(climbing), "parent IS NOT NULL", "parent IS NULL"
