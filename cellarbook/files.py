@@ -54,12 +54,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all. An existing file is kept."""
+        """`create_file` with a text in UTF-8."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all. An existing file is kept."""
         draft = self._to_path(self._root, f"_draft-{uuid.uuid4().hex}")
         target = self._to_path(self._root, name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
