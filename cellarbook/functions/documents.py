@@ -6,13 +6,16 @@ variants, which keep it, so that `100` can be told from `"100"` and from `true`.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 ANY_OBJECT = "struct<>"
 
+_SEAL = uuid.uuid4().hex
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
@@ -23,9 +26,16 @@ def read_document(text: Column, as_type: str) -> Column:
     Spark's streaming parser reads the documents that fit throughout. Only the others take the way
     through a variant, which is half as fast. A map can hold a key twice; its last entry counts.
     """
-    parsed = F.from_json(_enveloped(text), f"envelope array<struct<document: {as_type}>>, misfit string", _STRICT_JSON)
-    fitting = _using(parsed, lambda it: F.when(it["misfit"].isNull(), F.get(it["envelope"], 0)["document"]))
-    return F.coalesce(fitting, _cast_document(text, as_type))
+    fields = StructType.fromDDL(as_type)
+    element = StructType([*fields, StructField("_seal", StringType())]).simpleString()
+
+    def unsealed(parsed: Column) -> Column:
+        before, document, after = (F.get(parsed["envelope"], index) for index in range(3))
+        is_whole = parsed["misfit"].isNull() & (before["_seal"] == _SEAL) & (after["_seal"] == _SEAL)
+        return F.when(is_whole & document.isNotNull(), F.struct(*(document[name].alias(name) for name in fields.names)))
+
+    parsed = F.from_json(_enveloped(text), f"envelope array<{element}>, misfit string", _STRICT_JSON)
+    return F.coalesce(_using(parsed, unsealed), _cast_document(text, as_type))
 
 
 def first_list(text: Column, element_type: str) -> Column:
@@ -108,12 +118,21 @@ def first_filled_text(*values: Column) -> Column:
 
 def _cast_document(text: Column, as_type: str) -> Column:
     """JSON text parsed whole and then cast part by part; null where that fails."""
-    return F.try_variant_get(F.try_parse_json(_enveloped(text)), "$.envelope[0].document", as_type)
+
+    def unsealed(parsed: Column) -> Column:
+        before, after = (F.try_variant_get(parsed, f"$.envelope[{index}]._seal", "string") for index in (0, 2))
+        return F.when((before == _SEAL) & (after == _SEAL), F.try_variant_get(parsed, "$.envelope[1]", as_type))
+
+    return _using(F.try_parse_json(_enveloped(text)), unsealed)
 
 
 def _enveloped(text: Column) -> Column:
-    """Spark stops reading after the first JSON value, so the text goes where leftovers break it."""
-    return F.concat(F.lit('{"envelope":[{"document":'), text, F.lit("}]}"))
+    """Spark stops reading after the first JSON value, so the text goes into a list between two seals.
+
+    No text can know the seal, so the seals come first and third only if the text is exactly one value.
+    """
+    seal = f'{{"_seal":"{_SEAL}"}}'
+    return F.concat(F.lit(f'{{"envelope":[{seal},'), text, F.lit(f",{seal}]}}"))
 
 
 def _using(value: Column, use: Callable[[Column], Column]) -> Column:

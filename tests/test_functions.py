@@ -136,7 +136,7 @@ def test_seasons_go_by_utc_month_and_undated_is_winter(spark):
 def test_only_one_whole_json_object_is_a_document(spark):
     # The broken texts are made up for the test.
     broken = [None, "", "null", "[{}]", '"{}"', '{"a": [1', "{}}", "{}]", "{}{}", "{},{}", "{} x"]
-    broken += ["{'a': 1}", '{"b": NaN}']
+    broken += ["{'a': 1}", '{"b": NaN}', '{"a": [1]},"b":2', '{"a": [1]}}]} <html>', '{}],"envelope":[{},{}', "{},{}]}"]
     whole = {" {} ": {"a": None}, '{"a": [1], "a": [2]}': {"a": ["2"]}, '{"a": [1], "a": 5}': {"a": None}}
     check(spark, lambda text: documents.read_document(text, "struct<a: array<string>>"), dict.fromkeys(broken) | whole)
 
