@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from datetime import date
 
@@ -27,6 +28,8 @@ _GROUPS = {
     "control_prior": "NOT is_case AND in_prior",
 }
 
+_CELLS_AT_ONCE = 256
+
 
 def lift_interval(
     shipped: DataFrame, promotion: Promotion, resamples: int = 2000, level: float = 0.95, seed: int = 0
@@ -41,16 +44,31 @@ def lift_interval(
     membership = " + ".join(f"if({applies}, {1 << bit}, 0)" for bit, applies in enumerate(_GROUPS.values()))
     compared = tagged.where("in_current OR in_prior").where("wine_revenue_cents != 0")
     cells = compared.groupBy(F.expr(membership).alias("groups"), "wine_revenue_cents").count()
+    cells = cells.withColumn("seed", F.xxhash64(F.lit(seed), "groups", "wine_revenue_cents"))
     names = list(_GROUPS)
 
+    def poisson(seeds: np.ndarray, mean: int) -> np.ndarray:
+        """A row of draws for each seed: SplitMix64 hashes, put through the inverse distribution function."""
+        mixed = seeds.view(np.uint64)[:, None] + np.arange(resamples + 1, dtype=np.uint64) * 0x9E3779B97F4A7C15
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            mixed = (mixed ^ mixed >> shift) * multiplier
+        reach = 10 * math.isqrt(mean) + 10
+        values = np.arange(max(mean - reach, 0), mean + reach)
+        cumulative = np.exp(np.append(0, np.log(mean / values[1:]).cumsum())).cumsum()
+        return values[0] + np.searchsorted(cumulative / cumulative[-1], mixed / 2.0**64)
+
     def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         revenue = np.zeros((len(names), resamples + 1), np.int64)
         for batch in batches:
-            for groups, cents, count in zip(*(column.to_pylist() for column in batch.columns)):
-                weights = np.random.default_rng([seed, groups, cents & (2**64 - 1)]).poisson(count, resamples + 1)
-                # Resample 0 is the data as it is.
-                weights[0] = count
-                revenue[[bit for bit in range(len(names)) if groups >> bit & 1]] += cents * weights
+            groups, cents, counts, seeds = (column.to_numpy() for column in batch.columns)
+            amounts = cents * (groups >> np.arange(len(names))[:, None] & 1)
+            for count in np.unique(counts).tolist():
+                alike = np.flatnonzero(counts == count)
+                for rows in np.array_split(alike, math.ceil(len(alike) / _CELLS_AT_ONCE)):
+                    weights = poisson(seeds[rows], count)
+                    # Resample 0 is the data as it is.
+                    weights[:, 0] = count
+                    revenue += amounts[:, rows] @ weights
         yield pa.record_batch([np.arange(resamples + 1), *revenue], ["resample", *names])
 
     tasks = shipped.sparkSession.sparkContext.defaultParallelism
