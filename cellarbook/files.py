@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
+_CHUNK_BYTES = 2**22
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system: HDFS, an object store or a local disk."""
@@ -47,9 +50,14 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
+        return b"".join(self.read_chunks(name)).decode()
+
+    def read_chunks(self, name: str) -> Iterator[bytes]:
+        """The content of a file of any size, a bounded number of bytes at a time."""
         stream = self._system.open(self._to_path(self._root, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            while chunk := bytes(stream.readNBytes(_CHUNK_BYTES)):
+                yield chunk
         finally:
             stream.close()
 
@@ -57,13 +65,14 @@ class Folder:
         """`create_file` with a text in UTF-8."""
         self.create_file(name, text.encode())
 
-    def create_file(self, name: str, content: bytes) -> None:
-        """Create a small file that appears whole or not at all. An existing file is kept."""
+    def create_file(self, name: str, content: bytes | Iterable[bytes]) -> None:
+        """Create a file, from bytes or chunks of them, that appears whole or not at all. An existing one is kept."""
         draft = self._to_path(self._root, f"_draft-{uuid.uuid4().hex}")
         target = self._to_path(self._root, name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(content)
+            for chunk in [content] if isinstance(content, bytes) else content:
+                stream.write(chunk)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):

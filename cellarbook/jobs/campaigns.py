@@ -8,20 +8,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from cellarbook.operators import goals
-from cellarbook.operators.actuals import ITEM_FIELDS, ORDER_COLUMNS, campaign_actuals, campaign_entries, campaign_tally
+from cellarbook.operators.actuals import (
+    ITEM_FIELDS,
+    ORDER_COLUMNS,
+    campaign_actuals,
+    campaign_entries,
+    campaign_tally,
+    only_campaign_details,
+)
 from cellarbook.operators.audiences import audience_directory
 from cellarbook.operators.orders import latest_occurrences
 from cellarbook.session import concurrently, materialize
 from cellarbook.sinks.shelf import Edition, Shelf
 from cellarbook.sources.audiences import unreadable_documents
-from cellarbook.sources.pages import (
-    OCCURRENCE_ORDER,
-    PAGE_DETAILS,
-    page_orders,
-    rejected_pages,
-    unpack_pages,
-    unpacked_orders,
-)
+from cellarbook.sources.pages import OCCURRENCE_ORDER, PAGE_DETAILS, rejected_pages, unpack_pages, unpacked_orders
 from cellarbook.sources.shop import Shop
 from cellarbook.sources.snapshots import read_actuals, write_snapshots
 
@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 def store_audience_directory(shop: Shop, folder: str) -> Edition:
     """Store the audience map as `directory`, `assignments` and `members`, with a `quarantine`."""
-    files = shop.spread("audience_files")
+    files = shop.table("audience_files")
     with Shelf(shop.spark, folder).publish() as edition:
         stored = edition.write_all(directory=audience_directory(files), quarantine=unreadable_documents(files))
         directory = stored["directory"]
@@ -49,8 +49,8 @@ def publish_actuals(
     Returns the actuals as readers now get them. The edition also holds the `quarantined_pages` and
     `quarantined_audience_files`. A dry run returns the same rows and writes nothing.
     """
-    pages, files = shop.spread("order_pages"), shop.spread("audience_files")
-    campaigns = shop.table("campaigns")
+    files, campaigns = shop.table("audience_files"), shop.table("campaigns")
+    unpacked = only_campaign_details(unpack_pages(shop.table("order_pages"), ITEM_FIELDS), campaigns)
 
     def actuals(orders: DataFrame) -> DataFrame:
         current = latest_occurrences(orders.select(*OCCURRENCE_ORDER, *ORDER_COLUMNS))
@@ -58,10 +58,10 @@ def publish_actuals(
         return campaign_actuals(tally, campaign_entries(campaigns, shop.table("campaign_goals")))
 
     if dry_run:
-        return actuals(page_orders(pages, ITEM_FIELDS))
+        return actuals(unpacked_orders(unpacked))
     if folder is None:
         raise ValueError("publishing needs an output folder")
-    unpacked = materialize(unpack_pages(pages, ITEM_FIELDS).select(*OCCURRENCE_ORDER, *PAGE_DETAILS, *ORDER_COLUMNS))
+    unpacked = materialize(unpacked.select(*OCCURRENCE_ORDER, *PAGE_DETAILS, *ORDER_COLUMNS))
     with Shelf(shop.spark, folder).publish() as edition:
         concurrently(
             shop.spark,
@@ -77,7 +77,7 @@ def build_dashboard(shop: Shop, folder: str) -> Edition:
 
     Unreadable snapshots are skipped, and counted in the edition's notes.
     """
-    snapshots, targets = shop.spread("board_snapshots"), shop.table("campaign_goals")
+    snapshots, targets = shop.table("board_snapshots"), shop.table("campaign_goals")
     shown, skipped = concurrently(
         shop.spark, lambda: materialize(goals.shown_sections(snapshots)), unreadable_documents(snapshots).count
     )

@@ -10,7 +10,7 @@ from cellarbook.files import Folder
 from cellarbook.functions.numbers import sums
 from cellarbook.operators.quality import charge_histogram, load_checks
 from cellarbook.operators.relational import fingerprint
-from cellarbook.session import concurrently, materialize, prepare
+from cellarbook.session import concurrently, materialize
 from cellarbook.settings import Period
 from cellarbook.sinks.shelf import Edition, Shelf
 from cellarbook.sources.exports import LINES, ORDERS, coerce_types, in_periods, read_export_csv, write_export_csv
@@ -30,9 +30,10 @@ def landed_fingerprint(pages: DataFrame) -> str:
 def export_order_history(shop: Shop, period: Period, folder: str, reuse: bool = False) -> Edition:
     """Export every order occurrence paid in `period` as CSV, in place of any earlier export.
 
-    The edition holds `orders.csv` and `lines.csv`, the `quarantine` of pages that are not good, and
-    the `load_checks` and `charge_bands` of the files as read back. With `reuse`, a finished export
-    of the same period and pages is returned instead of being made again.
+    The edition holds `orders.csv` and `lines.csv`, and the `quarantine` of pages that are not good.
+    The files are read back once, into the typed tables `orders` and `lines`, which serve the
+    `load_checks`, the `charge_bands` and later reports. With `reuse`, a finished export of the same
+    period and pages is returned instead of being made again.
     """
     shelf = Shelf(shop.spark, folder)
     notes = {"period": str(period), "pages": landed_fingerprint(shop.table("order_pages"))}
@@ -41,7 +42,7 @@ def export_order_history(shop: Shop, period: Period, folder: str, reuse: bool =
         _log_checks(earlier)
         return earlier
 
-    unpacked = materialize(unpack_pages(shop.spread("order_pages")))
+    unpacked = materialize(unpack_pages(shop.table("order_pages")))
     orders = in_periods(unpacked_orders(unpacked), [period])
     with shelf.publish(**notes) as edition:
         concurrently(
@@ -51,9 +52,8 @@ def export_order_history(shop: Shop, period: Period, folder: str, reuse: bool =
             lambda: edition.write("quarantine", rejected_pages(unpacked)),
         )
         written = Shop(shop.spark, **export_tables(edition))
-        edition.write_all(
-            load_checks=load_checks(written.orders(), written.lines()), charge_bands=charge_histogram(written.orders())
-        )
+        typed = edition.write_all(orders=written.orders(), lines=written.lines())
+        edition.write_all(load_checks=load_checks(**typed), charge_bands=charge_histogram(typed["orders"]))
     _log_checks(edition)
     return edition
 
@@ -79,7 +79,7 @@ def store_typed_exports(
     if not given:
         raise ValueError("name an orders export, a lines export or both")
     typed = {layout.name: coerce_types(read_export_csv(spark, path, layout), layout) for layout, path in given.items()}
-    with Shelf(prepare(spark), folder).publish() as edition:
+    with Shelf(spark, folder).publish() as edition:
         edition.write_all(**typed)
     return edition
 

@@ -15,7 +15,7 @@ from cellarbook.models.regression import fit_logistic
 from cellarbook.operators.actuals import campaign_lines
 from cellarbook.operators.audiences import DECLARED_AUDIENCES, assign_audience
 from cellarbook.operators.facts import paid_only
-from cellarbook.operators.relational import lookup
+from cellarbook.operators.relational import salted_lookup
 from cellarbook.session import materialize
 
 
@@ -30,6 +30,13 @@ def audience_features() -> dict[str, Column]:
     return {"is_member": F.col("is_member"), **flags}
 
 
+def with_offers(orders: DataFrame, offered: DataFrame, cutoff: datetime) -> DataFrame:
+    """Add whether an order has `offered` lines before `cutoff`, `early_offer`, and from it on, `late_offer`."""
+    is_early = F.col("paid_at") < cutoff
+    flags = (F.bool_or(is_early).alias("early_offer"), F.bool_or(~is_early).alias("late_offer"))
+    return salted_lookup(orders, offered.groupBy("order_id").agg(*flags), "order_id")
+
+
 def response_scores(
     orders: DataFrame,
     lines: DataFrame,
@@ -45,13 +52,7 @@ def response_scores(
     customer then, and whether they responded within the horizon. Nothing undated or dated from
     `cutoff` reaches the score; `responded` tells what happened, so that the score can be checked.
     """
-    is_early = F.col("paid_at") < cutoff
-    offers = (
-        campaign_lines(lines, campaigns)
-        .groupBy("order_id")
-        .agg(F.bool_or(is_early).alias("early_offer"), F.bool_or(~is_early).alias("late_offer"))
-    )
-    placed = lookup(paid_only(orders).where("customer_id != ''"), offers, ["order_id"])
+    placed = with_offers(paid_only(orders).where("customer_id != ''"), campaign_lines(lines, campaigns), cutoff)
 
     def standing(moment: datetime, responded: Column) -> Column:
         before = F.col("paid_at") < moment

@@ -11,14 +11,16 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.functions.clock import days_between, local_date, local_midnight
+from cellarbook.functions.clock import days_between, local_date, local_midnight, within
 from cellarbook.functions.numbers import divide_half_even, or_zero, sum_over, sums
 from cellarbook.functions.text import or_blank
-from cellarbook.functions.wine import SELF_SERVE_CHANNELS
+from cellarbook.functions.wine import IS_PAID, SELF_SERVE_CHANNELS
 from cellarbook.operators.audiences import DECLARED_AUDIENCES, assign_audience
 from cellarbook.operators.facts import paid_only, self_serve
 from cellarbook.operators.orders import item_units
-from cellarbook.operators.relational import ALL, computed_once, share_of_total
+from cellarbook.operators.relational import ALL, computed_once, share_of_total, sifted
+from cellarbook.session import materialize
+from cellarbook.settings import Period
 
 # The tasting room is a channel, and also an audience whose list is the tastings that were sold.
 TASTING_ROOM = "POS"
@@ -51,6 +53,26 @@ def _window_columns() -> dict[str, Column]:
     }
 
 
+def campaign_scope(campaigns: DataFrame) -> tuple[Period, list[str]]:
+    """A period that holds every campaign's window on any clock, and the SKUs of all campaigns."""
+    offers = campaigns.select("start_date", "end_date", F.explode_outer(_window_columns()["skus"]).alias("sku"))
+    bounds = ("min(start_date) - 1", "max(end_date) + 1", "array_sort(collect_set(sku))")
+    start, end, skus = offers.where("start_date < end_date").selectExpr(*bounds).first()
+    return Period.of_days(start, end) if start else Period(), skus
+
+
+def only_campaign_details(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The same order rows, without the details and items that cannot count towards any campaign.
+
+    No row can be dropped yet: an unpaid or early one may be the latest of its id, and withdraw another.
+    """
+    period, skus = campaign_scope(campaigns)
+    may_count = F.expr(IS_PAID) & within(F.col("paid_at"), period)
+    items = F.filter("order_items", lambda item: item["sku"].isin(skus) | (item["item_type"] == TASTING_TYPE))
+    details = {name: items if name == "order_items" else F.col(name) for name in ORDER_COLUMNS if name != "order_id"}
+    return orders.withColumns({name: F.when(may_count, detail) for name, detail in details.items()})
+
+
 def campaign_lines(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each campaign's flat lines, with `campaign_id`, its `local_date` and `revenue_cents`."""
     offers = campaign_windows(campaigns).withColumn("sku", F.explode("skus"))
@@ -86,13 +108,15 @@ def campaign_contributions(orders: DataFrame, campaigns: DataFrame, directory: D
     # An order's first row stands for the order itself, whether or not it has an item of the campaign.
     items = met.select(*_order_sales()).selectExpr("*", "posexplode_outer(sold) AS (index, item)")
     sales = items.where("index IS NOT NULL OR tastings != 0")
-    cells = assign_audience(sales, directory).groupBy("campaign_id", "day", "channel", "audience", "item.sku")
-    cells = cells.agg(
+    # Summed per customer first, guests and the walk-in account meet the directory as a few rows.
+    bought = sales.groupBy("campaign_id", "day", "channel", "customer_id", "item.sku").agg(
         F.expr("sum(if(index = 0, weight, 0)) AS txn"),
         F.expr("sum(item.quantity * weight) AS units"),
         F.expr("sum(item.quantity * item.price_cents * weight) AS cents"),
         F.expr("sum(if(nvl(index, 0) = 0, tastings * weight, 0)) AS tastings"),
     )
+    cells = assign_audience(bought, directory).groupBy("campaign_id", "day", "channel", "audience", "sku")
+    cells = cells.agg(*sums("txn", "units", "cents", "tastings"))
     return cells.select("campaign_id", F.inline(_entries_of_cell())).where("entry IS NOT NULL")
 
 
@@ -187,8 +211,8 @@ def audience_sku_mix(orders: DataFrame, lines: DataFrame, campaigns: DataFrame,
     Exported lines have no customer, so they take the greatest one among their order's rows.
     """
     sold = campaign_lines(self_serve(lines), campaigns).groupBy("campaign_id", "sku", "order_id")
-    sold = sold.agg(F.sum("quantity").alias("units"), *sums("revenue_cents"))
-    buyers = orders.groupBy("order_id").agg(F.max("customer_id").alias("customer_id"))
+    sold = materialize(sold.agg(F.sum("quantity").alias("units"), *sums("revenue_cents")))
+    buyers = sifted(orders, sold.select("order_id")).groupBy("order_id").agg(F.max("customer_id").alias("customer_id"))
     bought = sold.join(buyers, "order_id").groupBy("campaign_id", "sku", "customer_id")
     bought = bought.agg(F.count("*").alias("txn"), *sums("units", "revenue_cents"))
     return (

@@ -13,7 +13,7 @@ from cellarbook.functions.clock import local_date, local_month
 from cellarbook.functions.numbers import or_zero, percent, sums, total
 from cellarbook.functions.text import or_label
 from cellarbook.operators.facts import classify_lines, paid_only, paid_wine
-from cellarbook.operators.relational import by_grain, lookup, narrowed_to, number_rows, top_k
+from cellarbook.operators.relational import by_grain, lookup, narrowed_to, number_rows, salted_lookup, sifted, top_k
 from cellarbook.session import materialize, materialize_counting
 from cellarbook.settings import Rules
 
@@ -135,6 +135,8 @@ def featured_kpis(lines: DataFrame, label: str, deep_units: int = DEEP_UNITS) ->
         percent("attach_orders", "order_count").alias("attach_rate_pct"),
         F.try_divide("attach_cents", "order_count").alias("attach_per_order_cents"),
         percent("attach_cents", F.greatest("basket_cents", F.lit(100))).alias("attach_share_pct"),
+        F.col("deep_featured").alias("deep_featured_orders"),
+        F.col("deep_any").alias("deep_any_orders"),
         percent("deep_featured", "order_count").alias("deep_featured_pct"),
         percent("deep_any", "order_count").alias("deep_any_pct"),
     )
@@ -181,12 +183,13 @@ def featured_orders(per_order: DataFrame, orders: DataFrame, keep_orphans: bool
 
     With `keep_orphans`, an id that has no order row gives one row with null order details.
     """
+    per_order = materialize(per_order)
     details = orders.select("order_id", "channel", "total_cents", "discount_codes")
+    matched = salted_lookup(sifted(details, per_order.select("order_id")), per_order, "order_id", "inner")
     if not keep_orphans:
-        return lookup(details, per_order, ["order_id"], "inner")
+        return matched
     # An outer join could neither broadcast the few featured ids nor split a much repeated order.
-    per_order = materialize(per_order)
-    matched = materialize(lookup(details, per_order, ["order_id"], "inner"))
+    matched = materialize(matched)
     orphans = per_order.join(matched.select("order_id").distinct(), "order_id", "left_anti")
     return matched.unionByName(orphans, allowMissingColumns=True)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions import wine
 from cellarbook.functions.clock import local_date, local_hour, local_month, local_weekday, within
 from cellarbook.functions.numbers import sums
-from cellarbook.operators.relational import computed_once, hot_keys, salted_lookup
+from cellarbook.operators.relational import computed_once, salted_lookup
 from cellarbook.settings import Period, Promotion, Rules
 
 # Apart from when they were paid, the shipping analyses tell shipments apart by these columns only.
@@ -68,12 +68,11 @@ def paid_magnums(lines: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return classify_lines(paid_only(lines), rules).where("is_magnum AND is_wine")
 
 
-def order_facts(orders: DataFrame, lines: DataFrame, rules: Rules = Rules(), salt: bool = True) -> DataFrame:
+def order_facts(orders: DataFrame, lines: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row per paid order row, with its wine totals and `order_flags`.
 
     `bottles`, `wine_revenue_cents` and `wine_retail_cents` sum the paid wine lines with the order's
-    id. Lines are summed before the join, so repeated ids never multiply rows. Unless `salt` is off,
-    a sample of the order ids is read at once, to split any that are hot.
+    id. Lines are summed before the join, so repeated ids never multiply rows.
     """
     totals = {
         "bottles": "quantity",
@@ -83,8 +82,7 @@ def order_facts(orders: DataFrame, lines: DataFrame, rules: Rules = Rules(), sal
     sold = paid_wine(lines, rules)
     per_order = sold.groupBy("order_id").agg(*(F.sum(of).alias(name) for name, of in totals.items()))
     paid = paid_only(orders)
-    hot = hot_keys(paid, "order_id") if salt else []
-    facts = salted_lookup(computed_once(paid, "paid_at"), per_order, "order_id", hot)
+    facts = salted_lookup(computed_once(paid, "paid_at"), per_order, "order_id", hot=hot_keys(paid, "order_id"))
     return order_flags(facts.fillna(0, list(totals)).withColumnRenamed("ship_to_state_code", "state"), rules)
 
 

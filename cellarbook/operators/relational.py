@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellarbook.functions.numbers import or_zero, percent
+from cellarbook.functions.numbers import or_zero, percent, sums
 from cellarbook.session import materialize
 
 ALL = "all"
@@ -36,12 +36,15 @@ def computed_once(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.expr(f"explode_outer(array({column}))"))
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row that is greatest by `order`. Each task keeps only its own best."""
-    columns = rows.columns
-    payload = F.struct(*(name for name in columns if name not in keys))
-    newest = rows.groupBy(*keys).agg(F.max_by(payload, F.struct(*order)).alias("_row"))
-    return newest.selectExpr(*(name if name in keys else f"_row.{name}" for name in columns))
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
+    """Per key, the whole row that is greatest by `order`. Each task keeps only its own best.
+
+    The `summed` columns are instead added up over all the rows of the key.
+    """
+    columns, apart = rows.columns, {*keys, *summed}
+    payload = F.struct(*(name for name in columns if name not in apart))
+    newest = rows.groupBy(*keys).agg(F.max_by(payload, F.struct(*order)).alias("_row"), *sums(*summed))
+    return newest.selectExpr(*(name if name in apart else f"_row.{name}" for name in columns))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -63,19 +66,36 @@ def hot_keys(rows: DataFrame, key: str) -> list[int]:
     return [row.hash for row in hottest.take(_MOST_HOT_KEYS)]
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence[int]) -> DataFrame:
-    """The same rows as `lookup`, with the `hot_keys` split however well their rows compress.
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: Sequence[int] | None = None
+) -> DataFrame:
+    """The same rows as `lookup`, with the `hot_keys`, read at once unless given, split however well they compress.
 
     Adaptive execution goes by compressed bytes and can miss a flood of equal rows. Here each task's
     rows of a hot key go their own way, and meet a copy of that key's row of the table.
     """
+    hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
-        return lookup(rows, table, [key])
+        return lookup(rows, table, [key], how)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(F.xxhash64(key).isin(*hot), tasks).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, copies, [key, "_salt"]).drop("_salt")
+    return lookup(salted, copies, [key, "_salt"], how).drop("_salt")
+
+
+def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of `keys` on its columns, and some others, without shuffling them.
+
+    The keys set bits in a Bloom filter of at most `BROADCAST_KEYS` words, which is broadcast. One
+    other row in twenty passes a filter of ten million keys, and all do as it fills up.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    word = F.pmod(key_hash, F.lit(BROADCAST_KEYS))
+    one = F.lit(1).cast("long")
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, F.hash(key_hash, F.lit(n))) for n in range(3)))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:

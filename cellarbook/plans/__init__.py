@@ -1,4 +1,4 @@
-"""Named queries: functions of a session and a data folder that return one table.
+"""Named queries: functions of a session and a data folder, or an open `Shop`, that return one table.
 
 They wire sources to operators with the default settings. Those that run a job let it write to the
 shared scratch space and return what it stored. Beside each module, `<module>_sql.py` states the

@@ -12,87 +12,87 @@ from cellarbook.settings import SHOP_UTC_OFFSET, Feature
 from cellarbook.sources.shop import Shop
 
 
-def featured_basket_report(spark: SparkSession, data_dir: str, feature: Feature = Feature()) -> DataFrame:
+def featured_basket_report(spark: SparkSession, data: str | Shop, feature: Feature = Feature()) -> DataFrame:
     """Write the featured-magnum report and return its one row of figures."""
-    edition = write_basket_report(Shop(spark, data_dir), feature, scratch_path(spark, "baskets"), allow_empty=True)
-    return edition.read("summary")
+    edition = write_basket_report(Shop.of(spark, data), feature, scratch_path(spark, "baskets"), allow_empty=True)
+    return edition.read("summary").drop("deep_featured_orders", "deep_any_orders")
 
 
-def basket_window_summary(spark: SparkSession, data_dir: str, feature: Feature = Feature()) -> DataFrame:
+def basket_window_summary(spark: SparkSession, data: str | Shop, feature: Feature = Feature()) -> DataFrame:
     """The size of the campaign window: paid lines, orders, bottles and wine revenue."""
-    return baskets.window_summary(Shop(spark, data_dir).paid_lines(feature.window))
+    return baskets.window_summary(Shop.of(spark, data).paid_lines(feature.window))
 
 
-def magnum_product_table(spark: SparkSession, data_dir: str, feature: Feature = Feature()) -> DataFrame:
+def magnum_product_table(spark: SparkSession, data: str | Shop, feature: Feature = Feature()) -> DataFrame:
     """Every magnum sold in the window, so that the featured set can be audited."""
-    return baskets.magnum_products(_magnums(Shop(spark, data_dir), feature))
+    return baskets.magnum_products(_magnums(Shop.of(spark, data), feature))
 
 
-def magnum_vintage_breakdown(spark: SparkSession, data_dir: str, feature: Feature = Feature()) -> DataFrame:
+def magnum_vintage_breakdown(spark: SparkSession, data: str | Shop, feature: Feature = Feature()) -> DataFrame:
     """Magnum sales in the window by effective vintage, with an overall row."""
-    return baskets.vintage_breakdown(_wine(Shop(spark, data_dir), feature))
+    return baskets.vintage_breakdown(_wine(Shop.of(spark, data), feature))
 
 
-def featured_order_baskets(spark: SparkSession, data_dir: str, feature: Feature = Feature()) -> DataFrame:
+def featured_order_baskets(spark: SparkSession, data: str | Shop, feature: Feature = Feature()) -> DataFrame:
     """Each order with a featured magnum: its depth, attached wine and order details."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     lines, _ = baskets.featured_set(_wine(shop, feature), feature.vintage)
     measures = ("featured_units", "magnum_units", "basket_cents", "attach_cents")
     per_order = baskets.order_baskets(lines).select("order_id", *measures)
     return baskets.featured_orders(per_order, shop.orders(), keep_orphans=True)
 
 
-def featured_basket_lines(spark: SparkSession, data_dir: str, feature: Feature = Feature()) -> DataFrame:
+def featured_basket_lines(spark: SparkSession, data: str | Shop, feature: Feature = Feature()) -> DataFrame:
     """Every wine line in an order with a featured magnum, marked as featured or attached, for audit."""
-    lines, _ = baskets.featured_set(_wine(Shop(spark, data_dir), feature), feature.vintage)
+    lines, _ = baskets.featured_set(_wine(Shop.of(spark, data), feature), feature.vintage)
     sold = ("order_id", "sku", "product_title", "quantity", "price_total_cents")
     return baskets.basket_lines(lines).select(*sold, "is_magnum", "is_featured", "is_attached")
 
 
-def top_attached_products(spark: SparkSession, data_dir: str, feature: Feature = Feature()) -> DataFrame:
+def top_attached_products(spark: SparkSession, data: str | Shop, feature: Feature = Feature()) -> DataFrame:
     """The other wines most bought together with the featured magnums."""
-    lines, _ = baskets.featured_set(_wine(Shop(spark, data_dir), feature), feature.vintage)
+    lines, _ = baskets.featured_set(_wine(Shop.of(spark, data), feature), feature.vintage)
     return baskets.top_products(baskets.attached_lines(lines), TOP_ATTACHED)
 
 
-def top_wine_sellers(spark: SparkSession, data_dir: str, feature: Feature = Feature()) -> DataFrame:
+def top_wine_sellers(spark: SparkSession, data: str | Shop, feature: Feature = Feature()) -> DataFrame:
     """The best-selling wines of all formats in the window."""
-    return baskets.top_products(_wine(Shop(spark, data_dir), feature), TOP_SELLERS)
+    return baskets.top_products(_wine(Shop.of(spark, data), feature), TOP_SELLERS)
 
 
-def featured_depth_distribution(spark: SparkSession, data_dir: str, feature: Feature = Feature()) -> DataFrame:
+def featured_depth_distribution(spark: SparkSession, data: str | Shop, feature: Feature = Feature()) -> DataFrame:
     """How many featured magnums orders took."""
-    return baskets.depth_distribution(_magnums(Shop(spark, data_dir), feature))
+    return baskets.depth_distribution(_magnums(Shop.of(spark, data), feature))
 
 
-def featured_by_channel(spark: SparkSession, data_dir: str, feature: Feature = Feature()) -> DataFrame:
+def featured_by_channel(spark: SparkSession, data: str | Shop, feature: Feature = Feature()) -> DataFrame:
     """Featured orders, their magnums and their whole value by sales channel."""
-    return baskets.featured_by_channel(_featured_orders(Shop(spark, data_dir), feature))
+    return baskets.featured_by_channel(_featured_orders(Shop.of(spark, data), feature))
 
 
-def featured_by_day(spark: SparkSession, data_dir: str, feature: Feature = Feature()) -> DataFrame:
+def featured_by_day(spark: SparkSession, data: str | Shop, feature: Feature = Feature()) -> DataFrame:
     """Featured magnum sales per local day."""
-    return baskets.featured_by_day(_magnums(Shop(spark, data_dir), feature), feature.utc_offset)
+    return baskets.featured_by_day(_magnums(Shop.of(spark, data), feature), feature.utc_offset)
 
 
-def featured_discount_codes(spark: SparkSession, data_dir: str, feature: Feature = Feature()) -> DataFrame:
+def featured_discount_codes(spark: SparkSession, data: str | Shop, feature: Feature = Feature()) -> DataFrame:
     """The discount codes most used on orders with a featured magnum."""
-    return baskets.top_discount_codes(_featured_orders(Shop(spark, data_dir), feature))
+    return baskets.top_discount_codes(_featured_orders(Shop.of(spark, data), feature))
 
 
-def vintage_attach_sweep(spark: SparkSession, data_dir: str, utc_offset: int = SHOP_UTC_OFFSET) -> DataFrame:
+def vintage_attach_sweep(spark: SparkSession, data: str | Shop, utc_offset: int = SHOP_UTC_OFFSET) -> DataFrame:
     """The featured analysis for every vintage and month, to choose what to feature next."""
-    return baskets.vintage_attach_sweep(Shop(spark, data_dir).paid_lines(), utc_offset)
+    return baskets.vintage_attach_sweep(Shop.of(spark, data).paid_lines(), utc_offset)
 
 
-def basket_attach_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_attach_rules(spark: SparkSession, data: str | Shop) -> DataFrame:
     """For every wine, the other wines that ride along with it over the whole history."""
-    return affinity.attach_rules(Shop(spark, data_dir).paid_lines())
+    return affinity.attach_rules(Shop.of(spark, data).paid_lines())
 
 
-def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_identity_groups(spark: SparkSession, data: str | Shop) -> DataFrame:
     """The SKUs that are one wine under changed codes and titles."""
-    return graphs.product_identity_groups(Shop(spark, data_dir).paid_lines())
+    return graphs.product_identity_groups(Shop.of(spark, data).paid_lines())
 
 
 def _wine(shop: Shop, feature: Feature) -> DataFrame:

@@ -17,14 +17,14 @@ from cellarbook.sources.snapshots import read_snapshots
 from cellarbook.sources.versions import clean_versions
 
 
-def audience_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_directory(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Store the audience map and return each customer's membership and effective audience."""
-    return store_audience_directory(Shop(spark, data_dir), scratch_path(spark, "audiences")).read("directory")
+    return store_audience_directory(Shop.of(spark, data), scratch_path(spark, "audiences")).read("directory")
 
 
-def campaign_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_lines(spark: SparkSession, data: str | Shop) -> DataFrame:
     """The lines of current orders that count towards each campaign, with the buyer's audience."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return audiences.assign_audience(_current_campaign_lines(shop), _directory(shop)).select(
         "campaign_id",
         "order_id",
@@ -39,73 +39,73 @@ def campaign_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def campaign_actuals_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_actuals_publish(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Publish each campaign's actuals from the landed pages and return them as published."""
-    return publish_actuals(Shop(spark, data_dir), scratch_path(spark, "actuals"))
+    return publish_actuals(Shop.of(spark, data), scratch_path(spark, "actuals"))
 
 
-def campaign_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_dashboard(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Build the dashboard's tables and return the four headline figures against goal."""
-    return build_dashboard(Shop(spark, data_dir), scratch_path(spark, "dashboard")).read("headline")
+    return build_dashboard(Shop.of(spark, data), scratch_path(spark, "dashboard")).read("headline")
 
 
-def pages_to_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def pages_to_dashboard(spark: SparkSession, data: str | Shop, as_of: datetime = AS_OF) -> DataFrame:
     """Publish actuals from the landed pages, build the dashboard on them, and return its headline."""
     folder = scratch_path(spark, "campaigns")
-    publish_actuals(Shop(spark, data_dir), f"{folder}/actuals", generated_at=as_of)
+    publish_actuals(Shop.of(spark, data), f"{folder}/actuals", generated_at=as_of)
     snapshots = read_snapshots(Shelf(spark, f"{folder}/actuals").latest())
-    return build_dashboard(Shop(spark, data_dir, board_snapshots=snapshots), f"{folder}/dashboard").read("headline")
+    return build_dashboard(Shop.of(spark, data, board_snapshots=snapshots), f"{folder}/dashboard").read("headline")
 
 
-def audience_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_scorecard(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Each audience's latest published actuals beside its goals."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return goals.audience_scorecard(_shown(shop, "audiences"), shop.table("campaign_goals"))
 
 
-def sku_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_scorecard(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Each bundle's latest published units and revenue beside its goal."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return goals.sku_scorecard(_shown(shop, "sku"), shop.table("campaign_goals"))
 
 
-def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_scorecard(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Each channel's latest published orders and revenue beside its goals."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return goals.channel_scorecard(_shown(shop, "channel"), shop.table("campaign_goals"))
 
 
-def daily_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_pace(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Each campaign day's published revenue against the even pace that would reach the goal."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return goals.daily_pace(_shown(shop, "daily"), shop.table("campaign_goals"), shop.table("campaign_days"))
 
 
-def campaign_goal_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_goal_tracker(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Each campaign's running revenue in the exports against the share of its goal due so far."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     campaigns = shop.table("campaigns")
-    lines = actuals.campaign_lines(shop.paid_lines(), campaigns)
+    lines = actuals.campaign_lines(shop.offered_lines(), campaigns)
     return goals.goal_tracker(lines, campaigns, shop.table("campaign_goals"), shop.table("campaign_days"))
 
 
-def campaign_audience_sku_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_audience_sku_mix(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Which audience bought which bundle in every campaign, from the exports."""
-    shop = Shop(spark, data_dir)
-    return actuals.audience_sku_mix(shop.orders(), shop.paid_lines(), shop.table("campaigns"), _directory(shop))
+    shop = Shop.of(spark, data)
+    return actuals.audience_sku_mix(shop.orders(), shop.offered_lines(), shop.table("campaigns"), _directory(shop))
 
 
-def approx_campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_campaign_overlap(spark: SparkSession, data: str | Shop) -> DataFrame:
     """About how many buyers each two campaigns share, to see whether offers reach new people."""
-    return sketches.campaign_overlap(_current_campaign_lines(Shop(spark, data_dir)))
+    return sketches.campaign_overlap(_current_campaign_lines(Shop.of(spark, data)))
 
 
 def _directory(shop: Shop) -> DataFrame:
-    return audiences.audience_directory(shop.spread("audience_files"))
+    return audiences.audience_directory(shop.table("audience_files"))
 
 
 def _shown(shop: Shop, section: str) -> DataFrame:
-    return goals.shown_sections(shop.spread("board_snapshots"), [section])
+    return goals.shown_sections(shop.table("board_snapshots"), [section])
 
 
 def _current_campaign_lines(shop: Shop) -> DataFrame:

@@ -19,71 +19,72 @@ PROMOTION_LAUNCH = Promotion().current.start
 CAMPAIGN_LAUNCH = midnight(date(2026, 7, 14), SHOP_UTC_OFFSET)
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, data: str | Shop) -> DataFrame:
     """About how many customers bought per month and channel, from stored, mergeable sketches."""
-    edition = store_buyer_sketches(Shop(spark, data_dir), scratch_path(spark, "buyers"))
+    edition = store_buyer_sketches(Shop.of(spark, data), scratch_path(spark, "buyers"))
     return sketches.distinct_buyers(edition.read("sketches"))
 
 
-def approx_shipping_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_shipping_quantiles(spark: SparkSession, data: str | Shop) -> DataFrame:
     """The spread of full-freight charges per season and shipment size."""
-    return sketches.shipping_quantiles(Shop(spark, data_dir).shipments())
+    return sketches.shipping_quantiles(Shop.of(spark, data).shipments())
 
 
-def approx_frequent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_codes(spark: SparkSession, data: str | Shop) -> DataFrame:
     """The heavily used discount codes among a long tail of single-use ones."""
-    return sketches.frequent_codes(Shop(spark, data_dir).paid_orders())
+    return sketches.frequent_codes(Shop.of(spark, data).paid_orders())
 
 
-def promo_lift_interval(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def promo_lift_interval(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """A 95% interval around the promotion's incremental revenue."""
-    compared = Shop(spark, data_dir).shipments(promotion.current, promotion.prior)
+    compared = Shop.of(spark, data).shipments(promotion.current, promotion.prior)
     return lift.lift_interval(compared, promotion)
 
 
 def case_revenue_counterfactual(
-    spark: SparkSession, data_dir: str, promotion: Promotion = Promotion(), holdout_months: int = 2
+    spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion(), holdout_months: int = 2
 ) -> DataFrame:
     """Daily case revenue beside what cases would have earned without the promotion."""
-    shipped = Shop(spark, data_dir).shipments(Period(end=promotion.current.end))
+    shipped = Shop.of(spark, data).shipments(Period(end=promotion.current.end))
     return lift.case_revenue_counterfactual(shipped, promotion, add_months(promotion.start, -holdout_months))
 
 
-def promo_customer_uplift(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def promo_customer_uplift(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """Which customers buy cases because of one-dollar shipping, so that it can be aimed at them."""
-    shop = Shop(spark, data_dir)
-    directory = audience_directory(shop.spread("audience_files"))
+    shop = Shop.of(spark, data)
+    directory = audience_directory(shop.table("audience_files"))
     return lift.customer_uplift(shop.shipments(), directory, promotion)
 
 
-def additive_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
+def additive_rate_card(spark: SparkSession, data: str | Shop) -> DataFrame:
     """A full rate card: a base per season and size plus a surcharge per destination."""
-    return shipping.additive_rate_card(Shop(spark, data_dir).shipments())
+    return shipping.additive_rate_card(Shop.of(spark, data).shipments())
 
 
-def shipping_rate_model(spark: SparkSession, data_dir: str, cutoff: datetime = PROMOTION_LAUNCH) -> DataFrame:
+def shipping_rate_model(spark: SparkSession, data: str | Shop, cutoff: datetime = PROMOTION_LAUNCH) -> DataFrame:
     """What each shipment since the cutoff would have been billed at the earlier rates."""
-    return shipping.predict_shipping(Shop(spark, data_dir).shipments(), cutoff)
+    return shipping.predict_shipping(Shop.of(spark, data).shipments(), cutoff)
 
 
-def campaign_response_model(spark: SparkSession, data_dir: str, cutoff: datetime = CAMPAIGN_LAUNCH) -> DataFrame:
+def campaign_response_model(spark: SparkSession, data: str | Shop, cutoff: datetime = CAMPAIGN_LAUNCH) -> DataFrame:
     """Each known customer's chance of buying in the campaigns from the cutoff on."""
-    shop = Shop(spark, data_dir)
-    directory = audience_directory(shop.spread("audience_files"))
-    return customers.response_scores(shop.paid_orders(), shop.paid_lines(), shop.table("campaigns"), directory, cutoff)
+    shop = Shop.of(spark, data)
+    directory = audience_directory(shop.table("audience_files"))
+    orders, lines = shop.paid_orders(), shop.offered_lines()
+    return customers.response_scores(orders, lines, shop.table("campaigns"), directory, cutoff)
 
 
-def customer_audience_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_audience_clusters(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Seven audiences learned from buying behaviour, as an alternative to the hand-made map."""
-    return customers.audience_clusters(Shop(spark, data_dir).facts())
+    return customers.audience_clusters(Shop.of(spark, data).facts())
 
 
-def attach_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = PROMOTION_LAUNCH) -> DataFrame:
+def attach_recommendations(spark: SparkSession, data: str | Shop, cutoff: datetime = PROMOTION_LAUNCH) -> DataFrame:
     """Five wines that each customer had not bought by the cutoff, to offer beside a feature."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return recommendations.recommend_wines(shop.paid_orders(), shop.paid_lines(Period(end=cutoff)))
 
 
-def item_type_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = PROMOTION_LAUNCH) -> DataFrame:
+def item_type_classifier(spark: SparkSession, data: str | Shop, cutoff: datetime = PROMOTION_LAUNCH) -> DataFrame:
     """Each title's learned item type, to fill blank types and expose mistakes of the keyword rule."""
-    return item_types.predict_item_types(Shop(spark, data_dir).lines(), cutoff)
+    return item_types.predict_item_types(Shop.of(spark, data).lines(), cutoff)

@@ -9,15 +9,15 @@ from cellarbook.settings import Promotion, SendPlan
 from cellarbook.sources.shop import Shop
 
 
-def line_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_classification(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Every line tagged as wine or not and magnum or not, with its effective vintage."""
-    tagged = facts.classify_lines(Shop(spark, data_dir).lines())
+    tagged = facts.classify_lines(Shop.of(spark, data).lines())
     return tagged.select("order_id", "line_item_id", "sku", "is_wine", "is_magnum", "effective_vintage")
 
 
-def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_facts(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Every paid order with its bottles, wine revenue, size, season and promotion flags."""
-    paid = Shop(spark, data_dir).facts()
+    paid = Shop.of(spark, data).facts()
     return paid.select(
         "order_id",
         "channel",
@@ -36,7 +36,7 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_calendar_tags(
-    spark: SparkSession, data_dir: str, promotion: Promotion = Promotion(), plan: SendPlan = SendPlan()
+    spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion(), plan: SendPlan = SendPlan()
 ) -> DataFrame:
     """Every paid order with its local clock values and the analysis periods that it is in."""
     periods = {
@@ -46,5 +46,5 @@ def order_calendar_tags(
         "trend": promotion.trend,
         "recent": plan.recent,
     }
-    paid = facts.paid_only(Shop(spark, data_dir).paid_orders()).select("order_id", "paid_at")
+    paid = facts.paid_only(Shop.of(spark, data).paid_orders()).select("order_id", "paid_at")
     return facts.tag_periods(facts.local_calendar(paid, plan.utc_offset), periods)

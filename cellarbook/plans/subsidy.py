@@ -2,65 +2,75 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.jobs.subsidy_report import write_subsidy_report
 from cellarbook.operators import rates, subsidy
 from cellarbook.operators.facts import shipment_tally
 from cellarbook.session import materialize, scratch_path
-from cellarbook.settings import Promotion
+from cellarbook.settings import Period, Promotion, add_months
 from cellarbook.sources.shop import Shop
 
 
-def shipping_subsidy_report(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def shipping_subsidy_report(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """Write the subsidy report and return both periods in total, by band and by channel."""
-    edition = write_subsidy_report(Shop(spark, data_dir), promotion, scratch_path(spark, "subsidy"), allow_empty=True)
+    edition = write_subsidy_report(Shop.of(spark, data), promotion, scratch_path(spark, "subsidy"), allow_empty=True)
     return edition.read("summary")
 
 
-def modal_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
+def modal_rate_card(spark: SparkSession, data: str | Shop) -> DataFrame:
     """The standard shipping rates, recovered from the most frequent full-freight charges."""
-    return rates.modal_rate_card(rates.charge_tally(Shop(spark, data_dir).shipments()))
+    return rates.modal_rate_card(rates.charge_tally(Shop.of(spark, data).shipments()))
 
 
-def rate_card_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_card_by_season(spark: SparkSession, data: str | Shop) -> DataFrame:
     """The winter and summer rates side by side for each shipment size."""
-    return rates.rate_card_by_season(modal_rate_card(spark, data_dir))
+    return rates.rate_card_by_season(modal_rate_card(spark, data))
 
 
-def rate_card_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_card_fit(spark: SparkSession, data: str | Shop) -> DataFrame:
     """How well the recovered rates match what was charged, and how much subsidy rests on each grain."""
-    return subsidy.rate_card_fit(*_tally_and_card(spark, data_dir, Promotion()))
+    return subsidy.rate_card_fit(*_tally_and_card(spark, data, Promotion()))
 
 
-def rate_stability(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def rate_stability(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """Whether the charges for small summer shipments moved between the two years."""
-    return rates.rate_stability(shipment_tally(Shop(spark, data_dir).shipments(), promotion), promotion.start.year)
+    shop, year = Shop.of(spark, data), promotion.start.year
+    summers = _both_years(year, min(shop.rules.summer_months), max(shop.rules.summer_months))
+    return rates.rate_stability(shipment_tally(shop.shipments(*summers), promotion), year)
 
 
-def rate_drift_by_cell(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def rate_drift_by_cell(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """The cells of the rate card with their standard rate in each of the two years."""
-    return rates.rate_drift_by_cell(shipment_tally(Shop(spark, data_dir).shipments(), promotion), promotion.start.year)
+    shipped = Shop.of(spark, data).shipments(*_both_years(promotion.start.year, 1, 12))
+    return rates.rate_drift_by_cell(shipment_tally(shipped, promotion), promotion.start.year)
 
 
-def order_subsidy_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_subsidy_bands(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Every shipped order at the standard rate, with its subsidy and discount band."""
     columns = ("order_id", "season", "bucket", "state", "shipping_cents")
-    shipped = materialize(Shop(spark, data_dir).shipments().select(*columns, "is_above_promo", "is_full_freight"))
+    shipped = materialize(Shop.of(spark, data).shipments().select(*columns, "is_above_promo", "is_full_freight"))
     priced = subsidy.subsidy_bands(shipped, materialize(rates.modal_rate_card(rates.charge_tally(shipped))))
     return priced.select(*columns, "expected_cents", "rate_grain", "subsidy_cents", "band")
 
 
-def subsidy_year_over_year(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def subsidy_year_over_year(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """The subsidy and cost recovery against the same days a year earlier."""
-    return subsidy.subsidy_year_over_year(subsidy.subsidy_summary(*_tally_and_card(spark, data_dir, promotion)))
+    return subsidy.subsidy_year_over_year(subsidy.subsidy_summary(*_tally_and_card(spark, data, promotion)))
 
 
-def subsidy_monthly_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def subsidy_monthly_ledger(spark: SparkSession, data: str | Shop) -> DataFrame:
     """The subsidy over the whole history by month, channel and destination, with subtotals."""
-    return subsidy.subsidy_ledger(*_tally_and_card(spark, data_dir, Promotion()))
+    return subsidy.subsidy_ledger(*_tally_and_card(spark, data, Promotion()))
 
 
-def _tally_and_card(spark: SparkSession, data_dir: str, promotion: Promotion) -> tuple[DataFrame, DataFrame]:
-    tally = materialize(shipment_tally(Shop(spark, data_dir).shipments(), promotion))
+def _tally_and_card(spark: SparkSession, data: str | Shop, promotion: Promotion) -> tuple[DataFrame, DataFrame]:
+    tally = materialize(shipment_tally(Shop.of(spark, data).shipments(), promotion))
     return tally, materialize(rates.modal_rate_card(tally))
+
+
+def _both_years(year: int, first_month: int, last_month: int) -> list[Period]:
+    starts = (date(each, first_month, 1) for each in (year - 1, year))
+    return [Period.of_days(start, add_months(start, last_month - first_month + 1)) for start in starts]

@@ -12,40 +12,40 @@ from cellarbook.settings import SendPlan
 from cellarbook.sources.shop import Shop
 
 
-def send_time_report(spark: SparkSession, data_dir: str, plan: SendPlan = SendPlan()) -> DataFrame:
+def send_time_report(spark: SparkSession, data: str | Shop, plan: SendPlan = SendPlan()) -> DataFrame:
     """Write the send-time report and return each segment's best hours and their reach."""
-    return write_send_time_report(Shop(spark, data_dir), plan, scratch_path(spark, "send-time")).read("windows")
+    return write_send_time_report(Shop.of(spark, data), plan, scratch_path(spark, "send-time")).read("windows")
 
 
-def channel_mix(spark: SparkSession, data_dir: str, plan: SendPlan = SendPlan()) -> DataFrame:
+def channel_mix(spark: SparkSession, data: str | Shop, plan: SendPlan = SendPlan()) -> DataFrame:
     """Paid orders and their date range by channel, and how many are self-serve."""
-    return timing.channel_mix(Shop(spark, data_dir).paid_orders(), plan.utc_offset)
+    return timing.channel_mix(Shop.of(spark, data).paid_orders(), plan.utc_offset)
 
 
-def hour_profile(spark: SparkSession, data_dir: str, plan: SendPlan = SendPlan()) -> DataFrame:
+def hour_profile(spark: SparkSession, data: str | Shop, plan: SendPlan = SendPlan()) -> DataFrame:
     """Orders and wine revenue by hour of day for six overlapping self-serve segments."""
-    return timing.hour_profile(Shop(spark, data_dir).facts(), plan)
+    return timing.hour_profile(Shop.of(spark, data).facts(), plan)
 
 
-def zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_share(spark: SparkSession, data: str | Shop) -> DataFrame:
     """The time zones that self-serve orders ship to."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return timing.zone_share(shop.paid_orders(), shop.zones())
 
 
-def quiet_hours_reach(spark: SparkSession, data_dir: str, plan: SendPlan = SendPlan()) -> DataFrame:
+def quiet_hours_reach(spark: SparkSession, data: str | Shop, plan: SendPlan = SendPlan()) -> DataFrame:
     """For each send hour, the share of the list that it reaches outside quiet hours."""
-    return timing.quiet_hours_reach(zone_share(spark, data_dir), plan.utc_offset)
+    return timing.quiet_hours_reach(zone_share(spark, data), plan.utc_offset)
 
 
-def send_window_by_zone(spark: SparkSession, data_dir: str, plan: SendPlan = SendPlan()) -> DataFrame:
+def send_window_by_zone(spark: SparkSession, data: str | Shop, plan: SendPlan = SendPlan()) -> DataFrame:
     """The best allowed three hours for each time zone and weekday, on the recipients' clock."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return timing.send_window_by_zone(shop.paid_orders(), shop.zones(), plan.utc_offset)
 
 
-def customer_send_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_send_schedule(spark: SparkSession, data: str | Shop) -> DataFrame:
     """An audience, a time zone and an allowed send hour for each reachable customer."""
-    shop = Shop(spark, data_dir)
-    directory = audience_directory(shop.spread("audience_files"))
+    shop = Shop.of(spark, data)
+    directory = audience_directory(shop.table("audience_files"))
     return timing.customer_send_schedule(shop.paid_orders(), shop.zones(), directory)

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,10 +19,11 @@ from cellarbook.files import Folder
 
 T = TypeVar("T")
 
-# Settings that the jobs rely on. They are applied to any session that has not chosen otherwise.
-SQL_DEFAULTS = {
-    # A repeated JSON key keeps its last value instead of making the whole document unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+# A repeated JSON key keeps its last value instead of making the whole document unreadable.
+JSON_RULES = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# Settings that make the jobs faster and change no result.
+TUNING = {
     # Split a hot join key even when the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The rows of one key compress well, so they are a lot of work long before they are many bytes.
@@ -52,17 +54,25 @@ SESSION_DEFAULTS = {
 }
 
 _scratch_roots: dict[str, str] = {}
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("cellarbook").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return prepare((builder.master(master) if master else builder).getOrCreate())
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    allow_repeated_json_keys(spark)
+    return tune(spark)
+
+
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Apply the `JSON_RULES`, which Spark takes from the session only. No other setting is ever left changed."""
+    _set_unset(spark, JSON_RULES)
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Give a session the `SQL_DEFAULTS` and `BROADCAST_LIMITS` that it has not set itself."""
-    _set_unset(spark, SQL_DEFAULTS)
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session the `TUNING` and `BROADCAST_LIMITS` that it has not set itself, as `get_session` does."""
+    _set_unset(spark, TUNING)
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
         _set_unset(spark, BROADCAST_LIMITS)
     return spark
@@ -93,6 +103,10 @@ def is_local(spark: SparkSession) -> bool:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path under `spark.checkpoint.dir` whose content lasts until the application ends."""
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_local(spark):
@@ -100,7 +114,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         shared = tempfile.gettempdir()
     if shared not in _scratch_roots:
         _scratch_roots[shared] = Folder(spark, shared).make_temporary("cellarbook")
-    return f"{_scratch_roots[shared]}/{label}-{uuid.uuid4().hex}"
+    return _scratch_roots[shared]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -109,9 +123,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     Several consumers then share one pass over the source, the table outlives any executor, and
     the planner sees its true size when it decides whether to broadcast it.
     """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    scratch = Folder(rows.sparkSession, _scratch_root(rows.sparkSession))
+    name = scratch.make_subfolder("table")
+    rows.write.parquet(path := f"{scratch.path}/{name}/rows")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _removers[table] = partial(scratch.remove_made, name)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the scratch space of tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        _removers.pop(table)()
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

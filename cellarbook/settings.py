@@ -43,6 +43,11 @@ class Period:
     def __str__(self) -> str:
         return "/".join(bound.isoformat() if bound else ".." for bound in (self.start, self.end))
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """The period that prints as `text`."""
+        return cls(*(None if bound == ".." else datetime.fromisoformat(bound) for bound in text.split("/")))
+
     @classmethod
     def of_days(cls, start: date, end: date, utc_offset: int = 0) -> Period:
         """From midnight on `start` to midnight on `end`, on a clock `utc_offset` hours from UTC."""

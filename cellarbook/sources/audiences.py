@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.documents import ANY_OBJECT, read_document
 from cellarbook.functions.text import or_blank
 from cellarbook.operators.relational import computed_once
-from cellarbook.session import prepare
+from cellarbook.session import allow_repeated_json_keys
 
 
 def audience_mentions(files: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def audience_mentions(files: DataFrame) -> DataFrame:
     `assigned` is the audience that the file gives the customer, with JSON null as blank. It is
     null where the file lists the customer as a member.
     """
-    prepare(files.sparkSession)
+    allow_repeated_json_keys(files.sparkSession)
     document = read_document(F.col("body"), "struct<cust2aud: map<string, string>, members: array<string>>")
     assignments = F.transform(
         F.map_entries("document.cust2aud"),
@@ -34,6 +34,6 @@ def audience_mentions(files: DataFrame) -> DataFrame:
 
 def unreadable_documents(rows: DataFrame) -> DataFrame:
     """The rows whose `body` is not a JSON object."""
-    prepare(rows.sparkSession)
+    allow_repeated_json_keys(rows.sparkSession)
     marked = rows.withColumn("is_unreadable", read_document(F.col("body"), ANY_OBJECT).isNull())
     return computed_once(marked, "is_unreadable").where("is_unreadable").drop("is_unreadable")

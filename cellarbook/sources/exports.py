@@ -136,8 +136,15 @@ def coerce_types(text: DataFrame, layout: Layout, periods: Sequence[Period] = ()
     """
     if not periods:
         return text.select(*_typed_columns(layout))
-    near = text.where(reduce(or_, (may_be_within(F.col("order_paid_date"), period) for period in periods)))
-    return in_periods(computed_once(near.select(*_typed_columns(layout)), "paid_at"), periods)
+    near = around_periods(text, periods).select(*_typed_columns(layout))
+    return in_periods(computed_once(near, "paid_at"), periods)
+
+
+def around_periods(export: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """The rows of an export in either form that may be paid in one of `periods`, found without parsing a time."""
+    if "paid_at" in export.columns:
+        return in_periods(export, periods)
+    return export.where(reduce(or_, (may_be_within(F.col("order_paid_date"), period) for period in periods)))
 
 
 def in_periods(typed: DataFrame, periods: Sequence[Period]) -> DataFrame:

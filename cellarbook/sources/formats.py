@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellarbook.files import Folder
 from cellarbook.sources.exports import LINES, ORDERS, read_export_csv
 from cellarbook.sources.shop import SCHEMAS
 
@@ -30,6 +31,13 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return declared.json(path, mode="FAILFAST") if ending == "json" else declared.parquet(path)
 
 
+def read_export_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Both exports, as tables for a `Shop`, from `orders.csv` and either `order_items.csv` or `lines.csv`."""
+    lines = "order_items" if Folder(spark, f"{folder}/order_items.csv").exists() else LINES.name
+    files = {"export_orders": ORDERS.name, "export_lines": lines}
+    return {table: read_export_csv(spark, f"{folder}/{name}.csv", _EXPORTS[table]) for table, name in files.items()}
+
+
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     """Saved responses of the order service, one per file, as the table `order_pages`.
 

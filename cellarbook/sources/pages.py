@@ -25,7 +25,7 @@ from cellarbook.functions.documents import (
 )
 from cellarbook.functions.numbers import or_zero, parse_units, sum_over
 from cellarbook.functions.text import or_blank, stripped
-from cellarbook.session import prepare
+from cellarbook.session import allow_repeated_json_keys
 from cellarbook.sources.exports import LINES, ORDERS
 
 LOADED, HTTP_ERROR, BAD_BODY = "loaded", "http_error", "bad_body"
@@ -61,7 +61,7 @@ def parse_pages(pages: DataFrame, order_type: str) -> DataFrame:
     A page is *good*, with outcome `loaded`, if its status is 200 and its body is a JSON object. It
     lists its orders under `orders` or, if that is missing or empty, in its first list.
     """
-    prepare(pages.sparkSession)
+    allow_repeated_json_keys(pages.sparkSession)
     page, columns = _page_columns(order_type)
     return pages.withColumn("page", page).withColumns(columns).drop("page")
 

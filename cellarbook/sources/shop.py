@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellarbook.files import Folder
-from cellarbook.functions.wine import IS_PAID
+from cellarbook.functions.wine import IS_PAID, is_shipped
+from cellarbook.operators.actuals import campaign_scope
 from cellarbook.operators.facts import order_facts
-from cellarbook.session import prepare
+from cellarbook.operators.relational import sifted
 from cellarbook.settings import Period, Rules
-from cellarbook.sources.exports import LINES, ORDERS, Layout, coerce_types, in_periods
+from cellarbook.sources.exports import LINES, ORDERS, Layout, around_periods, coerce_types, in_periods
 from cellarbook.sources.zones import us_summer_zones
 
 SCHEMAS = {
@@ -33,17 +33,17 @@ SCHEMAS = {
     ),
     "campaign_days": "campaign_id bigint, local_date date, day_label string, note string",
     "state_zones": "state_code string, utc_offset int, zone_name string",
+    "trial_offers": "offer_id bigint, customer_id string, offered boolean, is_test boolean",
+    "trial_orders": (
+        "order_key bigint, customer_id string, payment_status string, paid_at timestamp, ship_to_state_code string, "
+        "shipping_cents bigint, "
+        "order_items array<struct<sku: string, product_title: string, quantity: bigint, price_cents: bigint>>"
+    ),
 }
 
 # A derived table that can be given to a shop so that it need not be computed again.
 ORDER_FACTS = "order_facts"
 
-# Spark gives a task at least this many stored bytes, so a smaller table is read by a single task.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
-# This much compressed JSON or text is enough parsing for one task.
-_SPREAD_BYTES_PER_TASK = 2**18
-
 
 class Shop:
     """One shop's data: a folder with a Parquet file or folder `<name>.parquet` per table.
@@ -58,13 +58,22 @@ class Shop:
     ) -> None:
         if unknown := sorted(tables.keys() - SCHEMAS.keys() - {ORDER_FACTS}):
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
-        self.spark = prepare(spark)
+        self.spark = spark
         self.rules = rules
         self._folder = folder
         self._given = tables
 
+    @classmethod
+    def of(cls, spark: SparkSession, data: str | Shop, **tables: DataFrame) -> Shop:
+        """The shop in a folder or a shop that is open already, with any `tables` in place of its own."""
+        if isinstance(data, Shop):
+            return cls(spark, data._folder, data.rules, **{**data._given, **tables})
+        return cls(spark, data, **tables)
+
     def path(self, name: str) -> str:
         """Where a table is stored."""
+        if name in self._given:
+            raise ValueError(f"the table {name} must be read from the data folder here")
         if self._folder is None:
             raise ValueError(f"the table {name} is needed, but no data folder was given")
         return f"{self._folder}/{name}.parquet"
@@ -79,13 +88,6 @@ class Shop:
         """A value that changes when a stored table does. One given as a DataFrame never changes."""
         return () if name in self._given else Folder(self.spark, self.path(name)).stamp()
 
-    def spread(self, name: str) -> DataFrame:
-        """A table for costly work such as parsing, over more tasks if it is too small to split by itself."""
-        rows, size, cores = self.table(name), self._size(name), self.spark.sparkContext.defaultParallelism
-        if 2 * _SPREAD_BYTES_PER_TASK <= size < cores * _SMALLEST_SPLIT_BYTES / 2:
-            return rows.repartition(min(cores, size // _SPREAD_BYTES_PER_TASK))
-        return rows
-
     def orders(self, *periods: Period) -> DataFrame:
         """The typed orders export, limited to rows dated in one of `periods` if any are given."""
         return _typed(self.table("export_orders"), ORDERS, periods)
@@ -104,16 +106,23 @@ class Shop:
         """The `lines` that are paid by their own status."""
         return _typed(self.table("export_lines").where(IS_PAID), LINES, periods)
 
+    def offered_lines(self) -> DataFrame:
+        """The `paid_lines` that may belong to a campaign. Its SKUs and dates reach the Parquet scan."""
+        period, skus = campaign_scope(self.table("campaigns"))
+        is_offered = F.col("sku").isin(skus) | (F.col("sku").isNull() & F.lit("" in skus))
+        return _typed(self.table("export_lines").where(IS_PAID).where(is_offered), LINES, (period,))
+
     def facts(self, *periods: Period) -> DataFrame:
         """The `order_facts` under the shop's rules: the stored ones if given, or else joined afresh."""
         if ORDER_FACTS in self._given:
             return in_periods(self._given[ORDER_FACTS], periods)
-        orders, lines = self.paid_orders(*periods), self.paid_lines()
-        return order_facts(orders, lines, self.rules, salt=self._size("export_orders") > _SMALLEST_SPLIT_BYTES)
+        return self._joined(periods, F.lit(True))
 
     def shipments(self, *periods: Period) -> DataFrame:
         """The `facts` of the orders that were shipped."""
-        return self.facts(*periods).where("is_shipped")
+        if ORDER_FACTS in self._given:
+            return self.facts(*periods).where("is_shipped")
+        return self._joined(periods, is_shipped("ship_to_state_code"))
 
     def zones(self) -> DataFrame:
         """The table `state_zones` or, if the shop keeps none, the zones of the United States."""
@@ -121,9 +130,13 @@ class Shop:
         is_kept = name in self._given or (self._folder is not None and Folder(self.spark, self.path(name)).exists())
         return self.table(name) if is_kept else us_summer_zones(self.spark)
 
-    def _size(self, name: str) -> float:
-        """A table's stored bytes. One given as a DataFrame may be of any size."""
-        return math.inf if name in self._given else Folder(self.spark, self.path(name)).size()
+    def _joined(self, periods: tuple[Period, ...], wanted: Column) -> DataFrame:
+        """An order's lines count whatever their date, so for some `periods` they are narrowed by order id."""
+        lines = self.paid_lines()
+        if periods:
+            near = _typed(around_periods(self.table("export_orders").where(IS_PAID), periods), ORDERS, ())
+            lines = sifted(lines, near.where(wanted).select("order_id"))
+        return order_facts(self.paid_orders(*periods).where(wanted), lines, self.rules)
 
 
 def _typed(rows: DataFrame, layout: Layout, periods: tuple[Period, ...]) -> DataFrame:

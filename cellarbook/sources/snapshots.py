@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.clock import parse_instant
 from cellarbook.functions.documents import is_object, read_document
-from cellarbook.session import prepare
+from cellarbook.session import allow_repeated_json_keys
 from cellarbook.sinks.shelf import Edition
 
 # The sections of a snapshot with their measures. All but `totals` are objects keyed by entry.
@@ -29,7 +29,7 @@ _FIGURES = "struct<txn: bigint, units: bigint, rev: bigint, aov: double, cvr: do
 
 def snapshot_sections(snapshots: DataFrame, sections: Sequence[str] = SECTIONS) -> DataFrame:
     """One row per snapshot and section that is a JSON object, with its `content` as a variant."""
-    prepare(snapshots.sparkSession)
+    allow_repeated_json_keys(snapshots.sparkSession)
     keys = ("campaign_id", "snapshot_id", "generated_at")
     document = read_document(F.col("body"), f"struct<{', '.join(f'{name}: variant' for name in sections)}>")
     parts = [F.expr(f"named_struct('section', '{name}', 'content', document.{name})") for name in sections]

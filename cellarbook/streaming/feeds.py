@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.files import Folder
-from cellarbook.session import prepare, scratch_path
+from cellarbook.session import scratch_path
 
 _REPLAY_TRIGGERS = 3
 _SMALLEST_REPLAY_FILE_BYTES = 2**18
@@ -18,7 +18,7 @@ def read_feed(spark: SparkSession, path: str, schema: str, files_per_trigger: in
     if Folder(spark, path).is_file():
         # Spark streams folders and globs only, so a file is named by a glob with one alternative.
         path = f"{path[:-1]}{{{path[-1]}}}"
-    reader = prepare(spark).readStream.schema(schema)
+    reader = spark.readStream.schema(schema)
     return (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader).parquet(path)
 
 
@@ -27,7 +27,7 @@ def replay(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     The table is streamed where it lies. Only one with too few files is first cut into more.
     """
-    reader = prepare(spark).read.schema(schema)
+    reader = spark.read.schema(schema)
     rows = reader.parquet(path)
     if len(rows.inputFiles()) < _REPLAY_TRIGGERS:
         affordable = Folder(spark, path).size() // (_REPLAY_TRIGGERS * _SMALLEST_REPLAY_FILE_BYTES)

@@ -49,6 +49,14 @@ _TYPES = {
     ),
     "campaign_days": dict(campaign_id=_LONG, local_date=pa.date32(), day_label=_TEXT, note=_TEXT),
     "state_zones": dict(state_code=_TEXT, utc_offset=pa.int32(), zone_name=_TEXT),
+    "trial_offers": dict(offer_id=_LONG, customer_id=_TEXT, offered=pa.bool_(), is_test=pa.bool_()),
+    "trial_orders": dict(
+        dict.fromkeys(["customer_id", "payment_status", "ship_to_state_code"], _TEXT),
+        order_key=_LONG,
+        paid_at=_INSTANT,
+        shipping_cents=_LONG,
+        order_items=pa.list_(_ITEM),
+    ),
 }
 
 _EASILY_ALTERED = ["", " ", "NA", "null", "all", "007", " padded ", "#first", "a,b", "é😀", "￮", "﻿marked", "\ttab"]
@@ -110,6 +118,8 @@ def messy_tables(seed: int) -> dict[str, list[Row]]:
         "campaign_goals": dice.goals(),
         "campaign_days": days,
         "state_zones": zones,
+        "trial_offers": [dice.trial_offer(number) for number in range(60)],
+        "trial_orders": dice.with_copies([dice.trial_order(number) for number in range(200)]),
     }
 
 
@@ -292,6 +302,13 @@ class _Dice(Random):
             "order_items": self.mostly([item() for _ in range(self.randrange(5))], None),
         }
 
+    def trial_offer(self, number: int) -> Row:
+        return {"offer_id": number, "customer_id": self.customer(), "offered": self.random() < 0.6, "is_test": False}
+
+    def trial_order(self, number: int) -> Row:
+        paid = self.mostly("2026-11-05", "2026-09-30 23:59:59", "2026-10-01", "2026-12-16", None, share=0.3)
+        return {**self.order_version(number), "order_key": number, "paid_at": paid and at(paid)}
+
     def audience_file(self, number: int) -> Row:
         customers = [self.customer() or "" for _ in range(8)]
         assigned = {name: self.mostly(str(self.randint(1, 7)), None, "", "VIP", "POS", share=0.4) for name in customers}
