@@ -1,112 +1,120 @@
 """Wines to offer each customer, ranked by what customers of the same taste bought.
 
-Every group of customers has one ranking. A customer's best unbought SKUs lie within its first
-`bought + count` places, so the result is exact and the work is linear in the purchases.
+Every purchase is learned from by one rule, through its order: an order's customers are summed per taste
+before they meet its SKUs. Each taste has one ranking, and a customer's best unbought SKUs lie within its
+first `bought + count` places. So an order id that many customers share costs no more than its rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarbook.functions.numbers import sums, total
+from cellarbook.functions.numbers import sums
 from cellarbook.functions.text import words
 from cellarbook.operators.facts import paid_only, paid_wine
-from cellarbook.operators.relational import lookup, number_rows, top_k
+from cellarbook.operators.relational import lookup, number_rows, salted_lookup
 from cellarbook.session import materialize, materialize_all
 
-# Tastes are told apart by this many of the commonest words in the titles.
-TASTE_WORDS = 32
-
-# An order id on more rows than this is a crowd's: a placeholder that says nothing about taste.
-CROWD_ROWS = 100
+# Weights are whole multiples of one over this, so their sums do not depend on the order of adding.
+_WHOLE = 2**24
 
 # A long ranking is walked in stretches of this many places, so that one walk spans many tasks.
 _STRETCH = 1024
 
 
-def recommend_wines(
-    orders: DataFrame, lines: DataFrame, count: int = 5, prior_customers: int = 30, crowd_rows: int = CROWD_ROWS
-) -> DataFrame:
+def recommend_wines(orders: DataFrame, lines: DataFrame, count: int = 5, prior_customers: int = 30) -> DataFrame:
     """For each known customer who bought wine, the `count` best SKUs that they have not bought.
 
-    A SKU's score is the share of the customer's group who bought it, shrunk towards its share of
-    all customers as if `prior_customers` average ones had joined the group.
-
-    The group is the customer's taste, unless they share an order id with a crowd. Then the crowd is
-    their group and its ranking leaves out that order's SKUs, so the two are never paired.
+    A SKU's score is the share of a customer's orders that hold it, averaged over the customers of one
+    taste, and shrunk towards that of all customers as if `prior_customers` average ones had joined them.
     """
-    buyers = paid_only(orders).where("customer_id != '' AND order_id != ''").select("order_id", "customer_id")
-    sold = paid_wine(lines).where("sku != '' AND order_id != ''").select("order_id", "sku", "product_title")
-    members, shared = _crowds(buyers, sold, crowd_rows)
-
-    own_orders = buyers.distinct().join(members, ["order_id", "customer_id"], "left_anti")
-    bought = sold.groupBy("order_id", "sku").count().join(own_orders, "order_id")
-    owned, products = materialize_all(
-        bought.groupBy("customer_id", "sku").agg(*sums("count")), sold.groupBy("sku", "product_title").count()
-    )
-    grouped = customer_tastes(owned, products).join(members, "customer_id", "full")
-    customers = materialize(
-        grouped.selectExpr("customer_id", "nvl(crowd, taste) AS group", f"nvl(bought, 0) + {count} AS last", "width")
+    wine = paid_wine(lines).where("sku != '' AND order_id != ''")
+    buyers, sold = materialize_all(
+        paid_only(orders).where("customer_id != '' AND order_id != ''").select("order_id", "customer_id").distinct(),
+        wine.groupBy("order_id", "sku", "product_title").count(),
     )
-
-    ranking = _group_rankings(owned, customers, shared.selectExpr("crowd AS group", "sku"), prior_customers)
-    offered = _places(customers, "customer_id").join(ranking, ["group", "place"])
-    candidates = offered.join(owned, ["customer_id", "sku"], "left_anti")
+    contents = sold.select("order_id", "sku").distinct()
+    widths = contents.groupBy("order_id").agg(F.count("*").alias("width"))
+    sharing = buyers.groupBy("order_id").agg(F.expr("count(*) > 1 AS is_shared"))
+    baskets = order_tastes(sold).join(widths, "order_id").join(sharing, "order_id")
+    placed, contents = materialize_all(salted_lookup(buyers, baskets, "order_id", "inner"), contents)
+    customers = materialize(_customers(placed, count))
+
+    members = salted_lookup(placed.drop("taste"), customers, "customer_id", "inner")
+    per_taste = members.groupBy("order_id", "taste").agg(*sums("weight"))
+    held = contents.join(per_taste, "order_id").groupBy("taste", "sku").agg(*sums("weight"))
+    ranking = _taste_rankings(materialize(held), customers, prior_customers)
+
+    # What a circle bought together is struck off its ranking once, and the rest for each customer.
+    shared = members.where("is_shared").select("circle", "order_id").distinct().join(contents, "order_id")
+    circles = customers.groupBy("taste", "circle").agg(F.expr("max(last + shared_width) AS last"))
+    walked = _places(circles, "taste", "circle").join(ranking, ["taste", "place"])
+    left = walked.join(shared, ["circle", "sku"], "left_anti")
+    menu = F.concat_ws(" ", "taste", "circle").alias("menu")
+    menus = number_rows(materialize(left.select(menu, "sku", "score")), [F.desc("score"), "sku"], by="menu")
+
+    offered = _places(customers.select("customer_id", menu, "last"), "customer_id").join(menus, ["menu", "place"])
+    own = placed.where("NOT is_shared").join(contents, "order_id")
+    candidates = offered.join(own, ["customer_id", "sku"], "left_anti")
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
     return candidates.select("customer_id", place.alias("place"), "sku", "score").where(F.col("place") <= count)
 
 
-def customer_tastes(owned: DataFrame, products: DataFrame) -> DataFrame:
-    """Each customer's `taste` and number of SKUs `bought`.
+def order_tastes(sold: DataFrame) -> DataFrame:
+    """Each order's `taste`, from the `count` of its lines per title, and the `excess` of lines that shows it.
 
-    Both tables `count` lines: `owned` per customer and SKU, and `products` per SKU and title. The
-    taste is the common title word, typically a grape or a vineyard, that the customer bought most
-    often beyond what its share of all lines would suggest. It is blank if there is no such word.
+    The taste is the title word, typically a grape or a vineyard, that the order has most often beyond
+    what the word's share of all lines would suggest. It is blank if the titles have no word.
     """
-    named = products.select("sku", "count", F.explode(words("product_title")).alias("word"))
-    shares = named.groupBy("word").agg((F.sum("count") / products.agg(F.sum("count")).scalar()).alias("share"))
-    vocabulary = {row.word: row.share for row in top_k(shares, TASTE_WORDS, "share", ["word"]).collect()}
-    skus = named.where(F.col("word").isin(*vocabulary)).groupBy("sku").agg(F.collect_set("word").alias("words"))
-
-    def leaning(word: str, share: float) -> Column:
-        excess = total("count", F.array_contains("words", word)) - share * F.sum("count")
-        return F.struct(excess.alias("excess"), F.lit(word).alias("word"))
-
-    taste = F.array_max(F.array(*(leaning(*entry) for entry in {"": 0.0, **vocabulary}.items())))["word"]
-    return lookup(owned, skus, ["sku"]).groupBy("customer_id").agg(taste.alias("taste"), F.count("*").alias("bought"))
-
-
-def _crowds(buyers: DataFrame, sold: DataFrame, crowd_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The members of crowds, each in the one whose order has the greatest `width`, and the crowds' SKUs."""
-    crowded = buyers.groupBy("order_id").count().where(F.col("count") > crowd_rows)
-    # No word starts with this sign, so a crowd cannot be mistaken for a taste.
-    crowds = materialize(crowded.selectExpr("order_id", "concat('#', order_id) AS crowd"))
-    shared = materialize(sold.join(crowds, "order_id").select("order_id", "crowd", "sku").distinct())
-    widths = shared.groupBy("order_id", "crowd").agg(F.count("*").alias("width"))
-    widest = F.max(F.struct("width", "order_id", "crowd")).alias("widest")
-    members = lookup(buyers, widths, ["order_id"], "inner").groupBy("customer_id").agg(widest)
-    return materialize(members.select("customer_id", "widest.*")), shared
-
+    # Every line has the blank word, which thus counts the lines and never has an excess.
+    word = F.explode(F.array_append(words("product_title"), "")).alias("word")
+    titles = materialize(sold.groupBy("product_title").agg(*sums("count")))
+    share = F.sum("count") / titles.agg(F.sum("count")).scalar()
+    shares = titles.select(word, "count").groupBy("word").agg(share.alias("share"))
+    named = sold.select("order_id", word, "count").groupBy("order_id", "word").agg(*sums("count"))
+    sizes = sold.groupBy("order_id").agg(F.sum("count").alias("lines"))
+    sized = lookup(named, shares, ["word"]).join(sizes, "order_id")
+    leaning = F.expr("max(struct(bigint((count - share * lines) * 1024) AS excess, word AS taste)) AS leaning")
+    return sized.groupBy("order_id").agg(leaning).select("order_id", "leaning.*")
+
+
+def _customers(placed: DataFrame, count: int) -> DataFrame:
+    """Each customer's `taste`, the `weight` of each of their orders, and how far they may have to look.
+
+    Customers who share exactly the same orders with others form a `circle`, named by 128 bits of hash.
+    """
+    marks = [F.expr(f"bit_xor(if(is_shared, xxhash64({half}, order_id), 0)) AS mark_{half}") for half in (0, 1)]
+    votes = placed.groupBy("customer_id", "taste").agg(
+        F.count("*").alias("orders"),
+        F.expr("sum(if(is_shared, width, 0)) AS shared_width"),
+        *sums("excess", "width"),
+        *marks,
+    )
+    return votes.groupBy("customer_id").agg(
+        F.expr("max(struct(excess, taste)).taste AS taste"),
+        F.expr(f"greatest({_WHOLE} DIV sum(orders), 1) AS weight"),
+        F.expr(f"sum(width - shared_width) + {count} AS last"),
+        F.expr("concat(hex(bit_xor(mark_0)), '-', hex(bit_xor(mark_1))) AS circle"),
+        *sums("shared_width"),
+    )
 
-def _group_rankings(owned: DataFrame, customers: DataFrame, excluded: DataFrame, prior_customers: int) -> DataFrame:
-    """Each group's SKUs by `score`, filled up with the overall leaders as far as any member will look."""
-    in_group = materialize(owned.join(customers, "customer_id").groupBy("group", "sku").count())
-    buyers = in_group.unionByName(excluded, allowMissingColumns=True).groupBy("sku").agg(total("count").alias("buyers"))
-    overall = materialize(number_rows(buyers, [F.desc("buyers"), "sku"]))
 
-    groups = customers.groupBy("group").agg(F.count("*").alias("size"), F.expr("max(last + nvl(width, 0)) AS last"))
-    leaders = _places(groups, "group").join(overall, "place").select("group", "sku")
-    listed = in_group.unionByName(leaders, allowMissingColumns=True).groupBy("group", "sku").agg(*sums("count"))
-    allowed = listed.join(excluded, ["group", "sku"], "left_anti")
+def _taste_rankings(held: DataFrame, customers: DataFrame, prior_customers: int) -> DataFrame:
+    """Each taste's SKUs by `score`, filled up with the overall leaders as far as any customer will look."""
+    overall = held.groupBy("sku").agg(F.sum("weight").alias("overall"))
+    overall = materialize(number_rows(overall, [F.desc("overall"), "sku"]))
+    tastes = customers.groupBy("taste").agg(F.count("*").alias("size"), F.expr("max(last + shared_width) AS last"))
+    leaders = _places(tastes, "taste").join(overall, "place").select("taste", "sku")
+    listed = held.unionByName(leaders, allowMissingColumns=True).groupBy("taste", "sku").agg(*sums("weight"))
 
-    prior = prior_customers * F.col("buyers") / customers.agg(F.count("*")).scalar()
-    score = (F.col("count") + prior) / (F.col("size") + prior_customers)
-    scored = lookup(lookup(allowed, overall, ["sku"]), groups, ["group"]).select("group", "sku", score.alias("score"))
-    return materialize(number_rows(materialize(scored), [F.desc("score"), "sku"], by="group"))
+    prior = prior_customers * (F.col("overall") / customers.agg(F.count("*")).scalar())
+    score = (F.col("weight") + prior) / (F.col("size") + prior_customers) / _WHOLE
+    scored = lookup(lookup(listed, overall, ["sku"]), tastes, ["taste"]).select("taste", "sku", score.alias("score"))
+    return number_rows(materialize(scored), [F.desc("score"), "sku"], by="taste")
 
 
-def _places(walks: DataFrame, key: str) -> DataFrame:
+def _places(walks: DataFrame, *keys: str) -> DataFrame:
     """Each row once for every `place` from 1 to its `last`."""
-    stretches = walks.withColumn("first", F.expr(f"explode(sequence(1, last, {_STRETCH}))")).repartition(key, "first")
+    stretches = walks.withColumn("first", F.expr(f"explode(sequence(1, last, {_STRETCH}))")).repartition(*keys, "first")
     return stretches.withColumn("place", F.expr(f"explode(sequence(first, least(last, first + {_STRETCH - 1})))"))

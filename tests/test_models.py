@@ -14,7 +14,7 @@ from cellarbook.operators.facts import shipment_tally
 from cellarbook.operators.promo import diff_in_diff
 from cellarbook.plans import estimates
 from cellarbook.plans.shared_sql import FACTS, IN_CURRENT, IN_PRIOR
-from tests.build import at, frame, line, shipment, shipping_shop, shop_of
+from tests.build import at, frame, line, order, shipment, shipping_shop, shop_of
 from tests.compare import assert_same_rows, connect, only_row, rows
 
 LAUNCH = "'2026-06-01'"
@@ -190,11 +190,22 @@ def test_recommendations_beat_the_best_sellers(spark, folder):
         assert sum(not skus.isdisjoint(offers[customer]) for customer, skus in new.items()) >= 1.3 * baseline
 
 
-@pytest.mark.parametrize("crowd_rows", [0, 1])
-def test_customers_who_share_an_order_id_are_not_offered_its_wines(spark, messy_dir, crowd_rows):
-    shop, (owned, _) = Shop(spark, messy_dir), purchases_in(messy_dir)
-    lines = shop.lines(Period(end=estimates.PROMOTION_LAUNCH))
-    assert offers_in(recommendations.recommend_wines(shop.orders(), lines, crowd_rows=crowd_rows), owned)
+@pytest.mark.parametrize("sharers", [100, 101])
+def test_purchases_count_however_many_customers_share_their_order_id(spark, sharers):
+    bought = {"shared": "POPULAR", "own": "OWNED", "other": "NICHE"}
+    orders = [order("shared", customer_id=f"c{number}") for number in range(sharers)]
+    orders += [order(name, customer_id=name) for name in ("own", "other")]
+    shop = shop_of(spark, export_orders=orders, export_lines=[line(name, sku, "Red") for name, sku in bought.items()])
+    offers = recommendations.recommend_wines(shop.orders(), shop.lines()).where("customer_id = 'own'")
+    expected = [(1, "POPULAR", sharers / (sharers + 2)), (2, "NICHE", 1 / (sharers + 2))]
+    assert_same_rows(rows(offers, "place", "sku", "score"), expected)
+
+
+def test_the_rarest_of_many_words_can_be_a_taste(spark):
+    common = " ".join(first + second for first in "abcdefgh" for second in "abcdefgh")
+    sold = [("usual", common, 99), ("rare", f"{common} Nebbiolo", 1)]
+    tastes = recommendations.order_tastes(frame(spark, "order_id string, product_title string, count long", sold))
+    assert dict(rows(tastes, "order_id", "taste"))["rare"] == "nebbiolo"
 
 
 def test_item_types_are_recalled_on_later_lines(spark, folder):
