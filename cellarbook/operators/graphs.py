@@ -14,13 +14,16 @@ from cellarbook.functions.numbers import sums
 from cellarbook.functions.wine import is_wine
 from cellarbook.operators.facts import paid_only
 from cellarbook.operators.relational import lookup
-from cellarbook.session import materialize, materialize_counting
+from cellarbook.session import discard, materialize, materialize_counting
 from cellarbook.sources.pages import LOADED, parse_pages
 
 START_CURSOR = "start"
 
 _JUMPS_PER_PASS = 3
 
+# Links are doubled in reach only while that makes no more than this many times as many, plus a million.
+_LINK_GROWTH = 8
+
 
 def jump(climbing: DataFrame, nodes: DataFrame) -> DataFrame:
     """Move each climbing row to its parent's parent among `nodes`, and drop it if the parent is missing.
@@ -48,10 +51,11 @@ def follow_to_roots(forest: DataFrame) -> DataFrame:
         climbing = nodes.where("parent IS NOT NULL")
         for _ in range(_JUMPS_PER_PASS):
             climbing = jump(climbing, nodes)
-        settled_before = settled
+        earlier, settled_before = nodes, settled
         nodes, pending, settled = materialize_counting(
             nodes.where("parent IS NULL").unionByName(climbing), "parent IS NOT NULL", "parent IS NULL"
         )
+        discard(earlier)
     return nodes.where("parent IS NULL").drop("parent")
 
 
@@ -103,7 +107,7 @@ def page_cursors(pages: DataFrame) -> DataFrame:
     cursor = as_text(F.col("cursor"))
     has_orders = F.array_size(F.array_compact("listed")) > 0
     leads_on = has_orders & is_string(F.col("cursor")) & ~cursor.isin("", START_CURSOR)
-    columns = ("page_id", "fetched_at", "request_cursor", "outcome", F.when(leads_on, cursor).alias("next_cursor"))
+    columns = ("page_id", "request_cursor", "outcome", F.when(leads_on, cursor).alias("next_cursor"))
     cursors = materialize(parse_pages(pages, ANY_OBJECT).select(*columns))
     return cursors.where(F.col("outcome") == LOADED).drop("outcome")
 
@@ -128,29 +132,54 @@ def cursor_walks(pages: DataFrame) -> DataFrame:
 def _reach_cursors(pages: DataFrame) -> DataFrame:
     """For each reachable cursor: its start page as `root`, and as `depth` the pages in between.
 
-    Cursors are the nodes and pages the links, so pages that share a cursor are never paired. Each
-    cursor is first credited to the page that issued it earliest. Then cursors switch to a better
-    issuer for as long as there is one, which takes a single check when no walks merge.
+    Cursors are the nodes and pages the links, so pages that share a cursor are never paired. Chains
+    of cursors with a single issuer first shrink to their heads, and those that lead nowhere drop out.
+    Only the heads, where walks start or merge, then need a search for the shortest way.
     """
     is_start = F.col("request_cursor") == START_CURSOR
     issued = pages.select(
         F.col("next_cursor").alias("node"),
         F.when(~is_start, F.col("request_cursor")).alias("parent"),
-        F.when(is_start, F.col("page_id")).alias("root"),
-        F.when(~is_start, F.col("fetched_at")).alias("issued_at"),
+        F.when(is_start, F.col("page_id")).alias("start_page"),
     )
-    first_issuer = F.min(F.struct("issued_at", "parent", "root")).alias("issuer")
-    forest = issued.groupBy("node").agg(first_issuer).select("node", "issuer.parent", "issuer.root")
-    links = issued.where("parent IS NOT NULL").select("node", "parent")
-    while True:
-        reached = follow_to_roots(forest)
-        offers = links.join(reached.selectExpr("node AS parent", "struct(depth + 1 AS depth, root) AS offer"), "parent")
-        held = reached.selectExpr("node", "struct(depth, root) AS held")
-        better = offers.join(held, "node", "left").where("held IS NULL OR offer < held")
-        switches, count = materialize_counting(
-            better.groupBy("node").agg(F.min_by("parent", "offer").alias("parent")), "true"
-        )
-        if not count:
-            return reached
-        kept = forest.join(switches, "node", "left_anti")
-        forest = materialize(kept.unionByName(switches, allowMissingColumns=True))
+    sole_issuer = F.expr("if(min(start_page) IS NULL AND min(parent) = max(parent), min(parent), NULL) AS parent")
+    cursors = materialize(issued.groupBy("node").agg(F.min("start_page").alias("start_page"), sole_issuer))
+    chains = follow_to_roots(cursors.withColumn("root", F.expr("if(parent IS NULL, node, NULL)")))
+
+    merging = issued.join(cursors.where("parent IS NULL AND start_page IS NULL"), "node", "left_semi")
+    links = lookup(merging, chains.withColumnRenamed("node", "parent"), ["parent"], "inner")
+    starts = cursors.where("start_page IS NOT NULL").selectExpr("node", "0L AS depth", "start_page AS root")
+    heads = shortest_paths(starts, links.selectExpr("node", "root AS parent", "depth + 1 AS length"))
+    reached = lookup(chains, heads.selectExpr("node AS root", "depth AS above", "root AS page"), ["root"], "inner")
+    return reached.selectExpr("node", "page AS root", "above + depth AS depth")
+
+
+def shortest_paths(reached: DataFrame, links: DataFrame) -> DataFrame:
+    """Extend `reached` rows of `node`, `depth` and `root` along links from `parent` to `node` of some `length`.
+
+    Each node gets its least depth, then its least root. After every pass each two consecutive links
+    become one, so the reach doubles. Only where that would multiply the links does it stay as it is.
+    """
+
+    def shortest(ways: DataFrame) -> tuple[DataFrame, int]:
+        pairs = ways.where("node != parent").groupBy("node", "parent")
+        return materialize_counting(pairs.agg(F.min("length").alias("length")), "true")
+
+    links, count = shortest(links)
+    affordable = _LINK_GROWTH * count + 1_000_000
+    while count:
+        offers = links.join(reached.withColumnRenamed("node", "parent"), "parent")
+        offers = offers.selectExpr("node", "depth + length AS depth", "root", "true AS is_new")
+        both = offers.unionByName(reached.withColumn("is_new", F.lit(False))).groupBy("node")
+        best = both.agg(F.min(F.struct("depth", "root", "is_new")).alias("best")).select("node", "best.*")
+        reached, improved = materialize_counting(best, "is_new")
+        if not improved:
+            break
+        ends = links.selectExpr("stack(2, node, 1, parent, 0) AS (via, arrives)").groupBy("via")
+        pairs = ends.agg(F.expr("double(sum(arrives)) * sum(1 - arrives) AS pairs"))
+        if pairs.agg(F.sum("pairs")).first()[0] <= affordable:
+            earlier, onward = links, links.selectExpr("parent AS node", "node AS last", "length AS further")
+            doubled = links.join(onward, "node").selectExpr("last AS node", "parent", "length + further AS length")
+            links, count = shortest(doubled)
+            discard(earlier)
+    return reached.drop("is_new")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from random import Random
+from unittest import mock
+
+import pytest
 
 from cellarbook.operators import graphs
 from tests.build import frame, line, page, shop_of, table
@@ -46,3 +50,15 @@ def test_walks_equal_a_breadth_first_search_through_forks_merges_and_loops(spark
     landed = [page(n, {"orders": [{}], "cursor": given}, cursor=asked) for n, (asked, given) in enumerate(steps)]
     failed = page(999, {"orders": [{}], "cursor": "lost"}, status=500)
     assert rows(graphs.cursor_walks(graphs.page_cursors(table(spark, "order_pages", [*landed, failed])))) == expected
+
+
+@pytest.mark.parametrize("rival", ["orphan {number}", "k{following}"], ids=["orphans", "links back"])
+def test_a_long_walk_with_a_rival_issuer_for_every_cursor_takes_few_passes(spark, rival):
+    steps = [("start" if number == 0 else f"k{number - 1}", f"k{number}") for number in range(400)]
+    steps += [(rival.format(number=number, following=number + 1), f"k{number}") for number in range(400)]
+    numbered = [(number, *step) for number, step in enumerate(steps)]
+    pages = frame(spark, "page_id long, request_cursor string, next_cursor string", numbered)
+    with mock.patch.object(graphs, "materialize_counting", wraps=graphs.materialize_counting) as stored:
+        walks = graphs.cursor_walks(pages).where("page_id < 400")
+    assert rows(walks, "page_id", "walk_id", "page_number") == [(number, 0, number + 1) for number in range(400)]
+    assert stored.call_count <= 2 * math.log2(400) + 5
