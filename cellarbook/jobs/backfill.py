@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 from operator import or_
 
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.clock import local_month, within
 from cellarbook.jobs.export import landed_fingerprint
-from cellarbook.operators.relational import latest
-from cellarbook.session import concurrently
+from cellarbook.operators.quality import load_figures
+from cellarbook.operators.relational import ALL, latest, sifted
+from cellarbook.session import concurrently, materialize, materialize_counting
 from cellarbook.settings import Period
 from cellarbook.sinks.shelf import Edition, Shelf
 from cellarbook.sources.exports import in_periods
 from cellarbook.sources.pages import (
+    LOADED,
     OCCURRENCE_ORDER,
     flatten_lines,
     flatten_orders,
@@ -33,10 +35,28 @@ log = logging.getLogger(__name__)
 _FLATTENERS = {"orders": flatten_orders, "lines": flatten_lines}
 
 
+@dataclass(frozen=True)
+class _Ledger:
+    """What a commit records about the whole history, so that no older record has to be read."""
+
+    pages: str = ""
+    """The fingerprint of the landed pages."""
+    months: list[str] = field(default_factory=list)
+    """The months that this commit wrote."""
+    holders: dict[str, int] = field(default_factory=dict)
+    """The commit from which each month is read."""
+    loaded: list[str] = field(default_factory=list)
+    """Every slice that was ever loaded."""
+    unfinished: dict[str, list[str]] = field(default_factory=dict)
+    """For each period whose load from these pages stopped early, the slices that it still lacks."""
+    may_be_stale: bool = False
+    """Whether any commit so far was made from other pages."""
+
+
 class OrderHistory:
     """Order and line tables divided by `paid_month`, with each order's latest occurrence only.
 
-    The pages are parsed once into a staging edition, which restarts and reloads share. Every commit
+    Each page is parsed once, into a staging edition that restarts and reloads share. Every commit
     then writes whole months of both tables and records its slices; a month is read from the newest
     commit that wrote it.
     """
@@ -61,6 +81,33 @@ class OrderHistory:
         """The pages that are not good, each with its `reason`."""
         return self._staging.latest().read("quarantined_pages")
 
+    def summary(self) -> DataFrame:
+        """The stored orders in brief, each with its number of stored lines."""
+        line_counts = self.lines().groupBy("order_id").agg(F.count("*").alias("line_count"))
+        columns = ("order_id", "paid_month", "paid_at", "payment_status", "total_cents", "shipping_cents")
+        return self.orders().select(*columns).join(line_counts, "order_id", "left").fillna(0, ["line_count"])
+
+    def audit(self, period: Period) -> DataFrame:
+        """The `load_figures` of what is stored for `period`, and under 'all' why other orders are not.
+
+        `warning` marks the periods in which no order has a shipping charge, and is logged for the whole.
+        """
+        months = [f"{piece.start:%Y-%m}" for piece in period.month_slices()]
+        stored = load_figures(in_periods(self.orders(), [period]), in_periods(self.lines(), [period]), months)
+        left_out = self._staging.latest().read("latest").agg(
+            F.expr(f"count_if(outcome != '{LOADED}') AS bad_pages"),
+            F.expr("count_if(order_id = '' AND order_pos IS NOT NULL) AS blank_id"),
+            F.expr("nvl(sum(occurrences - 1), 0) AS superseded"),
+            F.expr("count_if(order_id != '' AND paid_at IS NULL) AS undated"),
+            F.count_if((F.col("order_id") != "") & ~within(F.col("paid_at"), period)).alias("out_of_range"),
+        )
+        figures = stored.union(left_out.unpivot(F.lit(ALL).alias("period"), left_out.columns, "figure", "row_count"))
+        checked = figures.withColumn("warning", F.expr("figure = 'with_shipping' AND row_count = 0"))
+        audit, warnings = materialize_counting(checked, f"warning AND period = '{ALL}'")
+        if warnings:
+            log.warning("no stored order has a shipping charge; the field census will show if the field was renamed")
+        return audit
+
     def load(
         self, shop: Shop, period: Period, max_slices: int | None = None, slices_per_commit: int = 12
     ) -> list[Period]:
@@ -69,54 +116,64 @@ class OrderHistory:
         If the last load of this period did not finish and no pages have landed since, only its
         missing slices are done. Otherwise the whole period is loaded afresh.
         """
-        pages = landed_fingerprint(shop.table("order_pages"))
-        slices = period.month_slices()
-        load_id, finished = self._progress(period, pages)
-        pending = [piece for piece in slices if str(piece) not in finished]
-        if not (finished and pending):
-            load_id, pending = uuid.uuid4().hex, slices
+        pages, ledger = landed_fingerprint(shop.table("order_pages")), self._ledger()
+        missing = ledger.unfinished.get(str(period), []) if ledger.pages == pages else []
+        pending = [Period.parse(piece) for piece in missing] or period.month_slices()
         due = pending[:max_slices]
         staged = self._stage(shop, pages).read("latest")
         for first in range(0, len(due), slices_per_commit):
             group = due[first : first + slices_per_commit]
-            self._commit(staged, group, {"load": load_id, "period": str(period), "pages": pages})
+            self._commit(staged, group, pages, {str(period): [str(piece) for piece in pending[first + len(group) :]]})
             log.info("loaded %s", Period(group[0].start, group[-1].end))
         return pending[len(due) :]
 
-    def _progress(self, period: Period, pages: str) -> tuple[str | None, set[str]]:
-        """The last load of this period from these pages, and the slices that it finished."""
-        notes = [commit.notes for commit in self._commits.newest_first()]
-        same_input = (note["load"] for note in notes if (note["period"], note["pages"]) == (str(period), pages))
-        load_id = next(same_input, None)
-        return load_id, {piece for note in notes if note["load"] == load_id for piece in note["slices"]}
+    def _ledger(self) -> _Ledger:
+        newest = next(self._commits.newest_first(), None)
+        return _Ledger(**newest.notes) if newest else _Ledger()
 
     def _stage(self, shop: Shop, pages: str) -> Edition:
-        if (staged := next(self._staging.newest_first(), None)) and staged.notes["pages"] == pages:
-            return staged
+        """Merge the pages that have not been staged yet into the latest occurrences."""
+        earlier, landed = next(self._staging.newest_first(), None), shop.table("order_pages")
+        if earlier and earlier.notes["pages"] == pages:
+            return earlier
+        page_ids = landed.select("page_id")
+        if earlier:
+            new_ids = materialize(page_ids.join(earlier.read("page_ids"), "page_id", "left_anti"))
+            landed = sifted(landed, new_ids).join(new_ids, "page_id", "left_semi")
+            page_ids = new_ids.union(earlier.read("page_ids"))
+        unpacked = unpack_pages(landed).withColumn("occurrences", F.lit(1))
+        if earlier:
+            unpacked = unpacked.unionByName(earlier.read("latest").drop("paid_month"))
+
         # Rows without an id are each their own key, so they reach the partition that has no month.
         has_id = F.col("order_id") != ""
-        unpacked = unpack_pages(shop.spread("order_pages"))
         keyed = unpacked.withColumn("own_key", F.when(~has_id, F.struct("page_id", "order_pos")))
-        rows = latest(keyed, ["order_id", "own_key"], OCCURRENCE_ORDER).drop("own_key")
+        rows = latest(keyed, ["order_id", "own_key"], OCCURRENCE_ORDER, summed=["occurrences"]).drop("own_key")
         rows = rows.withColumn("paid_month", F.when(has_id, local_month("paid_at")))
         with self._staging.publish(pages=pages) as staged:
             stored = staged.write("latest", rows.hint("rebalance", "paid_month"), ["paid_month"])
-            unplaced = stored.where("paid_month IS NULL").drop("paid_month")
+            unplaced = stored.where("paid_month IS NULL").drop("paid_month", "occurrences")
             reason = F.when(has_id, "no_date").otherwise("no_id")
             staged.write_all(
+                page_ids=page_ids,
                 quarantined_orders=unpacked_orders(unplaced).withColumn("reason", reason),
                 quarantined_pages=rejected_pages(unplaced),
             )
         return staged
 
-    def _commit(self, staged: DataFrame, slices: Sequence[Period], notes: dict[str, str]) -> None:
-        """Replace the stored orders paid in `slices`, and older copies of the incoming ones."""
+    def _commit(self, staged: DataFrame, slices: Sequence[Period], pages: str, missing: dict[str, list[str]]) -> None:
+        """Bring up to date every order that is paid in `slices`, or is stored as if it were."""
+        ledger = self._ledger()
         months = {piece.start.date().replace(day=1).isoformat() for piece in slices}
+        loaded = sorted({*ledger.loaded, *map(str, slices)})
         incoming = in_periods(_of_months(staged, months), slices)
-        if any(commit.notes["pages"] != notes["pages"] for commit, _ in self._holdings()):
-            # Newer pages can have moved an order out of the month in which it is stored.
-            moved = self.orders().join(incoming, "order_id", "left_semi").select("paid_month").distinct()
-            months |= {row.paid_month.isoformat() for row in moved.collect()}
+        if may_be_stale := ledger.may_be_stale or ledger.pages not in ("", pages):
+            # Newer pages can have moved an order into these slices from another month, or out of them.
+            touched = in_periods(self.orders(), slices).select("order_id").union(incoming.select("order_id"))
+            current = sifted(in_periods(staged, [Period.parse(piece) for piece in loaded]), touched)
+            incoming = materialize(current.join(touched, "order_id", "left_semi"))
+            left = self.orders().join(incoming, "order_id", "left_semi").select("paid_month")
+            months |= {str(month) for (month,) in left.union(incoming.select("paid_month")).distinct().collect()}
         replaced = reduce(or_, (within(F.col("paid_at"), piece) for piece in slices))
 
         def merged(name: str) -> DataFrame:
@@ -125,25 +182,24 @@ class OrderHistory:
                 rows = rows.unionByName(stored.where(~replaced).join(incoming, "order_id", "left_anti"))
             return rows
 
-        with self._commits.publish(**notes, slices=[str(piece) for piece in slices], months=sorted(months)) as commit:
+        with self._commits.publish() as commit:
             concurrently(
                 commit.spark,
                 lambda: commit.write("orders", merged("orders"), ["paid_month"]),
                 lambda: commit.write("lines", merged("lines"), ["paid_month"]),
             )
-
-    def _holdings(self) -> list[tuple[Edition, set[str]]]:
-        """The commits that are still in force, each with the months that are read from it."""
-        holdings, taken = [], set()
-        for commit in self._commits.newest_first():
-            if held := set(commit.notes["months"]) - taken:
-                holdings.append((commit, held))
-                taken |= held
-        return holdings
-
-    def _stored(self, name: str, months: set[str] | None = None) -> list[DataFrame]:
-        wanted = ((commit, held if months is None else held & months) for commit, held in self._holdings())
-        return [_of_months(commit.read(name), held) for commit, held in wanted if held]
+            progress = (ledger.unfinished if ledger.pages == pages else {}) | missing
+            unfinished = {period: pieces for period, pieces in progress.items() if pieces}
+            holders = ledger.holders | dict.fromkeys(months, commit.number)
+            commit.notes = asdict(_Ledger(pages, sorted(months), holders, loaded, unfinished, may_be_stale))
+
+    def _stored(self, name: str, months: Collection[str] | None = None) -> list[DataFrame]:
+        """The parts of a table, or of some of its months, each from the commit that holds it."""
+        held: dict[int, list[str]] = {}
+        for month, number in self._ledger().holders.items():
+            if months is None or month in months:
+                held.setdefault(number, []).append(month)
+        return [_of_months(self._commits.edition(number).read(name), own) for number, own in held.items()]
 
     def _table(self, name: str) -> DataFrame:
         if not (parts := self._stored(name)):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.clock import local_month
 from cellarbook.functions.documents import entries, json_type
 from cellarbook.functions.numbers import percent, sums
-from cellarbook.operators.relational import densify, lookup, values
+from cellarbook.operators.relational import ALL, densify, lookup, values
 from cellarbook.session import materialize
 
 # Edges of the shipping charge bands, in cents. The second band holds the one-dollar charges.
@@ -55,6 +56,24 @@ def charge_histogram(orders: DataFrame, edges: Sequence[int] = CHARGE_EDGES) ->
     )
 
 
+def load_figures(orders: DataFrame, lines: DataFrame, months: Sequence[str]) -> DataFrame:
+    """The load checks of tables stored by `paid_month`: a `row_count` per `figure` and `period`, 0 if none.
+
+    The periods are `months`, written as 2026-07, and 'all'. The figures are orders, lines, orders
+    with a state, orders with a shipping charge, and the bands of `charge_histogram`.
+    """
+    has_state, charge = F.col("ship_to_state_code") != "", F.col("shipping_cents")
+    counted = {"orders": F.lit(True), "with_state": has_state, "with_shipping": charge > 0}
+    for band, (low, high) in enumerate(pairwise(CHARGE_EDGES), 1):
+        counted[f"band_{band}"] = has_state & (charge >= low) & (charge < high)
+    by_order = orders.groupBy("paid_month").agg(*(F.count_if(test).alias(name) for name, test in counted.items()))
+    by_line = lines.groupBy("paid_month").agg(F.count("*").alias("lines"))
+    period = F.explode(F.array(F.substring(F.col("paid_month").cast("string"), 1, 7), F.lit(ALL)))
+    counts = by_order.unionByName(by_line, allowMissingColumns=True).withColumn("period", period)
+    filled = counts.unionByName(values(orders.sparkSession, "period", [*months, ALL]), allowMissingColumns=True)
+    return filled.groupBy("period").agg(*sums(*counted, "lines")).unpivot("period", None, "figure", "row_count")
+
+
 def field_census(occurrences: DataFrame) -> DataFrame:
     """How often, and between which fetches, each top-level order field had each JSON type."""
     fields = occurrences.select(

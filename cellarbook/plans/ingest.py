@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellarbook.jobs.backfill import OrderHistory
 from cellarbook.jobs.export import export_order_history, store_typed_exports
@@ -18,46 +17,37 @@ from cellarbook.sources.shop import Shop
 
 EXPORTED_HISTORY = Period.of_days(HISTORY_START, date(2026, 9, 2))
 BACKFILLED_HISTORY = Period.of_days(HISTORY_START, date(2026, 8, 17))
-RELOADED_DAYS = Period.of_days(date(2026, 7, 10), date(2026, 7, 20))
 
 
-def flatten_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_orders(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Every order on a good page as a flat, typed row."""
-    return pages.flatten_orders(pages.page_orders(Shop(spark, data_dir).spread("order_pages")))
+    return pages.flatten_orders(pages.page_orders(Shop.of(spark, data).table("order_pages")))
 
 
-def flatten_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_lines(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Every item on a good page as a flat, typed line with its order's details."""
-    return pages.flatten_lines(pages.page_orders(Shop(spark, data_dir).spread("order_pages")))
+    return pages.flatten_lines(pages.page_orders(Shop.of(spark, data).table("order_pages")))
 
 
-def order_history_export(spark: SparkSession, data_dir: str, period: Period = EXPORTED_HISTORY) -> DataFrame:
+def order_history_export(spark: SparkSession, data: str | Shop, period: Period = EXPORTED_HISTORY) -> DataFrame:
     """Export the landed pages as CSV and return the monthly load checks of the files."""
-    return export_order_history(Shop(spark, data_dir), period, scratch_path(spark, "export")).read("load_checks")
-
-
-def order_history_backfill(
-    spark: SparkSession,
-    data_dir: str,
-    period: Period = BACKFILLED_HISTORY,
-    reloaded: Period = RELOADED_DAYS,
-    first_slices: int = 5,
-) -> DataFrame:
-    """Backfill the history in two sittings, reload some days, and return the stored orders."""
-    shop, folder = Shop(spark, data_dir), scratch_path(spark, "history")
-    OrderHistory(spark, folder).load(shop, period, max_slices=first_slices)
-    history = OrderHistory(spark, folder)
-    history.load(shop, period)
-    history.load(shop, reloaded)
-    line_counts = history.lines().groupBy("order_id").agg(F.count("*").alias("line_count"))
-    columns = ("order_id", "paid_month", "paid_at", "payment_status", "total_cents", "shipping_cents")
-    return history.orders().select(*columns).join(line_counts, "order_id", "left").fillna(0, ["line_count"])
+    return export_order_history(Shop.of(spark, data), period, scratch_path(spark, "export")).read("load_checks")
+
+
+def order_history_backfill(spark: SparkSession, data: str | Shop, period: Period = BACKFILLED_HISTORY) -> DataFrame:
+    """Backfill the history month by month and return the stored orders."""
+    return _backfilled(Shop.of(spark, data), period).summary()
+
 
+def backfill_load_audit(spark: SparkSession, data: str | Shop, period: Period = BACKFILLED_HISTORY) -> DataFrame:
+    """Backfill the history and return its load checks, which account for every landed order."""
+    return _backfilled(Shop.of(spark, data), period).audit(period)
 
-def typed_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def typed_orders_load(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Land the orders export as CSV, store it as a typed table, and return the stored rows."""
     landed = scratch_path(spark, "orders-csv")
-    land_export_csv(Shop(spark, data_dir).spread("export_orders"), ORDERS, landed)
+    land_export_csv(Shop.of(spark, data).table("export_orders"), ORDERS, landed)
     stored = store_typed_exports(spark, scratch_path(spark, "typed"), orders_csv=landed).read(ORDERS.name)
     return stored.select(
         "order_id",
@@ -79,36 +69,42 @@ def typed_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def typed_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_lines_load(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Land the lines export as CSV, store it as a typed table, and return the stored rows."""
     landed = scratch_path(spark, "lines-csv")
-    land_export_csv(Shop(spark, data_dir).spread("export_lines"), LINES, landed)
+    land_export_csv(Shop.of(spark, data).table("export_lines"), LINES, landed)
     stored = store_typed_exports(spark, scratch_path(spark, "typed"), lines_csv=landed).read(LINES.name)
     return stored.drop("item_type", "channel", "sales_associate", "ship_to_state_code")
 
 
-def order_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_field_census(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Which top-level order fields occur, with which JSON types, how often and when."""
-    return quality.field_census(pages.order_occurrences(Shop(spark, data_dir).spread("order_pages")))
+    return quality.field_census(pages.order_occurrences(Shop.of(spark, data).table("order_pages")))
 
 
-def shipping_charge_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_charge_histogram(spark: SparkSession, data: str | Shop) -> DataFrame:
     """The spread of shipping charges, in which a one-dollar promotion should stand out."""
-    return quality.charge_histogram(Shop(spark, data_dir).orders())
+    return quality.charge_histogram(Shop.of(spark, data).orders())
 
 
-def export_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_load_checks(spark: SparkSession, data: str | Shop) -> DataFrame:
     """The monthly load checks of the stored exports, with undated rows under a null month."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return quality.load_checks(shop.orders(), shop.lines())
 
 
-def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_reconciliation(spark: SparkSession, data: str | Shop) -> DataFrame:
     """The orders on which the two exports repeat or contradict each other."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return quality.reconcile_exports(shop.orders(), shop.lines())
 
 
-def page_cursor_walk(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_cursor_walk(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Each good page's place in its cursor walk, and whether the walk broke off after it."""
-    return graphs.cursor_walks(graphs.page_cursors(Shop(spark, data_dir).spread("order_pages")))
+    return graphs.cursor_walks(graphs.page_cursors(Shop.of(spark, data).table("order_pages")))
+
+
+def _backfilled(shop: Shop, period: Period) -> OrderHistory:
+    history = OrderHistory(shop.spark, scratch_path(shop.spark, "history"))
+    history.load(shop, period)
+    return history

@@ -78,12 +78,39 @@ SELECT field_name, json_type, count(*) AS order_count, 100 * count(*) / (SELECT
 FROM fields GROUP BY field_name, json_type
 """
 
-SHIPPING_CHARGE_HISTOGRAM = f"""
-WITH {TYPED_ORDERS},
+_BANDS = """
 bands (band, low_cents, high_cents) AS (
     VALUES (1, 0::BIGINT, 1), (2, 1, 150), (3, 150, 2500), (4, 2500, 5000), (5, 5000, 7500), (6, 7500, 10000),
            (7, 10000, 15000), (8, 15000, 100000000000)
+)"""
+
+BACKFILL_LOAD_AUDIT = f"""
+WITH {PAGES}, {_BANDS},
+stored AS (SELECT * FROM latest_orders WHERE paid_at >= '2025-05-01' AND paid_at < '2026-08-17'),
+periods AS (
+    SELECT strftime(range, '%Y-%m') AS period FROM range(DATE '2025-05-01', DATE '2026-08-17', INTERVAL 1 MONTH)
+    UNION ALL SELECT 'all'
+),
+placed AS (SELECT * FROM periods LEFT JOIN stored ON period IN ('all', strftime(paid_at, '%Y-%m'))),
+figures (period, figure, row_count) AS (
+    SELECT period, 'orders', count(order_id) FROM placed GROUP BY period
+    UNION ALL SELECT period, 'lines', coalesce(sum(line_count), 0)::BIGINT FROM placed GROUP BY period
+    UNION ALL SELECT period, 'with_state', count(*) FILTER (ship_to_state_code != '') FROM placed GROUP BY period
+    UNION ALL SELECT period, 'with_shipping', count(*) FILTER (shipping_cents > 0) FROM placed GROUP BY period
+    UNION ALL SELECT period, 'band_' || band,
+        count(*) FILTER (ship_to_state_code != '' AND shipping_cents >= low_cents AND shipping_cents < high_cents)
+        FROM placed, bands GROUP BY period, band
+    UNION ALL SELECT 'all', 'bad_pages', count(*) FROM landed_pages WHERE document IS NULL
+    UNION ALL SELECT 'all', 'blank_id', count(*) FROM page_orders WHERE order_id = ''
+    UNION ALL SELECT 'all', 'superseded', count(*) - count(DISTINCT order_id) FROM page_orders WHERE order_id != ''
+    UNION ALL SELECT 'all', 'undated', count(*) FROM latest_orders WHERE paid_at IS NULL
+    UNION ALL SELECT 'all', 'out_of_range', count(paid_at) FROM latest_orders ANTI JOIN stored USING (order_id)
 )
+SELECT *, figure = 'with_shipping' AND row_count = 0 AS warning FROM figures
+"""
+
+SHIPPING_CHARGE_HISTOGRAM = f"""
+WITH {TYPED_ORDERS}, {_BANDS}
 SELECT bands.*, count(order_id) AS order_count
 FROM bands LEFT JOIN typed_orders ON state != '' AND shipping_cents >= low_cents AND shipping_cents < high_cents
 GROUP BY ALL

@@ -43,7 +43,7 @@ def test_an_export_is_plain_csv_and_replaces_the_one_before(spark, tmp_path, cap
     (record,) = [record for file in files for record in csv.DictReader(file.read_text().splitlines())]
     assert list(record) == [field.header for field in ORDERS.fields]
     assert (record["id"], record["total"], record["customerId"]) == ("june", "25.50", "")
-    assert rows(export_tables(edition)["export_lines"], "order_id", "price_total") == [("june", "25.50")]
+    assert rows(export_tables(edition)["export_lines"], "order_id", "price_total_cents") == [("june", 2550)]
     assert rows(edition.read("quarantine"), "page_id", "reason") == [(4, "http_error")]
     assert "no exported order has a shipping charge" in caplog.text
 
@@ -83,3 +83,33 @@ def test_reloading_some_days_keeps_the_rest_and_follows_orders_that_moved(spark,
     history.load(shop_of(spark, order_pages=[*PAGES, refetched]), mid_july)
     assert months(history.orders()) == [("early", 7), ("june", 7), ("late", 8), ("mid", 7)]
     assert months(history.lines()) == [("early", 7), ("june", 7), ("june", 7), ("mid", 7)]
+
+
+def test_orders_that_moved_out_of_the_reloaded_days_end_up_as_after_a_fresh_load(spark, tmp_path):
+    moves = {"same month": "2026-07-25", "other month": "2026-06-02", "out of range": "2026-09-01", "undated": None}
+    before = [*PAGES, page(5, [raw_order(name, "2026-07-15", BOTTLE) for name in moves])]
+    after = [*before, page(6, [raw_order(name, paid, BOTTLE, BOTTLE) for name, paid in moves.items()])]
+    reloaded, fresh = OrderHistory(spark, f"{tmp_path}/reloaded"), OrderHistory(spark, f"{tmp_path}/fresh")
+    reloaded.load(shop_of(spark, order_pages=before), SUMMER)
+    # The bodies of the earlier pages are blanked, since they must not be parsed again.
+    landed = [*(earlier | {"body": None} for earlier in before), after[-1]]
+    reloaded.load(shop_of(spark, order_pages=landed), Period.of_days(date(2026, 7, 10), date(2026, 7, 20)))
+    fresh.load(shop_of(spark, order_pages=after), SUMMER)
+    assert months(reloaded.orders()) == [*STORED, ("other month", 6), ("same month", 7)]
+    for read in (OrderHistory.orders, OrderHistory.lines, OrderHistory.quarantined_orders):
+        assert rows(read(reloaded)) == rows(read(fresh))
+    assert rows(reloaded.audit(SUMMER)) == rows(fresh.audit(SUMMER))
+
+
+def test_the_audit_accounts_for_every_landed_order_and_warns_without_charges(spark, tmp_path, caplog):
+    # The two broken pages are made up for the test: each is a whole object with something after it.
+    broken = [page(5, '{"orders":[{"id":"a"}]},"cursor":"x"'), page(6, '{"orders":[{"id":"b"}]}}]} <html>')]
+    again = page(7, [raw_order("late", "2026-08-16", shipTo={"state": "CA"})])
+    history = OrderHistory(spark, str(tmp_path))
+    history.load(shop_of(spark, order_pages=[*PAGES, *broken, again]), SUMMER)
+    audit = history.audit(SUMMER)
+    stored = {"orders": 4, "lines": 4, "with_state": 1, "band_1": 1}
+    left_out = {"bad_pages": 3, "blank_id": 1, "superseded": 1, "undated": 1, "out_of_range": 1}
+    assert dict(rows(audit.where("period = 'all' AND row_count > 0"), "figure", "row_count")) == stored | left_out
+    assert rows(audit.where("warning"), "period") == [("2026-06",), ("2026-07",), ("2026-08",), ("all",)]
+    assert "no stored order has a shipping charge" in caplog.text
