@@ -71,7 +71,7 @@ class CurrentOrders:
     def _changes(self, versions: DataFrame) -> DataFrame:
         """The versions that become current, each with the stored one that it `replaced`."""
         arrived = versions.where("order_id != ''")
-        rows = arrived.selectExpr("*", "bigint(NULL) AS stored_id")
+        rows = arrived.selectExpr("*", "if(false, version_id, NULL) AS stored_id")
         if self._table.exists():
             stored = self._table.read(matching=arrived.select("order_id"))
             rows = rows.unionByName(stored.selectExpr("*", "version_id AS stored_id"))

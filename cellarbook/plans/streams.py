@@ -12,56 +12,61 @@ from cellarbook.streaming.board import DashboardSections
 from cellarbook.streaming.exports import LiveOrderFacts, MagnumSales, OrderVelocity
 from cellarbook.streaming.feeds import replay
 from cellarbook.streaming.job import StreamJob
-from cellarbook.streaming.pages import LoadAlarm, PageIngest
+from cellarbook.streaming.pages import LivePageActuals, LoadAlarm, PageIngest
 from cellarbook.streaming.versions import LiveActuals, PaidReversals, SubsidyMeter
 
 
-def campaign_actuals_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_actuals_live(spark: SparkSession, data: str | Shop) -> DataFrame:
     """The campaign snapshots as last published from the stream of order versions."""
-    return _replay_through(LiveActuals, spark, data_dir)
+    return _replay_through(LiveActuals, spark, data)
 
 
-def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def pages_to_live_actuals(spark: SparkSession, data: str | Shop) -> DataFrame:
+    """The campaign snapshots as last published from the stream of landed pages."""
+    return _replay_through(LivePageActuals, spark, data)
+
+
+def stream_page_ingest(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Each page's outcome and stored rows after the pages were ingested as they landed."""
-    return _replay_through(PageIngest, spark, data_dir)
+    return _replay_through(PageIngest, spark, data)
 
 
-def stream_load_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_alarm(spark: SparkSession, data: str | Shop) -> DataFrame:
     """The load checks per fetch day, warning where the shipping field was probably missed."""
-    return _replay_through(LoadAlarm, spark, data_dir)
+    return _replay_through(LoadAlarm, spark, data)
 
 
-def stream_dashboard_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dashboard_sections(spark: SparkSession, data: str | Shop) -> DataFrame:
     """The snapshot behind each campaign's dashboard sections, with their size and revenue."""
-    return _replay_through(DashboardSections, spark, data_dir)
+    return _replay_through(DashboardSections, spark, data)
 
 
-def stream_paid_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_paid_reversals(spark: SparkSession, data: str | Shop) -> DataFrame:
     """The versions at which an order stopped being paid, with the revenue lost."""
-    return _replay_through(PaidReversals, spark, data_dir)
+    return _replay_through(PaidReversals, spark, data)
 
 
-def stream_subsidy_meter(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_subsidy_meter(spark: SparkSession, data: str | Shop) -> DataFrame:
     """The daily shipping subsidy on current orders, at the recovered standard rates."""
-    return _replay_through(SubsidyMeter, spark, data_dir)
+    return _replay_through(SubsidyMeter, spark, data)
 
 
-def stream_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_facts(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Each paid order's wine totals, from orders and lines that arrive separately."""
-    return _replay_through(LiveOrderFacts, spark, data_dir)
+    return _replay_through(LiveOrderFacts, spark, data)
 
 
-def stream_magnum_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_magnum_sales(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Magnum sales per local day and vintage."""
-    return _replay_through(MagnumSales, spark, data_dir)
+    return _replay_through(MagnumSales, spark, data)
 
 
-def stream_order_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_velocity(spark: SparkSession, data: str | Shop) -> DataFrame:
     """Self-serve orders in sliding three-hour windows."""
-    return _replay_through(OrderVelocity, spark, data_dir)
+    return _replay_through(OrderVelocity, spark, data)
 
 
-def _replay_through(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    shop = Shop(spark, data_dir)
+def _replay_through(job: type[StreamJob], spark: SparkSession, data: str | Shop) -> DataFrame:
+    shop = Shop.of(spark, data)
     replays = (partial(replay, spark, shop.path(table), schema) for table, schema in job.feeds.items())
     return job(shop, scratch_path(spark, "stream")).catch_up(*concurrently(spark, *replays))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cellarbook.plans.campaigns_sql import ACTUALS_OF_CURRENT_ORDERS, SHOWN_SECTIONS
+from cellarbook.plans.campaigns_sql import ACTUALS_OF_CURRENT_ORDERS, CAMPAIGN_ACTUALS_PUBLISH, SHOWN_SECTIONS
 from cellarbook.plans.shared_sql import (
     BUCKET,
     CURRENT_VERSIONS,
@@ -20,6 +20,8 @@ from cellarbook.plans.subsidy_sql import AMOUNTS, MODAL_CARD, priced
 
 CAMPAIGN_ACTUALS_LIVE = f"WITH {CURRENT_VERSIONS}, {ACTUALS_OF_CURRENT_ORDERS}"
 
+PAGES_TO_LIVE_ACTUALS = CAMPAIGN_ACTUALS_PUBLISH
+
 STREAM_PAGE_INGEST = f"""
 WITH {PAGES}
 SELECT page_id,

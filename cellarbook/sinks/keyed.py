@@ -2,39 +2,41 @@
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
+from operator import or_
+from os.path import commonprefix
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.operators.relational import latest, narrowed_to
+from cellarbook.operators.relational import BROADCAST_KEYS, latest, narrowed_to
 from cellarbook.sinks.shelf import Edition, Shelf
 
-_CHANGES, _WHOLE = "changes", "whole"
+_CHANGES, _MERGED = "changes", "merged"
+
+# The keys of a batch reach the scan as this many ranges.
+_KEY_RANGES = 16
 
 
 class KeyedTable:
     """Upserts on plain Parquet.
 
-    A batch writes only the rows that it changes, as one edition, and readers take each key's row
-    from the newest edition that has it. Every `rewrite_every` batches the table is also written
-    whole, so that a reader never opens more editions than that. `transient` columns are kept with
-    a batch's changes but are not part of the table.
+    A batch writes only the rows that it changes, sorted by key, as one edition, and readers take
+    each key's row from the newest edition that has it. Every `fan_in` editions of one level are merged
+    into one of the next, so old rows are rewritten ever more rarely and readers open few editions.
+    `transient` columns are kept with a batch's changes but are not part of the table.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        keys: Sequence[str],
-        transient: Sequence[str] = (),
-        rewrite_every: int = 16,
+        self, spark: SparkSession, folder: str, keys: Sequence[str], transient: Sequence[str] = (), fan_in: int = 8
     ) -> None:
         self._shelf = Shelf(spark, folder)
         self._keys = list(keys)
         self._transient = transient
-        self._rewrite_every = rewrite_every
+        self._fan_in = fan_in
 
     def exists(self) -> bool:
         """Whether any batch has been stored."""
@@ -53,33 +55,35 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Store one row for each changed key, as batch `batch_id` or else as the next batch."""
-        earlier = self._editions_in_force()
-        with self._shelf.publish(batch_id) as edition:
-            stored = edition.write(_CHANGES, changes)
-            if len(earlier) >= self._rewrite_every:
-                edition.write(_WHOLE, self._resolve([stored, *self._parts()]))
-        if _WHOLE in edition.schemas:
+        earlier, peers, level = self._editions_in_force(), self._fan_in - 1, 0
+        while [edition.notes["level"] for edition in earlier[level * peers : (level + 1) * peers]] == [level] * peers:
+            level += 1
+        absorbed, below = earlier[: level * peers], [edition.number for edition in earlier[level * peers :]]
+        with self._shelf.publish(batch_id, level=level, rests_on=below) as edition:
+            stored = edition.write(_CHANGES, changes.sortWithinPartitions(*self._keys))
+            if absorbed:
+                edition.write(_MERGED, self._resolve([stored, *map(_rows, absorbed)]).orderBy(*self._keys))
+        if absorbed:
             # What was in force until now stays for readers that are still at it.
-            self._shelf.withdraw_own(before=earlier[-1].number)
+            self._shelf.withdraw_own(keep={kept.number for kept in (edition, *earlier)})
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table, whole or `narrowed_to` the rows `matching` some values of its key columns."""
-        if not (parts := self._parts()):
+        """The table, whole or `narrowed_to` the rows `matching` some values of its leading key columns.
+
+        Parquet skips the pages that lie between those values, so a batch of neighbouring keys, such
+        as recent order numbers, reads about as much of a large table as of a small one.
+        """
+        if not (parts := [_rows(edition) for edition in self._editions_in_force()]):
             raise FileNotFoundError(f"nothing has been stored in {self._shelf.folder}")
+        if matching is not None:
+            near = _covering_ranges(matching, self._keys[0])
+            parts = [part.where(near) for part in parts]
         return self._resolve(parts, matching)
 
     def _editions_in_force(self) -> list[Edition]:
-        """The editions back to the last that holds the whole table, newest first."""
-        editions = []
-        for edition in self._shelf.newest_first():
-            editions.append(edition)
-            if _WHOLE in edition.schemas:
-                break
-        return editions
-
-    def _parts(self) -> list[DataFrame]:
-        editions = self._editions_in_force()
-        return [edition.read(_WHOLE if _WHOLE in edition.schemas else _CHANGES) for edition in editions]
+        """The newest edition and those that it rests on, newest first."""
+        newest = next(self._shelf.newest_first(), None)
+        return [newest, *map(self._shelf.edition, newest.notes["rests_on"])] if newest else []
 
     def _resolve(self, parts: Sequence[DataFrame], matching: DataFrame | None = None) -> DataFrame:
         ranked = (part.drop(*self._transient).withColumn("_recency", F.lit(-age)) for age, part in enumerate(parts))
@@ -87,3 +91,22 @@ class KeyedTable:
         if matching is not None:
             rows = narrowed_to(rows, matching)
         return (latest(rows, self._keys, ["_recency"]) if len(parts) > 1 else rows).drop("_recency")
+
+
+def _rows(edition: Edition) -> DataFrame:
+    return edition.read(_MERGED if _MERGED in edition.schemas else _CHANGES)
+
+
+def _covering_ranges(rows: DataFrame, key: str) -> Column:
+    """A test that holds for every key of `rows`: a few ranges, parted where neighbouring keys differ soonest.
+
+    It holds for any key at all if there are too many rows to look at, since those touch every page anyway.
+    """
+    seen = rows.select(key).limit(BROADCAST_KEYS + 1).toArrow()[key]
+    if len(seen) > BROADCAST_KEYS or seen.null_count:
+        return F.lit(True)
+    values = sorted(seen.unique().to_pylist())
+    likeness = [len(commonprefix([str(low), str(high)])) for low, high in pairwise(values)]
+    cuts = sorted(heapq.nsmallest(_KEY_RANGES - 1, range(1, len(values)), key=lambda cut: likeness[cut - 1]))
+    spans = pairwise([0, *cuts, len(values)] if values else [])
+    return reduce(or_, (F.col(key).between(values[low], values[high - 1]) for low, high in spans), F.lit(False))

@@ -11,7 +11,7 @@ force, and a rerun replaces earlier output without overwriting or deleting anyth
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -103,8 +103,8 @@ class Shelf:
         self._records.create_text(f"{number:010d}.json", json.dumps(record))
         self._own[number] = subfolder
 
-    def withdraw_own(self, before: int) -> None:
-        """Remove the editions below a number that this object published. Those of other runs stay."""
-        for number in [number for number in self._own if number < before]:
+    def withdraw_own(self, keep: Container[int]) -> None:
+        """Remove the editions that this object published, but for some numbers. Those of other runs stay."""
+        for number in [number for number in self._own if number not in keep]:
             self._records.remove_made(f"{number:010d}.json")
             self._subfolders.remove_made(self._own.pop(number))

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cellarbook.functions.clock import local_date
-from cellarbook.functions.numbers import sums, total
+from cellarbook.functions.numbers import sums
 from cellarbook.functions.wine import is_shipped
 from cellarbook.operators.facts import dated, paid_magnums, paid_only, paid_wine, self_serve
 from cellarbook.operators.timing import BLOCK_HOURS
+from cellarbook.session import discard, materialize
 from cellarbook.settings import SHOP_UTC_OFFSET
+from cellarbook.sinks.keyed import KeyedTable
 from cellarbook.sources.exports import LINES, ORDERS, coerce_types
-from cellarbook.streaming.job import STATE_ON_DISK, AggregateJob
+from cellarbook.sources.shop import Shop
+from cellarbook.streaming.job import STATE_ON_DISK, AggregateJob, StreamJob
 
 _DESTINATIONS = ORDERS.only("order_id", "payment_status", "ship_to_state_code")
 _PAYMENTS = ORDERS.only("channel", "payment_status", "paid_at", "total_cents")
@@ -56,44 +60,52 @@ class LiveOrderFacts(AggregateJob):
         return self.table.read().where("order_rows > 0").withColumn("is_case", is_case)
 
 
-class MagnumSales(AggregateJob):
+class MagnumSales(StreamJob):
     """Keep magnum sales per local day and vintage current, with an exact count of orders.
 
-    A stream cannot count distinct values. So the state also has an entry per order, and the orders
-    that a trigger sees for the first time are added to the stored count. Unlike `dropDuplicates`,
-    an aggregation merges a flood of equal lines before they are shuffled.
+    A stream cannot count distinct values. So the orders seen per day and vintage are stored as well,
+    and a trigger adds to the count those that it is the first to store.
     """
 
     feeds = {"export_lines": _WINE_SALES.text_schema}
     keys = ("local_date", "vintage")
-    settings = STATE_ON_DISK
+
+    def __init__(self, shop: Shop, folder: str) -> None:
+        super().__init__(shop, folder)
+        self.table = KeyedTable(self.spark, f"{folder}/table", self.keys)
+        self._seen = KeyedTable(self.spark, f"{folder}/orders", [*self.keys, "order_id"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        magnums = dated(paid_magnums(coerce_types(lines, _WINE_SALES), self.shop.rules)).withColumns(
-            {"local_date": local_date("paid_at", SHOP_UTC_OFFSET), "vintage": F.col("effective_vintage")}
-        )
-        entries = magnums.selectExpr(
-            *self.keys,
-            "explode(array(order_id, NULL)) AS order_id",
-            "quantity AS units",
-            "price_total_cents AS revenue_cents",
-            "current_timestamp() AS triggered_at",
-        )
-        is_new = F.expr("min(triggered_at) = max(triggered_at) AS is_new")
-        return entries.groupBy(*self.keys, "order_id").agg(*sums("units", "revenue_cents"), is_new)
-
-    def changed_rows(self, batch: DataFrame) -> DataFrame:
-        is_whole_day = F.col("order_id").isNull()
-        days = batch.groupBy(*self.keys).agg(
-            total("units", is_whole_day).alias("units"),
-            total("revenue_cents", is_whole_day).alias("revenue_cents"),
-            F.count_if(F.col("is_new") & ~is_whole_day).alias("order_count"),
+        return dated(paid_magnums(coerce_types(lines, _WINE_SALES), self.shop.rules)).select(
+            local_date("paid_at", SHOP_UTC_OFFSET).alias("local_date"),
+            F.col("effective_vintage").alias("vintage"),
+            "order_id",
+            F.col("quantity").alias("units"),
+            F.col("price_total_cents").alias("revenue_cents"),
         )
-        if not self.table.exists():
-            return days
-        counted = self.table.read().selectExpr(*self.keys, "order_count AS counted")
-        so_far = F.expr("order_count + nvl(counted, 0)")
-        return days.join(counted, list(self.keys), "left").withColumn("order_count", so_far).drop("counted")
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self.store)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one trigger's new orders, and add its sales to the days that it touches."""
+        if self.table.has_batch(batch_id):
+            return
+        order = [*self.keys, "order_id"]
+        sold = materialize(batch.groupBy(order).agg(*sums("units", "revenue_cents")))
+        if not self._seen.has_batch(batch_id):
+            new = sold.select(order)
+            if self._seen.exists():
+                new = new.join(self._seen.read(matching=new), order, "left_anti")
+            self._seen.upsert(new.withColumn("order_count", F.lit(1)), batch_id)
+        parts = sold.unionByName(self._seen.changes(batch_id), allowMissingColumns=True).drop("order_id")
+        if self.table.exists():
+            parts = parts.unionByName(self.table.read().join(sold, list(self.keys), "left_semi"))
+        self.table.upsert(parts.groupBy(*self.keys).agg(*sums("units", "revenue_cents", "order_count")), batch_id)
+        discard(sold)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
 
 class OrderVelocity(AggregateJob):

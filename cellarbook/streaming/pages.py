@@ -12,10 +12,26 @@ from pyspark.sql.types import StructType
 
 from cellarbook.functions.clock import local_date
 from cellarbook.functions.numbers import sums, total
+from cellarbook.operators.actuals import ITEM_FIELDS, ORDER_COLUMNS
 from cellarbook.operators.quality import load_counts, shipping_warning
-from cellarbook.sources.pages import LOADED, line_row, order_row, page_orders, rejected_row, unpack_pages
-from cellarbook.sources.shop import SCHEMAS
+from cellarbook.session import discard, materialize_counting
+from cellarbook.sinks.shelf import Edition, Shelf
+from cellarbook.sources.audiences import unreadable_documents
+from cellarbook.sources.pages import (
+    LOADED,
+    OCCURRENCE_ORDER,
+    PAGE_DETAILS,
+    line_row,
+    order_row,
+    page_orders,
+    rejected_pages,
+    rejected_row,
+    unpack_pages,
+    unpacked_orders,
+)
+from cellarbook.sources.shop import SCHEMAS, Shop
 from cellarbook.streaming.job import AggregateJob, StreamJob
+from cellarbook.streaming.versions import LiveActuals
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +84,43 @@ class PageIngest(StreamJob):
         return self.transform(self.spark.createDataFrame([], SCHEMAS["order_pages"])).schema
 
 
+class LivePageActuals(LiveActuals):
+    """`LiveActuals` straight from landed pages, each of which is parsed once, in the trigger that brings it.
+
+    An occurrence of an order is a version of it, ranked by when it was fetched and not by when it lands.
+    """
+
+    feeds = {"order_pages": SCHEMAS["order_pages"]}
+
+    def __init__(self, shop: Shop, folder: str) -> None:
+        super().__init__(shop, folder)
+        self._set_aside = Shelf(self.spark, f"{folder}/quarantine")
+
+    def transform(self, pages: DataFrame) -> DataFrame:
+        return unpack_pages(pages, ITEM_FIELDS).select(*OCCURRENCE_ORDER, *PAGE_DETAILS, *ORDER_COLUMNS)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        unpacked, rejected = materialize_counting(batch, f"outcome != '{LOADED}'")
+        recorded = self._set_aside.numbers()
+        if batch_id not in recorded and (rejected or not recorded):
+            with self._set_aside.publish(batch_id) as edition:
+                edition.write("pages", rejected_pages(unpacked))
+        version_id = F.struct(*OCCURRENCE_ORDER).alias("version_id")
+        super().store(unpacked_orders(unpacked).select(version_id, *ORDER_COLUMNS), batch_id)
+        discard(unpacked)
+
+    def lookup_tables(self) -> dict[str, DataFrame]:
+        return {**super().lookup_tables(), "unreadable": unreadable_documents(self.shop.table("audience_files"))}
+
+    def publish(self, edition: Edition, totals: DataFrame) -> None:
+        super().publish(edition, totals)
+        edition.write("quarantined_audience_files", self.lookups["unreadable"])
+
+    def quarantined_pages(self) -> DataFrame:
+        """The pages so far that are not good, each with its `reason`."""
+        return self._set_aside.read_all("pages")
+
+
 class LoadAlarm(AggregateJob):
     """Keep the load checks per fetch day, and warn about days without any shipping charge."""
 

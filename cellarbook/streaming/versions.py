@@ -20,7 +20,7 @@ from cellarbook.operators.orders import item_revenue, item_units
 from cellarbook.operators.rates import charge_tally, modal_rate_card
 from cellarbook.operators.relational import fingerprint, latest, narrowed_to, with_previous
 from cellarbook.operators.subsidy import AMOUNTS, priced_tally
-from cellarbook.session import concurrently, materialize_all
+from cellarbook.session import concurrently, discard, materialize_all
 from cellarbook.sinks.keyed import KeyedTable
 from cellarbook.sinks.shelf import Edition, Shelf
 from cellarbook.sources.shop import SCHEMAS, Shop
@@ -28,6 +28,9 @@ from cellarbook.sources.snapshots import read_actuals, write_snapshots
 from cellarbook.sources.versions import clean_versions
 from cellarbook.streaming.job import StreamJob
 
+# A running job keeps this many of the editions that it published, for readers that are still at them.
+KEPT_EDITIONS = 4
+
 
 class CurrentOrderTotals(StreamJob):
     """Sums over the current version of every order.
@@ -78,12 +81,14 @@ class CurrentOrderTotals(StreamJob):
             parts = self.contribution(self.orders.read().withColumn("weight", F.lit(1)))
         with self.published.publish(batch_id, basis=self._basis) as edition:
             self.publish(edition, edition.write("totals", parts.groupBy(*self.keys).agg(*sums(*self.measures))))
+        self.published.withdraw_own(keep=range(batch_id - KEPT_EDITIONS + 1, batch_id + 1))
 
     def _renew_lookups(self) -> None:
         stamps = [self.shop.stamp(name) for name in self.watched]
         if stamps != self._stamps:
-            tables = self.lookup_tables()
+            tables, outdated = self.lookup_tables(), self.lookups
             self.lookups = dict(zip(tables, materialize_all(*tables.values())))
+            discard(*outdated.values())
             self._stamps, self._basis = stamps, fingerprint(*self.lookups.values())
 
 
@@ -102,7 +107,7 @@ class LiveActuals(CurrentOrderTotals):
         return {
             "campaigns": campaigns,
             "entries": actuals.campaign_entries(campaigns, self.shop.table("campaign_goals")),
-            "directory": audience_directory(self.shop.spread("audience_files")),
+            "directory": audience_directory(self.shop.table("audience_files")),
         }
 
     def contribution(self, orders: DataFrame) -> DataFrame:
@@ -118,7 +123,10 @@ class LiveActuals(CurrentOrderTotals):
 
 
 class SubsidyMeter(CurrentOrderTotals):
-    """Keep the shipping subsidy per UTC day, at the standard rates recovered from the exports."""
+    """Keep the shipping subsidy per UTC day, at the standard rates recovered from the exports.
+
+    The rates are fitted when the job first runs and stay in its folder, so a restart never reprices a day.
+    """
 
     keys = ("paid_date",)
     measures = ("order_count", *AMOUNTS)
@@ -136,7 +144,11 @@ class SubsidyMeter(CurrentOrderTotals):
         )
 
     def lookup_tables(self) -> dict[str, DataFrame]:
-        return {"card": modal_rate_card(charge_tally(self.shop.shipments()))}
+        cards = Shelf(self.spark, f"{self.folder}/card")
+        if not cards.numbers():
+            with cards.publish() as edition:
+                edition.write("card", modal_rate_card(charge_tally(self.shop.shipments())))
+        return {"card": cards.latest().read("card")}
 
     def contribution(self, orders: DataFrame) -> DataFrame:
         shipped = order_flags(dated(paid_only(orders)), self.shop.rules).where("is_shipped")

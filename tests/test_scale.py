@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from cellarbook import Feature, Promotion, Shop
 from cellarbook.jobs.facts import store_order_facts
+from cellarbook.models.customers import with_offers
 from cellarbook.models.recommendations import recommend_wines
-from cellarbook.operators import facts, relational
+from cellarbook.operators import baskets, facts, graphs, relational
 from cellarbook.operators.affinity import attach_rules
 from cellarbook.plans import campaigns, ingest, promo, subsidy, timing
-from cellarbook.session import materialize, prepare
+from cellarbook.session import materialize, tune
+from cellarbook.sinks.keyed import KeyedTable
+from tests.build import at
 from tests.compare import rows
 
 PAID_WINE = ("'Paid' AS payment_status", "'Red' AS product_title", "'' AS bottle_format", "'' AS vintage")
@@ -37,7 +40,7 @@ def small_cluster(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    return prepare(session)
+    return tune(session)
 
 
 def largest_task_share(table):
@@ -45,6 +48,13 @@ def largest_task_share(table):
     return sizes.max() / sizes.sum()
 
 
+def scanned_rows(node):
+    """The rows that the leftmost scan of a finished plan has produced."""
+    while not node.nodeName().startswith("Scan"):
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node.children().head()
+    return node.metrics().apply("numOutputRows").value()
+
+
 def test_status_and_dates_reach_the_scan_of_a_text_export(spark, sample_dir, plan):
     scan = plan(Shop(spark, sample_dir).paid_lines(Feature().window).select("sku"))
     assert "EqualTo(payment_status,Paid)" in scan and "GreaterThanOrEqual(order_paid_date,2026-08-13)" in scan
@@ -91,12 +101,13 @@ def test_plans_have_no_python_and_no_cross_join(spark, sample_dir, plan, query):
     assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plan(query(spark, sample_dir)))
 
 
-def test_an_order_id_on_a_third_of_all_rows_can_be_split_by_adaptive_execution_alone(small_cluster):
+def test_an_order_id_on_a_third_of_all_rows_can_be_split_by_adaptive_execution_alone(small_cluster, monkeypatch):
+    monkeypatch.setattr(relational, "hot_keys", lambda rows, key: [])
     ids = small_cluster.range(0, 240_000, 1, 24).selectExpr("if(id % 3 = 0, '', string(id)) AS order_id", "id")
     details = ("'CA' AS ship_to_state_code", "xxhash64(id) AS shipping_cents", "timestamp_seconds(id) AS paid_at")
     amounts = (f"1L AS {name}" for name in ("quantity", "price_total_cents", "original_total_cents"))
     orders, lines = ids.selectExpr("order_id", PAID_WINE[0], *details), ids.selectExpr("order_id", *PAID_WINE, *amounts)
-    assert largest_task_share(facts.order_facts(orders, lines, salt=False)) < 0.1
+    assert largest_task_share(facts.order_facts(orders, lines)) < 0.1
 
 
 def test_copies_of_one_order_are_split_even_where_adaptive_execution_does_not_see_them(small_cluster):
@@ -122,9 +133,55 @@ def test_a_basket_that_holds_the_whole_catalogue_is_not_paired(spark):
     assert rows(rules.groupBy("pair_orders").count()) == [(6, 40_000)]
 
 
-def test_customers_and_skus_that_share_one_order_id_are_not_paired(spark):
-    # Pairing them would take 900 million rows.
-    ids = spark.range(30_001).selectExpr("if(id = 0, 'own', 'shared') AS order_id", "string(id) AS name")
+def test_customers_and_skus_that_share_two_order_ids_are_not_paired(spark):
+    # Pairing them would take 900 million rows for each id.
+    order_ids = "explode(if(id = 0, array('own'), array('shared', 'also shared'))) AS order_id"
+    ids = spark.range(30_001).selectExpr(order_ids, "string(id) AS name")
     orders = ids.selectExpr("order_id", "name AS customer_id", PAID_WINE[0])
     offers = recommend_wines(orders, ids.selectExpr("order_id", "name AS sku", *PAID_WINE))
     assert rows(offers.where("customer_id != '0'").groupBy("sku").count()) == [("0", 30_000)]
+
+
+def test_featured_orders_and_campaign_responses_split_a_hot_order_id_themselves(small_cluster):
+    small_cluster.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    ids = small_cluster.range(0, 240_000, 1, 24).selectExpr("if(id % 3 = 0, 'copied', string(id)) AS order_id")
+    orders = ids.selectExpr("*", "'Web' AS channel", "1L AS total_cents", "'' AS discount_codes")
+    featured = baskets.featured_orders(ids.groupBy("order_id").count(), orders)
+    responses = with_offers(orders, ids.selectExpr("*", "timestamp_seconds(0) AS paid_at"), at("2026-07-14"))
+    assert largest_task_share(featured) < 0.1 and largest_task_share(responses) < 0.1
+
+
+def test_rows_that_have_reached_their_root_do_not_gather_in_one_task(small_cluster):
+    small_cluster.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    forest = small_cluster.range(200_000).selectExpr(
+        "id AS node", "if(id % 2 = 1, id - 1, NULL) AS parent", "if(id % 2 = 0, id, NULL) AS root", "id % 2 AS depth"
+    )
+    climbed = graphs.jump(graphs.jump(forest.where("parent IS NOT NULL"), forest), forest)
+    assert largest_task_share(climbed) < 0.1
+
+
+def test_the_skus_and_dates_of_campaigns_reach_the_scan(spark, sample_dir, plan):
+    pushed = " ".join(re.findall("PushedFilters: .*", plan(campaigns.campaign_goal_tracker(spark, sample_dir))))
+    assert "In(sku, [" in pushed and "GreaterThanOrEqual(order_paid_date," in pushed
+    assert "GreaterThanOrEqual(order_paid_date,2025-05-31)" in plan(subsidy.rate_stability(spark, sample_dir))
+    assert "GreaterThanOrEqual(order_paid_date,2024-12-31)" in plan(subsidy.rate_drift_by_cell(spark, sample_dir))
+
+
+def test_a_window_sums_only_the_lines_of_its_own_orders(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("cellarbook.sources.shop.order_facts", lambda orders, lines, rules: (orders, lines))
+    shop = Shop(spark, sample_dir)
+    orders, lines = shop.shipments(Promotion().current)
+    needed = shop.paid_lines().join(orders, "order_id", "left_semi").count()
+    assert needed <= lines.count() < 1.1 * needed < shop.lines().count() / 4
+
+
+def test_a_batch_of_neighbouring_keys_reads_as_much_of_a_table_ten_times_the_size(spark, tmp_path):
+    def rows_scanned(size):
+        stored = KeyedTable(spark, f"{tmp_path}/{size}", ["key"])
+        keyed = spark.range(0, size, 1, 2).selectExpr("format_string('%08d', id) AS key", "id")
+        stored.upsert(keyed)
+        found = stored.read(matching=keyed.where(f"id = 5 OR id >= {size - 500}").select("key"))
+        assert len(found.collect()) == 501
+        return scanned_rows(found._jdf.queryExecution().executedPlan().executedPlan())
+
+    assert rows_scanned(2_000_000) <= rows_scanned(200_000) <= 40_000

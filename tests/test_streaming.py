@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -13,9 +14,21 @@ from cellarbook.plans import streams_sql
 from cellarbook.streaming.board import DashboardSections
 from cellarbook.streaming.exports import LiveOrderFacts, MagnumSales, OrderVelocity
 from cellarbook.streaming.feeds import read_feed, replay
-from cellarbook.streaming.pages import LoadAlarm, PageIngest
+from cellarbook.streaming.pages import LivePageActuals, LoadAlarm, PageIngest
 from cellarbook.streaming.versions import LiveActuals, PaidReversals, SubsidyMeter
-from tests.build import campaign, document, item, page, shop_of, version
+from tests.build import (
+    campaign,
+    document,
+    item,
+    line,
+    order,
+    page,
+    raw_order,
+    shipment,
+    shipping_shop,
+    shop_of,
+    version,
+)
 from tests.compare import assert_matches_sql, rows
 from tests.messy import messy_tables, write_rows, write_tables
 from tests.stops import stop_after_recording, stop_before_recording
@@ -48,6 +61,7 @@ class Landing:
     ("job", "stop", "shelf", "sql"),
     [
         (LiveActuals, stop_before_recording, "published", streams_sql.CAMPAIGN_ACTUALS_LIVE),
+        (LivePageActuals, stop_before_recording, "published", streams_sql.PAGES_TO_LIVE_ACTUALS),
         (SubsidyMeter, stop_after_recording, "published", streams_sql.STREAM_SUBSIDY_METER),
         (PaidReversals, stop_after_recording, "history", streams_sql.STREAM_PAID_REVERSALS),
         (LiveOrderFacts, stop_after_recording, "table", streams_sql.STREAM_ORDER_FACTS),
@@ -162,3 +176,65 @@ def test_a_replay_delivers_every_row_over_several_triggers(spark, sample_dir, tm
     writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert len(sizes) >= 3 and sum(sizes) == shop.table("export_orders").count()
+
+
+def test_a_page_that_lands_late_does_not_undo_a_later_fetch(spark, tmp_path, monkeypatch):
+    def fetched(page_id, day, **fields):
+        return page(page_id, [raw_order("o1", "2026-07-15", {"sku": "A", "quantity": 1, "price": 100}, **fields)], day)
+
+    def orders_after(*pages):
+        landing.land("order_pages", list(pages))
+        return rows(job.catch_up(*landing.feeds()).where("section = 'totals'"), "txn")
+
+    monkeypatch.setattr("cellarbook.streaming.versions.KEPT_EDITIONS", 2)
+    # The broken audience file is made up for the test.
+    files, offers = [document('{"members":["c9"]},"x":1', file_id=1)], [campaign(1, "2026-07-14", "2026-07-25", "A")]
+    shop = shop_of(spark, audience_files=files, campaigns=offers, campaign_goals=[])
+    landing = Landing(LivePageActuals, shop, tmp_path)
+    job = landing.job()
+    assert orders_after(fetched(1, "2026-07-16")) == [(1,)]
+    assert orders_after(fetched(2, "2026-07-18", paymentStatus="Refunded"), page(3, None, status=500)) == [(0,)]
+    assert orders_after(fetched(4, "2026-07-17")) == [(0,)]
+    assert rows(job.quarantined_pages(), "page_id", "reason") == [(3, "http_error")]
+    assert rows(job.published.latest().read("quarantined_audience_files"), "file_id") == [(1,)]
+    assert job.published.numbers() == [1, 2]
+
+
+def test_the_subsidy_meter_keeps_its_rates_across_a_restart_with_grown_exports(spark, tmp_path):
+    def meter(*charges):
+        shop = shipping_shop(spark, [shipment("2026-07-01", 12, charge) for charge in charges])
+        return Landing(SubsidyMeter, shop, tmp_path)
+
+    cheap = version(1, "o1", "2026-07-15", item("Red", 12, 100), ship_to_state_code="CA", shipping_cents=100)
+    dear = cheap | {"version_id": 2, "order_id": "o2", "shipping_cents": 5000}
+    expected = [(date(2026, 7, 15), 2, 8000, 5100, 3900)]
+    assert rows(meter(40).catch_up(cheap, dear)) == expected
+    assert rows(meter(40, 60, 60).catch_up(cheap)) == expected
+
+
+def test_an_order_whose_magnums_come_in_two_triggers_counts_once(spark, tmp_path):
+    landing, sold = Landing(MagnumSales, Shop(spark), tmp_path), line("o1", "M", "2014 Magnum", 2, 300)
+    assert rows(landing.catch_up(sold, sold)) == [(date(2026, 8, 20), "2014", 4, 60000, 1)]
+    later = (line("o1", "M", "2014 Magnum", -1, -150), sold | {"order_id": "o2"}, line("o1", "X", "Magnum", 1, 9))
+    assert rows(landing.catch_up(*later), "vintage", "units", "order_count") == [("", 1, 1), ("2014", 5, 2)]
+
+
+def test_lines_may_come_before_and_after_their_order(spark, tmp_path):
+    landing = Landing(LiveOrderFacts, Shop(spark), tmp_path)
+    landing.land("export_orders", [order("bare"), order("o1", payment_status="Pending")])
+    landing.land("export_lines", [line("o1", "R", "Red", 11, 110), line("o1", "T", "Tasting", 5, 50)])
+    assert rows(landing.catch_up()) == [("bare", 1, True, 0, 0, False)]
+    landing.land("export_orders", [order("o1"), order("o1", ship_to_state_code=" ")])
+    landing.land("export_lines", [line("o1", "R", "Red", 1, 10)])
+    assert rows(landing.catch_up().where("order_id = 'o1'")) == [("o1", 2, True, 12, 12000, True)]
+
+
+def test_an_order_lies_in_three_windows_which_may_cross_midnight(spark, tmp_path):
+    web, phone = order("a", "2026-07-01T23:59:59Z", total="1"), order("b", "2026-07-02", channel="Inbound", total="2")
+    windows = Landing(OrderVelocity, Shop(spark), tmp_path).catch_up(web, phone, order("c", channel="POS"))
+    assert rows(windows) == [
+        (datetime(2026, 7, 1, 21), 1, 1, 100),
+        (datetime(2026, 7, 1, 22), 2, 1, 300),
+        (datetime(2026, 7, 1, 23), 2, 1, 300),
+        (datetime(2026, 7, 2, 0), 1, 0, 200),
+    ]
