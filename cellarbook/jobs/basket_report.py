@@ -39,11 +39,11 @@ def write_basket_report(shop: Shop, feature: Feature, folder: str, allow_empty:
             channels=baskets.featured_by_channel(orders), discount_codes=baskets.top_discount_codes(orders)
         )
 
-    with Shelf(shop.spark, folder).publish() as edition:
+    with Shelf(shop.spark, folder).publish(label=label) as edition:
         summary, magnums, *_ = concurrently(
             shop.spark,
             lambda: figures(edition.write("summary", baskets.featured_kpis(lines, label))),
-            lambda: listing(edition.write("all_magnums", baskets.magnum_products(lines)), "all_magnums", "place"),
+            lambda: listing(edition.write("all_magnums", baskets.magnum_products(lines)), "place"),
             write_order_tables,
             lambda: edition.write("top_attached", baskets.top_products(baskets.attached_lines(lines), TOP_ATTACHED)),
             lambda: edition.write("top_sellers", baskets.top_products(lines, TOP_SELLERS)),
@@ -58,7 +58,7 @@ def write_basket_report(shop: Shop, feature: Feature, folder: str, allow_empty:
             "window": {"start": feature.window.start, "end": feature.window.end},
             "featured": pick(summary, ["label", "skus", *sales]),
             "attach": pick(summary, [*attach, "basket_cents"]),
-            "depth_pct_3plus": pick(summary, ["deep_featured_pct", "deep_any_pct"]),
+            "depth_pct_3plus": pick(summary, [name for name in summary or () if name.startswith("deep_")]),
             "all_magnums": magnums,
         }
         write_report(edition, report)

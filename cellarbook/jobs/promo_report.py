@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import functions as F
 
 from cellarbook.jobs import NoEvidenceError
@@ -16,11 +18,13 @@ from cellarbook.sinks.reports import figures, pick, write_report
 from cellarbook.sinks.shelf import Edition, Shelf
 from cellarbook.sources.shop import Shop
 
+log = logging.getLogger(__name__)
+
 
 def write_promo_report(shop: Shop, promotion: Promotion, folder: str, allow_empty: bool = False) -> Edition:
     """Report the promotion's cohort, cost, incremental revenue, verdict and seasonal outlook.
 
-    Beside the report the edition holds `verdict`, `rate_table`, `monthly_trend`, `cohort`,
+    Beside the report the edition holds `verdict`, `rate_table`, `monthly_trend`, `cohort`, `evidence`,
     `discount_codes` and `seasonality`. If no case paid full shipping in the year before, there are
     no rates to price the promotion by, which raises `NoEvidenceError` unless `allow_empty` is set.
     """
@@ -33,15 +37,18 @@ def write_promo_report(shop: Shop, promotion: Promotion, folder: str, allow_empt
         raise NoEvidenceError(f"no case paid full shipping in {promotion.pre}, so forgone shipping cannot be priced")
 
     with Shelf(shop.spark, folder).publish() as edition:
-        verdict, seasonality, *_ = concurrently(
+        verdict, seasonality, evidence, *_ = concurrently(
             shop.spark,
             lambda: figures(edition.write("verdict", promo.roi_verdict(tally, rates, promotion.margin))),
             lambda: figures(edition.write("seasonality", promo.seasonal_premium(tally, rates))),
+            lambda: figures(edition.write("evidence", promo.promo_evidence(tally, rates, promotion))),
             lambda: edition.write("rate_table", rates),
             lambda: edition.write("monthly_trend", promo.monthly_trend(tally, promotion)),
             lambda: edition.write("cohort", promo.promo_cohort(tally)),
             lambda: edition.write("discount_codes", codes),
         )
+        if rate_count and not evidence["season_matched"]:
+            log.warning("only %d cases match the season, so the rates rest on all months", evidence["season_orders"])
         projection = promo.subsidy_projection(edition.read("verdict"), edition.read("seasonality"), promotion)
         report = {
             "window": {"start": promotion.start, "end": promotion.end, "days": promotion.days},
@@ -49,7 +56,7 @@ def write_promo_report(shop: Shop, promotion: Promotion, folder: str, allow_empt
             "cost": pick(verdict, promo.COST_COLUMNS),
             "incrementality": pick(verdict, promo.LIFT_COLUMNS),
             "verdict": {"margin": promotion.margin, **pick(verdict, promo.VERDICT_COLUMNS)},
-            "seasonality": {**seasonality, "by_ground": figures(projection)},
+            "seasonality": {**evidence, **seasonality, "by_ground": figures(projection)},
         }
         write_report(edition, report)
     return edition

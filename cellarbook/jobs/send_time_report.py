@@ -17,21 +17,23 @@ from cellarbook.sources.shop import Shop
 def write_send_time_report(shop: Shop, plan: SendPlan, folder: str) -> Edition:
     """Report each segment's best hours, where the list lives, and whom each send hour may reach.
 
-    Beside the report the edition holds `windows`, `hour_profile`, `zone_share`, `reach` and `channel_mix`.
+    Beside the report the edition holds `windows`, `hour_profile`, `zone_share`, `reach`, `channel_mix`
+    and `evidence`.
     """
     orders = shop.paid_orders()
     with Shelf(shop.spark, folder).publish() as edition:
-        profile, shares, _ = concurrently(
+        profile, shares, *_ = concurrently(
             shop.spark,
             lambda: edition.write("hour_profile", timing.hour_profile(shop.facts(), plan)),
             lambda: edition.write("zone_share", timing.zone_share(orders, shop.zones())),
+            lambda: edition.write("evidence", timing.zone_coverage(orders, shop.zones())),
             lambda: edition.write("channel_mix", timing.channel_mix(orders, plan.utc_offset)),
         )
         windows, reach, zones, hours = concurrently(
             shop.spark,
             lambda: edition.write("windows", timing.send_windows(profile, shares, plan.utc_offset)).collect(),
             lambda: edition.write("reach", timing.quiet_hours_reach(shares, plan.utc_offset)).collect(),
-            lambda: listing(shares, "zone_share", F.desc("order_count"), "utc_offset"),
+            lambda: listing(shares, F.desc("order_count"), "utc_offset"),
             profile.select("segment", "local_hour", "order_count").collect,
         )
         report = {

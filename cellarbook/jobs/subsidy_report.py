@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 def write_subsidy_report(shop: Shop, promotion: Promotion, folder: str, allow_empty: bool = False) -> Edition:
     """Report the subsidy on all shipments during the promotion's days and a year earlier.
 
-    Beside the report the edition holds `summary`, `year_over_year`, `rate_card` and
+    Beside the report the edition holds `summary`, `year_over_year`, `rate_card`, `evidence` and
     `rates_by_season`. Without full-freight orders no rate card can be recovered, which raises
     `NoEvidenceError` unless `allow_empty` is set.
     """
@@ -38,6 +38,7 @@ def write_subsidy_report(shop: Shop, promotion: Promotion, folder: str, allow_em
             shop.spark,
             lambda: edition.write("summary", subsidy.subsidy_summary(tally, card)),
             lambda: figures(rates.rate_stability(tally, promotion.start.year)),
+            lambda: edition.write("evidence", subsidy.subsidy_evidence(tally, card)),
             lambda: edition.write("rate_card", card),
             lambda: edition.write("rates_by_season", rates.rate_card_by_season(card)),
         )
@@ -65,4 +66,4 @@ def _period_section(summary: DataFrame, period: str) -> dict[str, Any] | None:
 
     if (totals := figures(rows("total").drop("entry"))) is None:
         return None
-    return totals | {f"by_{section}": listing(rows(section), "summary", "entry") for section in ("band", "channel")}
+    return totals | {f"by_{section}": listing(rows(section), "entry") for section in ("band", "channel")}

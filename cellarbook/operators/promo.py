@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.numbers import or_zero, percent, sums, total
-from cellarbook.operators.rates import MEDIAN_GRAINS, apply_rates, case_evidence, mean_charge, median_charge
+from cellarbook.operators.rates import (
+    MEDIAN_GRAINS,
+    apply_rates,
+    case_evidence,
+    fallback_orders,
+    mean_charge,
+    median_charge,
+    rate_evidence,
+)
 from cellarbook.operators.relational import beside, with_total
 from cellarbook.settings import Promotion
 
@@ -80,6 +88,12 @@ def forgone_shipping(tally: DataFrame, rate_table: DataFrame, by: Sequence[str]
     return _balance(tally.where("in_current"), rate_table, by).select(*by, "promo_orders", *COST_COLUMNS)
 
 
+def promo_evidence(tally: DataFrame, rate_table: DataFrame, promotion: Promotion) -> DataFrame:
+    """One row: the `rate_evidence`, and the promoted cases that had to be priced by a coarser rate."""
+    priced = apply_median_rates(tally.where("in_current AND got_promo"), rate_table)
+    return beside(rate_evidence(tally, promotion.months), priced.agg(fallback_orders().alias("promo_fallback_orders")))
+
+
 def _balance(tally: DataFrame, rate_table: DataFrame, by: Sequence[str]) -> DataFrame:
     """The cohort, cost and lift sums in one aggregation. Costs are null without any rates."""
     promoted, orders = F.expr("in_current AND got_promo"), F.col("order_count")

@@ -20,6 +20,9 @@ from cellarbook.settings import Promotion
 # Rates that moved less than this between two years count as unchanged.
 STABLE_DRIFT_PCT = 10
 
+# Rates are fitted on the promotion's own months if this many cases were shipped in them.
+MIN_SEASON_ORDERS = 30
+
 # The grains of each card with their keys, finest first.
 MEDIAN_GRAINS = {"state": ("bucket", "state"), "bucket": ("bucket",), "national": ()}
 MODAL_GRAINS = {
@@ -64,7 +67,17 @@ def modal_charge(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(mode.alias("rate_cents"), *sums("order_count"))
 
 
-def season_matched_sample(evidence: DataFrame, months: Sequence[int], min_orders: int = 30) -> DataFrame:
+def rate_evidence(tally: DataFrame, months: Sequence[int], min_orders: int = MIN_SEASON_ORDERS) -> DataFrame:
+    """One row: the orders in the `case_evidence`, those of some months, and whether these suffice alone."""
+    in_season = total("order_count", F.month("paid_month").isin(*months))
+    return case_evidence(tally).agg(
+        total("order_count").alias("rate_orders"),
+        in_season.alias("season_orders"),
+        (in_season >= min_orders).alias("season_matched"),
+    )
+
+
+def season_matched_sample(evidence: DataFrame, months: Sequence[int], min_orders: int = MIN_SEASON_ORDERS) -> DataFrame:
     """Narrow the evidence to some calendar months if enough of it remains; see `season_matched`.
 
     Summer air freight costs more than winter ground, so a whole year would underprice a summer
@@ -118,6 +131,11 @@ def apply_rates(rows: DataFrame, card: DataFrame, grains: Mapping[str, Sequence[
     )
 
 
+def fallback_orders() -> Column:
+    """Aggregate over a tally after `apply_rates`: the orders that found no rate for their own state."""
+    return total("order_count", ~F.col("rate_grain").eqNullSafe("state"))
+
+
 def rate_card_by_season(card: DataFrame) -> DataFrame:
     """A modal card's winter and summer rates side by side, for every size with bottles in it."""
     seasons = {season: F.col("season") == season for season in ("winter", "summer")}

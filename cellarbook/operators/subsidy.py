@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.functions.numbers import or_zero, percent, sums, total
-from cellarbook.operators.rates import MODAL_GRAINS, apply_rates
-from cellarbook.operators.relational import ALL, by_grain, values
+from cellarbook.operators.rates import MODAL_GRAINS, apply_rates, fallback_orders, full_freight
+from cellarbook.operators.relational import ALL, beside, by_grain, values
 
 # An order that paid within this much of the standard rate paid full freight.
 FULL_FREIGHT_TOLERANCE_CENTS = 50
@@ -43,6 +43,14 @@ def priced_tally(tally: DataFrame, card: DataFrame) -> DataFrame:
     return subsidy_bands(tally, card).withColumns(amounts)
 
 
+def subsidy_evidence(tally: DataFrame, card: DataFrame) -> DataFrame:
+    """One row: the orders behind the card, the current ones priced by it, and those priced by a coarser rate."""
+    current = subsidy_bands(tally.where("in_current"), card).agg(
+        total("order_count").alias("shipped_orders"), fallback_orders().alias("subsidy_fallback_orders")
+    )
+    return beside(full_freight(tally).agg(total("order_count").alias("freight_orders")), current)
+
+
 def rate_card_fit(tally: DataFrame, card: DataFrame) -> DataFrame:
     """How far each grain of the card can be trusted, and how much of the subsidy rests on it.
 

@@ -129,9 +129,20 @@ def state_zone(orders: DataFrame, zones: DataFrame, how: str = "left") -> DataFr
     return orders.withColumn("state_code", F.upper("ship_to_state_code")).join(zones, "state_code", how)
 
 
+def zone_coverage(orders: DataFrame, zones: DataFrame) -> DataFrame:
+    """One row: how many of the orders behind `zone_share` have a time zone, and how many have none."""
+    return state_zone(_zone_evidence(orders), zones).selectExpr(
+        "count(utc_offset) AS mapped_orders", "count_if(utc_offset IS NULL) AS unmapped_orders"
+    )
+
+
+def _zone_evidence(orders: DataFrame) -> DataFrame:
+    return dated(self_serve(paid_only(orders)).where(is_shipped("ship_to_state_code")))
+
+
 def zone_share(orders: DataFrame, zones: DataFrame) -> DataFrame:
     """Dated, paid, shipped self-serve orders per time zone; unmapped ones are counted apart."""
-    shipped = dated(self_serve(paid_only(orders)).where(is_shipped("ship_to_state_code")))
+    shipped = _zone_evidence(orders)
     named = zones.withColumn("zone_name", F.min("zone_name").over(Window.partitionBy("utc_offset")))
     counts = state_zone(shipped, named).groupBy("utc_offset", "zone_name").agg(F.count("*").alias("order_count"))
     is_mapped = F.col("utc_offset").isNotNull()

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.jobs.promo_report import export_and_report_promotion, write_promo_report
-from cellarbook.operators import promo, rates
+from cellarbook.operators import promo, rates, trial
+from cellarbook.operators.audiences import audience_directory
 from cellarbook.operators.baskets import top_discount_codes
 from cellarbook.operators.facts import SHIPMENT_TRAITS, shipment_tally
 from cellarbook.plans.ingest import EXPORTED_HISTORY
@@ -14,99 +17,110 @@ from cellarbook.settings import Period, Promotion
 from cellarbook.sources.exports import in_periods
 from cellarbook.sources.shop import Shop
 
+TRIAL = Promotion(date(2026, 10, 1), date(2026, 12, 16))
+
 _HEADLINE = (*promo.COHORT_COLUMNS, "forgone_cents", "growth", "incremental_cents", *promo.VERDICT_COLUMNS)
 
 
-def promo_roi_report(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def promo_roi_report(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """Write the promotion report and return its verdict."""
-    edition = write_promo_report(Shop(spark, data_dir), promotion, scratch_path(spark, "promo"), allow_empty=True)
+    edition = write_promo_report(Shop.of(spark, data), promotion, scratch_path(spark, "promo"), allow_empty=True)
     return edition.read("verdict").select(*_HEADLINE)
 
 
 def pages_to_promo_verdict(
-    spark: SparkSession, data_dir: str, promotion: Promotion = Promotion(), history: Period = EXPORTED_HISTORY
+    spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion(), history: Period = EXPORTED_HISTORY
 ) -> DataFrame:
     """Export the landed pages, write the promotion report on that export, and return its verdict."""
-    shop, folder = Shop(spark, data_dir), scratch_path(spark, "verdict")
+    shop, folder = Shop.of(spark, data), scratch_path(spark, "verdict")
     edition = export_and_report_promotion(shop, history, promotion, folder, allow_empty=True)
     return edition.read("verdict").select(*_HEADLINE)
 
 
-def promo_cohort_funnel(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def promo_cohort_funnel(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """From shipped orders to cases to one-dollar cases, overall and by channel."""
-    return promo.promo_cohort(_tally(spark, data_dir, promotion, promotion.current))
+    return promo.promo_cohort(_tally(spark, data, promotion, promotion.current))
 
 
-def promo_discount_codes(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def promo_discount_codes(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """The discount codes most used on one-dollar cases."""
-    return top_discount_codes(Shop(spark, data_dir).shipments(promotion.current).where("got_promo"))
+    return top_discount_codes(Shop.of(spark, data).shipments(promotion.current).where("got_promo"))
 
 
-def median_rate_table(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def median_rate_table(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """What shipping a case cost before the promotion, by size and state, matched to the season."""
-    evidence = rates.case_evidence(_tally(spark, data_dir, promotion, promotion.pre))
+    evidence = rates.case_evidence(_tally(spark, data, promotion, promotion.pre))
     return rates.median_rate_table(materialize(evidence), promotion)
 
 
-def promo_order_forgone(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def promo_order_forgone(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """Each one-dollar case at the earlier rates, with the shipping revenue that it gave up."""
     shown = ("order_id", "state", "bottles", "shipping_cents")
     kept = ("order_id", "paid_at", "bottles", "wine_revenue_cents", *SHIPMENT_TRAITS)
-    cases = materialize(Shop(spark, data_dir).shipments(promotion.span).where("is_case").select(*kept))
+    cases = materialize(Shop.of(spark, data).shipments(promotion.span).where("is_case").select(*kept))
     table = materialize(rates.median_rate_table(shipment_tally(cases, promotion), promotion))
     promoted = in_periods(cases, [promotion.current]).where("got_promo")
     return promo.apply_median_rates(promoted, table).select(*shown, "rate_cents", "rate_grain", "forgone_cents")
 
 
-def promo_forgone_by_channel(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def promo_forgone_by_channel(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """Per channel, what one-dollar cases would have paid for shipping, what they paid, and the gap."""
-    return promo.forgone_shipping(*_tally_and_rates(spark, data_dir, promotion), by=["channel"])
+    return promo.forgone_shipping(*_tally_and_rates(spark, data, promotion), by=["channel"])
 
 
-def promo_incrementality(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def promo_incrementality(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """Extra case revenue and orders, with smaller shipped orders as the control group."""
-    return promo.diff_in_diff(_tally(spark, data_dir, promotion, promotion.current, promotion.prior))
+    return promo.diff_in_diff(_tally(spark, data, promotion, promotion.current, promotion.prior))
 
 
-def seasonal_shipping_premium(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def seasonal_shipping_premium(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """How much more a case costs by air in summer than by ground in winter."""
-    evidence = materialize(rates.case_evidence(_tally(spark, data_dir, promotion, promotion.pre)))
+    evidence = materialize(rates.case_evidence(_tally(spark, data, promotion, promotion.pre)))
     return promo.seasonal_premium(evidence, rates.median_rate_table(evidence, promotion))
 
 
-def ground_subsidy_projection(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def ground_subsidy_projection(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """What the promotion would cost per case and month once shipments go by ground."""
-    tally, table = _tally_and_rates(spark, data_dir, promotion)
+    tally, table = _tally_and_rates(spark, data, promotion)
     verdict = promo.roi_verdict(tally, table, promotion.margin)
     return promo.subsidy_projection(verdict, promo.seasonal_premium(tally, table), promotion)
 
 
-def case_monthly_trend(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def case_monthly_trend(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """Shipped cases by month, before and during the promotion."""
-    return promo.monthly_trend(_tally(spark, data_dir, promotion, promotion.trend), promotion)
+    return promo.monthly_trend(_tally(spark, data, promotion, promotion.trend), promotion)
 
 
-def promo_roi_by_state(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def promo_roi_by_state(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """The destinations where the promotion paid for itself, and those where it did not."""
-    verdicts = promo.roi_verdict(*_tally_and_rates(spark, data_dir, promotion), promotion.margin, by=["state"])
+    verdicts = promo.roi_verdict(*_tally_and_rates(spark, data, promotion), promotion.margin, by=["state"])
     figures = ("promo_orders", "forgone_cents", "growth", "incremental_cents", "net_cents", "worth_it")
     return verdicts.select("state", *figures)
 
 
-def promo_lift_by_month(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def promo_lift_by_month(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """The incrementality estimate for every month, with the months before the launch as placebos."""
-    return promo.lift_by_month(_tally(spark, data_dir, promotion), promotion)
+    return promo.lift_by_month(_tally(spark, data, promotion), promotion)
 
 
-def promo_size_shift(spark: SparkSession, data_dir: str, promotion: Promotion = Promotion()) -> DataFrame:
+def promo_size_shift(spark: SparkSession, data: str | Shop, promotion: Promotion = Promotion()) -> DataFrame:
     """Whether customers topped smaller shipments up to a case, which would flatter the lift."""
-    return promo.size_shift(materialize(_tally(spark, data_dir, promotion, promotion.current, promotion.prior)))
+    return promo.size_shift(materialize(_tally(spark, data, promotion, promotion.current, promotion.prior)))
+
+
+def promo_trial_report(spark: SparkSession, data: str | Shop, promotion: Promotion = TRIAL) -> DataFrame:
+    """What the offer earned in a trial against a control group, overall and by audience, with 95% intervals."""
+    shop = Shop.of(spark, data)
+    card = materialize(rates.modal_rate_card(rates.charge_tally(shop.shipments())))
+    offers, orders = shop.table("trial_offers"), shop.table("trial_orders")
+    outcomes = trial.customer_outcomes(offers, orders, card, promotion, shop.rules)
+    return trial.trial_report(outcomes, audience_directory(shop.table("audience_files")))
 
 
-def _tally(spark: SparkSession, data_dir: str, promotion: Promotion, *periods: Period) -> DataFrame:
-    return shipment_tally(Shop(spark, data_dir).shipments(*periods), promotion)
+def _tally(spark: SparkSession, data: str | Shop, promotion: Promotion, *periods: Period) -> DataFrame:
+    return shipment_tally(Shop.of(spark, data).shipments(*periods), promotion)
 
 
-def _tally_and_rates(spark: SparkSession, data_dir: str, promotion: Promotion) -> tuple[DataFrame, DataFrame]:
-    tally = materialize(_tally(spark, data_dir, promotion, promotion.span))
+def _tally_and_rates(spark: SparkSession, data: str | Shop, promotion: Promotion) -> tuple[DataFrame, DataFrame]:
+    tally = materialize(_tally(spark, data, promotion, promotion.span))
     return tally, materialize(rates.median_rate_table(tally, promotion))

@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from cellarbook.plans.baskets_sql import top_codes
 from cellarbook.plans.ingest_sql import IN_EXPORTED_HISTORY
-from cellarbook.plans.shared_sql import FACTS, IN_CURRENT, IN_PRE, IN_PRIOR, PAGES, PAID_MONTH
+from cellarbook.plans.shared_sql import (
+    AUDIENCES,
+    BUCKET,
+    FACTS,
+    IN_CURRENT,
+    IN_PRE,
+    IN_PRIOR,
+    PAGES,
+    PAID_MONTH,
+    SEASON,
+    is_wine,
+    stripped,
+)
+from cellarbook.plans.subsidy_sql import MODAL_CARD, priced
 
 _COHORT = """count(*) FILTER (is_now) AS shipped_orders, count(*) FILTER (is_now AND is_case) AS case_orders,
     count(*) FILTER (is_now AND got_promo) AS promo_orders,
@@ -190,3 +203,49 @@ SELECT *, 100 * orders_now / nullif(sum(orders_now) OVER (), 0) AS share_now_pct
        orders_now - sum(orders_now) OVER () * share_prior_pct / 100 AS extra_orders
 FROM sizes
 """
+
+PROMO_TRIAL_REPORT = f"""
+WITH {MODAL_CARD}, {AUDIENCES},
+delivered AS (
+    SELECT DISTINCT ON (order_key) customer_id, timezone('UTC', paid_at) AS paid_at,
+           coalesce(ship_to_state_code, '') AS state, coalesce(shipping_cents, 0) AS shipping_cents,
+           [item FOR item IN order_items IF {is_wine("coalesce(item.product_title, '')")}] AS wine
+    FROM trial_orders WHERE payment_status = 'Paid'
+),
+placed AS (
+    SELECT *, coalesce(list_sum([item.quantity FOR item IN wine]), 0) AS bottles,
+           coalesce(list_sum([item.quantity * item.price_cents FOR item IN wine]), 0) AS cents, {BUCKET} AS bucket,
+           {SEASON} AS season, {stripped("state")} != '' AS is_shipped, is_shipped AND bottles >= 12 AS is_case
+    FROM delivered WHERE paid_at >= '2026-10-01' AND paid_at < '2026-12-16'
+),
+{priced("placed")},
+listed AS (
+    SELECT customer_id, offered, coalesce(audience, '7') AS audience
+    FROM trial_offers LEFT JOIN directory USING (customer_id) WHERE customer_id != '' AND EXISTS (FROM card)
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY offer_id) = 1
+),
+outcomes AS (
+    SELECT customer_id, offered, audience, sum(if(is_case, 1, 0))::DOUBLE AS cases,
+           sum(if(is_case, cents, 0))::DOUBLE AS case_cents, sum(if(NOT is_case, cents, 0))::DOUBLE AS other_cents,
+           sum(if(is_shipped, subsidy_cents, 0))::DOUBLE AS subsidy_cents
+    FROM listed LEFT JOIN priced USING (customer_id) GROUP BY ALL
+),
+measured AS (
+    UNPIVOT (
+        SELECT *, 0.7 * (case_cents + other_cents) - subsidy_cents AS net_cents,
+               unnest(['all', 'audience:' || audience]) AS segment
+        FROM outcomes
+    ) ON cases, case_cents, other_cents, subsidy_cents, net_cents INTO NAME measure VALUE amount
+),
+compared AS (
+    SELECT segment, measure, count(*) FILTER (offered) AS offered_customers,
+           count(*) FILTER (NOT offered) AS control_customers, avg(amount) FILTER (offered) AS offered_mean,
+           avg(amount) FILTER (NOT offered) AS control_mean, offered_mean - control_mean AS lift,
+           sqrt(var_samp(amount) FILTER (offered) / offered_customers
+                + var_samp(amount) FILTER (NOT offered) / control_customers) AS standard_error
+    FROM measured GROUP BY segment, measure
+)
+SELECT * EXCLUDE (standard_error), lift * offered_customers AS incremental,
+       lift - 1.96 * standard_error AS lift_low, lift + 1.96 * standard_error AS lift_high
+FROM compared
+"""

@@ -3,24 +3,52 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cellarbook.files import Folder
+from cellarbook.session import scratch_path
 from cellarbook.sinks.shelf import Edition
 
 REPORT_FILE = "report.json"
 
-# A longer list is left in its table, and the report names that table instead.
-INLINE_ROWS = 10_000
+
+@dataclass(frozen=True)
+class Listing:
+    """A list of any length that Spark has written as JSON, one element per line, each after a comma."""
+
+    folder: Folder
+
+    def chunks(self) -> Iterator[bytes]:
+        """The whole list as JSON text."""
+        content = chain.from_iterable(map(self.folder.read_chunks, self.folder.names(r"part-[\w.-]+")))
+        return chain([b"[", next(content, b"").removeprefix(b",")], content, [b"]"])
 
 
 def write_report(edition: Edition, sections: Mapping[str, Any]) -> None:
-    """Write the edition's report. Undefined figures are null and dates are ISO text."""
-    text = json.dumps(sections, indent=2, ensure_ascii=False, allow_nan=False, default=lambda day: day.isoformat())
-    Folder(edition.spark, edition.path).create_text(REPORT_FILE, text + "\n")
+    """Write the edition's report. Undefined figures are null and dates are ISO text.
+
+    A `Listing` is copied into its place chunk by chunk, so a report need not fit in memory.
+    """
+    gap, listings = uuid.uuid4().hex, []
+
+    def stand_in(value: Listing | date) -> str:
+        if isinstance(value, Listing):
+            listings.append(value)
+            return gap
+        return value.isoformat()
+
+    text = json.dumps(sections, indent=2, ensure_ascii=False, allow_nan=False, default=stand_in) + "\n"
+    first, *others = (piece.encode() for piece in text.split(f'"{gap}"'))
+    spliced = (chain(rows.chunks(), [after]) for rows, after in zip(listings, others, strict=True))
+    Folder(edition.spark, edition.path).create_file(REPORT_FILE, chain([first], *spliced))
 
 
 def read_report(edition: Edition) -> dict[str, Any]:
@@ -39,7 +67,9 @@ def pick(values: Mapping[str, Any] | None, names: Sequence[str]) -> dict[str, An
     return None if values is None else {name: values[name] for name in names}
 
 
-def listing(rows: DataFrame, table: str, *order: Column | str) -> list[dict[str, Any]] | dict[str, str]:
-    """The sorted rows of a stored table or, if there are too many for a report, where to find them."""
-    head = rows.orderBy(*order).take(INLINE_ROWS + 1)
-    return [row.asDict() for row in head] if len(head) <= INLINE_ROWS else {"see_table": table}
+def listing(rows: DataFrame, *order: Column | str) -> Listing:
+    """All the rows of a table, sorted, as a list for `write_report`."""
+    path = scratch_path(rows.sparkSession, "listing")
+    element = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    rows.orderBy(*order).select(F.concat(F.lit(","), element)).write.text(path, compression="none")
+    return Listing(Folder(rows.sparkSession, path))

@@ -68,6 +68,8 @@ def test_featured_sales_attach_and_depth(edition):
 def test_the_report_lists_every_magnum_for_audit(edition):
     report = read_report(edition)
     assert list(report) == ["window", "featured", "attach", "depth_pct_3plus", "all_magnums"]
+    depth, orders = report["depth_pct_3plus"], report["featured"]["order_count"]
+    assert depth["deep_any_pct"] == pytest.approx(100 * depth["deep_any_orders"] / orders)
     assert [(row["sku"], row["is_featured"]) for row in report["all_magnums"]] == [("M14", True), ("M15", False)]
 
 

@@ -67,6 +67,7 @@ def test_the_promotion_report(spark, tmp_path):
     assert report["window"] == {"start": "2026-06-01", "end": "2026-08-16", "days": 76}
     assert list(report["cohort"].values()) == [6, 3, 3, 200000, 51]
     assert list(report["cost"].values()) == [13500, 300, 13200, 4400]
+    assert report["seasonality"]["season_matched"] is False
     lift = {"growth": 1.5, "counterfactual_cents": 150000, "incremental_cents": 50000, "incremental_orders": 0}
     assert report["incrementality"].items() >= lift.items()
     verdict = {"margin": 0.7, "profit_cents": 35000, "net_cents": 21800, "worth_it": True}

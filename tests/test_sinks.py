@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from cellarbook import Shop
 from cellarbook.files import Folder
 from cellarbook.jobs.current_orders import CurrentOrders
-from cellarbook.session import materialize, prepare, temporary_defaults
+from cellarbook.session import discard, materialize, temporary_defaults, tune
 from cellarbook.sinks import reports
 from cellarbook.sinks.keyed import KeyedTable
 from cellarbook.sinks.shelf import Shelf
@@ -44,17 +45,18 @@ def test_a_folder_removes_nothing_that_it_did_not_make(spark, tmp_path):
     assert (tmp_path / "theirs").exists()
 
 
-def test_a_keyed_table_is_rewritten_now_and_then_and_drops_only_its_own_leftovers(spark, tmp_path):
+def test_a_keyed_table_merges_recent_editions_and_drops_only_its_own_leftovers(spark, tmp_path):
     def upsert(stored, batch):
         stored.upsert(frame(spark, "key int, batch int", [(0, batch), (batch + 1, batch)]), batch)
 
     upsert(KeyedTable(spark, str(tmp_path), ["key"]), 0)
-    resumed = KeyedTable(spark, str(tmp_path), ["key"], rewrite_every=2)
+    resumed = KeyedTable(spark, str(tmp_path), ["key"], fan_in=2)
     for batch in range(1, 6):
         upsert(resumed, batch)
     assert rows(resumed.read()) == [(0, 5), *((batch + 1, batch) for batch in range(6))]
     assert rows(resumed.read(matching=frame(spark, "key int", [(0,), (0,), (99,)]))) == [(0, 5)]
-    assert Shelf(spark, str(tmp_path)).numbers() == [0, 2, 3, 4, 5]
+    assert Shelf(spark, str(tmp_path)).numbers() == [0, 3, 4, 5]
+    assert rows(Shelf(spark, str(tmp_path)).latest().read("merged")) == [(0, 5), (5, 4), (6, 5)]
     with pytest.raises(RuntimeError, match="checkpoint"):
         resumed.has_batch(0)
 
@@ -76,9 +78,29 @@ def test_only_a_greater_version_replaces_an_order_and_it_does_so_whole(spark, tm
     assert rows(CurrentOrders(spark, str(tmp_path)).quarantine(), "version_id") == [(2,)]
 
 
-def test_a_long_list_stays_in_its_table_instead_of_the_report(spark):
-    assert reports.listing(spark.range(2), "ids", "id") == [{"id": 0}, {"id": 1}]
-    assert reports.listing(spark.range(reports.INLINE_ROWS + 1), "ids", "id") == {"see_table": "ids"}
+def test_a_report_holds_lists_of_any_length_whole_and_in_order(spark, tmp_path):
+    def listed(length):
+        return reports.listing(spark.range(length).selectExpr("-id AS id", "if(id = 0, NULL, 'é') AS a"), "id")
+
+    with Shelf(spark, str(tmp_path)).publish() as edition:
+        reports.write_report(edition, {"none": listed(0), "nested": {"one": listed(1)}, "many": listed(300_000)})
+    report = reports.read_report(edition)
+    assert (report["none"], report["nested"]) == ([], {"one": [{"id": 0, "a": None}]})
+    assert report["many"][:-1] == [{"id": number, "a": "é"} for number in range(-299_999, 0)]
+
+
+def test_a_discarded_table_frees_its_files(spark):
+    stored = materialize(spark.range(3))
+    files = [Path(file.removeprefix("file://")) for file in stored.inputFiles()]
+    discard(stored)
+    assert files and not any(file.exists() for file in files)
+
+
+def test_reading_a_shop_does_not_retune_the_callers_session(spark, messy_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Shop(session, messy_dir).facts()
+    assert session.conf.getAll == before
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, tmp_path):
@@ -92,7 +114,7 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, tmp_path):
 def test_a_sessions_own_settings_are_respected(spark):
     session, chosen, other = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin", "cellarbook.test"
     session.conf.set(chosen, "false")
-    with temporary_defaults(prepare(session), {chosen: "true", other: "on"}):
+    with temporary_defaults(tune(session), {chosen: "true", other: "on"}):
         assert (session.conf.get(chosen), session.conf.get(other)) == ("false", "on")
     assert (session.conf.get(chosen), session.conf.get(other, None)) == ("false", None)
 
@@ -100,4 +122,4 @@ def test_a_sessions_own_settings_are_respected(spark):
 def test_a_session_that_forbids_broadcasts_is_not_given_a_limit_that_allows_them(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert prepare(session).conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+    assert tune(session).conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
