@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
-import json
+import codecs
+import csv
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -13,6 +15,8 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from cellarbook.files import Folder
+from cellarbook.jobs.all_reports import write_all_reports
 from cellarbook.jobs.backfill import OrderHistory
 from cellarbook.jobs.basket_report import write_basket_report
 from cellarbook.jobs.buyers import store_buyer_sketches
@@ -23,18 +27,18 @@ from cellarbook.jobs.facts import read_order_facts, store_order_facts
 from cellarbook.jobs.promo_report import export_and_report_promotion, write_promo_report
 from cellarbook.jobs.send_time_report import write_send_time_report
 from cellarbook.jobs.subsidy_report import write_subsidy_report
-from cellarbook.plans.catalog import named_queries
+from cellarbook.plans.catalog import dated_settings, named_queries
 from cellarbook.session import get_session
 from cellarbook.settings import HISTORY_START, Feature, Period, Promotion, Rules, SendPlan
-from cellarbook.sinks.reports import read_report
+from cellarbook.sinks.reports import REPORT_FILE
 from cellarbook.sinks.shelf import Edition, Shelf
-from cellarbook.sources.formats import read_table
+from cellarbook.sources.formats import read_export_folder, read_table
 from cellarbook.sources.shop import Shop
 from cellarbook.sources.snapshots import read_snapshots
 from cellarbook.streaming.board import DashboardSections
 from cellarbook.streaming.exports import LiveOrderFacts, MagnumSales, OrderVelocity
 from cellarbook.streaming.feeds import read_feed
-from cellarbook.streaming.pages import LoadAlarm, PageIngest
+from cellarbook.streaming.pages import LivePageActuals, LoadAlarm, PageIngest
 from cellarbook.streaming.versions import LiveActuals, PaidReversals, SubsidyMeter
 
 log = logging.getLogger("cellarbook")
@@ -46,13 +50,12 @@ STREAM_JOBS = {
     "magnum-sales": MagnumSales,
     "order-facts": LiveOrderFacts,
     "order-velocity": OrderVelocity,
+    "page-actuals": LivePageActuals,
     "page-ingest": PageIngest,
     "paid-reversals": PaidReversals,
     "subsidy-meter": SubsidyMeter,
 }
 
-PRINTED_ROWS = 1000
-
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status: 1 if the input does not allow it, else 0."""
@@ -115,6 +118,9 @@ def build_parser() -> ArgumentParser:
     _add_option(send_time, "--weekday", int, SendPlan.weekday, "the day of the send, 0 for Monday")
     _add_option(send_time, "--recent-days", int, SendPlan.recent_days, "how many days count as recent")
     _add_option(send_time, "--as-of", _instant, now, "the ISO time from which recent days count back")
+    reports = _add_days(command("reports", _reports, "--report"), "", Promotion.start, today, "of all windows")
+    _add_option(reports, "--vintage", str, Feature.vintage, "the featured vintage; blank features every magnum")
+    _add_option(reports, "--as-of", _instant, now, "the ISO time from which recent days count back")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -125,6 +131,9 @@ def build_parser() -> ArgumentParser:
     query = command("query", _query, folder=None)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--out", metavar="FOLDER", help="publish the whole result here instead of printing it")
+    query.add_argument("--start", type=date.fromisoformat, help="the first day of the query's window")
+    query.add_argument("--end", type=date.fromisoformat, help="the day after the last")
+    query.add_argument("--as-of", type=_instant, help="the ISO time from which the query looks back or predicts")
     return parser
 
 
@@ -135,10 +144,11 @@ def _export(shop: Shop, options: Namespace) -> None:
 
 
 def _backfill(shop: Shop, options: Namespace) -> None:
-    """Load landed pages into order and line tables month by month, resuming after a stop."""
-    period = Period.of_days(options.start, options.end)
-    if left := OrderHistory(shop.spark, options.out).load(shop, period, options.max_slices):
+    """Load landed pages into order and line tables month by month, resuming after a stop, and check the load."""
+    period, history = Period.of_days(options.start, options.end), OrderHistory(shop.spark, options.out)
+    if left := history.load(shop, period, options.max_slices):
         log.info("%d slices are left; run the same command again to load them", len(left))
+    _print_rows(history.audit(period).orderBy("period", "figure"))
 
 
 def _type_exports(shop: Shop, options: Namespace) -> None:
@@ -205,6 +215,12 @@ def _send_time(shop: Shop, options: Namespace) -> None:
     _print_report(write_send_time_report(shop, plan, options.out))
 
 
+def _reports(shop: Shop, options: Namespace) -> None:
+    """Write the baskets, promo, subsidy and send-time reports, and show the evidence behind each."""
+    promotion, feature = Promotion(options.start, options.end), Feature(options.start, options.end, options.vintage)
+    _print_report(write_all_reports(shop, promotion, feature, SendPlan(as_of=options.as_of), options.out))
+
+
 def _stream(shop: Shop, options: Namespace) -> None:
     """Keep a stored result current as files land, resuming from its checkpoint."""
     job, folders = STREAM_JOBS[options.job](shop, options.out), dict(options.feed)
@@ -218,11 +234,11 @@ def _stream(shop: Shop, options: Namespace) -> None:
 
 
 def _query(shop: Shop, options: Namespace) -> None:
-    """Run one of the named queries on the tables under --data, with the default settings."""
-    other_inputs = (options.table, options.exports, options.history, options.facts, options.snapshots)
-    if options.data is None or any(other_inputs) or shop.rules != Rules():
-        raise ValueError("a named query reads all its tables from --data, and applies the default rules")
-    result = named_queries()[options.name](shop.spark, options.data)
+    """Run one of the named queries, by default on the dates of summer 2026."""
+    if shop.rules != Rules():
+        raise ValueError("a named query applies the default rules")
+    query = named_queries()[options.name]
+    result = query(shop.spark, shop, **dated_settings(query, options.start, options.end, options.as_of))
     if options.out is None:
         _print_rows(result)
         return
@@ -236,6 +252,7 @@ def _input_options() -> ArgumentParser:
     add = shared.add_argument_group("input and cluster").add_argument
     add("--data", metavar="FOLDER", help="a folder with a Parquet file or folder <table>.parquet per table")
     add("--table", **_assignments("TABLE=PATH", "one table from its own .csv, .json or Parquet path"))
+    add("--csv-dir", metavar="FOLDER", help="take both exports from its orders.csv and order_items.csv or lines.csv")
     add("--exports", metavar="FOLDER", help="take both exports from the output of export or type-exports")
     add("--history", metavar="FOLDER", help="take the orders and lines from the output of backfill")
     add("--facts", metavar="FOLDER", help="take the order facts from the output of order-facts")
@@ -252,6 +269,8 @@ def _input_options() -> ArgumentParser:
 def _open_shop(spark: SparkSession, options: Namespace) -> Shop:
     rules = Rules(**{name: getattr(options, name) for name in asdict(Rules())})
     tables = export_tables(Shelf(spark, options.exports).latest()) if options.exports else {}
+    if options.csv_dir:
+        tables.update(read_export_folder(spark, options.csv_dir))
     if options.history:
         history = OrderHistory(spark, options.history)
         tables.update(export_orders=history.orders(), export_lines=history.lines())
@@ -298,8 +317,12 @@ def _published(edition: Edition) -> Edition:
 
 
 def _print_report(edition: Edition) -> None:
-    print(json.dumps(read_report(_published(edition)), indent=2, ensure_ascii=False))
+    chunks = Folder(edition.spark, _published(edition).path).read_chunks(REPORT_FILE)
+    sys.stdout.writelines(codecs.iterdecode(chunks, "utf-8"))
 
 
 def _print_rows(rows: DataFrame) -> None:
-    rows.show(PRINTED_ROWS, truncate=False)
+    """Print every row as tab-separated values under a header, fetching one partition at a time."""
+    output = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    output.writerow(rows.columns)
+    output.writerows(rows.select(*(rows[name].cast("string") for name in rows.columns)).toLocalIterator())

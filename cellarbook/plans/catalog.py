@@ -4,19 +4,45 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from cellarbook.plans import baskets, campaigns, estimates, facts, ingest, promo, streams, subsidy, timing
+from cellarbook.plans import baskets, campaigns, estimates, evidence, facts, ingest, promo, streams, subsidy, timing
+from cellarbook.settings import Feature, Period, Promotion, SendPlan
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
     """The public functions of the query modules."""
     return {
         name: query
-        for module in (ingest, facts, campaigns, baskets, promo, subsidy, timing, streams, estimates)
+        for module in (ingest, facts, campaigns, baskets, promo, subsidy, timing, evidence, streams, estimates)
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def dated_settings(query: Query, start: date | None, end: date | None, as_of: datetime | None) -> dict[str, object]:
+    """The arguments that move a query's default window, and the moment that it looks back from.
+
+    A date that the query has no use for raises `ValueError`.
+    """
+    windows, moments = {}, {}
+    for name, parameter in inspect.signature(query).parameters.items():
+        match default := parameter.default:
+            case Promotion() | Feature():
+                windows[name] = replace(default, start=start or default.start, end=end or default.end)
+            case Period():
+                windows[name] = Period.of_days(start or default.start.date(), end or default.end.date())
+            case SendPlan():
+                moments[name] = replace(default, as_of=as_of or default.as_of)
+            case datetime():
+                moments[name] = as_of or default
+    if (start or end) and not windows:
+        raise ValueError(f"{query.__name__} covers the whole history, so it takes no start or end")
+    if as_of and not moments:
+        raise ValueError(f"{query.__name__} does not look back from a moment")
+    return windows | moments

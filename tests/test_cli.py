@@ -9,13 +9,17 @@ from pathlib import Path
 
 import pytest
 
+from cellarbook import Shop
 from cellarbook.cli import main
 from cellarbook.jobs.backfill import OrderHistory
 from cellarbook.jobs.current_orders import CurrentOrders
 from cellarbook.plans import promo_sql, timing_sql
-from cellarbook.plans.shared_sql import FACTS, IN_CURRENT
+from cellarbook.plans.shared_sql import FACTS, IN_CURRENT, IN_PRIOR
 from cellarbook.sinks.shelf import Shelf
+from cellarbook.sources.exports import LINES, ORDERS, land_export_csv
+from tests.build import campaign
 from tests.compare import assert_matches_sql, sql_rows
+from tests.messy import write_rows
 
 
 @pytest.fixture
@@ -52,6 +56,26 @@ def test_a_dry_run_prints_every_section(run, tmp_path):
     assert not any(tmp_path.iterdir())
 
 
+def test_a_dry_run_of_fifty_campaigns_prints_every_row(run, tmp_path):
+    planned = [campaign(number, "2026-07-14", "2026-07-25", "A") for number in range(50)]
+    write_rows(tmp_path / "campaigns.parquet", "campaigns", planned)
+    printed = run("actuals --data DATA --table campaigns=OUT/campaigns.parquet --dry-run")
+    # Each has 8 audiences, 1 SKU, 3 channels, 11 days and its totals.
+    assert len(printed.splitlines()) == 1 + 50 * 24
+
+
+def test_csv_exports_and_dates_reach_a_named_query_and_all_reports(spark, run, messy_dir, tmp_path, caplog):
+    for table, layout, name in (("export_orders", ORDERS, "orders"), ("export_lines", LINES, "order_items")):
+        land_export_csv(Shop(spark, messy_dir).table(table), layout, f"{tmp_path}/{name}.csv")
+    printed = run("query promo_cohort_funnel --csv-dir OUT --start 2025-06-01 --end 2025-08-16")
+    ((shipped,),) = sql_rows(messy_dir, f"WITH {FACTS} SELECT count(*) FROM shipped WHERE {IN_PRIOR}")
+    assert f"total\tall\t{shipped}\t" in printed
+    audit = json.loads(run("reports --csv-dir OUT --start 2020-01-01 --end 2020-02-01 --report OUT/all"))
+    assert list(audit["lacking_evidence"]) == ["baskets", "promo"] and audit["evidence"]["freight_orders"] > 0
+    assert "the promo report cannot be made" in caplog.text
+    assert len(list(tmp_path.glob("all/*/*/report.json"))) == 5
+
+
 def test_report_options_reach_the_reports(run):
     july = "--start 2026-07-01 --end 2026-08-01"
     baskets = run(f"baskets --data DATA {july} --vintage 2015 --utc-offset 2 --report OUT/b")
@@ -78,8 +102,8 @@ def test_stored_facts_give_the_same_reports_as_the_exports(run, caplog):
 
 
 def test_commands_that_store_tables(spark, run, tmp_path, caplog):
-    run("backfill --data DATA --start 2026-06-01 --end 2026-08-17 --max-slices 1 --out OUT/history")
-    assert "2 slices are left" in caplog.text
+    checks = run("backfill --data DATA --start 2026-06-01 --end 2026-08-17 --max-slices 1 --out OUT/history")
+    assert "2 slices are left" in caplog.text and "2026-07\twith_shipping\t0\ttrue" in checks
     assert OrderHistory(spark, f"{tmp_path}/history").orders().select("paid_month").distinct().count() == 1
     assert "magnums" in run("baskets --history OUT/history --start 2026-06-10 --end 2026-06-30 --report OUT/baskets")
     run("upsert-orders --table order_versions=DATA/order_versions.parquet --out OUT/current")
@@ -103,6 +127,7 @@ def test_a_named_query_is_printed_or_published(spark, run, messy_dir, tmp_path):
         ("promo --data DATA --margin 7 --report OUT", "the margin must be"),
         ("subsidy --data OUT/nowhere --report OUT", "Path does not exist"),
         ("subsidy --exports OUT --report OUT", "nothing has been published"),
+        ("query channel_mix --data DATA --start 2026-01-01", "takes no start or end"),
         ("actuals --data DATA", "needs an output folder"),
         ("audiences --table people=DATA --out OUT", "unknown table people"),
         ("stream load-alarm --feed export_lines=DATA --out OUT", "reads order_pages"),
