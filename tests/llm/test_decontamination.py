@@ -7,6 +7,7 @@ from itertools import product
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cellarbook.llm.decontamination import SeedIndex, drop_contaminated, greedy_tiles, mark_contamination
 from cellarbook.llm.queries import benchmark_contamination
@@ -68,7 +69,7 @@ def test_reordered_and_reformatted_passages_are_caught_in_one_block_or_many(spar
     items = benchmark(spark, (7, " ".join(ITEM)), (7, " ".join(ITEM)), (8, "too short"), (None, None))
     for block_characters in (10_000, 80):
         marked = mark_contamination(docs, items, block_characters=block_characters)
-        found = marked.selectExpr("doc_id", "inline(matches)").selectExpr("doc_id", "item_id", "coverage", "tiles.words")
+        found = marked.selectExpr("doc_id", "inline(matches)").withColumn("tiles", F.col("tiles.words"))
         assert rows(found) == [(0, 7, 1.0, [20]), (1, 7, 1.0, [8, 7, 5]), (2, 7, 0.5, [10])]
 
 

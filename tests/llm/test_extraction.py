@@ -36,7 +36,7 @@ PAGES = {
         "<title>No</title><script>x = '</p><p>no'</script><STYLE>p {}</STYLE><!-- <p>no --><p title='a>b'>Yes</p>",
         "Yes",
     ),
-    "references and spaces": ("<p> 1 &lt;b&gt; <i>&amp;</i>amp;\n\t&#233;&nbsp;x < y<br>z</p>", "1 <b> &amp; é x < y\nz"),
+    "references": ("<p> 1 &lt;b&gt; <i>&amp;</i>amp;\n\t&#233;&nbsp;x < y<br>z</p>", "1 <b> &amp; é x < y\nz"),
     "overlong reference": (f"<p>a &#{'9' * 5000};</p>", "a �"),
     "cut off": (f"<p>{FIRST}</i></div><p>End<a href='", f"{FIRST}\nEnd"),
     "deeply nested": ("<div>" * 20_000 + "Deep" + "</span>" * 20_000, "Deep"),

@@ -31,7 +31,8 @@ def scored_sites(spark, sites: list[tuple[str, str, float]]) -> list[tuple]:
             return texts.cast(pa.float64())
 
     values = [(number, str(evidence), host, path) for number, (host, path, evidence) in enumerate(sites)]
-    return rows(score_quality(table(spark, SITED, values), StatedEvidence(), "site", "folder"), "doc_id", "prior", "keep")
+    scored = score_quality(table(spark, SITED, values), StatedEvidence(), "site", "folder")
+    return rows(scored, "doc_id", "prior", "keep")
 
 
 def test_held_out_labels_are_predicted(spark, sample_dir, classifier):

@@ -18,7 +18,7 @@ SCHEMA = "vec_id bigint, vector array<bigint>"
 def plain_top(vectors: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, query in queries:
-        scored = {(-sum(map(math.prod, zip(query, vector))), vec_id) for vec_id, vector in vectors if vec_id != query_id}
+        scored = {(-sum(map(math.prod, zip(query, vector))), other) for other, vector in vectors if other != query_id}
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scored)[:k], 1)]
     return found
 

@@ -51,8 +51,9 @@ def test_odd_urls_and_rules(spark):
     }
     ids = [None, *range(1, len(expected))]
     pages = table(spark, PAGES, list(zip(ids, expected)) * 2, clashing=["host", "key", "rule", "id"])
-    rules = [(BLOCK, "net", "/"), (ALLOW, "EXAMPLE.net", "/en/"), (BLOCK, "org", None), (BLOCK, None, ""), (None, "net", "")]
-    judged = judge_urls(pages, rule_table(spark, rules), default="review")
+    rules = [(BLOCK, "net", "/"), (ALLOW, "EXAMPLE.net", "/en/"), (BLOCK, "org", None)]
+    incomplete = [(BLOCK, None, ""), (None, "net", "")]
+    judged = judge_urls(pages, rule_table(spark, rules + incomplete), default="review")
     assert rows(judged) == [(page_id, *outcome) for page_id, outcome in zip(ids, expected.values())]
 
 
