@@ -102,7 +102,7 @@ def test_plans_have_no_python_and_no_cross_join(spark, sample_dir, plan, query):
 
 
 def test_an_order_id_on_a_third_of_all_rows_can_be_split_by_adaptive_execution_alone(small_cluster, monkeypatch):
-    monkeypatch.setattr(relational, "hot_keys", lambda rows, key: [])
+    monkeypatch.setattr(facts, "hot_keys", lambda rows, key: [])
     ids = small_cluster.range(0, 240_000, 1, 24).selectExpr("if(id % 3 = 0, '', string(id)) AS order_id", "id")
     details = ("'CA' AS ship_to_state_code", "xxhash64(id) AS shipping_cents", "timestamp_seconds(id) AS paid_at")
     amounts = (f"1L AS {name}" for name in ("quantity", "price_total_cents", "original_total_cents"))
