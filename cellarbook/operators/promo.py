@@ -90,8 +90,8 @@ def forgone_shipping(tally: DataFrame, rate_table: DataFrame, by: Sequence[str]
 
 def promo_evidence(tally: DataFrame, rate_table: DataFrame, promotion: Promotion) -> DataFrame:
     """One row: the `rate_evidence`, and the promoted cases that had to be priced by a coarser rate."""
-    priced = apply_median_rates(tally.where("in_current AND got_promo"), rate_table)
-    return beside(rate_evidence(tally, promotion.months), priced.agg(fallback_orders().alias("promo_fallback_orders")))
+    coarse = fallback_orders(tally.where("in_current AND got_promo"), rate_table, MEDIAN_GRAINS)
+    return rate_evidence(tally, promotion.months).withColumn("promo_fallback_orders", coarse)
 
 
 def _balance(tally: DataFrame, rate_table: DataFrame, by: Sequence[str]) -> DataFrame:

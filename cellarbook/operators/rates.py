@@ -131,9 +131,10 @@ def apply_rates(rows: DataFrame, card: DataFrame, grains: Mapping[str, Sequence[
     )
 
 
-def fallback_orders() -> Column:
-    """Aggregate over a tally after `apply_rates`: the orders that found no rate for their own state."""
-    return total("order_count", ~F.col("rate_grain").eqNullSafe("state"))
+def fallback_orders(tally: DataFrame, card: DataFrame, grains: Mapping[str, Sequence[str]]) -> Column:
+    """How many of a tally's orders find no rate on the card for their own state."""
+    unmatched = tally.join(card.where("grain = 'state'"), list(grains["state"]), "left_anti")
+    return unmatched.agg(total("order_count")).scalar()
 
 
 def rate_card_by_season(card: DataFrame) -> DataFrame:

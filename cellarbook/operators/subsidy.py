@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.functions.numbers import or_zero, percent, sums, total
-from cellarbook.operators.rates import MODAL_GRAINS, apply_rates, fallback_orders, full_freight
-from cellarbook.operators.relational import ALL, beside, by_grain, values
+from cellarbook.operators.rates import MODAL_GRAINS, apply_rates, fallback_orders
+from cellarbook.operators.relational import ALL, by_grain, values
 
 # An order that paid within this much of the standard rate paid full freight.
 FULL_FREIGHT_TOLERANCE_CENTS = 50
@@ -45,10 +45,16 @@ def priced_tally(tally: DataFrame, card: DataFrame) -> DataFrame:
 
 def subsidy_evidence(tally: DataFrame, card: DataFrame) -> DataFrame:
     """One row: the orders behind the card, the current ones priced by it, and those priced by a coarser rate."""
-    current = subsidy_bands(tally.where("in_current"), card).agg(
-        total("order_count").alias("shipped_orders"), fallback_orders().alias("subsidy_fallback_orders")
+    counts = tally.agg(
+        total("order_count", F.col("is_full_freight")).alias("freight_orders"),
+        total("order_count", F.col("in_current")).alias("shipped_orders"),
     )
-    return beside(full_freight(tally).agg(total("order_count").alias("freight_orders")), current)
+    priced = {
+        "shipped_orders": F.col("shipped_orders"),
+        "subsidy_fallback_orders": fallback_orders(tally.where("in_current"), card, MODAL_GRAINS),
+    }
+    has_card = F.col("freight_orders") > 0
+    return counts.withColumns({name: or_zero(F.when(has_card, count)) for name, count in priced.items()})
 
 
 def rate_card_fit(tally: DataFrame, card: DataFrame) -> DataFrame:
