@@ -81,4 +81,4 @@ class CurrentOrders:
             F.expr(f"max_by({version}, stored_id) AS replaced"),
             F.expr("max(version_id) <=> max(stored_id) AS is_unchanged"),
         )
-        return contest.where("NOT is_unchanged").select("winner.*", "replaced")
+        return contest.where("NOT is_unchanged").select("winner.*", "replaced").repartitionByRange("order_id")

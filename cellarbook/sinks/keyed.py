@@ -13,12 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.operators.relational import BROADCAST_KEYS, latest, narrowed_to
+from cellarbook.session import temporary_defaults
 from cellarbook.sinks.shelf import Edition, Shelf
 
 _CHANGES, _MERGED = "changes", "merged"
 
-# The keys of a batch reach the scan as this many ranges.
-_KEY_RANGES = 16
+# The keys of a batch reach the scan one by one up to the first number, and beyond it as that many ranges.
+_LISTED_KEYS, _KEY_RANGES = 500, 16
+_PUSH_LISTED_KEYS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_LISTED_KEYS)}
+
+# Looking up a key reads one page of each column, so pages are kept short.
+_SHORT_PAGES = {"parquet.page.row.count.limit": 1000}
 
 
 class KeyedTable:
@@ -54,15 +59,20 @@ class KeyedTable:
         return self._shelf.edition(batch_id).read(_CHANGES)
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Store one row for each changed key, as batch `batch_id` or else as the next batch."""
+        """Store one row for each changed key, as batch `batch_id` or else as the next batch.
+
+        If keys will be looked up, partition the `changes` by ranges of the key, so that each is in one file's range.
+        """
         earlier, peers, level = self._editions_in_force(), self._fan_in - 1, 0
         while [edition.notes["level"] for edition in earlier[level * peers : (level + 1) * peers]] == [level] * peers:
             level += 1
         absorbed, below = earlier[: level * peers], [edition.number for edition in earlier[level * peers :]]
         with self._shelf.publish(batch_id, level=level, rests_on=below) as edition:
-            stored = edition.write(_CHANGES, changes.sortWithinPartitions(*self._keys))
+            with temporary_defaults(changes.sparkSession, _PUSH_LISTED_KEYS):
+                stored = edition.write(_CHANGES, changes.sortWithinPartitions(*self._keys), **_SHORT_PAGES)
             if absorbed:
-                edition.write(_MERGED, self._resolve([stored, *map(_rows, absorbed)]).orderBy(*self._keys))
+                merged = self._resolve([stored, *map(_rows, absorbed)])
+                edition.write(_MERGED, merged.orderBy(*self._keys), **_SHORT_PAGES)
         if absorbed:
             # What was in force until now stays for readers that are still at it.
             self._shelf.withdraw_own(keep={kept.number for kept in (edition, *earlier)})
@@ -70,13 +80,13 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table, whole or `narrowed_to` the rows `matching` some values of its leading key columns.
 
-        Parquet skips the pages that lie between those values, so a batch of neighbouring keys, such
-        as recent order numbers, reads about as much of a large table as of a small one.
+        Parquet skips the pages that lie between those values, so a small batch, or a large one of
+        neighbouring keys, reads about as much of a large table as of a small one.
         """
         if not (parts := [_rows(edition) for edition in self._editions_in_force()]):
             raise FileNotFoundError(f"nothing has been stored in {self._shelf.folder}")
         if matching is not None:
-            near = _covering_ranges(matching, self._keys[0])
+            near = _key_test(matching, self._keys[0])
             parts = [part.where(near) for part in parts]
         return self._resolve(parts, matching)
 
@@ -97,8 +107,8 @@ def _rows(edition: Edition) -> DataFrame:
     return edition.read(_MERGED if _MERGED in edition.schemas else _CHANGES)
 
 
-def _covering_ranges(rows: DataFrame, key: str) -> Column:
-    """A test that holds for every key of `rows`: a few ranges, parted where neighbouring keys differ soonest.
+def _key_test(rows: DataFrame, key: str) -> Column:
+    """A test that holds for every key of `rows`: their list, or ranges parted where neighbours differ soonest.
 
     It holds for any key at all if there are too many rows to look at, since those touch every page anyway.
     """
@@ -106,7 +116,9 @@ def _covering_ranges(rows: DataFrame, key: str) -> Column:
     if len(seen) > BROADCAST_KEYS or seen.null_count:
         return F.lit(True)
     values = sorted(seen.unique().to_pylist())
+    if len(values) <= _LISTED_KEYS:
+        return F.col(key).isin(values)
     likeness = [len(commonprefix([str(low), str(high)])) for low, high in pairwise(values)]
     cuts = sorted(heapq.nsmallest(_KEY_RANGES - 1, range(1, len(values)), key=lambda cut: likeness[cut - 1]))
-    spans = pairwise([0, *cuts, len(values)] if values else [])
-    return reduce(or_, (F.col(key).between(values[low], values[high - 1]) for low, high in spans), F.lit(False))
+    spans = pairwise([0, *cuts, len(values)])
+    return reduce(or_, (F.col(key).between(values[low], values[high - 1]) for low, high in spans))

@@ -38,9 +38,9 @@ class Edition:
         """The path of one of this edition's tables or files."""
         return f"{self.path}/{name}"
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a Parquet table and return it as stored."""
-        rows.write.partitionBy(*partition_by).parquet(self.location(name))
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
+        """Write a Parquet table, with any `options` for its writer, and return it as stored."""
+        rows.write.options(**options).partitionBy(*partition_by).parquet(self.location(name))
         self.schemas[name] = rows.schema.jsonValue()
         return self.read(name)
 

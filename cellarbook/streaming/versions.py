@@ -188,11 +188,12 @@ class PaidReversals(StreamJob):
         if self._history.exists():
             stored = self._history.read(matching=batch.select("order_id"))
             rows = rows.union(stored.selectExpr(*batch.columns, "true", "previous.version_id"))
-        distinct = latest(rows, ["order_id", "version_id"], ["is_stored"])
+        version = ["order_id", "version_id"]
+        distinct = latest(rows, version, ["is_stored"])
         brief = F.struct("version_id", "payment_status", "item_cents")
         chained = with_previous(distinct, "order_id", "version_id", brief)
         changed = chained.where("NOT (is_stored AND stored_after <=> previous.version_id)")
-        self._history.upsert(changed.select(*batch.columns, "previous"), batch_id)
+        self._history.upsert(changed.select(*batch.columns, "previous").repartitionByRange(*version), batch_id)
 
     def result(self) -> DataFrame:
         reversals = self._history.read().where("payment_status != 'Paid' AND previous.payment_status = 'Paid'")
