@@ -6,6 +6,8 @@ tables. Its result is stored before the next one starts, so a lost executor repe
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from cellarbook.llm.language import fit_language_model, keep_languages
 from cellarbook.llm.quality import fit_text_classifier, keep_quality
 from cellarbook.llm.simhash import drop_near_duplicates
 from cellarbook.llm.tables import BYTE_BPE_FILE, read_table, tokenizer_path
-from cellarbook.session import materialize
+from cellarbook.session import get_session, materialize
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         docs = stage(spark, materialize(docs) if number else docs, sf_dir)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate and encode a corpus.")
+    parser.add_argument("corpus", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the encoded documents, as Parquet")
+    options = parser.parse_args()
+    run(get_session(), options.corpus).write.parquet(options.out)
