@@ -151,6 +151,12 @@ def test_featured_orders_and_campaign_responses_split_a_hot_order_id_themselves(
     assert largest_task_share(featured) < 0.1 and largest_task_share(responses) < 0.1
 
 
+def test_basket_lines_split_a_hot_order_and_a_hot_sku(small_cluster):
+    hot = ("if(id % 3 = 0, 'hot', string(id)) AS order_id", "if(id % 3 = 1, 'top', string(id)) AS sku")
+    lines = small_cluster.range(0, 240_000, 1, 24).selectExpr(*hot, "id AS quantity", "true AS is_featured")
+    assert largest_task_share(baskets.basket_lines(lines.withColumn("title", F.md5(F.hex("quantity"))))) < 0.1
+
+
 def test_rows_that_have_reached_their_root_do_not_gather_in_one_task(small_cluster):
     small_cluster.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
     forest = small_cluster.range(200_000).selectExpr(
