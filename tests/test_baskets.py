@@ -59,6 +59,8 @@ def test_featured_sales_attach_and_depth(edition):
         "attach_rate_pct": 50,
         "attach_per_order_cents": 5000,
         "attach_share_pct": 200 / 11,
+        "deep_featured_orders": 1,
+        "deep_any_orders": 2,
         "deep_featured_pct": 50,
         "deep_any_pct": 100,
     }
