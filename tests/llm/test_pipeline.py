@@ -10,6 +10,7 @@ from cellarbook.llm.tables import BYTE_BPE_FILE, read_table, tokenizer_path
 from cellarbook.session import materialize
 from tests.compare import rows
 from tests.llm.build import prose, table
+from tests.test_retries import dying_once
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose(500, 30)
@@ -36,10 +37,10 @@ def folder(spark, tmp_path_factory) -> str:
     return str(path)
 
 
-def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
+def test_each_stage_drops_its_own_cases_and_nothing_else_even_if_its_tasks_die_once(spark, folder):
     docs = read_table(spark, folder, "documents")
     for (_, stage), cases in zip(corpus_pipeline.STAGES, (LETTERLESS, JUNK, COPIES, LEAKS)):
-        kept = materialize(stage(spark, docs, folder))
+        kept = materialize(stage(spark, dying_once(docs), folder))
         assert kept.dtypes == docs.dtypes
         assert set(rows(kept)) == {row for row in rows(docs) if row[0] not in cases}
         docs = kept
