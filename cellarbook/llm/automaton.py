@@ -10,6 +10,7 @@ from __future__ import annotations
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,9 @@ class TokenAutomaton:
         self._shorter = np.array([_longest_prefix(label[:-1], spelled) for label in labels], np.int32)
         self._length = np.array([len(label) for label in labels], np.int32)
         self._labels = pa.array([*labels, b""], pa.large_binary())
+        self._spanned = np.zeros((256, 256), bool)
+        for pair in {pair for label in spelled for pair in pairwise(label)}:
+            self._spanned[pair] = True
 
     def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Whether each state has an arc for the token beside it."""
@@ -71,7 +75,12 @@ class TokenAutomaton:
         data, offsets = flat_bytes(words)
         chosen = np.full(len(data), NO_VALUE, np.int32)
         came_from, state = np.zeros(len(data), np.int64), np.full(len(data), START, self._target.dtype)
-        at, end = offsets[:-1].copy(), offsets[1:]
+        # No merge joins two bytes that no label spans, so a long word is walked in many parts at once.
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[1:-1] = ~self._spanned[data[:-1], data[1:]]
+        is_bound[offsets] = True
+        bounds = np.flatnonzero(is_bound)
+        at, end = bounds[:-1], bounds[1:]
         token = self._longest_arc(data, at, end)
         while len(at):
             chosen[at] = token

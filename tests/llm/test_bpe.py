@@ -70,7 +70,7 @@ def test_any_batch_of_texts_is_coded_as_the_library_does(compiled, library, text
 
 
 def test_null_empty_repeated_and_very_long_texts(spark, library):
-    texts = [None, "", "it's", "it's", "-" * 1001 + "a" * 3000, prose(1, 1000) * 400]
+    texts = [None, "", "it's", "it's", "-" * 1001 + "a" * 3000 + " " * 100_000, prose(1, 1000) * 400]
     codec, docs = BytePairCodec(spark, tokenizer_path(BYTE_BPE_FILE)), documents(spark, texts, ["token_ids"])
     coded = docs.withColumn("token_ids", codec.encode("text")).withColumn("decoded", codec.decode("token_ids"))
     assert rows(coded, "doc_id", "token_ids", "decoded") == [
