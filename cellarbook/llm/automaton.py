@@ -23,6 +23,11 @@ Merge = tuple[int, int, int]
 
 START = 0
 
+# A step of all words together costs about as much as this many steps of one word alone.
+FEW_WORDS = 32
+
+_POSITIONS_AT_ONCE = 2**14
+
 
 class TokenAutomaton:
     """The automaton of `merges`, in order of rank, over tokens whose bytes are `labels`.
@@ -71,6 +76,7 @@ class TokenAutomaton:
 
         All words step together. Each tries the arcs that spell its next bytes, longest first, and
         steps back from a dead end. Only one path reaches a position, so none is entered twice.
+        The `FEW_WORDS` that take longest are walked alone instead, to the same tokens.
         """
         data, offsets = flat_bytes(words)
         chosen = np.full(len(data), NO_VALUE, np.int32)
@@ -82,7 +88,7 @@ class TokenAutomaton:
         bounds = np.flatnonzero(is_bound)
         at, end = bounds[:-1], bounds[1:]
         token = self._longest_arc(data, at, end)
-        while len(at):
+        while len(at) > FEW_WORDS:
             chosen[at] = token
             stuck = token == NO_VALUE
             moves = self.has_arc(state.take(at), token) & ~stuck
@@ -94,6 +100,8 @@ class TokenAutomaton:
             token[ahead] = self._longest_arc(data, entered, end.take(ahead))
             going = np.flatnonzero(to < end)
             at, end, token = to.take(going), end.take(going), token.take(going)
+        for start, stop in zip(bounds.take(np.searchsorted(bounds, end) - 1), end):
+            chosen[start:stop] = self._walk_alone(data[start:stop])
         starts = np.flatnonzero(chosen != NO_VALUE)
         return pa.ListArray.from_arrays(np.searchsorted(starts, offsets).astype(np.int32), chosen.take(starts))
 
@@ -103,6 +111,28 @@ class TokenAutomaton:
         data, offsets = flat_bytes(self._labels.take(np.where((tokens >= 0) & (tokens < unknown), tokens, unknown)))
         return cut_bytes(data, offsets.take(np.cumsum([0, *paths.value_lengths().fill_null(0).to_pylist()])))
 
+    def _walk_alone(self, word: np.ndarray) -> np.ndarray:
+        """For each byte of one word, the token that starts there or `NO_VALUE`."""
+        stretches = np.array_split(np.arange(len(word)), len(word) // _POSITIONS_AT_ONCE + 1)
+        arcs = [self._longest_arc(word, at, np.full(len(at), len(word))) for at in stretches]
+        longest = memoryview(np.concatenate([*arcs, [NO_VALUE]], dtype=np.int32))
+        column, target, gaps = map(memoryview, (self._column, self._target, self._gaps))
+        shorter, length = memoryview(self._shorter), memoryview(self._length)
+        path, at, token = array("i"), 0, longest[0]
+        while at < len(word):
+            if token == NO_VALUE:
+                undone = path.pop()
+                at, token = at - length[undone], shorter[undone]
+            elif bisect_right(gaps, (target[path[-1]] if path else START) + column[token]) % 2:
+                token = shorter[token]
+            else:
+                path.append(token)
+                at += length[token]
+                token = longest[at]
+        chosen, lengths = np.full(len(word), NO_VALUE, np.int32), self._length.take(path)
+        chosen[np.cumsum(lengths) - lengths] = path
+        return chosen
+
     def _longest_arc(self, data: np.ndarray, at: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The longest token that spells the bytes from each position without passing its word's end."""
         longest, walker = np.empty(len(at), np.int32), np.arange(len(at))

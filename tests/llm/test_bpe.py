@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cellarbook.llm.automaton import TokenAutomaton
+from cellarbook.llm.automaton import FEW_WORDS, TokenAutomaton
 from cellarbook.llm.bpe import BytePairCodec, CompiledTokenizer
 from cellarbook.llm.queries import bpe_round_trip
 from cellarbook.llm.tables import BYTE_BPE_FILE, read_table, tokenizer_path
@@ -45,8 +45,10 @@ def merged_by_hand(tokens: list[int], merges: list[tuple[int, int, int]]) -> lis
     return tokens
 
 
+@pytest.mark.parametrize("few_words", [0, FEW_WORDS, 10_000], ids=["together", "the last alone", "all alone"])
 @pytest.mark.parametrize("seed", range(20))
-def test_the_automaton_of_random_merges_tokenizes_every_short_word(seed):
+def test_the_automaton_of_random_merges_tokenizes_every_short_word(seed, few_words, monkeypatch):
+    monkeypatch.setattr("cellarbook.llm.automaton.FEW_WORDS", few_words)
     chance, labels, merges = random.Random(seed), [b"a", b"b"], []
     while len(merges) < 14:
         left, right = chance.choices(range(len(labels)), k=2)
@@ -69,6 +71,12 @@ def test_any_batch_of_texts_is_coded_as_the_library_does(compiled, library, text
     assert compiled.decode(paths).to_pylist() == texts
 
 
+@pytest.mark.parametrize("alphabet", ["a", "\n", "-", "acgt", "0123456789"])
+def test_a_very_long_word_that_cannot_be_split(compiled, library, alphabet):
+    texts = [prose(1), "".join(random.Random(1).choices(alphabet, k=200_001)), prose(2)]
+    assert compiled.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
+
+
 def test_null_empty_repeated_and_very_long_texts(spark, library):
     texts = [None, "", "it's", "it's", "-" * 1001 + "a" * 3000 + " " * 100_000, prose(1, 1000) * 400]
     codec, docs = BytePairCodec(spark, tokenizer_path(BYTE_BPE_FILE)), documents(spark, texts, ["token_ids"])
