@@ -27,6 +27,9 @@ BLOCK_CHARACTERS = 32 * 2**20
 
 _WORD = re.compile(r"\w+")
 
+# The number of every word that is in no item.
+_UNKNOWN = 0
+
 # Hashes are polynomials in this odd number, modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 
@@ -88,36 +91,27 @@ class SeedIndex:
         self._words = np.fromiter(chain.from_iterable(texts), np.uint32)
         self._offsets = np.cumsum([0, *map(len, texts)])
 
-        hashes = _seed_hashes(self._words, min_match)
-        starts = np.arange(len(hashes), dtype=np.int32)
-        starts = starts[starts + min_match <= self._offsets[self._item_at(starts) + 1]]
-        self._starts = starts[np.argsort(hashes[starts])]
-        self._hashes = hashes[self._starts]
+        starts = np.arange(len(self._words), dtype=np.int32)
+        within_item = starts + min_match <= self._offsets[self._item_at(starts) + 1]
+        self._seeds = _Seeds(self._words, starts[within_item], min_match)
 
     def matches(self, text: str, min_coverage: float) -> list[tuple[int | None, float, list[Tile]]]:
         """The id, coverage and tiles of each item that `text` covers to at least `min_coverage`."""
-        words = np.fromiter(map(self._numbers.get, split_words(text), repeat(0)), np.uint32)
-        found = []
-        for item in self._candidates(words, min_coverage):
+        words = np.fromiter(map(self._numbers.get, split_words(text), repeat(_UNKNOWN)), np.uint32)
+        if not (candidates := self._candidates(words, min_coverage)):
+            return []
+        seeds, found = _Seeds(words, np.arange(len(words) - self._min_match + 1), self._min_match), []
+        for item in candidates:
             pattern = self._words[self._offsets[item] : self._offsets[item + 1]]
-            tiles = greedy_tiles(pattern, words, self._min_match)
+            tiles = _tiles_within(pattern, words, seeds.shared_with(pattern), self._min_match)
             if (coverage := sum(tile.words for tile in tiles) / len(pattern)) >= min_coverage:
                 found.append((self._item_ids[item], coverage, tiles))
         return found
 
     def _candidates(self, words: np.ndarray, min_coverage: float) -> list[int]:
-        """The items with enough words under shared seeds. Tiles cannot cover more than those do.
-
-        A seed is looked up once however often the text repeats it, so the join is no larger than the index.
-        """
-        seeds = np.sort(_seed_hashes(words, self._min_match))
-        low = np.searchsorted(self._hashes, seeds)
-        seeds, low = seeds[low < len(self._hashes)], low[low < len(self._hashes)]
-        if not len(low := np.unique(low[self._hashes[low] == seeds])):
+        """The items with enough words under shared seeds. Tiles cannot cover more than those do."""
+        if not len(covered := self._seeds.shared_with(words)):
             return []
-        high = np.searchsorted(self._hashes, self._hashes[low], "right")
-        starts = np.concatenate([self._starts[first:last] for first, last in zip(low, high)])
-        covered = np.unique(starts[:, None] + np.arange(self._min_match))
         items, counts = np.unique(self._item_at(covered), return_counts=True)
         return items[counts / (self._offsets[items + 1] - self._offsets[items]) >= min_coverage].tolist()
 
@@ -150,6 +144,39 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[
     return tiles
 
 
+def _tiles_within(pattern: np.ndarray, text: np.ndarray, positions: np.ndarray, min_match: int) -> list[Tile]:
+    """The `greedy_tiles` of a text whose common passages all lie at the sorted `positions`.
+
+    Only those words are searched, so a page that quotes a whole benchmark is not read again for each item.
+    """
+    gaps = np.flatnonzero(np.diff(positions) > 1) + 1
+    excerpt, origin = np.insert(text[positions], gaps, _UNKNOWN), np.insert(positions, gaps, -1)
+    return [tile._replace(doc_word=int(origin[tile.doc_word])) for tile in greedy_tiles(pattern, excerpt, min_match)]
+
+
+class _Seeds:
+    """The runs of `length` words at some `starts` of a string, sorted by hash."""
+
+    def __init__(self, words: np.ndarray, starts: np.ndarray, length: int) -> None:
+        hashes = _seed_hashes(words, length)
+        self._length, self._starts = length, starts[np.argsort(hashes[starts])]
+        self._hashes = hashes[self._starts]
+
+    def shared_with(self, other: np.ndarray) -> np.ndarray:
+        """The sorted positions of the words under a seed that the `other` string has too.
+
+        A seed counts once however often the other repeats it, so the join is no larger than this string.
+        """
+        wanted = np.sort(_seed_hashes(other, self._length))
+        low = np.searchsorted(self._hashes, wanted)
+        wanted, low = wanted[low < len(self._hashes)], low[low < len(self._hashes)]
+        if not len(low := np.unique(low[self._hashes[low] == wanted])):
+            return low
+        high = np.searchsorted(self._hashes, self._hashes[low], "right")
+        starts = np.concatenate([self._starts[first:last] for first, last in zip(low, high)])
+        return np.unique(starts[:, None] + np.arange(self._length))
+
+
 class _Unmarked:
     """Which words of a string are under no tile yet, and its running Karp-Rabin hash."""
 

@@ -41,11 +41,30 @@ def test_tiles_are_the_longest_free_matches_in_turn(pattern, text, min_match):
 
 @settings(max_examples=100, deadline=None, database=None)
 @given(st.lists(WORDS, max_size=4), WORDS)
-def test_the_seed_join_loses_no_item(items, text):
+def test_the_seed_join_loses_no_item_and_no_tile(items, text):
     index = SeedIndex([(number, str(item)) for number, item in enumerate(items)], 3)
-    covered = [sum(length for _, _, length in plain_tiles(item, text, 3)) for item in items]
-    expected = [number for number, item in enumerate(items) if item and 2 * covered[number] >= len(item)]
-    assert [item_id for item_id, _, _ in index.matches(str(text), 0.5)] == expected
+    tilings = [(number, len(item), plain_tiles(item, text, 3)) for number, item in enumerate(items) if item]
+    matches = [(number, sum(length for _, _, length in tiles) / size, tiles) for number, size, tiles in tilings]
+    assert index.matches(str(text), 0.5) == [match for match in matches if match[1] >= 0.5]
+
+
+def test_passages_that_lie_apart_in_the_text_stay_two_tiles():
+    index = SeedIndex([(1, " ".join(ITEM))], 4)
+    text = " ".join(["first", *ITEM[:10], "and", "then", *ITEM[10:]])
+    assert index.matches(text, 1) == [(1, 1.0, [(0, 1, 10), (10, 13, 10)])]
+
+
+def test_a_page_that_quotes_every_item_is_searched_once_in_all(monkeypatch):
+    items, searched = [(number, " ".join(f"{word}_{number}" for word in ITEM)) for number in range(1000)], []
+
+    def counting(pattern, text, min_match):
+        searched.append(len(text))
+        return greedy_tiles(pattern, text, min_match)
+
+    monkeypatch.setattr("cellarbook.llm.decontamination.greedy_tiles", counting)
+    found = SeedIndex(items, 4).matches(" ".join(text for _, text in items), 0.5)
+    assert found == [(number, 1.0, [(0, 20 * number, 20)]) for number in range(1000)]
+    assert sum(searched) == 20_000
 
 
 def test_a_hash_collision_makes_no_tile():
