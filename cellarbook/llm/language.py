@@ -6,11 +6,12 @@ whose size does not depend on the corpus. It is broadcast, and texts are scored
 
 from __future__ import annotations
 
+import math
 import sys
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -47,17 +48,24 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
+    @cached_property
+    def _is_foreign(self) -> np.ndarray:
+        """Whether each bucket is rarer in every language than if n-grams fell into buckets at random."""
+        return (self.log_probabilities < -math.log(BUCKETS)).all(axis=0)
+
     def predict(self, texts: pa.Array) -> pa.Array:
-        """A struct of `lang_pred` and its posterior `score` for each text."""
-        points, has_letter = _letters(texts.to_pylist())
+        """A struct of `lang_pred` and its `score` for each text."""
+        points, letters = _letters(texts.to_pylist())
         predicted, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
-            totals = np.tile(self.log_priors[:, None], len(texts))
+            totals, known_letters = np.tile(self.log_priors[:, None], len(texts)), letters.copy()
             for rows, starts, buckets in _ngram_rows(points):
+                known_letters[rows] -= np.add.reduceat(self._is_foreign.take(buckets[0]), starts, dtype=np.int64)
                 for total, weights in zip(totals, self.log_probabilities):
                     total[rows] += np.add.reduceat(weights.take(buckets).sum(axis=0), starts, dtype=float)
-            predicted[has_letter] = np.array(self.languages, object)[totals.argmax(axis=0)][has_letter]
-            score = has_letter / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+            predicted[letters > 0] = np.array(self.languages, object)[totals.argmax(axis=0)][letters > 0]
+            posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+            score = posterior * known_letters.clip(0) / letters.clip(1)
         return pa.StructArray.from_arrays([pa.array(predicted, pa.string()), score], ["lang_pred", "score"])
 
 
@@ -84,7 +92,10 @@ def fit_language_model(examples: DataFrame, text_column: str = "text", label_col
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Add `lang_pred` and its posterior `score` to every row, in place of any columns of those names.
+    """Add `lang_pred` and its `score` to every row, in place of any columns of those names.
+
+    The score is the language's posterior times the share of the text's letters that are usual in any
+    known language. The posterior alone would be close to 1 even for a script that the model never saw.
 
     Every text is scored whole and on its own, and ties go to the first language by name. A text that
     is null or has no letter is `und` with score 0, as is every text if the model knows no language.
@@ -127,12 +138,13 @@ def _folded() -> np.ndarray:
 
 
 def _letters(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The texts end to end as lower-case words between single spaces, and whether each has a letter."""
+    """The texts end to end as lower-case words between single spaces, and how many letters each has."""
     points = _folded().take(code_points("".join(f" {text} ." for text in texts)))
     points[np.cumsum([len(text) + 3 for text in texts]) - 1] = _END_OF_TEXT
     is_space = points == _SPACE
     points = points[np.append(True, ~(is_space[1:] & is_space[:-1]))]
-    return points, np.diff(np.flatnonzero(points == _END_OF_TEXT), prepend=-1) > 2
+    starts = np.append(0, np.flatnonzero(points == _END_OF_TEXT)[:-1] + 1)
+    return points, np.add.reduceat(points > _SPACE, starts, dtype=np.int64)
 
 
 def _ngram_rows(points: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -163,8 +175,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for language in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for rows in slices(texts):
-                points, has_letter = _letters(texts[rows].to_pylist())
-                counts[language][_SPARE] += has_letter.sum()
+                points, letters = _letters(texts[rows].to_pylist())
+                counts[language][_SPARE] += np.count_nonzero(letters)
                 for _, _, buckets in _ngram_rows(points):
                     counts[language][:_SPARE] += np.bincount(buckets.ravel(), minlength=BUCKETS)[:_SPARE]
             if len(counts) >= MAX_LANGUAGES:

@@ -60,6 +60,13 @@ def test_null_letterless_repeated_and_very_long_texts(spark, model):
     assert rows(language.identify_language(documents(spark, []), model)) == []
 
 
+def test_a_text_in_an_unknown_script_is_rejected_but_not_one_that_quotes_it(spark, model):
+    docs = documents(spark, ["Это другой язык.", "这是另一种语言", "Kalomi sune kalomi да язык sune."])
+    scores = [score for _, score in rows(language.identify_language(docs, model), "doc_id", "score")]
+    assert scores == pytest.approx([0, 0, 20 / 26], abs=0.01)
+    assert rows(language.keep_languages(docs, model), "doc_id") == [(2,)]
+
+
 def test_ties_go_to_the_first_language(spark):
     tied = language.fit_language_model(table(spark, LABELLED, [("same", "zz"), ("same", "yy")]))
     assert tied.predict(pa.array(["same"])).to_pylist() == [{"lang_pred": "yy", "score": 0.5}]
