@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.numbers import sums
 from cellarbook.functions.text import stripped, words
 from cellarbook.functions.wine import is_wine
-from cellarbook.operators.relational import lookup
+from cellarbook.operators.relational import lookup, salted_lookup
 from cellarbook.session import materialize
 
 
@@ -35,8 +35,7 @@ def predict_item_types(lines: DataFrame, cutoff: datetime, smoothing: float = 0.
     seen = labelled.groupBy("name").agg(most_frequent.alias("seen_as"))
     commonest = training.groupBy("label").agg(*sums("line_count")).agg(most_frequent).scalar()
 
-    word = F.explode(words("name")).alias("word")
-    counts = materialize(training.select("label", "line_count", word).groupBy("word", "label").agg(*sums("line_count")))
+    counts = materialize(_by_word(training).groupBy("word", "label").agg(*sums("line_count")))
     vocabulary = counts.agg(F.count_distinct("word")).scalar()
     unseen_word = F.log(smoothing / (F.col("line_count") + smoothing * vocabulary)).alias("unseen_word")
     types = counts.groupBy("label").agg(*sums("line_count")).select("label", unseen_word)
@@ -44,7 +43,7 @@ def predict_item_types(lines: DataFrame, cutoff: datetime, smoothing: float = 0.
     # A likelihood is that of all words being unseen, plus a gain for each word that the type has.
     # Only the gains need rows, so a title meets just the types that it shares a word with.
     new_names = tally.groupBy("name").agg(F.count("label").alias("labels")).where("labels = 0")
-    matches = new_names.select("name", word).join(counts, "word")
+    matches = known_words(new_names.select("name"), counts)
     gains = matches.groupBy("name", "label").agg(F.sum(F.log1p(F.col("line_count") / smoothing)).alias("gain"))
     lengths = matches.groupBy("name").agg(F.count_distinct("word").alias("known_words"))
     likelihood = F.round(F.expr("gain + known_words * unseen_word"), 9)
@@ -59,3 +58,12 @@ def predict_item_types(lines: DataFrame, cutoff: datetime, smoothing: float = 0.
         is_wine("product_title").alias("is_wine"),
         F.coalesce("seen_as", "reads_as", commonest).alias("predicted_type"),
     )
+
+
+def known_words(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each `word` of each `name` beside its `counts` per type. A word that most names have is split between tasks."""
+    return salted_lookup(_by_word(names), counts, "word", "inner")
+
+
+def _by_word(names: DataFrame) -> DataFrame:
+    return names.withColumn("word", F.explode(words("name")))

@@ -208,6 +208,13 @@ def top_discount_codes(orders: DataFrame, k: int = 5, weight: Column | int = 1)
     return top_k(uses.agg(F.sum(F.lit(weight)).alias("order_count")), k, "order_count", ["codes"])
 
 
+def with_featuring_vintages(sold: DataFrame) -> DataFrame:
+    """Each dated row once for every `vintage` that is a `magnum_vintage` of its SKU in its `local_month`."""
+    listed = sold.where("local_month IS NOT NULL").withColumn("listing", F.struct("local_month", "sku"))
+    vintages = listed.where("magnum_vintage != ''").selectExpr("listing", "magnum_vintage AS vintage").distinct()
+    return salted_lookup(listed, vintages, "listing", "inner").drop("listing")
+
+
 def vintage_attach_sweep(lines: DataFrame, utc_offset: int, deep_units: int = DEEP_UNITS) -> DataFrame:
     """The featured analysis for every local month and vintage at once, to choose the next feature.
 
@@ -222,10 +229,9 @@ def vintage_attach_sweep(lines: DataFrame, utc_offset: int, deep_units: int = DE
         F.when(F.col("is_magnum"), F.col("effective_vintage")).alias("magnum_vintage"),
     )
     sold = materialize(products.agg(F.count("*").alias("line_count"), *sums("quantity", "price_total_cents")))
-    skus = sold.where("magnum_vintage != ''").selectExpr("local_month", "sku", "magnum_vintage AS vintage").distinct()
     featured = F.expr("magnum_vintage = vintage")
     covered = (
-        sold.join(skus, ["local_month", "sku"])
+        with_featuring_vintages(sold)
         .groupBy("local_month", "vintage", "order_id")
         .agg(
             F.sum(F.when(featured, F.col("quantity"))).alias("units"),

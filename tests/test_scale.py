@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellarbook import Feature, Promotion, Shop
 from cellarbook.jobs.facts import store_order_facts
 from cellarbook.models.customers import with_offers
+from cellarbook.models.item_types import known_words
 from cellarbook.models.recommendations import recommend_wines
 from cellarbook.operators import baskets, facts, graphs, relational
 from cellarbook.operators.affinity import attach_rules
@@ -157,6 +158,26 @@ def test_basket_lines_split_a_hot_order_and_a_hot_sku(small_cluster):
     assert largest_task_share(baskets.basket_lines(lines.withColumn("title", F.md5(F.hex("quantity"))))) < 0.1
 
 
+def test_the_vintage_sweep_splits_its_top_sku_itself(small_cluster):
+    small_cluster.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    sold = small_cluster.range(0, 240_000, 1, 24).selectExpr(
+        "DATE '2026-08-01' AS local_month",
+        "if(id % 3 = 0, 'top', string(id)) AS sku",
+        "string(2020 + id % 2) AS magnum_vintage",
+    )
+    featured = baskets.with_featuring_vintages(sold)
+    assert largest_task_share(featured) < 0.1
+    assert rows(featured.groupBy(F.col("sku") == "top").count()) == [(False, 160_000), (True, 2 * 80_000)]
+
+
+def test_item_types_split_a_word_that_every_title_has(small_cluster):
+    small_cluster.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    lots = small_cluster.range(0, 120_000, 1, 24).selectExpr("translate(id, '0123456789', 'abcdefghij') AS lot")
+    counts = lots.selectExpr("explode(array('pinot', 'lot' || lot)) AS word", "'Wine' AS label").distinct()
+    matches = known_words(lots.selectExpr("'pinot lot' || lot AS name"), counts)
+    assert largest_task_share(matches) < 0.1 and matches.count() == 240_000
+
+
 def test_rows_that_have_reached_their_root_do_not_gather_in_one_task(small_cluster):
     small_cluster.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
     forest = small_cluster.range(200_000).selectExpr(
