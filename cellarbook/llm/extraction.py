@@ -31,43 +31,39 @@ PRIOR_TOKENS = 5
 # A tag that is never content outweighs this many words that always are. No token weighs less than the least.
 TAG_COST, LEAST_WEIGHT = 4.0, 0.001
 
-_ANYWHERE = "*"
-_TALLIES = pa.schema([("kind", pa.string()), ("container", pa.string()), ("content", pa.int64()), ("seen", pa.int64())])
+# Besides its container, a token is tallied under all pages and under its side of a marked article's bounds.
+_ANYWHERE, _INSIDE, _OUTSIDE = "*", "*inside", "*outside"
+
+_TALLIES = pa.schema([("kind", pa.string()), ("context", pa.string()), ("content", pa.int64()), ("seen", pa.int64())])
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """For each kind of token and container, how many were content and how many were seen."""
+    """For each kind of token and context, how many were content and how many were seen."""
 
     tallies: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
 
-    def score(self, token: Token) -> float:
-        """The sum of the positive weights of a run's words, or the negative weight of a tag."""
-        if token.kind in (WORD, LINK_WORD):
-            anywhere = self._share(token.kind, _ANYWHERE, PRIOR_WORD if token.kind == WORD else PRIOR_LINK_WORD)
-            return _size(token) * max(self._share(token.kind, token.container, anywhere), LEAST_WEIGHT)
-        forms_text = token.in_article or token.kind in TEXT_TAGS
-        anywhere = self._share(token.kind, _ANYWHERE, PRIOR_TEXT_TAG if forms_text else PRIOR_LAYOUT_TAG)
-        return -max(TAG_COST * (1 - self._share(token.kind, token.container, anywhere)), LEAST_WEIGHT)
+    def scores(self, tokens: list[Token]) -> Iterator[float]:
+        """For each token of a page: the sum of the positive weights of its words, or the negative weight of a tag."""
+        is_marked = _marks_article(tokens)
+        for token in tokens:
+            share = _prior_share(token)
+            for context in (_ANYWHERE, _side(token) if is_marked else _guessed(token), token.container):
+                content, seen = self.tallies.get((token.kind, context), (0, 0))
+                share = (content + PRIOR_TOKENS * share) / (seen + PRIOR_TOKENS)
+            if token.kind in (WORD, LINK_WORD):
+                yield _size(token) * max(share, LEAST_WEIGHT)
+            else:
+                yield -max(TAG_COST * (1 - share), LEAST_WEIGHT)
 
     def main_text(self, page: str) -> str:
         """The blocks of text that the best stretch of a page touches, one per line."""
         tokens = read_page(page)
-        start, stop = best_stretch(map(self.score, tokens))
-        if start == stop:
-            return ""
-        while start and not tokens[start - 1].ends_block:
-            start -= 1
-        while stop < len(tokens) and not tokens[stop].ends_block:
-            stop += 1
+        start, stop = _best_blocks(tokens, self.scores(tokens))
         runs = groupby(tokens[start:stop], key=lambda token: token.ends_block)
         blocks = (" ".join("".join(token.text for token in run).split()) for _, run in runs)
         return "\n".join(block for block in blocks if block)
 
-    def _share(self, kind: str, container: str, broader: float) -> float:
-        content, seen = self.tallies.get((kind, container), (0, 0))
-        return (content + PRIOR_TOKENS * broader) / (seen + PRIOR_TOKENS)
-
 
 def fit_token_weights(
     pages: DataFrame, html_column: str = "html", label_column: str | None = None, max_weights: int = 100_000
@@ -75,15 +71,16 @@ def fit_token_weights(
     """Tally the tokens of every labelled page, and keep the `max_weights` tallies with the most tokens.
 
     A page is labelled by its main text in `label_column` or, where there is none, by its own `article`
-    or `main` element. Other pages teach nothing, and without any label the prior shares apply.
+    or `main` element. Any other page is labelled by its best stretch under the prior shares. Such guesses
+    are tallied apart, serve only pages that mark no article, and yield to what true labels say.
     """
     label = plain_text(label_column) if label_column else F.lit("")
     ship_package(pages.sparkSession.sparkContext)
     labelled = pages.select(plain_text(html_column).alias("html"), label.alias("label"))
-    counted = labelled.mapInArrow(_tally, "kind string, container string, content bigint, seen bigint")
-    summed = counted.groupBy("kind", "container").agg(F.sum("content"), F.sum("seen").alias("seen"))
-    largest = summed.orderBy(F.desc("seen"), "kind", "container").take(max_weights)
-    return TokenWeights({(kind, container): (content, seen) for kind, container, content, seen in largest})
+    counted = labelled.mapInArrow(_tally, "kind string, context string, content bigint, seen bigint")
+    summed = counted.groupBy("kind", "context").agg(F.sum("content"), F.sum("seen").alias("seen"))
+    largest = summed.orderBy(F.desc("seen"), "kind", "context").take(max_weights)
+    return TokenWeights({(kind, context): (content, seen) for kind, context, content, seen in largest})
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights, html_column: str = "html") -> DataFrame:
@@ -114,17 +111,59 @@ def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
     return best
 
 
+def _best_blocks(tokens: list[Token], scores: Iterable[float]) -> tuple[int, int]:
+    """The `best_stretch`, widened to the tags that open its first block and close its last."""
+    start, stop = best_stretch(scores)
+    while 0 < start < stop and not tokens[start].ends_block:
+        start -= 1
+    while start < stop < len(tokens) and not tokens[stop - 1].ends_block:
+        stop += 1
+    return start, stop
+
+
 def _size(token: Token) -> int:
     return len(token.text.split()) if token.text else 1
 
 
-def _content_flags(tokens: list[Token], label: str) -> list[bool]:
-    """Which tokens are content: the stretch that agrees best with the label, or else the marked article."""
-    if not label:
-        return [token.in_article for token in tokens]
+def _prior_share(token: Token) -> float:
+    if token.kind in (WORD, LINK_WORD):
+        return PRIOR_WORD if token.kind == WORD else PRIOR_LINK_WORD
+    return PRIOR_TEXT_TAG if token.in_article or token.kind in TEXT_TAGS else PRIOR_LAYOUT_TAG
+
+
+def _side(token: Token) -> str:
+    return _INSIDE if token.in_article else _OUTSIDE
+
+
+def _guessed(token: Token) -> str:
+    return token.container and f"?{token.container}"
+
+
+def _marks_article(tokens: list[Token]) -> bool:
+    """Whether what a page marks as its article is no mere teaser: it has the title or a fifth of the plain text."""
+    if any(token.in_article and token.kind == "h1" for token in tokens):
+        return True
+    runs = [token for token in tokens if token.kind == WORD and not token.text.isspace()]
+    return 5 * sum(len(run.text) for run in runs if run.in_article) > sum(len(run.text) for run in runs)
+
+
+def _observations(page: str, label: str) -> Iterator[tuple[Token, tuple[str, ...], bool]]:
+    """Each token of a page, the contexts to tally it under, and whether it is content."""
+    tokens = read_page(page)
+    is_marked = _marks_article(tokens)
+    if is_marked and not label:
+        yield from ((token, (_ANYWHERE, _side(token), token.container), token.in_article) for token in tokens)
+        return
+    start, stop = _best_blocks(tokens, _agreement(tokens, label) if label else TokenWeights().scores(tokens))
+    for index, token in enumerate(tokens):
+        contexts = (_ANYWHERE, _side(token) if is_marked else "", token.container) if label else (_guessed(token),)
+        yield token, contexts, start <= index < stop
+
+
+def _agreement(tokens: list[Token], label: str) -> Iterator[int]:
+    """The number of each token's words, negated if they are not in the label."""
     known, runs = " ".join(label.split()), (token.text.split() for token in tokens)
-    start, stop = best_stretch(len(words) if " ".join(words) in known else -len(words) for words in runs)
-    return [start <= index < stop for index in range(len(tokens))]
+    return (len(words) if " ".join(words) in known else -len(words) for words in runs)
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,12 +171,10 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content, seen = Counter(), Counter()
         for rows in slices(batch["html"]):
             for page, label in zip(batch["html"][rows].to_pylist(), batch["label"][rows].to_pylist()):
-                tokens = read_page(page)
-                flags = _content_flags(tokens, label)
-                for token, is_content in zip(tokens, flags if any(flags) else ()):
+                for token, contexts, is_content in _observations(page, label):
                     size = _size(token)
-                    for container in filter(None, (token.container, _ANYWHERE)):
-                        seen[token.kind, container] += size
-                        content[token.kind, container] += size * is_content
-        columns = [[kind for kind, _ in seen], [container for _, container in seen]]
+                    for context in filter(None, contexts):
+                        seen[token.kind, context] += size
+                        content[token.kind, context] += size * is_content
+        columns = [[kind for kind, _ in seen], [context for _, context in seen]]
         yield pa.record_batch([*columns, [content[key] for key in seen], list(seen.values())], schema=_TALLIES)

@@ -30,10 +30,19 @@ FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav sele
 FURNITURE_NAMES = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
     "comment comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr header masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "menu modal nav navigation newsletter notice pagination popup promo related replies reply respond share sharing "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
+# Such a word is often run together with where the furniture stands or with its shape: `topnav`, `commentlist`.
+_FURNITURE_NAME = re.compile(
+    rf"(?:top|bottom|left|right|side|site|page|main|user)?({'|'.join(sorted(FURNITURE_NAMES))})"
+    r"(?:area|bar|block|box|form|list|section|slot|wrap|wrapper)?"
+)
+
+# These marks are also found on what wraps a whole page: `<form id=page>`, `<div class=sidebar-left>`.
+_WRAPPER_MARKS = frozenset({"form", "sidebar", "widget"})
+
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
         | (?P<unseen>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=unseen)\s*>|\Z)
@@ -46,6 +55,7 @@ _TELLING = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Classes such as `has-sidebar` or `tag-social` describe an element without saying what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|without|no|and|tag|category)-\S*")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z][a-z])")
 _OVERLONG_NUMBER = re.compile(r"&#\d{64,};?")
 
 
@@ -57,7 +67,10 @@ class _Element:
     in_article: bool = False
     in_link: bool = False
     is_furniture: bool = False
+    may_wrap_page: bool = False
     holds_article: bool = False
+    holds_title: bool = False
+    characters: int = 0
 
 
 class Token(NamedTuple):
@@ -77,6 +90,8 @@ class Token(NamedTuple):
 def read_page(page: str) -> list[Token]:
     """The tokens of a page in order, without its comments, scripts and styles, in time linear in its length."""
     elements, parts = _parse(page)
+    if any(element.may_wrap_page for element in elements):
+        _find_wrappers(elements, parts)
     for element in elements:
         element.is_furniture = element.parent.is_furniture or (element.is_furniture and not element.holds_article)
     tokens = []
@@ -120,11 +135,26 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
     return elements, parts
 
 
+def _find_wrappers(elements: list[_Element], parts: list[tuple[_Element, str, str]]) -> None:
+    """Note that a form or a sidebar in name holds the article if it has the title and most of the page's text."""
+    for element, tag, text in parts:
+        element.holds_title |= tag == "h1"
+        element.characters += len(text.strip())
+    for element in reversed(elements):
+        element.parent.holds_title |= element.holds_title
+        element.parent.characters += element.characters
+    half = elements[0].parent.characters / 2
+    for element in elements:
+        element.holds_article |= element.may_wrap_page and element.holds_title and element.characters > half
+
+
 def _open(tag: str, attributes: str, parent: _Element) -> _Element:
-    name, is_main, is_furniture, is_heading = _describe(tag, attributes if _TELLING.search(attributes) else "")
+    name, is_main, marks = _describe(tag, attributes if _TELLING.search(attributes) else "")
     element = _Element(tag, parent, name or parent.container, parent.in_article or is_main or tag == "article")
     element.in_link = parent.in_link or tag == "a"
-    element.is_furniture = is_furniture and not (is_heading and parent.in_article)
+    if marks:
+        element.is_furniture = not (marks == {"header"} and parent.in_article)
+        element.may_wrap_page = marks <= _WRAPPER_MARKS
     if is_main or (tag == "h1" and parent.in_article):
         # What encloses the article is a wrapper, whatever it is called or if it was never closed.
         ancestor = element
@@ -134,19 +164,21 @@ def _open(tag: str, attributes: str, parent: _Element) -> _Element:
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
-    """An element's name as a container, and whether it is the main part, furniture, and merely a header."""
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+def _describe(tag: str, attributes: str) -> tuple[str, bool, frozenset[str]]:
+    """An element's name as a container, whether it is the main part, and what marks it as furniture."""
+    if tag in ("html", "body"):
+        return "", False, frozenset()
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     # The id of a heading or of a passage is an anchor made from its text, not a role.
     named_by = ("class", "role") if tag in HEADING_TAGS or tag in INLINE_TAGS else ("class", "id", "role")
-    words = re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", " ".join(values.get(key, "") for key in named_by)))
-    if tag in ("html", "body"):
-        return "", False, False, False
-    marks = FURNITURE_NAMES.intersection(words) | FURNITURE_TAGS.intersection([tag])
-    is_hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")) is not None
+    names = _CAMEL_HUMP.sub("-", " ".join(values.get(key, "") for key in named_by)).lower()
+    words = re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", names))
+    marks = FURNITURE_TAGS.intersection([tag]) | {found[1] for found in map(_FURNITURE_NAME.fullmatch, words) if found}
+    if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "").lower()):
+        marks |= {"hidden"}
     is_named = tag in ("article", "main") or (words and tag not in INLINE_TAGS)
-    is_main = tag == "main" or values.get("role") == "main"
-    return ".".join([tag, *words]) if is_named else "", is_main, is_hidden or bool(marks), marks == {"header"}
+    is_main = tag == "main" or values.get("role", "").lower() == "main"
+    return ".".join([tag, *words]) if is_named else "", is_main, marks
 
 
 def _decoded(text: str) -> str:

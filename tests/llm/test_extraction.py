@@ -13,6 +13,7 @@ from cellarbook.llm.extraction import TokenWeights, best_stretch, extract_main_t
 from cellarbook.llm.queries import page_texts
 from cellarbook.llm.tables import read_table
 from tests.compare import rows
+from tests.llm import layouts
 from tests.llm.build import prose, table
 
 FIRST, SECOND, OTHER = prose(1, 40), prose(2, 40), prose(3, 30)
@@ -31,6 +32,8 @@ PAGES = {
     ),
     "only density tells": (f"{LINKS}<div>{BODY}</div>{LINKS}<div>All rights kept</div>", TEXT),
     "wrappers": (f"<body class=sidebar><form><div class='has-sidebar'><nav><main>{BODY}</main></div></form>", TEXT),
+    "a titled form beside the article": (f"<form><h1>Join us</h1><p>{OTHER}</p></form><div>{BODY}</div>", TEXT),
+    "a name that only starts like furniture": (f"<div class='commentary address navy'>{BODY}</div>", TEXT),
     "the article's own header": (f"<article><header><h1>A title</h1></header><p>{FIRST}<p>{SECOND}</article>", TEXT),
     "code and comments": (
         "<title>No</title><script>x = '</p><p>no'</script><STYLE>p {}</STYLE><!-- <p>no --><p title='a>b'>Yes</p>",
@@ -68,6 +71,14 @@ def test_labels_teach_a_layout_that_the_prior_gets_wrong(spark):
     assert fit_token_weights(labelled, label_column="label").main_text(page(50)) == prose(50)
 
 
+def test_unlabelled_pages_of_many_layouts_teach_weights_for_held_out_ones(spark):
+    pages = [layouts.page(layout, seed)[:1] for layout in layouts.LAYOUTS for seed in range(60)]
+    weights = fit_token_weights(table(spark, "html string", pages))
+    for layout in layouts.LAYOUTS:
+        held_out = [layouts.page(layout, seed) for seed in range(1000, 1100)]
+        assert sum(weights.main_text(page) == text for page, text in held_out) >= 95, layout
+
+
 def test_null_empty_tied_repeated_and_very_long_pages(spark):
     markup = [None, "", "<div>one</div><div>two</div>", BODY, BODY, f"<p>{FIRST}</p>" * 10_000]
     pages = table(spark, "page_id int, html string", list(enumerate(markup)), clashing=["text", "label"])
