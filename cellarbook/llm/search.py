@@ -5,7 +5,9 @@ difference between a query's and a candidate's pivot distances is a lower bound
 which caps their inner product: q.x = (|q|^2 + |x|^2 - |q - x|^2) / 2. Candidates are scored in order
 of that cap until it falls below the k-th best score.
 
-Queries and candidates meet block by block, so neither side has to fit in one task or a broadcast.
+Queries and candidates meet block by block, so neither side has to fit in one task or a broadcast. Each
+side is copied once per block of the other, so blocks are as large as a task's memory allows. A task
+takes its candidates a tile at a time, and a query's best scores so far eliminate those of the next tile.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cellarbook.llm.batches import ship_package
@@ -26,14 +28,19 @@ from cellarbook.session import materialize_counting
 # Pivots are picked from this many vectors. Their choice affects the speed and never the result.
 PIVOT_SAMPLE = 2048
 
-# A task holds about this many candidates, and an eighth as many queries.
-BLOCK_ROWS = 8192
+# A block of queries or of candidates has about this many components and pivot distances, some 64 MB.
+BLOCK_NUMBERS = 2**23
+
+# A tile has this many candidates, so that it stays in the processor's cache from one query to the next.
+TILE_ROWS = 8192
 
 # Scores fit 64 bits as long as no squared length reaches this.
 _MAX_SQUARED_LENGTH = 2.0**62
 
-# Bounds are widened by this share, far more than floating point can be off by.
-_SLACK = 1e-9
+# Bounds are widened by this share, several times what distances in single precision can be off by.
+_SLACK = 1e-6
+
+_NOTHING = np.empty(0, np.int64)
 
 
 class PivotTable(NamedTuple):
@@ -63,27 +70,31 @@ class PivotIndex:
         self._pivots = _farthest_first(_matrix(sample["vector"].combine_chunks()).astype(float), pivots)
         self._rows, self._count = self._with_distances(vectors)
 
-    def search(self, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, block_rows: int | None = None) -> DataFrame:
         """Per `query_id`, the `rank`, `vec_id` and `score` of the `k` best rows with another id.
 
         Ties go to the smaller id, and a query with fewer candidates gets them all. A repeated id,
-        of a query or a candidate, counts once with its best score. `block_rows` only affects speed.
+        of a query or a candidate, counts once with its best score. `block_rows` only affects speed
+        and memory. By default it is as many rows as have `BLOCK_NUMBERS`.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
         asked, query_count = self._with_distances(queries)
-        blocks = {"query_block": math.ceil(8 * query_count / block_rows), "block": math.ceil(self._count / block_rows)}
-
-        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-            rows = rows.withColumn(own, F.pmod(F.hash("vec_id", "vector"), F.lit(max(blocks[own], 1))))
-            copies = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(max(blocks[other] - 1, 0)))))
-            # A pair of blocks is few bytes and much work, so its tasks must not be coalesced by size.
-            return copies.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *blocks)
-
-        left, right = dealt(asked, "query_block", "block"), dealt(self._rows, "block", "query_block")
-        pairs = left.groupBy(*blocks).cogroup(right.groupBy(*blocks))
-        found = pairs.applyInArrow(
-            lambda some, among: _search_block(some, among, k), "query_id bigint, vec_id bigint, score bigint"
+        block_rows = block_rows or math.ceil(BLOCK_NUMBERS / max(sum(self._pivots.shape), 1))
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        query_blocks, blocks = block_counts(query_count, self._count, block_rows, cores)
+
+        def dealt(rows: DataFrame, own_blocks: int, other_blocks: int, pair: str) -> GroupedData:
+            placed = rows.withColumn("own", F.pmod(F.hash("vec_id", "vector"), F.lit(own_blocks)))
+            copies = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+            paired = copies.select(F.expr(pair).alias("pair"), *rows.columns)
+            # A pair of blocks is few bytes and much work, so each gets a task of its own.
+            return paired.repartitionById(query_blocks * blocks, "pair").groupBy("pair")
+
+        left = dealt(asked, query_blocks, blocks, f"own * {blocks} + other")
+        right = dealt(self._rows, blocks, query_blocks, f"other * {blocks} + own")
+        found = left.cogroup(right).applyInArrow(
+            lambda some, among: search_block(some, among, k), "query_id bigint, vec_id bigint, score bigint"
         )
         once = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -91,29 +102,45 @@ class PivotIndex:
 
     def _with_distances(self, vectors: DataFrame) -> tuple[DataFrame, int]:
         ship_package(vectors.sparkSession.sparkContext)
-        schema = "vec_id bigint, vector array<bigint>, distances array<double>"
+        schema = "vec_id bigint, vector array<bigint>, distances array<float>"
         return materialize_counting(_usable(vectors).mapInArrow(partial(_measure, pivots=self._pivots), schema), "true")
 
 
+def block_counts(queries: int, candidates: int, block_rows: int, cores: int) -> tuple[int, int]:
+    """Into how many blocks the queries and the candidates are dealt: the fewest that fit a task and use the cores."""
+    query_blocks = max(math.ceil(queries / block_rows), 1)
+    for_cores = min(math.ceil(cores / query_blocks), math.ceil(candidates / TILE_ROWS))
+    return query_blocks, max(math.ceil(candidates / block_rows), for_cores, 1)
+
+
 def score_caps(table: PivotTable, squared_length: float, distances: np.ndarray) -> np.ndarray:
     """For each candidate, a number that its score cannot exceed for a query with these measures."""
     gaps = table.distances - distances[:, None]
-    apart = np.abs(gaps, out=gaps).max(axis=0, initial=0)
+    apart = np.abs(gaps, out=gaps).max(axis=0, initial=0).astype(float)
     apart = np.maximum(apart * (1 - _SLACK) - _SLACK * distances.max(initial=0), 0)
     return ((squared_length + table.squared_lengths) * (1 + _SLACK) - apart**2) / 2
 
 
 def best_in_cap_order(
-    table: PivotTable, caps: np.ndarray, query_id: int, query: np.ndarray, k: int
+    table: PivotTable,
+    caps: np.ndarray,
+    query_id: int,
+    query: np.ndarray,
+    k: int,
+    best: tuple[np.ndarray, np.ndarray] = (_NOTHING, _NOTHING),
 ) -> tuple[np.ndarray, np.ndarray, int]:
-    """The ids and scores of a query's `k` best candidates, and how many had to be scored to be sure."""
-    order = np.argsort(-caps)
-    ids = scores = np.empty(0, np.int64)
-    scored, bar = 0, np.iinfo(np.int64).min
+    """The ids and scores of a query's `k` best candidates, and how many had to be scored to be sure.
+
+    `best` holds the ids and scores that other tables gave, which the candidates must beat or tie.
+    """
+    ids, scores = best
+    scored, bar = 0, scores[-1] if len(scores) == k else np.iinfo(np.int64).min
+    hopeful = np.flatnonzero(caps >= bar)
+    order = hopeful.take(np.argsort(-caps.take(hopeful)))
     while scored < len(order) and caps[order[scored]] >= bar:
         chunk = order[scored : 2 * scored + 8 * k]
         scored += len(chunk)
-        exact, chunk_ids = table.vectors.take(chunk, axis=0) @ query, table.ids.take(chunk)
+        exact, chunk_ids = (table.vectors.take(chunk, axis=0) @ query).astype(np.int64), table.ids.take(chunk)
         good = (exact >= bar) & (chunk_ids != query_id)
         if good.any():
             ids, scores = np.append(ids, chunk_ids[good]), np.append(scores, exact[good])
@@ -124,6 +151,26 @@ def best_in_cap_order(
     return ids, scores, scored
 
 
+def search_block(queries: pa.Table, candidates: pa.Table, k: int, tile_rows: int = TILE_ROWS) -> pa.Table:
+    """The `k` best of some candidates for each of some queries. Both have a `vec_id`, `vector` and `distances`."""
+    asked = _pivot_table(queries)
+    best = [(_NOTHING, _NOTHING)] * len(queries)
+    for first in range(0, len(candidates), tile_rows):
+        tile = _pivot_table(candidates.slice(first, tile_rows))
+        width = min(asked.vectors.shape[1], tile.vectors.shape[1])
+        exact_type = _exact_type(max(asked.squared_lengths.max(initial=0), tile.squared_lengths.max()))
+        tile = tile._replace(vectors=np.ascontiguousarray(tile.vectors[:, :width], exact_type))
+        for row, query in enumerate(asked.vectors[:, :width].astype(exact_type)):
+            caps = score_caps(tile, asked.squared_lengths[row], asked.distances[:, row])
+            best[row] = best_in_cap_order(tile, caps, asked.ids[row], query, k, best[row])[:2]
+    columns = {
+        "query_id": asked.ids.repeat([len(ids) for ids, _ in best]),
+        "vec_id": np.concatenate([_NOTHING, *(ids for ids, _ in best)]),
+        "score": np.concatenate([_NOTHING, *(scores for _, scores in best)]),
+    }
+    return pa.table(columns)
+
+
 def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """The distance of every vector from every pivot of the same width, with one row per pivot."""
     return np.array([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots]).reshape(len(pivots), len(vectors))
@@ -157,7 +204,8 @@ def _measure(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[
             raise OverflowError("a vector is so long that its scores may not fit 64 bits")
         distances = pivot_distances(vectors, np.pad(pivots, ((0, 0), (0, vectors.shape[1] - pivots.shape[1]))))
         offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(pivots)
-        yield batch.append_column("distances", pa.ListArray.from_arrays(offsets, distances.T.ravel()))
+        lists = pa.ListArray.from_arrays(offsets, distances.T.ravel().astype(np.float32))
+        yield batch.append_column("distances", lists)
 
 
 def _pivot_table(rows: pa.Table) -> PivotTable:
@@ -166,14 +214,8 @@ def _pivot_table(rows: pa.Table) -> PivotTable:
     return PivotTable(rows["vec_id"].to_numpy(), vectors, squared_lengths, np.ascontiguousarray(distances.T))
 
 
-def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
-    if len(queries) and len(candidates):
-        asked, table = _pivot_table(queries), _pivot_table(candidates)
-        width = min(asked.vectors.shape[1], table.vectors.shape[1])
-        table = table._replace(vectors=np.ascontiguousarray(table.vectors[:, :width]))
-        for row, query_id in enumerate(asked.ids):
-            caps = score_caps(table, asked.squared_lengths[row], asked.distances[:, row])
-            ids, scores, _ = best_in_cap_order(table, caps, query_id, asked.vectors[row, :width], k)
-            found.append(np.stack([np.full_like(ids, query_id), ids, scores]))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+def _exact_type(squared_length: float) -> type[np.number]:
+    """The fastest type that holds every whole number up to a squared length, and so every partial sum of a score."""
+    if squared_length < 2**24:
+        return np.float32
+    return np.float64 if squared_length < 2**53 else np.int64

@@ -6,11 +6,21 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cellarbook.llm.search import PivotIndex, PivotTable, best_in_cap_order, pivot_distances, quantized, score_caps
+from cellarbook.llm.search import (
+    PivotIndex,
+    PivotTable,
+    best_in_cap_order,
+    block_counts,
+    pivot_distances,
+    quantized,
+    score_caps,
+    search_block,
+)
 from tests.compare import rows
-from tests.llm.build import table
+from tests.llm.build import plan_of, table
 
 SCHEMA = "vec_id bigint, vector array<bigint>"
 
@@ -30,9 +40,37 @@ def test_ties_copies_and_ragged_vectors_over_many_blocks(spark):
     unusable = [(None, [9, 9]), (400, None), (420, [9, None])]
     indexed = table(spark, SCHEMA, vectors + vectors[:50] + unusable, clashing=["distances", "block", "score"])
     found = PivotIndex(indexed, pivots=6).search(indexed.where("vec_id % 20 = 0"), k=5, block_rows=64)
+    assert plan_of(found).count("Exchange") == 3
     assert rows(found) == plain_top(vectors, vectors[::20], 5)
 
 
+def test_every_block_of_queries_meets_every_block_of_candidates(spark):
+    vectors = list(enumerate(np.random.default_rng(2).integers(-9, 9, (60, 3)).tolist()))
+    indexed = table(spark, SCHEMA, vectors)
+    found = PivotIndex(indexed).search(indexed.where("vec_id % 2 = 0"), k=5, block_rows=20)
+    assert rows(found) == plain_top(vectors, vectors[::2], 5)
+
+
+@pytest.mark.parametrize("size", [0, 2040, 2050, 47_453_100, 47_453_200, 10**9])
+def test_scores_that_barely_differ_stay_exact_from_tile_to_tile(size):
+    # The sizes put squared lengths on either side of 2**24 and 2**53, where floats begin to skip whole numbers.
+    vectors = size + np.random.default_rng(size).integers(-2, 3, (150, 4))
+    distances = pivot_distances(vectors, vectors[:8] * np.array([[1.0], [-1.0]] * 4)).T.astype(np.float32)
+    candidates = pa.table({"vec_id": np.arange(150)[::-1], "vector": list(vectors), "distances": list(distances)})
+    found = search_block(candidates.slice(0, 20), candidates, k=5, tile_rows=16)
+    listed = list(zip(candidates["vec_id"].to_pylist(), vectors.tolist()))
+    expected = [(query_id, vec_id, score) for query_id, _, vec_id, score in plain_top(listed, listed[:20], 5)]
+    assert list(zip(*found.to_pydict().values())) == expected
+    assert len(search_block(candidates.slice(0, 0), candidates, k=5)) == 0
+    assert len(search_block(candidates, candidates.slice(0, 0), k=5)) == 0
+
+
+def test_blocks_are_as_few_as_memory_and_cores_allow():
+    assert block_counts(120_000, 6_000_000, block_rows=80_000, cores=8) == (2, 75)
+    assert block_counts(120_000, 6_000_000, block_rows=80_000, cores=1000) == (2, 500)
+    assert block_counts(0, 0, block_rows=80_000, cores=1000) == (1, 1)
+
+
 @pytest.mark.parametrize("vectors", [[], [(1, [2]), (2, [-3]), (3, [0])]], ids=["none", "fewer than k"])
 def test_small_tables(spark, vectors):
     indexed = table(spark, SCHEMA, vectors)
