@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.numbers import sums
 from cellarbook.functions.text import words
 from cellarbook.operators.facts import paid_only, paid_wine
-from cellarbook.operators.relational import lookup, number_rows, salted_lookup
+from cellarbook.operators.relational import hot_keys, lookup, number_rows, salted_lookup
 from cellarbook.session import materialize, materialize_all
 
 # Weights are whole multiples of one over this, so their sums do not depend on the order of adding.
@@ -67,16 +67,22 @@ def order_tastes(sold: DataFrame) -> DataFrame:
     The taste is the title word, typically a grape or a vineyard, that the order has most often beyond
     what the word's share of all lines would suggest. It is blank if the titles have no word.
     """
+    sizes = sold.groupBy("order_id").agg(F.sum("count").alias("lines"))
+    sized = order_words(sold).join(sizes, "order_id")
+    leaning = F.expr("max(struct(bigint((count - share * lines) * 1024) AS excess, word AS taste)) AS leaning")
+    return sized.groupBy("order_id").agg(leaning).select("order_id", "leaning.*")
+
+
+def order_words(sold: DataFrame) -> DataFrame:
+    """The `count` of each order's lines with each title `word`, and the `share` of all lines that have the word."""
     # Every line has the blank word, which thus counts the lines and never has an excess.
     word = F.explode(F.array_append(words("product_title"), "")).alias("word")
     titles = materialize(sold.groupBy("product_title").agg(*sums("count")))
     share = F.sum("count") / titles.agg(F.sum("count")).scalar()
     shares = titles.select(word, "count").groupBy("word").agg(share.alias("share"))
-    named = sold.select("order_id", word, "count").groupBy("order_id", "word").agg(*sums("count"))
-    sizes = sold.groupBy("order_id").agg(F.sum("count").alias("lines"))
-    sized = lookup(named, shares, ["word"]).join(sizes, "order_id")
-    leaning = F.expr("max(struct(bigint((count - share * lines) * 1024) AS excess, word AS taste)) AS leaning")
-    return sized.groupBy("order_id").agg(leaning).select("order_id", "leaning.*")
+    mentions = sold.select("order_id", word, "count")
+    named = mentions.groupBy("order_id", "word").agg(*sums("count"))
+    return salted_lookup(named, shares, "word", hot=hot_keys(mentions, "word"))
 
 
 def _customers(placed: DataFrame, count: int) -> DataFrame:

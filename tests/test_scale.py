@@ -11,7 +11,7 @@ from cellarbook import Feature, Promotion, Shop
 from cellarbook.jobs.facts import store_order_facts
 from cellarbook.models.customers import with_offers
 from cellarbook.models.item_types import known_words
-from cellarbook.models.recommendations import recommend_wines
+from cellarbook.models.recommendations import order_words, recommend_wines
 from cellarbook.operators import baskets, facts, graphs, relational
 from cellarbook.operators.affinity import attach_rules
 from cellarbook.plans import campaigns, ingest, promo, subsidy, timing
@@ -178,6 +178,14 @@ def test_item_types_split_a_word_that_every_title_has(small_cluster):
     assert largest_task_share(matches) < 0.1 and matches.count() == 240_000
 
 
+def test_tastes_split_a_word_that_every_order_has(small_cluster):
+    small_cluster.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    lots = small_cluster.range(0, 80_000, 1, 24).selectExpr("translate(id, '0123456789', 'abcdefghij') AS order_id")
+    named = order_words(lots.selectExpr("order_id", "'pinot lot' || order_id AS product_title", "1L AS count"))
+    assert largest_task_share(named) < 0.1
+    assert rows(named.groupBy(F.col("share") == 1).count()) == [(False, 80_000), (True, 160_000)]
+
+
 def test_rows_that_have_reached_their_root_do_not_gather_in_one_task(small_cluster):
     small_cluster.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
     forest = small_cluster.range(200_000).selectExpr(
