@@ -18,9 +18,10 @@ from cellarbook.sinks.shelf import Edition, Shelf
 
 _CHANGES, _MERGED = "changes", "merged"
 
-# The keys of a batch reach the scan one by one up to the first number, and beyond it as that many ranges.
-_LISTED_KEYS, _KEY_RANGES = 500, 16
-_PUSH_LISTED_KEYS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_LISTED_KEYS)}
+# The keys of a batch reach the scan as a few ranges and, if they fit this many lists, also one by one.
+# Parquet tests a list by recursion, one level per key, so each list is short.
+_KEY_RANGES, _KEY_LISTS, _LIST_LENGTH = 16, 8, 250
+_PUSH_LISTED_KEYS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_LIST_LENGTH)}
 
 # Looking up a key reads one page of each column, so pages are kept short.
 _SHORT_PAGES = {"parquet.page.row.count.limit": 1000}
@@ -108,7 +109,7 @@ def _rows(edition: Edition) -> DataFrame:
 
 
 def _key_test(rows: DataFrame, key: str) -> Column:
-    """A test that holds for every key of `rows`: their list, or ranges parted where neighbours differ soonest.
+    """A test that holds for every key of `rows`: ranges parted where neighbours differ soonest, and their lists.
 
     It holds for any key at all if there are too many rows to look at, since those touch every page anyway.
     """
@@ -116,9 +117,13 @@ def _key_test(rows: DataFrame, key: str) -> Column:
     if len(seen) > BROADCAST_KEYS or seen.null_count:
         return F.lit(True)
     values = sorted(seen.unique().to_pylist())
-    if len(values) <= _LISTED_KEYS:
+    if len(values) <= _LIST_LENGTH:
         return F.col(key).isin(values)
     likeness = [len(commonprefix([str(low), str(high)])) for low, high in pairwise(values)]
     cuts = sorted(heapq.nsmallest(_KEY_RANGES - 1, range(1, len(values)), key=lambda cut: likeness[cut - 1]))
     spans = pairwise([0, *cuts, len(values)])
-    return reduce(or_, (F.col(key).between(values[low], values[high - 1]) for low, high in spans))
+    in_range = reduce(or_, (F.col(key).between(values[low], values[high - 1]) for low, high in spans))
+    if len(values) > _KEY_LISTS * _LIST_LENGTH:
+        return in_range
+    lists = (values[first : first + _LIST_LENGTH] for first in range(0, len(values), _LIST_LENGTH))
+    return in_range & reduce(or_, map(F.col(key).isin, lists))

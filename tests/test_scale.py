@@ -220,3 +220,14 @@ def test_a_batch_of_neighbouring_keys_reads_as_much_of_a_table_ten_times_the_siz
         return scanned_rows(found._jdf.queryExecution().executedPlan().executedPlan())
 
     assert rows_scanned(2_000_000) <= rows_scanned(200_000) <= 40_000
+
+
+def test_a_large_batch_of_scattered_keys_reads_one_page_for_each(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", "250")
+    stored = KeyedTable(session, str(tmp_path), ["key"])
+    keyed = session.range(0, 1_200_000, 1, 2).selectExpr("format_string('%08d', id) AS key", "id")
+    stored.upsert(keyed)
+    found = stored.read(matching=keyed.where("id % 2000 = 7").select("key"))
+    assert sorted(row.id for row in found.collect()) == list(range(7, 1_200_000, 2000))
+    assert scanned_rows(found._jdf.queryExecution().executedPlan().executedPlan()) <= 600 * 1000
