@@ -7,17 +7,23 @@ and Roth, "Extracting Article Text from the Web with Maximum Subsequence Segment
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections import ChainMap, Counter
+from collections.abc import Container, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import groupby
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.llm.batches import plain_text, ship_package, sliced_udf, slices
 from cellarbook.llm.markup import HEADING_TAGS, INLINE_TAGS, LINK_WORD, WORD, Token, read_page
+from cellarbook.operators.relational import hot_keys, salted_lookup
+from cellarbook.session import discard, materialize
+
+# This many of the most seen tallies go to every task. The others are joined to the pages that need them.
+BROADCAST_TALLIES = 100_000
 
 # Tags that give running text its form, as do all within an article. Other tags lay out the page.
 TEXT_TAGS = INLINE_TAGS | HEADING_TAGS | {"p", "br", "blockquote", "pre", "ul", "ol", "li"}
@@ -48,7 +54,7 @@ class TokenWeights:
         is_marked = _marks_article(tokens)
         for token in tokens:
             share = _prior_share(token)
-            for context in (_ANYWHERE, _side(token) if is_marked else _guessed(token), token.container):
+            for context in _contexts(token, is_marked):
                 content, seen = self.tallies.get((token.kind, context), (0, 0))
                 share = (content + PRIOR_TOKENS * share) / (seen + PRIOR_TOKENS)
             if token.kind in (WORD, LINK_WORD):
@@ -65,10 +71,28 @@ class TokenWeights:
         return "\n".join(block for block in blocks if block)
 
 
+@dataclass(frozen=True)
+class FittedWeights:
+    """The `table` of all the tallies of a corpus, a local copy of the `common` ones, and whether there are others."""
+
+    table: DataFrame
+    common: Mapping[tuple[str, str], tuple[int, int]]
+    has_rare: bool
+
+    def main_text(self, page: str) -> str:
+        """The text of a single page, which may take a scan of the table. For many, use `extract_main_text`."""
+        keys = _keys_beyond(page, self.common) if self.has_rare else []
+        own = self.table.where(F.col("key").isin(keys)).select("tally.*").collect() if keys else []
+        return TokenWeights(ChainMap(_by_key(own), self.common)).main_text(page)
+
+
 def fit_token_weights(
-    pages: DataFrame, html_column: str = "html", label_column: str | None = None, max_weights: int = 100_000
-) -> TokenWeights:
-    """Tally the tokens of every labelled page, and keep the `max_weights` tallies with the most tokens.
+    pages: DataFrame,
+    html_column: str = "html",
+    label_column: str | None = None,
+    broadcast_tallies: int = BROADCAST_TALLIES,
+) -> FittedWeights:
+    """Tally the tokens of every labelled page. All tallies are kept: `broadcast_tallies` changes only the plan.
 
     A page is labelled by its main text in `label_column` or, where there is none, by its own `article`
     or `main` element. Any other page is labelled by its best stretch under the prior shares. Such guesses
@@ -78,12 +102,14 @@ def fit_token_weights(
     ship_package(pages.sparkSession.sparkContext)
     labelled = pages.select(plain_text(html_column).alias("html"), label.alias("label"))
     counted = labelled.mapInArrow(_tally, "kind string, context string, content bigint, seen bigint")
-    summed = counted.groupBy("kind", "context").agg(F.sum("content"), F.sum("seen").alias("seen"))
-    largest = summed.orderBy(F.desc("seen"), "kind", "context").take(max_weights)
-    return TokenWeights({(kind, context): (content, seen) for kind, context, content, seen in largest})
+    summed = counted.groupBy("kind", "context").agg(F.sum("content").alias("content"), F.sum("seen").alias("seen"))
+    # No kind holds a space, so no two tallies share a key.
+    table = materialize(summed.select(F.concat_ws(" ", "kind", "context").alias("key"), F.struct("*").alias("tally")))
+    largest = table.select("tally.*").orderBy(F.desc("seen"), "kind", "context").take(broadcast_tallies + 1)
+    return FittedWeights(table, _by_key(largest[:broadcast_tallies]), len(largest) > broadcast_tallies)
 
 
-def extract_main_text(pages: DataFrame, weights: TokenWeights, html_column: str = "html") -> DataFrame:
+def extract_main_text(pages: DataFrame, weights: FittedWeights, html_column: str = "html") -> DataFrame:
     """Add the `text` of its article to every row, in place of any column of that name.
 
     Scripts, styles and furniture (menus, headers, footers, sidebars, notices, adverts, forms and
@@ -91,12 +117,21 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights, html_column: str
     space in a block becomes one space, and blocks are joined by line feeds. Every page is read whole
     and on its own. The earliest of equally good stretches wins, and a null or wordless page gives ''.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(weights)
+    common = pages.sparkSession.sparkContext.broadcast(weights.common)
+
+    def extract_one(html: str, rare: list[dict] | None = None) -> str:
+        tallies = ChainMap(_by_key(map(dict.values, rare)), common.value) if rare else common.value
+        return TokenWeights(tallies).main_text(html)
 
-    def extract_all(markup: pa.Array) -> pa.Array:
-        return pa.array([shared.value.main_text(page) for page in markup.to_pylist()], pa.string())
+    def extract_all(batch: pa.StructArray) -> pa.Array:
+        parts = (batch[rows].to_pylist() for rows in slices(batch.field("html")))
+        return pa.concat_arrays([pa.array([extract_one(**page) for page in part], pa.string()) for part in parts])
 
-    return pages.withColumn("text", sliced_udf(pages.sparkSession, extract_all, "string")(plain_text(html_column)))
+    extract, markup = sliced_udf(pages.sparkSession, extract_all, "string"), plain_text(html_column).alias("html")
+    if not weights.has_rare:
+        return pages.withColumn("text", extract(F.struct(markup)))
+    supplied = _with_rare_tallies(pages, html_column, weights.table, common)
+    return supplied.withColumn("text", extract(F.struct(markup, F.col("_rare").alias("rare")))).drop("_rare")
 
 
 def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
@@ -111,6 +146,37 @@ def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
     return best
 
 
+def _with_rare_tallies(pages: DataFrame, html_column: str, table: DataFrame, common: Broadcast) -> DataFrame:
+    """Add `_rare`: the tallies that a page needs beyond the `common` ones, or null if the table has none.
+
+    Pages need no id, as they are known by a digest of their markup.
+    """
+
+    def list_keys(markup: pa.Array) -> pa.Array:
+        return pa.array([_keys_beyond(page, common.value) for page in markup.to_pylist()], pa.list_(pa.string()))
+
+    digest = F.unhex(F.sha2(plain_text(html_column), 256))
+    keys = sliced_udf(pages.sparkSession, list_keys, "array<string>")(plain_text(html_column))
+    wanted = materialize(pages.select(digest.alias("_page"), keys.alias("keys")))
+    found = salted_lookup(wanted.select("_page", F.explode("keys").alias("key")), table, "key", "inner")
+    own = materialize(found.groupBy("_page").agg(F.collect_set("tally").alias("_rare")))
+    copied = hot_keys(wanted, "_page")
+    discard(wanted)
+    return salted_lookup(pages.withColumn("_page", digest), own, "_page", hot=copied).drop("_page")
+
+
+def _keys_beyond(page: str, known: Container[tuple[str, str]]) -> list[str]:
+    """The distinct keys of the tallies that scoring a page looks up, but for those already `known`."""
+    tokens = read_page(page)
+    is_marked = _marks_article(tokens)
+    needed = {(token.kind, context) for token in tokens for context in _contexts(token, is_marked) if context}
+    return sorted(" ".join(key) for key in needed if key not in known)
+
+
+def _by_key(tallies: Iterable[Iterable]) -> dict[tuple[str, str], tuple[int, int]]:
+    return {(kind, context): (content, seen) for kind, context, content, seen in tallies}
+
+
 def _best_blocks(tokens: list[Token], scores: Iterable[float]) -> tuple[int, int]:
     """The `best_stretch`, widened to the tags that open its first block and close its last."""
     start, stop = best_stretch(scores)
@@ -131,6 +197,11 @@ def _prior_share(token: Token) -> float:
     return PRIOR_TEXT_TAG if token.in_article or token.kind in TEXT_TAGS else PRIOR_LAYOUT_TAG
 
 
+def _contexts(token: Token, is_marked: bool) -> tuple[str, str, str]:
+    """The contexts whose tallies weigh a token, broadest first."""
+    return _ANYWHERE, _side(token) if is_marked else _guessed(token), token.container
+
+
 def _side(token: Token) -> str:
     return _INSIDE if token.in_article else _OUTSIDE
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import islice, product
 
 import pytest
 from hypothesis import given, settings
@@ -79,6 +80,32 @@ def test_unlabelled_pages_of_many_layouts_teach_weights_for_held_out_ones(spark)
         assert sum(weights.main_text(page) == text for page, text in held_out) >= 95, layout
 
 
+def test_a_rare_layout_extracts_the_same_beside_over_100_000_other_keys(spark):
+    def page(seed: int) -> str:
+        return f"<div class=k1><p>{prose(seed, 20)}</p></div><div class=zq><p>{prose(-seed - 99, 15)}</p></div>"
+
+    # Each of these made-up containers holds more words than the rare layout has in all.
+    names = ["".join(letters) for letters in islice(product("bcdfghjk", repeat=6), 101_000)]
+    boxes = [f"<p class={name}>{'a ' * 200}" for name in names]
+    crowd = [("<article>" + "".join(boxes[start::100]), None) for start in range(100)]
+    site = [(page(seed), prose(seed, 20)) for seed in range(5)]
+    held_out, text = page(50), prose(50, 20)
+    assert TokenWeights().main_text(held_out) != text
+    for labelled in (site, site + crowd):
+        weights = fit_token_weights(table(spark, "html string, label string", labelled), label_column="label")
+        assert rows(extract_main_text(table(spark, "html string", [(held_out,)]), weights), "text") == [(text,)]
+        assert weights.main_text(held_out) == text
+
+
+def test_joined_tallies_give_the_same_rows_as_broadcast_ones(spark):
+    markup = [layouts.page(layout, seed)[0] for layout in layouts.LAYOUTS for seed in range(20)]
+    markup += [None, "", *(page for page, _ in PAGES.values()), *["<x-y class=k1>A copy</x-y>"] * 40_000]
+    pages = table(spark, "page_id int, html string", list(enumerate(markup)), clashing=["text", "key", "tally"])
+    broadcast, joined = fit_token_weights(pages), fit_token_weights(pages, broadcast_tallies=3)
+    assert joined.has_rare and not broadcast.has_rare
+    assert rows(extract_main_text(pages, joined)) == rows(extract_main_text(pages, broadcast))
+
+
 def test_null_empty_tied_repeated_and_very_long_pages(spark):
     markup = [None, "", "<div>one</div><div>two</div>", BODY, BODY, f"<p>{FIRST}</p>" * 10_000]
     pages = table(spark, "page_id int, html string", list(enumerate(markup)), clashing=["text", "label"])
