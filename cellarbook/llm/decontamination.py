@@ -1,7 +1,8 @@
 """Finding benchmark items in documents by greedy string tiling, even when their parts were reordered.
 
-The benchmark is indexed by seeds, its runs of `min_match` words, and joined to each document's seeds
-inside the scan. Where the shared seeds could cover enough of an item, the longest common passage is
+The benchmark's seeds, its runs of `min_match` words, are joined to each document's seeds: inside the
+scan if the benchmark is small enough to broadcast, and otherwise as tables, of any size.
+Where the shared seeds could cover enough of an item, the longest common passage is
 marked as a tile again and again, without overlaps, and the share of the item under tiles decides.
 The tiling is that of Wise, "String Similarity via Greedy String Tiling and Running Karp-Rabin Matching".
 """
@@ -9,22 +10,28 @@ The tiling is that of Wise, "String Similarity via Greedy String Tiling and Runn
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from xxhash import xxh64_intdigest
 
 from cellarbook.llm.batches import plain_text, sliced_udf
-from cellarbook.session import materialize
+from cellarbook.operators.relational import salted_lookup, sifted
+from cellarbook.session import discard, materialize
 
-# The index of this many characters of benchmark text takes some 200 MB. A larger benchmark goes in blocks.
+# The index of this many characters of benchmark text takes some 200 MB. A larger benchmark is never broadcast.
 BLOCK_CHARACTERS = 32 * 2**20
 
+# A seed that the benchmark holds more often than this is common, like the wording that opens every question.
+_COMMON_SEED = 32
+
 _WORD = re.compile(r"\w+")
 
 # The number of every word that is in no item.
@@ -59,16 +66,22 @@ def mark_contamination(
     underscores, in lower case. A match is an `item_id`, its `coverage` and its `tiles` of at least
     `min_match` words. Null and empty texts match nothing, nor do items shorter than a tile or an
     empty benchmark. Repeated documents are each marked, and repeated items count once.
+    `block_characters` bounds the benchmark text in one index, and changes only the plan.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("a tile has at least one word, and the coverage is above 0 and at most 1")
+    items = benchmark.select(F.col("item_id").cast("bigint"), plain_text("text").alias("text")).where("text != ''")
     no_matches = F.array().cast(from_arrow_type(_MATCHES))
-    marked = docs.withColumn("matches", no_matches)
-    for number, items in enumerate(_blocks(benchmark, block_characters)):
-        found = _matches(docs.sparkSession, SeedIndex(items, min_match), min_coverage, text_column)
-        # Storing the rows between blocks leaves a task with one index at a time.
-        marked = (materialize(marked) if number else marked).withColumn("matches", F.array_union("matches", found))
-    return marked
+    if not (characters := items.agg(F.sum(F.length("text"))).first()[0]):
+        return docs.withColumn("matches", no_matches)
+    if characters <= block_characters:
+        found = _matches(docs.sparkSession, SeedIndex(items.collect(), min_match), min_coverage, text_column)
+        return docs.withColumn("matches", F.array_distinct(found))
+    # Documents need no id, as they are known by a digest of their text.
+    keyed = docs.withColumn("_doc", F.unhex(F.sha2(plain_text(text_column), 256)))
+    texts = keyed.select("_doc", plain_text(text_column).alias("text"))
+    marked = salted_lookup(keyed, _joined_matches(texts, items, min_match, min_coverage, block_characters), "_doc")
+    return marked.withColumn("matches", F.coalesce("_matches", no_matches)).drop("_doc", "_matches")
 
 
 def drop_contaminated(
@@ -212,18 +225,70 @@ def _seed_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def _blocks(benchmark: DataFrame, block_characters: int) -> Iterator[list[tuple[int | None, str]]]:
-    """The items, in blocks that stay within the size unless they hold a single item."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), plain_text("text").alias("text")).where("text != ''")
-    block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if block and size + len(text) > block_characters:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text)
-    if block:
-        yield block
+def _text_seeds(texts: pa.Array, min_match: int) -> pa.Array:
+    """The hash of the seed at each word of each text. It needs no vocabulary, so all tasks agree on it."""
+    hashed = ([xxh64_intdigest(word.encode()) for word in split_words(text)] for text in texts.to_pylist())
+    seeds = [_seed_hashes(np.array(words, np.uint64), min_match).view(np.int64) for words in hashed]
+    return pa.array(seeds, pa.list_(pa.int64()))
+
+
+def _joined_matches(
+    texts: DataFrame, items: DataFrame, min_match: int, min_coverage: float, block_characters: int
+) -> DataFrame:
+    """The `_matches` of each `_doc` that has candidate items, with all seeds made, joined and tiled in tasks."""
+
+    def tile_all(blocks: pa.StructArray) -> pa.Array:
+        found = []
+        for block in blocks:
+            index = SeedIndex([(item["item_id"], item["text"]) for item in block["items"].as_py()], min_match)
+            found.append(index.matches(block["text"].as_py(), min_coverage))
+        return pa.array(found, _MATCHES)
+
+    tile = sliced_udf(texts.sparkSession, tile_all, from_arrow_type(_MATCHES).simpleString())
+    seeds = sliced_udf(texts.sparkSession, partial(_text_seeds, min_match=min_match), "array<bigint>")(F.col("text"))
+    items = materialize(items.withColumns({"item": F.monotonically_increasing_id(), "seeds": seeds}))
+    item_seeds = items.selectExpr("item", f"size(seeds) + {min_match - 1} AS words", "posexplode(seeds) AS (at, seed)")
+    item_seeds = item_seeds.withColumn("span", F.sequence("at", F.col("at") + (min_match - 1)))
+    every_seed = texts.select("_doc", F.explode(F.array_distinct(seeds)).alias("seed"))
+    doc_seeds = materialize(sifted(every_seed, item_seeds.select("seed")))
+    pairs = _candidate_pairs(doc_seeds, item_seeds, min_coverage)
+
+    # A text is read once for each block of its candidates, however many items it quotes.
+    so_far = F.sum(F.length("text")).over(Window.partitionBy("_doc").orderBy("item"))
+    quoted = salted_lookup(pairs, items.drop("seeds"), "item").withColumn("block", F.floor(so_far / block_characters))
+    in_order = F.sort_array(F.collect_list(F.struct("item", "item_id", "text")))
+    blocks = quoted.groupBy("_doc", "block").agg(in_order.alias("items"))
+    quoting = sifted(texts, pairs.select("_doc")).dropDuplicates(["_doc"])
+    tiled = blocks.join(quoting, "_doc").select("_doc", "block", tile(F.struct("items", "text")).alias("found"))
+    gathered = F.expr("array_distinct(flatten(sort_array(collect_list(struct(block, found))).found))")
+    matches = materialize(tiled.groupBy("_doc").agg(gathered.alias("_matches")))
+    discard(items, doc_seeds, pairs)
+    return matches
+
+
+def _candidate_pairs(doc_seeds: DataFrame, item_seeds: DataFrame, min_coverage: float) -> DataFrame:
+    """Each `_doc` and `item` whose shared seeds could cover enough of the item's `words`, as a stored table.
+
+    A common seed would pair all its documents with all its items. So the seeds of an item that make the
+    most pairs are not joined but granted to every document, as far as they cover too little on their own.
+    Every match then shares one of the other seeds.
+    """
+    common = materialize(item_seeds.groupBy("seed").count().where(F.col("count") > _COMMON_SEED))
+    costs = salted_lookup(doc_seeds, common, "seed", "inner").groupBy("seed").agg(F.sum("count").alias("pairs"))
+    costed = materialize(salted_lookup(item_seeds, costs, "seed"))
+    under = costed.where("pairs > 0").withColumn("word", F.explode("span"))
+    words = under.groupBy("item", "words", "word").agg(F.max("pairs").alias("pairs"))
+    share = F.count("*").over(Window.partitionBy("item").orderBy(F.desc("pairs"))) / F.col("words")
+    too_few = words.withColumn("share", share).where(F.col("share") < min_coverage)
+    grants = too_few.groupBy("item").agg(F.count("*").alias("granted"), F.min("pairs").alias("least"))
+    probes = costed.join(grants, "item", "left").where("nvl(pairs < least, true)").fillna(0, "granted")
+
+    shared = salted_lookup(doc_seeds, probes.select("seed", "item", "words", "granted", "span"), "seed", "inner")
+    covered = F.size(F.array_distinct(F.flatten(F.collect_set("span")))).alias("covered")
+    counted = shared.groupBy("_doc", "item", "words", "granted").agg(covered)
+    pairs = materialize(counted.where(F.expr("(covered + granted) / words") >= min_coverage).select("_doc", "item"))
+    discard(common, costed)
+    return pairs
 
 
 def _matches(spark: SparkSession, index: SeedIndex, min_coverage: float, text_column: str) -> Column:

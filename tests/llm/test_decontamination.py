@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import product
 
 import numpy as np
@@ -92,6 +93,21 @@ def test_reordered_and_reformatted_passages_are_caught_in_one_block_or_many(spar
         assert rows(found) == [(0, 7, 1.0, [20]), (1, 7, 1.0, [8, 7, 5]), (2, 7, 0.5, [10])]
 
 
+def test_a_large_benchmark_is_indexed_only_in_tasks_and_gives_the_same_matches(spark, monkeypatch):
+    # Made-up questions whose shared opening is from a third to over a half of their words.
+    chance = random.Random(0)
+    questions = [[*ITEM[:8], *prose(number, 6 + number % 10).split()] for number in range(100)]
+    texts = [" ".join([prose(-1, 5), *words[chance.randrange(9) : chance.randint(8, 20)]]) for words in questions]
+    docs = documents(spark, [*texts, texts[0], " ".join(ITEM[:8]), None, *[" ".join(ITEM[:4])] * 40_000], ["item"])
+    items = benchmark(spark, *((-number or None, " ".join(words)) for number, words in enumerate(questions)))
+    expected = mark_contamination(docs, items).orderBy("doc_id").collect()
+    assert 20 < sum(bool(row.matches) for row in expected) < 100
+
+    # Tasks import the class anew, so only this process can no longer build an index.
+    monkeypatch.delattr(SeedIndex, "__init__")
+    assert mark_contamination(docs, items, block_characters=1000).orderBy("doc_id").collect() == expected
+
+
 def test_clean_rows_stay_whole_without_a_shuffle(spark):
     values = [(1, " ".join(ITEM)), (2, prose(1)), (2, prose(1)), (None, None)]
     docs = table(spark, "doc_id bigint, text string", values, clashing=["matches", "row"])
