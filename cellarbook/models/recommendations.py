@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarbook.functions.numbers import sums
+from cellarbook.functions.numbers import or_zero, sums
 from cellarbook.functions.text import words
 from cellarbook.operators.facts import paid_only, paid_wine
-from cellarbook.operators.relational import hot_keys, lookup, number_rows, salted_lookup
-from cellarbook.session import materialize, materialize_all
+from cellarbook.operators.relational import lookup, number_rows, salted_lookup
+from cellarbook.session import materialize, materialize_all, temporary_defaults
 
 # Weights are whole multiples of one over this, so their sums do not depend on the order of adding.
 _WHOLE = 2**24
@@ -22,6 +22,12 @@ _WHOLE = 2**24
 # A long ranking is walked in stretches of this many places, so that one walk spans many tasks.
 _STRETCH = 1024
 
+# The shares of this many most common words are broadcast. The others are too rare to be hot in a join.
+_COMMON_WORDS = 10_000
+
+# Once a step is stored, nothing reads its shuffle files again. Spark would keep them until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def recommend_wines(orders: DataFrame, lines: DataFrame, count: int = 5, prior_customers: int = 30) -> DataFrame:
     """For each known customer who bought wine, the `count` best SKUs that they have not bought.
@@ -29,34 +35,29 @@ def recommend_wines(orders: DataFrame, lines: DataFrame, count: int = 5, prior_c
     A SKU's score is the share of a customer's orders that hold it, averaged over the customers of one
     taste, and shrunk towards that of all customers as if `prior_customers` average ones had joined them.
     """
-    wine = paid_wine(lines).where("sku != '' AND order_id != ''")
-    buyers, sold = materialize_all(
-        paid_only(orders).where("customer_id != '' AND order_id != ''").select("order_id", "customer_id").distinct(),
-        wine.groupBy("order_id", "sku", "product_title").count(),
-    )
-    contents = sold.select("order_id", "sku").distinct()
-    widths = contents.groupBy("order_id").agg(F.count("*").alias("width"))
-    sharing = buyers.groupBy("order_id").agg(F.expr("count(*) > 1 AS is_shared"))
-    baskets = order_tastes(sold).join(widths, "order_id").join(sharing, "order_id")
-    placed, contents = materialize_all(salted_lookup(buyers, baskets, "order_id", "inner"), contents)
-    customers = materialize(_customers(placed, count))
-
-    members = salted_lookup(placed.drop("taste"), customers, "customer_id", "inner")
-    per_taste = members.groupBy("order_id", "taste").agg(*sums("weight"))
-    held = contents.join(per_taste, "order_id").groupBy("taste", "sku").agg(*sums("weight"))
-    ranking = _taste_rankings(materialize(held), customers, prior_customers)
-
-    # What a circle bought together is struck off its ranking once, and the rest for each customer.
-    shared = members.where("is_shared").select("circle", "order_id").distinct().join(contents, "order_id")
-    circles = customers.groupBy("taste", "circle").agg(F.expr("max(last + shared_width) AS last"))
-    walked = _places(circles, "taste", "circle").join(ranking, ["taste", "place"])
-    left = walked.join(shared, ["circle", "sku"], "left_anti")
-    menu = F.concat_ws(" ", "taste", "circle").alias("menu")
-    menus = number_rows(materialize(left.select(menu, "sku", "score")), [F.desc("score"), "sku"], by="menu")
+    with temporary_defaults(orders.sparkSession, _FREE_SHUFFLES):
+        placed, contents = _purchases(orders, lines)
+        own = materialize(_skus_of(placed.where("NOT is_shared"), contents, "customer_id"))
+        customers = materialize(_looking_past(own, _customers(placed, count), "customer_id"))
+
+        members = salted_lookup(placed.drop("taste"), _shuffled(customers), "customer_id", "inner")
+        per_taste = members.groupBy("order_id", "taste").agg(*sums("weight"))
+        held, shared = materialize_all(
+            contents.join(_shuffled(per_taste), "order_id").groupBy("taste", "sku").agg(*sums("weight")),
+            _skus_of(members.where("is_shared").select("circle", "order_id").distinct(), contents, "circle"),
+        )
+
+        # What a circle bought together is struck off its ranking once, and the rest for each customer.
+        circles = customers.groupBy("taste", "circle").agg(F.count("*").alias("size"), F.max("last").alias("last"))
+        circles = materialize(_looking_past(shared, circles, "circle"))
+        ranking = _taste_rankings(held, circles, prior_customers)
+        walked = _places(circles, "taste", "circle").join(ranking, ["taste", "place"])
+        left = walked.join(_shuffled(shared), ["circle", "sku"], "left_anti")
+        menu = F.concat_ws(" ", "taste", "circle").alias("menu")
+        menus = number_rows(materialize(left.select(menu, "sku", "score")), [F.desc("score"), "sku"], by="menu")
 
     offered = _places(customers.select("customer_id", menu, "last"), "customer_id").join(menus, ["menu", "place"])
-    own = placed.where("NOT is_shared").join(contents, "order_id")
-    candidates = offered.join(own, ["customer_id", "sku"], "left_anti")
+    candidates = offered.join(_shuffled(own), ["customer_id", "sku"], "left_anti")
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
     return candidates.select("customer_id", place.alias("place"), "sku", "score").where(F.col("place") <= count)
 
@@ -67,54 +68,71 @@ def order_tastes(sold: DataFrame) -> DataFrame:
     The taste is the title word, typically a grape or a vineyard, that the order has most often beyond
     what the word's share of all lines would suggest. It is blank if the titles have no word.
     """
-    sizes = sold.groupBy("order_id").agg(F.sum("count").alias("lines"))
-    sized = order_words(sold).join(sizes, "order_id")
     leaning = F.expr("max(struct(bigint((count - share * lines) * 1024) AS excess, word AS taste)) AS leaning")
-    return sized.groupBy("order_id").agg(leaning).select("order_id", "leaning.*")
+    return order_words(sold).groupBy("order_id").agg(leaning).select("order_id", "leaning.*")
 
 
 def order_words(sold: DataFrame) -> DataFrame:
-    """The `count` of each order's lines with each title `word`, and the `share` of all lines that have the word."""
+    """The `count` of each order's `lines` with each title `word`, and the `share` of all lines that have the word."""
     # Every line has the blank word, which thus counts the lines and never has an excess.
     word = F.explode(F.array_append(words("product_title"), "")).alias("word")
     titles = materialize(sold.groupBy("product_title").agg(*sums("count")))
     share = F.sum("count") / titles.agg(F.sum("count")).scalar()
-    shares = titles.select(word, "count").groupBy("word").agg(share.alias("share"))
-    mentions = sold.select("order_id", word, "count")
-    named = mentions.groupBy("order_id", "word").agg(*sums("count"))
-    return salted_lookup(named, shares, "word", hot=hot_keys(mentions, "word"))
+    shares = materialize(titles.select(word, "count").groupBy("word").agg(share.alias("share")))
+    common = F.broadcast(shares.orderBy(F.desc("share"), "word").limit(_COMMON_WORDS))
+    sized = sold.withColumn("lines", F.sum("count").over(Window.partitionBy("order_id")))
+    named = sized.select("order_id", "lines", word, "count").groupBy("order_id", "lines", "word").agg(*sums("count"))
+    return named.join(common, "word").unionByName(lookup(named.join(common, "word", "left_anti"), shares, ["word"]))
+
+
+def _purchases(orders: DataFrame, lines: DataFrame) -> list[DataFrame]:
+    """The customers of each wine order, with its taste and whether it `is_shared`, and the SKUs of each."""
+    wine = paid_wine(lines).where("sku != '' AND order_id != ''")
+    buyers, sold = materialize_all(
+        paid_only(orders).where("customer_id != '' AND order_id != ''").select("order_id", "customer_id").distinct(),
+        wine.groupBy("order_id", "sku", "product_title").count(),
+    )
+    sharing = buyers.groupBy("order_id").agg(F.expr("count(*) > 1 AS is_shared"))
+    baskets = order_tastes(sold).join(_shuffled(sharing), "order_id")
+    placed = salted_lookup(buyers, _shuffled(baskets), "order_id", "inner")
+    return materialize_all(placed, sold.select("order_id", "sku").distinct())
+
+
+def _skus_of(placed: DataFrame, contents: DataFrame, buyer: str) -> DataFrame:
+    """Each SKU in the orders of each `buyer`, once however often it was bought."""
+    return placed.join(_shuffled(contents), "order_id").select(buyer, "sku").distinct()
+
+
+def _looking_past(bought: DataFrame, walks: DataFrame, buyer: str) -> DataFrame:
+    """The walks, each with its `last` place one further on for every SKU that its `buyer` has bought."""
+    counted = lookup(walks, _shuffled(bought.groupBy(buyer).agg(F.count("*").alias("skus"))), [buyer])
+    return counted.withColumn("last", F.col("last") + or_zero(F.col("skus"))).drop("skus")
 
 
 def _customers(placed: DataFrame, count: int) -> DataFrame:
-    """Each customer's `taste`, the `weight` of each of their orders, and how far they may have to look.
+    """Each customer's `taste`, the `weight` of each of their orders, and the `last` place to be filled.
 
     Customers who share exactly the same orders with others form a `circle`, named by 128 bits of hash.
     """
     marks = [F.expr(f"bit_xor(if(is_shared, xxhash64({half}, order_id), 0)) AS mark_{half}") for half in (0, 1)]
-    votes = placed.groupBy("customer_id", "taste").agg(
-        F.count("*").alias("orders"),
-        F.expr("sum(if(is_shared, width, 0)) AS shared_width"),
-        *sums("excess", "width"),
-        *marks,
-    )
+    votes = placed.groupBy("customer_id", "taste").agg(F.count("*").alias("orders"), *sums("excess"), *marks)
     return votes.groupBy("customer_id").agg(
         F.expr("max(struct(excess, taste)).taste AS taste"),
         F.expr(f"greatest({_WHOLE} DIV sum(orders), 1) AS weight"),
-        F.expr(f"sum(width - shared_width) + {count} AS last"),
+        F.lit(count).alias("last"),
         F.expr("concat(hex(bit_xor(mark_0)), '-', hex(bit_xor(mark_1))) AS circle"),
-        *sums("shared_width"),
     )
 
 
-def _taste_rankings(held: DataFrame, customers: DataFrame, prior_customers: int) -> DataFrame:
+def _taste_rankings(held: DataFrame, circles: DataFrame, prior_customers: int) -> DataFrame:
     """Each taste's SKUs by `score`, filled up with the overall leaders as far as any customer will look."""
     overall = held.groupBy("sku").agg(F.sum("weight").alias("overall"))
     overall = materialize(number_rows(overall, [F.desc("overall"), "sku"]))
-    tastes = customers.groupBy("taste").agg(F.count("*").alias("size"), F.expr("max(last + shared_width) AS last"))
+    tastes = circles.groupBy("taste").agg(*sums("size"), F.max("last").alias("last"))
     leaders = _places(tastes, "taste").join(overall, "place").select("taste", "sku")
     listed = held.unionByName(leaders, allowMissingColumns=True).groupBy("taste", "sku").agg(*sums("weight"))
 
-    prior = prior_customers * (F.col("overall") / customers.agg(F.count("*")).scalar())
+    prior = prior_customers * (F.col("overall") / circles.agg(F.sum("size")).scalar())
     score = (F.col("weight") + prior) / (F.col("size") + prior_customers) / _WHOLE
     scored = lookup(lookup(listed, overall, ["sku"]), tastes, ["taste"]).select("taste", "sku", score.alias("score"))
     return number_rows(materialize(scored), [F.desc("score"), "sku"], by="taste")
@@ -123,4 +141,13 @@ def _taste_rankings(held: DataFrame, customers: DataFrame, prior_customers: int)
 def _places(walks: DataFrame, *keys: str) -> DataFrame:
     """Each row once for every `place` from 1 to its `last`."""
     stretches = walks.withColumn("first", F.expr(f"explode(sequence(1, last, {_STRETCH}))")).repartition(*keys, "first")
-    return stretches.withColumn("place", F.expr(f"explode(sequence(first, least(last, first + {_STRETCH - 1})))"))
+    place = F.expr(f"explode(sequence(first, least(last, first + {_STRETCH - 1})))")
+    return _shuffled(stretches.withColumn("place", place))
+
+
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """The same rows, but neither side of their next join is broadcast, however small it looks.
+
+    Spark sizes exploded rows by the few that they came from, and a stored table by its compressed files.
+    """
+    return rows.hint("merge")

@@ -208,6 +208,14 @@ def test_the_rarest_of_many_words_can_be_a_taste(spark):
     assert dict(rows(tastes, "order_id", "taste"))["rare"] == "nebbiolo"
 
 
+@pytest.mark.parametrize("common_words", [1, 3, 100])
+def test_tastes_are_the_same_however_many_words_are_broadcast(spark, monkeypatch, common_words):
+    monkeypatch.setattr(recommendations, "_COMMON_WORDS", common_words)
+    sold = [("usual", "Ridge Syrah", 5), ("mixed", "Ridge Syrah", 1), ("mixed", "Ridge Nebbiolo", 2)]
+    tastes = recommendations.order_tastes(frame(spark, "order_id string, product_title string, count long", sold))
+    assert rows(tastes, "order_id", "taste", "excess") == [("mixed", "nebbiolo", 1280), ("usual", "syrah", 1280)]
+
+
 def test_item_types_are_recalled_on_later_lines(spark, folder):
     result = estimates.item_type_classifier(spark, folder).toPandas()
     titled = "FROM typed_lines WHERE product_title != ''"

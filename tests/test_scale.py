@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellarbook import Feature, Promotion, Shop
 from cellarbook.jobs.facts import store_order_facts
+from cellarbook.models import recommendations
 from cellarbook.models.customers import with_offers
 from cellarbook.models.item_types import known_words
 from cellarbook.models.recommendations import order_words, recommend_wines
@@ -44,6 +45,21 @@ def small_cluster(spark):
     return tune(session)
 
 
+@pytest.fixture
+def broadcasts(monkeypatch):
+    """The rows broadcast for each table that the recommendations store."""
+    sent = []
+
+    def watched(table):
+        table.collect()
+        sent.append(broadcast_rows(table._jdf.queryExecution().executedPlan()))
+        return materialize(table)
+
+    monkeypatch.setattr(recommendations, "materialize", watched)
+    monkeypatch.setattr("cellarbook.session.materialize", watched)
+    return sent
+
+
 def largest_task_share(table):
     sizes = table.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
     return sizes.max() / sizes.sum()
@@ -56,6 +72,27 @@ def scanned_rows(node):
     return node.metrics().apply("numOutputRows").value()
 
 
+def broadcast_rows(node):
+    """The rows of all the broadcasts in a finished plan."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return broadcast_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return broadcast_rows(node.plan())
+    sent = node.metrics().apply("numOutputRows").value() if node.nodeName() == "BroadcastExchange" else 0
+    return sent + sum(broadcast_rows(node.children().apply(index)) for index in range(node.children().size()))
+
+
+def walk_in_offers(spark, orders, skus):
+    """The offers to an account whose one-line `orders` go through the same `skus`, in a shop with one SKU more."""
+    sales = spark.range(orders + 1).selectExpr(
+        "md5(string(id)) AS order_id",
+        "if(id = 0, 'other', 'walk-in') AS customer_id",
+        f"if(id = 0, 'NEW', md5(string(id % {skus}))) AS sku",
+        *PAID_WINE,
+    )
+    return rows(recommend_wines(sales, sales).where("customer_id = 'walk-in'"), "place", "sku")
+
+
 def test_status_and_dates_reach_the_scan_of_a_text_export(spark, sample_dir, plan):
     scan = plan(Shop(spark, sample_dir).paid_lines(Feature().window).select("sku"))
     assert "EqualTo(payment_status,Paid)" in scan and "GreaterThanOrEqual(order_paid_date,2026-08-13)" in scan
@@ -143,6 +180,30 @@ def test_customers_and_skus_that_share_two_order_ids_are_not_paired(spark):
     assert rows(offers.where("customer_id != '0'").groupBy("sku").count()) == [("0", 30_000)]
 
 
+def test_the_walk_past_a_whole_catalogue_is_not_broadcast(small_cluster, broadcasts):
+    assert walk_in_offers(small_cluster, orders=5000, skus=5000) == [(1, "NEW")]
+    assert 0 < max(broadcasts) < 100
+
+
+def test_customers_and_their_purchases_are_not_broadcast_however_small_their_files(spark, broadcasts):
+    ids = ("string(id) AS order_id", "string(id) AS customer_id", "string(id % 7) AS sku")
+    sales = spark.range(2000).selectExpr(*ids, *PAID_WINE)
+    assert recommendations.materialize(recommend_wines(sales, sales)).count() == 5 * 2000
+    assert 0 < max(broadcasts) < 100
+
+
+def test_buying_a_wine_again_does_not_lengthen_the_walk(spark, monkeypatch):
+    places, lengths = recommendations._places, []
+
+    def watched(walks, *keys):
+        lengths.append(walks.agg(F.max("last")).first()[0])
+        return places(walks, *keys)
+
+    monkeypatch.setattr(recommendations, "_places", watched)
+    assert walk_in_offers(spark, orders=3000, skus=7) == [(1, "NEW")]
+    assert set(lengths) == {7 + 5}
+
+
 def test_featured_orders_and_campaign_responses_split_a_hot_order_id_themselves(small_cluster):
     small_cluster.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
     ids = small_cluster.range(0, 240_000, 1, 24).selectExpr("if(id % 3 = 0, 'copied', string(id)) AS order_id")
