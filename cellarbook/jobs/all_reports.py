@@ -12,6 +12,7 @@ from cellarbook.jobs.promo_report import write_promo_report
 from cellarbook.jobs.send_time_report import write_send_time_report
 from cellarbook.jobs.subsidy_report import write_subsidy_report
 from cellarbook.operators.baskets import ALL_MAGNUMS
+from cellarbook.operators.facts import LINE_COLUMNS
 from cellarbook.operators.relational import beside
 from cellarbook.session import concurrently, discard, materialize, materialize_all
 from cellarbook.settings import Feature, Promotion, SendPlan
@@ -36,7 +37,7 @@ def write_all_reports(shop: Shop, promotion: Promotion, feature: Feature, plan:
     of the orders behind each report and the fallbacks that it took. A report without evidence is
     written with its figures empty, and is named in a warning and under `lacking_evidence`.
     """
-    orders, lines = materialize_all(shop.orders(), shop.paid_lines())
+    orders, lines = materialize_all(shop.orders(), shop.paid_lines().select(*LINE_COLUMNS))
     typed = Shop.of(shop.spark, shop, export_orders=orders, export_lines=lines)
     joined = Shop.of(shop.spark, typed, order_facts=(facts := materialize(typed.facts())))
     baskets, promo, subsidy, timing = concurrently(

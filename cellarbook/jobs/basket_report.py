@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
+from typing import Any
 
 from cellarbook.jobs import NoEvidenceError
 from cellarbook.operators import baskets
-from cellarbook.operators.facts import paid_wine
+from cellarbook.operators.facts import LINE_COLUMNS, paid_wine
 from cellarbook.session import concurrently, materialize
 from cellarbook.settings import Feature
 from cellarbook.sinks.reports import figures, listing, pick, write_report
@@ -25,31 +26,41 @@ def write_basket_report(shop: Shop, feature: Feature, folder: str, allow_empty:
     `depths`, `channels`, `daily`, `discount_codes`, `top_attached` and `top_sellers`. A window
     without magnums raises `NoEvidenceError` unless `allow_empty` is set.
     """
-    sold = shop.paid_lines(feature.window)
-    lines, label = baskets.featured_set(paid_wine(sold, shop.rules), feature.vintage)
+    sold = materialize(shop.paid_lines(feature.window).select(*LINE_COLUMNS))
+    wine = paid_wine(sold, shop.rules)
+    magnums, label = baskets.featured_set(wine.where("is_magnum"), feature.vintage)
     if label == baskets.ALL_MAGNUMS:
-        if not allow_empty and lines.where("is_magnum").isEmpty():
+        if not allow_empty and magnums.isEmpty():
             raise NoEvidenceError(f"no magnums were sold in {feature.window}")
         if feature.vintage:
             log.warning("no magnum of vintage %s sold in the window, so all magnums are featured", feature.vintage)
 
+    def write_basket_tables() -> dict[str, Any] | None:
+        lines = baskets.basket_lines(baskets.with_other_wine(magnums, wine))
+        lines = materialize(lines.drop("paid_at", "effective_vintage"))
+        summary, _ = concurrently(
+            shop.spark,
+            lambda: figures(edition.write("summary", baskets.featured_kpis(lines, label))),
+            lambda: edition.write("top_attached", baskets.top_products(baskets.attached_lines(lines), TOP_ATTACHED)),
+        )
+        return summary
+
     def write_order_tables() -> None:
-        orders = materialize(baskets.featured_orders(baskets.featured_depths(lines), shop.orders()))
+        orders = materialize(baskets.featured_orders(baskets.featured_depths(magnums), shop.orders()))
         edition.write_all(
             channels=baskets.featured_by_channel(orders), discount_codes=baskets.top_discount_codes(orders)
         )
 
     with Shelf(shop.spark, folder).publish(label=label) as edition:
-        summary, magnums, *_ = concurrently(
+        summary, products, *_ = concurrently(
             shop.spark,
-            lambda: figures(edition.write("summary", baskets.featured_kpis(lines, label))),
-            lambda: listing(edition.write("all_magnums", baskets.magnum_products(lines)), "place"),
+            write_basket_tables,
+            lambda: listing(edition.write("all_magnums", baskets.magnum_products(magnums)), "place"),
             write_order_tables,
-            lambda: edition.write("top_attached", baskets.top_products(baskets.attached_lines(lines), TOP_ATTACHED)),
-            lambda: edition.write("top_sellers", baskets.top_products(lines, TOP_SELLERS)),
-            lambda: edition.write("depths", baskets.depth_distribution(lines)),
-            lambda: edition.write("daily", baskets.featured_by_day(lines, feature.utc_offset)),
-            lambda: edition.write("vintages", baskets.vintage_breakdown(lines)),
+            lambda: edition.write("top_sellers", baskets.top_products(wine, TOP_SELLERS)),
+            lambda: edition.write("depths", baskets.depth_distribution(magnums)),
+            lambda: edition.write("daily", baskets.featured_by_day(magnums, feature.utc_offset)),
+            lambda: edition.write("vintages", baskets.vintage_breakdown(magnums)),
             lambda: edition.write("window_summary", baskets.window_summary(sold, shop.rules)),
         )
         sales = ("units", "revenue_cents", "order_count", "units_per_order", "avg_price_cents", "discount_pct")
@@ -59,7 +70,7 @@ def write_basket_report(shop: Shop, feature: Feature, folder: str, allow_empty:
             "featured": pick(summary, ["label", "skus", *sales]),
             "attach": pick(summary, [*attach, "basket_cents"]),
             "depth_pct_3plus": pick(summary, [name for name in summary or () if name.startswith("deep_")]),
-            "all_magnums": magnums,
+            "all_magnums": products,
         }
         write_report(edition, report)
     return edition

@@ -7,7 +7,7 @@ import calendar
 from pyspark.sql import functions as F
 
 from cellarbook.operators import timing
-from cellarbook.session import concurrently
+from cellarbook.session import concurrently, materialize
 from cellarbook.settings import SendPlan
 from cellarbook.sinks.reports import listing, write_report
 from cellarbook.sinks.shelf import Edition, Shelf
@@ -20,14 +20,14 @@ def write_send_time_report(shop: Shop, plan: SendPlan, folder: str) -> Edition:
     Beside the report the edition holds `windows`, `hour_profile`, `zone_share`, `reach`, `channel_mix`
     and `evidence`.
     """
-    orders = shop.paid_orders()
+    tally = materialize(timing.order_tally(shop.paid_orders()))
     with Shelf(shop.spark, folder).publish() as edition:
         profile, shares, *_ = concurrently(
             shop.spark,
             lambda: edition.write("hour_profile", timing.hour_profile(shop.facts(), plan)),
-            lambda: edition.write("zone_share", timing.zone_share(orders, shop.zones())),
-            lambda: edition.write("evidence", timing.zone_coverage(orders, shop.zones())),
-            lambda: edition.write("channel_mix", timing.channel_mix(orders, plan.utc_offset)),
+            lambda: edition.write("zone_share", timing.zone_share(tally, shop.zones())),
+            lambda: edition.write("evidence", timing.zone_coverage(tally, shop.zones())),
+            lambda: edition.write("channel_mix", timing.channel_mix(tally, plan.utc_offset)),
         )
         windows, reach, zones, hours = concurrently(
             shop.spark,

@@ -67,6 +67,15 @@ def featured_set(wine: DataFrame, vintage: str) -> tuple[DataFrame, str]:
     return lines.withColumn("is_featured", F.col("is_magnum")), ALL_MAGNUMS
 
 
+def with_other_wine(magnums: DataFrame, wine: DataFrame) -> DataFrame:
+    """A `featured_set` of just the magnums, completed by the rest of the `wine`, none of which is featured.
+
+    An operator that looks for the featured lines among these reads only the stored magnums.
+    """
+    others = wine.where("is_magnum IS NOT TRUE").withColumn("is_featured", F.lit(False))
+    return magnums.unionByName(others.select(*magnums.columns))
+
+
 def featured_skus(lines: DataFrame) -> DataFrame:
     """The distinct SKUs on featured lines."""
     return lines.where("is_featured").select("sku").distinct()
@@ -80,8 +89,11 @@ def featured_depths(lines: DataFrame) -> DataFrame:
 def basket_lines(lines: DataFrame) -> DataFrame:
     """The lines that share an order with a featured line; `is_attached` if their SKU is not featured.
 
-    Attachment goes by SKU across all orders, so a magnum of another vintage is attached.
+    Attachment goes by SKU across all orders, so a magnum of another vintage is attached. Lines that
+    are marked already are taken as they are, so one stored result can serve several operators.
     """
+    if "is_attached" in lines.columns:
+        return lines
     baskets = lookup(lines, featured_depths(lines).select("order_id"), ["order_id"], "left_semi")
     marked = lookup(baskets, featured_skus(lines).withColumn("is_attached", F.lit(False)), ["sku"])
     return marked.fillna(True, ["is_attached"])

@@ -14,6 +14,20 @@ from cellarbook.functions.numbers import sums
 from cellarbook.operators.relational import computed_once, hot_keys, salted_lookup
 from cellarbook.settings import Period, Promotion, Rules
 
+# The order facts and the basket analyses read only these columns of the lines.
+LINE_COLUMNS = (
+    "order_id",
+    "sku",
+    "product_title",
+    "vintage",
+    "bottle_format",
+    "quantity",
+    "price_total_cents",
+    "original_total_cents",
+    "paid_at",
+    "payment_status",
+)
+
 # Apart from when they were paid, the shipping analyses tell shipments apart by these columns only.
 SHIPMENT_TRAITS = (
     "channel",

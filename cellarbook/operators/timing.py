@@ -38,13 +38,19 @@ def _among(hour: Column, hours: range) -> Column:
     return hour.between(hours[0], hours[-1])
 
 
+def order_tally(orders: DataFrame, keys: Sequence[str] = ("channel", "ship_to_state_code")) -> DataFrame:
+    """Count the dated paid orders per key, with the `first` and `last` time. A tally is returned as it is.
+
+    So `channel_mix`, `zone_share` and `zone_coverage` can share a stored one in place of the orders.
+    """
+    if "order_count" in orders.columns:
+        return orders
+    alike = dated(paid_only(orders)).groupBy(*keys)
+    return alike.agg(F.count("*").alias("order_count"), F.min("paid_at").alias("first"), F.max("paid_at").alias("last"))
+
+
 def channel_mix(orders: DataFrame, utc_offset: int) -> DataFrame:
     """Dated paid orders per channel and in total: how many, how many self-serve, and over which days."""
-    channels = (
-        paid_only(orders)
-        .groupBy("channel")
-        .agg(F.count("paid_at").alias("order_count"), F.min("paid_at").alias("first"), F.max("paid_at").alias("last"))
-    )
     measures = [
         *sums("order_count"),
         total("self_serve_orders").alias("self_serve_orders"),
@@ -52,7 +58,7 @@ def channel_mix(orders: DataFrame, utc_offset: int) -> DataFrame:
         local_date(F.max("last"), utc_offset).alias("last_date"),
     ]
     own_choice = F.when(F.col("channel").isin(*SELF_SERVE_CHANNELS), F.col("order_count"))
-    present = channels.where("order_count > 0").withColumn("self_serve_orders", own_choice)
+    present = order_tally(orders, ["channel"]).withColumn("self_serve_orders", own_choice)
     return with_total(present, "channel", measures, ["order_count", "self_serve_orders"])
 
 
@@ -131,20 +137,22 @@ def state_zone(orders: DataFrame, zones: DataFrame, how: str = "left") -> DataFr
 
 def zone_coverage(orders: DataFrame, zones: DataFrame) -> DataFrame:
     """One row: how many of the orders behind `zone_share` have a time zone, and how many have none."""
-    return state_zone(_zone_evidence(orders), zones).selectExpr(
-        "count(utc_offset) AS mapped_orders", "count_if(utc_offset IS NULL) AS unmapped_orders"
+    is_mapped = F.col("utc_offset").isNotNull()
+    return state_zone(_zone_evidence(orders), zones).agg(
+        total("order_count", is_mapped).alias("mapped_orders"),
+        total("order_count", ~is_mapped).alias("unmapped_orders"),
     )
 
 
 def _zone_evidence(orders: DataFrame) -> DataFrame:
-    return dated(self_serve(paid_only(orders)).where(is_shipped("ship_to_state_code")))
+    return self_serve(order_tally(orders)).where(is_shipped("ship_to_state_code"))
 
 
 def zone_share(orders: DataFrame, zones: DataFrame) -> DataFrame:
     """Dated, paid, shipped self-serve orders per time zone; unmapped ones are counted apart."""
     shipped = _zone_evidence(orders)
     named = zones.withColumn("zone_name", F.min("zone_name").over(Window.partitionBy("utc_offset")))
-    counts = state_zone(shipped, named).groupBy("utc_offset", "zone_name").agg(F.count("*").alias("order_count"))
+    counts = state_zone(shipped, named).groupBy("utc_offset", "zone_name").agg(*sums("order_count"))
     is_mapped = F.col("utc_offset").isNotNull()
     summary = counts.agg(
         F.collect_list(F.when(is_mapped, F.struct(*counts.columns))).alias("zones"),

@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime
 from typing import Any
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +32,18 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Row | tuple]) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(declared)), declared)
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same table, and a running count of the rows that are read from it."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), read
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[Row]) -> DataFrame:
     """One of the shop's tables."""
     return frame(spark, SCHEMAS[name], rows)

@@ -9,14 +9,15 @@ from random import Random
 
 import pytest
 
-from cellarbook import Feature
+from cellarbook import Feature, Shop
 from cellarbook.jobs import NoEvidenceError
 from cellarbook.jobs.basket_report import write_basket_report
 from cellarbook.operators import baskets
 from cellarbook.operators.affinity import attach_rules
 from cellarbook.operators.facts import paid_wine
+from cellarbook.session import materialize
 from cellarbook.sinks.reports import read_report
-from tests.build import line, order, shop_of
+from tests.build import line, metered, order, shop_of
 from tests.compare import assert_same_rows, only_row, rows
 
 LINES = [
@@ -85,6 +86,45 @@ def test_the_tables_beside_the_report(edition):
     assert rows(edition.read("top_sellers"), "place", "sku") == [(1, "WHT"), (2, "M14"), (3, "M15")]
 
 
+def test_the_report_reads_the_lines_once_and_finds_the_baskets_once(spark, shop, tmp_path, monkeypatch):
+    lookup, joins = baskets.lookup, []
+
+    def watched(rows, table, keys, *how):
+        joins.append(keys)
+        return lookup(rows, table, keys, *how)
+
+    monkeypatch.setattr(baskets, "lookup", watched)
+    lines, read = metered(shop.table("export_lines"))
+    write_basket_report(Shop.of(spark, shop, export_lines=lines), Feature(), str(tmp_path))
+    assert read.value == len(LINES)
+    assert joins == [["order_id"], ["sku"]]
+
+
+@pytest.mark.parametrize("vintage", ["2014", ""])
+def test_stored_baskets_keep_repeats_and_lines_without_an_id_a_sku_or_a_title(spark, vintage):
+    odd = [line(None, None, "2014 Magnum", 3, 90), line(None, "X", None, 2, 10), line("o1", None, "White", 1, 5)]
+    shop = shop_of(spark, export_lines=[*LINES, *LINES, *odd, line("o3", "TM", "2014 Magnum Tasting", 4, 80)])
+    wine = paid_wine(shop.lines())
+    whole, label = baskets.featured_set(wine, vintage)
+    magnums, _ = baskets.featured_set(wine.where("is_magnum"), vintage)
+    stored = materialize(baskets.basket_lines(baskets.with_other_wine(magnums, wine)))
+    assert rows(baskets.featured_kpis(stored, label)) == rows(baskets.featured_kpis(whole, label))
+    assert rows(baskets.attached_lines(stored)) == rows(baskets.attached_lines(whole))
+    assert rows(stored.where("order_id = '' OR sku = ''"), "order_id", "sku", "is_attached") == [
+        ("", "", False),
+        ("", "X", True),
+        ("o1", "", False),
+    ]
+
+
+def test_featured_lines_are_found_without_reading_the_other_wine(shop):
+    magnums, _ = baskets.featured_set(paid_wine(shop.lines(Feature().window)).where("is_magnum"), "2014")
+    lines, read = metered(shop.table("export_lines"))
+    wine = paid_wine(Shop(shop.spark, export_lines=lines).lines(Feature().window))
+    assert rows(baskets.featured_depths(baskets.with_other_wine(magnums, wine))) == [("o1", 2), ("o2", 3)]
+    assert read.value == 0
+
+
 def test_an_unsold_vintage_falls_back_to_all_magnums_with_a_warning(shop, tmp_path, caplog):
     summary = write_basket_report(shop, Feature(vintage="1999"), str(tmp_path)).read("summary")
     assert rows(summary, "label", "skus", "units", "attach_cents") == [("all magnums", "M14|M15", 6, 0)]
