Shuffle each order version once in stream_paid_reversals

Symptom: stream_paid_reversals wrote seven times its input as shuffle data.
Evidence: Each trigger shuffled every version five times (to drop copies, for three levels of lag, and to store it by range), and the result shuffled the whole history before it kept the unpaid versions.
Fix: One range shuffle and one sort now serve all those steps, only orders with very many versions are chained in blocks, and the result tests the status before it merges the stored batches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 484 -> 334 s, shuffle 1.04 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.48 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1119 -> 921 s, shuffle 7.10 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 2.74 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 505 -> 374 s, shuffle 1.03 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.48 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -180,13 +180,16 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], by: str | None =
     return lookup(numbered, shifts, piece, "inner").selectExpr(*rows.columns, "_shift + _within AS place")
 
 
-def with_previous(rows: DataFrame, key: str, position: str, value: Column) -> DataFrame:
+def with_previous(rows: DataFrame, key: str, position: str, value: Column, in_blocks: bool = True) -> DataFrame:
     """Add `previous`: the non-null `value` of the key's row with the next lower `position`.
 
     This is `lag` for a key of any size. Positions are distinct whole numbers, so a block of them
     holds a bounded number of rows. Only the two ends of each block go on to meet the ends of the
-    other blocks, first in a wider block and then across the key.
+    other blocks, first in a wider block and then across the key. Each of those steps shuffles the
+    rows, so turn `in_blocks` off for rows that are known to hold no `hot_keys`.
     """
+    if not in_blocks:
+        return rows.withColumn("previous", F.lag(value).over(Window.partitionBy(key).orderBy(position)))
     blocks = [*(F.shiftright(position, bits) for bits in _POSITION_BLOCK_BITS), F.lit(0)]
     chained = rows.withColumns({"previous": F.lit(None), "_is_end": F.lit(True)})
     for block in blocks:

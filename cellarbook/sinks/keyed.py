@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.operators.relational import BROADCAST_KEYS, latest, narrowed_to
-from cellarbook.session import temporary_defaults
+from cellarbook.session import materialize, temporary_defaults
 from cellarbook.sinks.shelf import Edition, Shelf
 
 _CHANGES, _MERGED = "changes", "merged"
@@ -91,6 +91,11 @@ class KeyedTable:
             parts = [part.where(near) for part in parts]
         return self._resolve(parts, matching)
 
+    def fetch(self, matching: DataFrame) -> DataFrame:
+        """`read` the `matching` rows once, into a scratch table that the caller should `discard`."""
+        with temporary_defaults(self._shelf.spark, _PUSH_LISTED_KEYS):
+            return materialize(self.read(matching))
+
     def _editions_in_force(self) -> list[Edition]:
         """The newest edition and those that it rests on, newest first."""
         newest = next(self._shelf.newest_first(), None)

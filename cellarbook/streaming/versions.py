@@ -18,7 +18,7 @@ from cellarbook.operators.audiences import audience_directory
 from cellarbook.operators.facts import dated, order_flags, paid_only
 from cellarbook.operators.orders import item_revenue, item_units
 from cellarbook.operators.rates import charge_tally, modal_rate_card
-from cellarbook.operators.relational import fingerprint, latest, narrowed_to, with_previous
+from cellarbook.operators.relational import fingerprint, hot_keys, latest, narrowed_to, with_previous
 from cellarbook.operators.subsidy import AMOUNTS, priced_tally
 from cellarbook.session import concurrently, discard, materialize_all
 from cellarbook.sinks.keyed import KeyedTable
@@ -31,6 +31,8 @@ from cellarbook.streaming.job import StreamJob
 # A running job keeps this many of the editions that it published, for readers that are still at them.
 KEPT_EDITIONS = 4
 
+_VERSION_KEYS = ("order_id", "version_id")
+
 
 class CurrentOrderTotals(StreamJob):
     """Sums over the current version of every order.
@@ -170,7 +172,9 @@ class PaidReversals(StreamJob):
 
     def __init__(self, shop: Shop, folder: str) -> None:
         super().__init__(shop, folder)
-        self._history = KeyedTable(self.spark, f"{folder}/history", ["order_id", "version_id"])
+        self._history = KeyedTable(self.spark, f"{folder}/history", _VERSION_KEYS)
+        # A stored version keeps its status. Read as a key, the status is tested before the editions are shuffled.
+        self._by_status = KeyedTable(self.spark, f"{folder}/history", [*_VERSION_KEYS, "payment_status"])
 
     def transform(self, versions: DataFrame) -> DataFrame:
         worth = sum_over("order_items", item_revenue).alias("item_cents")
@@ -185,18 +189,24 @@ class PaidReversals(StreamJob):
         if self._history.has_batch(batch_id):
             return
         rows = batch.selectExpr("*", "false AS is_stored", "bigint(NULL) AS stored_after")
+        stored = None
         if self._history.exists():
-            stored = self._history.read(matching=batch.select("order_id"))
+            stored = self._history.fetch(matching=batch.select("order_id"))
             rows = rows.union(stored.selectExpr(*batch.columns, "true", "previous.version_id"))
-        version = ["order_id", "version_id"]
-        distinct = latest(rows, version, ["is_stored"])
-        brief = F.struct("version_id", "payment_status", "item_cents")
-        chained = with_previous(distinct, "order_id", "version_id", brief)
-        changed = chained.where("NOT (is_stored AND stored_after <=> previous.version_id)")
-        self._history.upsert(changed.select(*batch.columns, "previous").repartitionByRange(*version), batch_id)
+        if hot := hot_keys(rows, "order_id"):
+            is_hot = F.xxhash64("order_id").isin(*hot)
+            busy = _changed_versions(rows.where(is_hot), in_blocks=True)
+            others = _changed_versions(rows.where(~is_hot).repartition("order_id"), in_blocks=False)
+            changed = busy.union(others).repartitionByRange(*_VERSION_KEYS)
+        else:
+            # This one shuffle serves to drop the copies, to chain the versions and to store them by range.
+            changed = _changed_versions(rows.repartitionByRange("order_id"), in_blocks=False)
+        self._history.upsert(changed, batch_id)
+        if stored is not None:
+            discard(stored)
 
     def result(self) -> DataFrame:
-        reversals = self._history.read().where("payment_status != 'Paid' AND previous.payment_status = 'Paid'")
+        reversals = self._by_status.read().where("payment_status != 'Paid' AND previous.payment_status = 'Paid'")
         return reversals.selectExpr(
             "version_id",
             "order_id",
@@ -205,3 +215,12 @@ class PaidReversals(StreamJob):
             "previous.version_id AS paid_version_id",
             "previous.item_cents AS lost_cents",
         )
+
+
+def _changed_versions(rows: DataFrame, in_blocks: bool) -> DataFrame:
+    """Each distinct version with its `previous` one, unless it is stored with that one already."""
+    distinct = latest(rows, _VERSION_KEYS, ["is_stored"])
+    brief = F.struct("version_id", "payment_status", "item_cents")
+    chained = with_previous(distinct, "order_id", "version_id", brief, in_blocks)
+    changed = chained.where("NOT (is_stored AND stored_after <=> previous.version_id)")
+    return changed.drop("is_stored", "stored_after")

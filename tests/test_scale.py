@@ -18,6 +18,7 @@ from cellarbook.operators.affinity import attach_rules
 from cellarbook.plans import campaigns, ingest, promo, subsidy, timing
 from cellarbook.session import materialize, tune
 from cellarbook.sinks.keyed import KeyedTable
+from cellarbook.streaming.versions import PaidReversals
 from tests.build import at
 from tests.compare import rows
 
@@ -163,6 +164,46 @@ def test_the_history_of_one_busy_order_is_split_between_tasks(small_cluster):
     assert largest_task_share(relational.with_previous(versions, "order_id", "id", F.col("id"))) < 0.1
 
 
+def brief_versions(ids, order_id):
+    """Versions as `PaidReversals` takes them. Every tenth is a refund."""
+    status = "if(id % 10 = 9, 'Refunded', 'Paid') AS payment_status"
+    known = ("id AS version_id", f"{order_id} AS order_id", "timestamp_seconds(id) AS seen_at")
+    return ids.selectExpr(*known, status, "id AS item_cents")
+
+
+def test_a_trigger_shuffles_and_sorts_its_versions_once(spark, tmp_path, plan, monkeypatch):
+    upsert, plans = KeyedTable.upsert, []
+
+    def watched(table, changes, batch_id):
+        plans.append(plan(changes.sortWithinPartitions("order_id", "version_id")))
+        upsert(table, changes, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watched)
+    job = PaidReversals(Shop(spark), str(tmp_path))
+    for batch_id in (0, 1):
+        job.store(brief_versions(spark.range(batch_id, 100, 2), "string(id div 5)"), batch_id)
+    assert [re.findall(r"\(\d+\) (Exchange|Sort)\b", text) for text in plans] == [["Exchange", "Sort"]] * 2
+    assert plan(job.result()).count("Not(EqualTo(payment_status,Paid))") == 2
+    assert rows(job.result(), "version_id", "lost_cents") == [(refund, refund - 1) for refund in range(9, 100, 10)]
+
+
+def test_only_a_busy_order_is_chained_in_blocks_even_if_its_history_is_stored(spark, tmp_path, monkeypatch):
+    in_blocks_of = []
+
+    def watched(rows, key, position, value, in_blocks):
+        if in_blocks:
+            in_blocks_of.append({row.order_id for row in rows.select(key).distinct().collect()})
+        return relational.with_previous(rows, key, position, value, in_blocks)
+
+    monkeypatch.setattr("cellarbook.streaming.versions.with_previous", watched)
+    versions = brief_versions(spark.range(0, 100_000, 1, 2), "if(id < 60000, 'busy', string(id div 10))")
+    job, is_late = PaidReversals(Shop(spark), str(tmp_path)), F.col("version_id").isin(8, 49_158, 70_008)
+    job.store(versions.where(~is_late), 0)
+    job.store(versions.where(is_late), 1)
+    assert in_blocks_of == [{"busy"}] * 2
+    assert rows(job.result(), "version_id", "paid_version_id") == [(last, last - 1) for last in range(9, 100_000, 10)]
+
+
 def test_a_basket_that_holds_the_whole_catalogue_is_not_paired(spark):
     # Pairing its 40,000 SKUs would take 800 million rows. Each is also bought five times with one neighbour.
     everything = spark.range(40_000).selectExpr("'trade' AS order_id", "string(id) AS sku")

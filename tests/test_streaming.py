@@ -19,6 +19,7 @@ from cellarbook.streaming.versions import LiveActuals, PaidReversals, SubsidyMet
 from tests.build import (
     campaign,
     document,
+    frame,
     item,
     line,
     order,
@@ -151,6 +152,19 @@ def test_a_late_version_changes_or_withdraws_a_reversal(spark, tmp_path):
     assert reversals(seen(5, None)) == [(5, 3, 300)]
 
 
+def test_reversals_skip_copies_and_orders_without_an_id_and_read_nulls_as_nothing(spark, tmp_path):
+    def reversals(batch_id, *versions):
+        job.store(job.transform(frame(spark, job.feeds["order_versions"], versions)), batch_id)
+        return rows(job.result(), "version_id", "payment_status", "paid_version_id", "lost_cents")
+
+    job = PaidReversals(Shop(spark), str(tmp_path))
+    paid, unknown = version(1, "o1", None, order_items=None), version(2, "o1", None, payment_status=None)
+    nameless = [version(3, "", None), version(4, "", None, payment_status="Refunded"), version(5, None, None)]
+    assert reversals(0) == []
+    assert reversals(1, unknown, unknown, *nameless) == []
+    assert reversals(2, paid, paid, unknown) == [(2, "", 1, 0)]
+
+
 def test_a_running_alarm_is_cleared_by_a_later_page_with_a_charge(spark, tmp_path, caplog):
     landing = Landing(LoadAlarm, Shop(spark), tmp_path)
     landing.land("order_pages", [page(1, [{"freightAmount": 900}])])
